@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabulark.functions.columns import ColumnOrName, column
+from tabulark.functions.columns import ColumnOrName, column, literal_array
+
+_ENTRIES_PER_MAP = 4
 
 
 def first_that_applies(cases: Mapping[Hashable, Column], otherwise: object = None) -> Column:
@@ -21,6 +24,18 @@ def encode(value: ColumnOrName, codes: Mapping) -> Column:
     return F.try_element_at(F.create_map(*pairs), column(value)) if codes else F.lit(None)
 
 
+def look_up_text(text: ColumnOrName, entries: Mapping[str, str]) -> Column:
+    """The text's entry in a dictionary of any length, null if it has none.
+
+    Spark searches a map from its start, so the entries are hashed into many short maps.
+    """
+    buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_MAP + 1)]
+    for key, entry in entries.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = entry
+    bucket = (F.crc32(column(text).cast("binary")) % len(buckets)).cast("int")
+    return F.try_element_at(literal_array(buckets, "map<string, string>")[bucket], column(text))
+
+
 def replace_values(value: ColumnOrName, replacements: Mapping) -> Column:
     """Replace whole values that match exactly, such as misspellings or merged ids."""
     return F.coalesce(encode(value, replacements), column(value))
@@ -32,9 +47,16 @@ def flag(value: ColumnOrName, level: object = "yes") -> Column:
 
 
 def one_hot(levels: Mapping[str, Sequence[str]], drop_first: bool = True) -> dict[str, Column]:
-    """A ``<column>_<level>`` flag per level. Without the first, the flags are not collinear."""
-    return {
-        f"{name}_{level}": flag(name, level)
-        for name, known in levels.items()
-        for level in (known[1:] if drop_first else known)
-    }
+    """A ``<column>_<level>`` flag per level. Without the first, the flags are not collinear.
+
+    Spark ignores case in column names, so a name that is taken in another case gets a ``_`` more.
+    """
+    flags, taken = {}, set()
+    for name, known in levels.items():
+        for level in known[1:] if drop_first else known:
+            flag_name = f"{name}_{level}"
+            while flag_name.upper().lower() in taken:
+                flag_name += "_"
+            taken.add(flag_name.upper().lower())
+            flags[flag_name] = flag(name, level)
+    return flags

@@ -25,6 +25,11 @@ def holdout_split(*keys: ColumnOrName, test_below: str = ONE_FIFTH, seed: int =
     return F.when(F.md5(text) < test_below, "test").otherwise("train")
 
 
+def uniform_draw(*keys: ColumnOrName, seed: int = SEED) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the keys and the seed."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(column, keys)), 11) / 2.0**53
+
+
 def temporal_split(period: ColumnOrName, first_train: int, validation: int) -> Column:
     """``train`` up to the ``validation`` period and ``score`` after it; null before training."""
     period = column(period)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabulark.functions.coding import look_up_text
 from tabulark.functions.columns import ColumnOrName, any_of, column
 from tabulark.functions.parsing import is_alphabetic
 
@@ -75,6 +76,11 @@ def long_words(tokens: ColumnOrName) -> Column:
     return F.filter(column(tokens), lambda word: F.length(word) > 1)
 
 
+def lemmas(tokens: ColumnOrName, lexicon: Mapping[str, str]) -> Column:
+    """The tokens, each replaced once by its lemma if the lexicon lists it."""
+    return F.transform(column(tokens), lambda word: F.coalesce(look_up_text(word, lexicon), word))
+
+
 def ngrams(tokens: ColumnOrName, n: int) -> Column:
     """Every run of ``n`` consecutive tokens, joined by single spaces."""
     tokens = column(tokens)

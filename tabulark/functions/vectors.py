@@ -11,17 +11,10 @@ from tabulark.functions.columns import ColumnOrName, column
 
 
 def vector_entries(vector: ColumnOrName) -> Column:
-    """The non-zero entries of a dense or sparse vector as ``(index, value)`` structs."""
+    """The stored entries of a dense or sparse vector as ``(index, value)`` structs, by index."""
     stored = F.unwrap_udt(column(vector))
-    entries = F.transform(
-        F.zip_with(
-            stored["values"],
-            F.coalesce(stored["indices"], F.array().cast("array<int>")),
-            lambda value, index: F.struct(index.alias("index"), value.alias("value")),
-        ),
-        lambda entry, position: entry.withField("index", F.coalesce(entry["index"], position)),
-    )
-    return F.filter(entries, lambda entry: entry["value"] != 0)
+    indices = F.coalesce(stored["indices"], F.sequence(F.lit(0), F.size(stored["values"]) - 1))
+    return F.arrays_zip(indices, stored["values"]).cast("array<struct<index: int, value: double>>")
 
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
@@ -37,3 +30,8 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     )
     schema = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), schema)["vector"]
+
+
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array of numbers; 0 if it is empty."""
+    return F.aggregate(column(values), F.lit(0.0), lambda total, value: total + value)

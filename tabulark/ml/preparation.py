@@ -64,6 +64,15 @@ class Rescaler(Stage):
         )
 
 
+class Assembler(Stage):
+    """Packs feature columns into the ``features`` vector that learners take."""
+
+    names = setting("names", "the feature columns, in order")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("features", feature_vector(self.getOrDefault(self.names)))
+
+
 def fit_label_encoder(df: DataFrame, names: Sequence[str]) -> LabelEncoder:
     """Codes from 0 for each column's values, in code point order."""
     return LabelEncoder(levels=column_levels(df, names))
@@ -88,7 +97,12 @@ def feature_array(features: Sequence[ColumnOrName]) -> Column:
 
 def feature_vector(features: Sequence[ColumnOrName]) -> Column:
     """The feature columns as the ``features`` vector that learners take."""
-    return array_to_vector(feature_array(features)).alias("features")
+    return as_features(feature_array(features), len(features))
+
+
+def as_features(values: Column, width: int) -> Column:
+    """An array as the ``features`` vector. Stating its width saves learners a look at the rows."""
+    return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": width}})
 
 
 def arrange_for_training(df: DataFrame, keys: Sequence[str], width: int) -> DataFrame:

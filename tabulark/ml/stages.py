@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def setting(name: str, meaning: str) -> Param:
@@ -23,6 +24,16 @@ class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**settings)
 
 
+class Constant(Stage):
+    """Gives every row the same answer: the model of rows that leave nothing to learn."""
+
+    answers = setting("answers", "the value of each column to add")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        answers = self.getOrDefault(self.answers)
+        return dataset.withColumns({name: F.lit(value) for name, value in answers.items()})
+
+
 class Learner(Estimator):
     """An estimator made from a function that fits a transformer to training rows."""
 
@@ -32,3 +43,9 @@ class Learner(Estimator):
 
     def _fit(self, dataset: DataFrame) -> Transformer:
         return self._fit_rows(dataset)
+
+
+def chain(*steps: Transformer) -> PipelineModel:
+    """Fitted stages and pipelines, one after another, as one flat pipeline."""
+    nested = [step.stages if isinstance(step, PipelineModel) else [step] for step in steps]
+    return PipelineModel([stage for stages in nested for stage in stages])

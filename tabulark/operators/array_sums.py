@@ -1,0 +1,48 @@
+"""Adding up fixed-size NumPy arrays that tasks compute from their rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+
+FAN_IN = 16
+
+
+class ArraySums:
+    """Repeated passes over a stored table, each of which yields one array.
+
+    Partial sums are merged in stages, so no process receives more than ``fan_in`` of them.
+    """
+
+    def __init__(self, df: DataFrame, fan_in: int = FAN_IN):
+        self._df, self._fan_in = df, fan_in
+        self._tasks = df.rdd.getNumPartitions()
+
+    def of(self, measure: Callable[..., np.ndarray], *arguments: object) -> np.ndarray:
+        """The flat sum of ``measure(batch, *arguments)`` over the table's Arrow batches."""
+        partials, tasks = _per_task(self._df, lambda batch: measure(batch, *arguments)), self._tasks
+        while tasks > self._fan_in:
+            tasks = math.ceil(tasks / self._fan_in)
+            partials = _per_task(partials.repartition(tasks), _merge)
+        if totals := partials.collect():
+            return sum(np.frombuffer(row.total) for row in totals)
+        no_rows = pa.RecordBatch.from_pylist([], to_arrow_schema(self._df.schema))
+        return measure(no_rows, *arguments).ravel()
+
+
+def _per_task(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(measure, batches))
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"total": [total.astype(float, copy=False).tobytes()]})
+
+    return df.mapInArrow(add_up, "total binary")
+
+
+def _merge(partials: pa.RecordBatch) -> np.ndarray:
+    return sum(map(np.frombuffer, partials["total"].to_pylist()))

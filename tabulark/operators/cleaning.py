@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.coding import encode, first_that_applies
-from tabulark.functions.columns import ColumnOrName, any_of, column
+from tabulark.functions.columns import ColumnOrName, any_null, any_of, column
 from tabulark.functions.numeric import row_sum
 from tabulark.operators.quantiles import column_quantiles
-from tabulark.operators.reshape import melt
+from tabulark.operators.reshape import melt, stack
 
 FENCE_REACH = 1.5
 
@@ -42,7 +41,7 @@ def column_modes(df: DataFrame, names: Sequence[str]) -> dict[str, object]:
         counts = counts.agg(F.count("*").alias("_count"))
         return counts.orderBy(F.desc("_count"), column(name)).limit(1).drop("_count")
 
-    winners = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(commonest, names))
+    winners = stack(map(commonest, names))
     return dict(zip(names, winners.agg(*[F.max(column(name)) for name in names]).first()))
 
 
@@ -116,6 +115,19 @@ def apply_rules(df: DataFrame, rules: Mapping[str, Column], passed: str = "kept"
     )
 
 
+def encode_listed(df: DataFrame, codes: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """Replace categories by their given codes, keeping the rows whose values all have one."""
+    coded = df.withColumns({name: encode(name, known) for name, known in codes.items()})
+    return coded.where(~any_null(codes))
+
+
+def unlisted_values(df: DataFrame, key: str, codes: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """The ``column_name`` and ``value`` of each cell for which :func:`encode_listed` drops a row."""
+    listed = [f"{name}={level}" for name, known in codes.items() for level in known]
+    cell = F.concat("column_name", F.lit("="), "value")
+    return melt(df, list(codes), "string", keep=[key]).where(~cell.isin(listed).eqNullSafe(True))
+
+
 def split_by_problem(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows without a ``problem``, and those with one. Together they are the input."""
     is_sound = F.col("problem").isNull()

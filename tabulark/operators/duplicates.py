@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import column, columns
+from tabulark.functions.numeric import or_zero
+from tabulark.operators.reshape import stack
 from tabulark.runtime import literal_table
 
 COPIES_PER_CHUNK = 100_000
@@ -67,6 +69,19 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     return count_copies(df).where(F.col("copies") > 1)
 
 
+def repeat_report(**tables: DataFrame) -> DataFrame:
+    """For each named table, how many of its rows merely repeat another."""
+    reports = [
+        count_copies(df).agg(
+            F.lit(name).alias("table_name"),
+            or_zero(F.sum("copies")).alias("n_rows"),
+            or_zero(F.sum(F.col("copies") - 1)).alias("n_repeats"),
+        )
+        for name, df in tables.items()
+    ]
+    return stack(reports)
+
+
 def require_unique(df: DataFrame, *keys: str) -> None:
     """Fail, naming an example, if the key repeats."""
     if example := repeated_rows(df.select(*columns(keys))).first():

@@ -27,12 +27,11 @@ def lookup_join(
 
     A narrow lookup that the caller has counted (``lookup_rows``) is broadcast if it is small.
     Otherwise Spark decides from measured sizes: it broadcasts a small lookup, and else splits the
-    facts' oversized partitions. It can only split them if the lookup reaches the join through a
-    shuffle of its own, not straight from an aggregate on the same key, hence the rebalance.
+    facts' oversized partitions.
     """
     keys = [on] if isinstance(on, str) else list(on)
     is_small = lookup_rows is not None and lookup_rows <= BROADCAST_ROWS
-    lookup = F.broadcast(lookup) if is_small else lookup.hint("rebalance")
+    lookup = F.broadcast(lookup) if is_small else _splittable(lookup, keys)
     if not match_nulls:
         return facts.join(lookup, keys, how)
     renamed = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
@@ -95,3 +94,12 @@ def complete_grid(many: DataFrame, few: DataFrame, few_rows: int) -> DataFrame:
     wanted = many.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     grid = lookup_join(wanted, packed, "_block", lookup_rows=few_rows)
     return grid.select(*columns(many.columns), F.inline("_keys"))
+
+
+def _splittable(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with the keys recomputed so that a shuffle join shuffles them afresh.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. A lookup that was
+    just aggregated on the key would otherwise keep its layout, and pin the hot key to one task.
+    """
+    return lookup.withColumns({key: F.greatest(column(key), column(key)) for key in keys})

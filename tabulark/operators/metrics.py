@@ -132,6 +132,32 @@ def roc_auc(df: DataFrame, score: str, label: str = "label", by: Sequence[str] =
     return area_under_roc(threshold_counts(df, score, column(label) == 1, by), by)
 
 
+def binary_report(df: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """Per group, the four outcomes of ``label`` against ``predicted`` and the usual measures."""
+    tp, fp, fn, tn = columns(["tp", "fp", "fn", "tn"])
+    is_positive, says_positive = F.col("label") == 1, F.col("predicted") == 1
+    positive, negative = _measures(tp, fp, fn), _measures(tn, fn, fp)
+    return (
+        df.groupBy(*columns(by))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(is_positive & says_positive).alias("tp"),
+            F.count_if(~is_positive & says_positive).alias("fp"),
+            F.count_if(is_positive & ~says_positive).alias("fn"),
+            F.count_if(~is_positive & ~says_positive).alias("tn"),
+        )
+        .withColumns(
+            {
+                "accuracy": (tp + tn) / F.col("n"),
+                "precision": positive["precision"],
+                "recall": positive["recall"],
+                "weighted_f1": (positive["f1"] * (tp + fn) + negative["f1"] * (tn + fp)) / F.col("n"),
+            }
+        )
+        .join(roc_auc(df, score, by=by), list(by))
+    )
+
+
 def with_precision_envelope(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``best_precision``, the highest precision at each threshold or any lower one."""
     precise = counts.withColumn("precision", F.col("tp") / (F.col("tp") + F.col("fp")))

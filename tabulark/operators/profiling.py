@@ -14,7 +14,7 @@ from tabulark.functions.parsing import NUMBER, WHOLE_NUMBER, matches, parse_numb
 from tabulark.operators.joins import with_group_aggregates
 from tabulark.operators.ordering import top_k
 from tabulark.operators.quantiles import QUARTILES, column_quantiles
-from tabulark.operators.reshape import melt, numeric_columns, text_columns
+from tabulark.operators.reshape import melt, numeric_columns, stack, text_columns
 from tabulark.runtime import collect_bounded, literal_table
 
 MAX_LEVELS = 10_000
@@ -34,6 +34,14 @@ def summarise_columns(df: DataFrame, names: Sequence[str], measures: Measures) -
     return df.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def row_counts(**stages: DataFrame) -> DataFrame:
+    """The ``n_rows`` of each named ``stage`` of a job, with its ``position``."""
+    return stack(
+        df.agg(F.lit(at).alias("position"), F.lit(name).alias("stage"), F.count("*").alias("n_rows"))
+        for at, (name, df) in enumerate(stages.items())
+    )
+
+
 def missing_report(df: DataFrame, also: Measures | None = None) -> DataFrame:
     """Each column's position, type and nulls. ``missing_rank`` puts the emptiest column first."""
 

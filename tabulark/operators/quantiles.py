@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulark.functions.columns import ColumnOrName, column, columns, literal_array
+from tabulark.functions.numeric import clip
 from tabulark.operators.joins import lookup_join
 from tabulark.operators.reshape import melt
 from tabulark.runtime import collect_bounded, literal_table
@@ -29,6 +30,7 @@ MAX_BUCKETS = 2_000_000
 
 _BUCKETS_PER_DOUBLING = 64
 _BUCKETS_PER_REFINEMENT = 4096
+_OWN_BUCKET_UP_TO = 1000
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,9 @@ def exact_quantiles(
     values = values.where(F.abs(number) < math.inf)
 
     magnitude = F.floor(F.log2(F.abs(number)) * _BUCKETS_PER_DOUBLING)
+    whole = F.floor(clip(number, -_OWN_BUCKET_UP_TO, _OWN_BUCKET_UP_TO))
     sizes, holders = {}, {}
-    for group, counts in _count_buckets(values, by, [F.signum(number), magnitude]).items():
+    for group, counts in _count_buckets(values, by, [F.signum(number), magnitude, whole]).items():
         buckets = _in_order(counts, 0)
         sizes[group] = buckets[-1].start + buckets[-1].size
         for position in _positions(sizes[group], probabilities):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ def text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+
+
+def stack_labelled(name: str, tables: Mapping[object, DataFrame]) -> DataFrame:
+    """:func:`stack`, with a first column that says which table each row comes from."""
+    return stack(df.select(F.lit(label).alias(name), "*") for label, df in tables.items())
+
+
 def melt(
     df: DataFrame, names: Sequence[str], data_type: str, keep: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
@@ -51,13 +62,20 @@ def melt_pairs(
     return paired.select(*columns(keep), "pair", *sides)
 
 
-def pivot(df: DataFrame, rows: Sequence[str], across: str, aggregate: Column) -> DataFrame:
-    """A wide table with one column per value of ``across``, which must have few values.
+def pivot(
+    df: DataFrame,
+    rows: Sequence[str],
+    across: str,
+    aggregate: Column,
+    levels: Sequence | None = None,
+) -> DataFrame:
+    """A wide table with one column per level of ``across``; by default, per value that occurs.
 
     Swapping ``rows`` and ``across`` transposes it. Unbounded keys belong in a long table.
     """
-    known = df.select(column(across)).dropna().distinct()
-    levels = collect_bounded(known, MAX_PIVOT_COLUMNS, f"values of {across} to pivot on")
+    if levels is None:
+        known = df.select(column(across)).dropna().distinct()
+        found = collect_bounded(known, MAX_PIVOT_COLUMNS, f"values of {across} to pivot on")
+        levels = sorted(level for (level,) in found)
     labelled = df.withColumn("_across", column(across))
-    ordered = sorted(level for (level,) in levels)
-    return labelled.groupBy(*columns(rows)).pivot("_across", ordered).agg(aggregate)
+    return labelled.groupBy(*columns(rows)).pivot("_across", list(levels)).agg(aggregate)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tabulark.ml.preparation import fit_min_max_scaler
 from tabulark.operators.joins import complete_grid, keep_listed, lookup_join
 from tabulark.operators.panel import lag_name, lag_statistics, series_value, to_series
 from tabulark.runtime import checkpoint, task_count
-from tabulark.sources.tables import read_table
+from tabulark.sources.tables import fingerprint, read_table
 from tabulark.sources.workspace import Workspace
 
 # Shops that were booked under a second id for some months, with the id that they keep.
@@ -42,15 +44,34 @@ SCALED_FEATURES = (
 )
 FEATURES = (*IDENTIFIERS, *SCALED_FEATURES)
 
+INPUT_TABLES = ("daily_sales", "product_master", "forecast_keys")
 FEATURE_TABLE = "sales_features"
 
 
+class SalesInputs(NamedTuple):
+    """The plausible daily sales, the item list, and the shops and items to forecast."""
+
+    daily: DataFrame
+    products: DataFrame
+    requests: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> SalesInputs:
+        """Read the three tables and check them against their declared schemas."""
+        return cls(
+            read_table(spark, data_dir, "daily_sales", where=is_plausible_sale()),
+            read_table(spark, data_dir, "product_master"),
+            read_table(spark, data_dir, "forecast_keys").select(*PAIR),
+        )
+
+
 def sales_clean_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales of the shops and items to forecast, without returns and outliers.
 
     Aliased shops are merged first. A date that cannot be read becomes null; its row stays.
     """
-    return with_category(spark, data_dir, _relevant_sales(spark, data_dir)).select(
+    inputs = SalesInputs.read(spark, data_dir)
+    return with_category(_relevant_sales(inputs), inputs.products).select(
         parse_day("sale_date").alias("sale_day"),
         *IDENTIFIERS,
         "item_price",
@@ -61,9 +82,10 @@ def sales_clean_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, mean price and revenue of the cleaned sales per month, shop and item."""
-    measures = monthly_measures()
-    monthly = _monthly_sales(spark, data_dir)
-    return with_category(spark, data_dir, monthly).select(*IDENTIFIERS, *measures)
+    inputs = SalesInputs.read(spark, data_dir)
+    monthly = _monthly_sales(inputs)
+    measures = [name for name in monthly.columns if name not in IDENTIFIERS]
+    return with_category(monthly, inputs.products).select(*IDENTIFIERS, *measures)
 
 
 def sales_dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +95,31 @@ def sales_dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     mean units for the shop, for the item and for the category.
     """
     values = [series_value(measure, F.col(MONTH)).alias(measure) for measure in MEASURES]
-    return _by_month(_panel_series(spark, data_dir)).select(*IDENTIFIERS, *values)
+    return _by_month(_panel_series(SalesInputs.read(spark, data_dir))).select(*IDENTIFIERS, *values)
 
 
 def sales_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the dense panel as 30 features and a label, partitioned by month, and return it.
 
-    Features only look back one to three months, and are scaled to 0..1 on the training months.
+    A rerun into the same ``out_dir`` replaces the table.
     """
+    features = feature_table(SalesInputs.read(spark, data_dir))
+    origin = {"inputs": fingerprint(spark, data_dir, *INPUT_TABLES)}
+    return Workspace(spark, out_dir).write(FEATURE_TABLE, features, [MONTH], origin=origin)
+
+
+def saved_features(data_dir: str, workspace: Workspace) -> DataFrame:
+    """The workspace's feature table, built first if it is missing or the inputs have changed."""
+    return workspace.write_unless_current(
+        FEATURE_TABLE,
+        lambda: feature_table(SalesInputs.read(workspace.spark, data_dir)),
+        [MONTH],
+        inputs=fingerprint(workspace.spark, data_dir, *INPUT_TABLES),
+    )
+
+
+def feature_table(inputs: SalesInputs) -> DataFrame:
+    """Features that only look back one to three months, scaled to 0..1 on the training months."""
     month = F.col(MONTH)
     lags = {
         lag_name(measure, lag): series_value(measure, month - lag)
@@ -89,13 +128,13 @@ def sales_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     }
     quarter = lag_statistics([lag_name(LABEL, lag) for lag in LAGS])
     unscaled = (
-        _by_month(checkpoint(_panel_series(spark, data_dir)))
+        _by_month(checkpoint(_panel_series(inputs)))
         .withColumns({**lags, LABEL: series_value(LABEL, month), "month": month % 12})
         .withColumns({f"q{name}_item_cnt": value for name, value in quarter.items()})
         .select(*IDENTIFIERS, LABEL, *SCALED_FEATURES)
     )
     scaler = fit_min_max_scaler(unscaled.where(month_split() == "train"), SCALED_FEATURES)
-    return Workspace(spark, out_dir).write(FEATURE_TABLE, scaler.transform(unscaled), [MONTH])
+    return scaler.transform(unscaled)
 
 
 def is_plausible_sale() -> Column:
@@ -114,14 +153,14 @@ def revenue() -> Column:
     return F.col("item_price") * F.col("item_cnt_day")
 
 
-def monthly_measures() -> dict[str, Column]:
+def monthly_measures() -> list[Column]:
     """The aggregates that sum up the daily rows of a month, shop and item."""
-    return {
-        LABEL: F.sum("item_cnt_day"),
-        "mean_item_cnt": F.avg("item_cnt_day"),
-        "mean_item_price": F.avg("item_price"),
-        "revenue_month": F.sum(revenue()),
-    }
+    return [
+        F.sum("item_cnt_day").alias(LABEL),
+        F.avg("item_cnt_day").alias("mean_item_cnt"),
+        F.avg("item_price").alias("mean_item_price"),
+        F.sum(revenue()).alias("revenue_month"),
+    ]
 
 
 def clip_units(units: Column | str) -> Column:
@@ -134,33 +173,30 @@ def month_split() -> Column:
     return temporal_split(MONTH, FIRST_TRAINING_MONTH, VALIDATION_MONTH)
 
 
-def with_category(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
+def with_category(df: DataFrame, products: DataFrame) -> DataFrame:
     """Add the item's category, null if the item is unlisted or has none."""
-    categories = read_table(spark, data_dir, "product_master").select("item_id", CATEGORY)
-    return lookup_join(df, categories, "item_id", "left")
+    return lookup_join(df, products.select("item_id", CATEGORY), "item_id", "left")
 
 
-def _relevant_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "forecast_keys")
-    daily = merge_shops(read_table(spark, data_dir, "daily_sales", where=is_plausible_sale()))
-    return keep_listed(keep_listed(daily, requests, "item_id"), requests, "shop_id")
+def _relevant_sales(inputs: SalesInputs) -> DataFrame:
+    of_wanted_shops = keep_listed(merge_shops(inputs.daily), inputs.requests, "shop_id")
+    return keep_listed(of_wanted_shops, inputs.requests, "item_id")
 
 
-def _monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    measures = [aggregate.alias(name) for name, aggregate in monthly_measures().items()]
-    return _relevant_sales(spark, data_dir).groupBy(MONTH, *PAIR).agg(*measures)
+def _monthly_sales(inputs: SalesInputs) -> DataFrame:
+    return _relevant_sales(inputs).groupBy(MONTH, *PAIR).agg(*monthly_measures())
 
 
-def _panel_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def _panel_series(inputs: SalesInputs) -> DataFrame:
     """One row per shop and item of the grid, with each measure as a series over the months.
 
     A group's mean, zeros included, is the sum over its months with sales divided by its size in
     the grid. So every shuffle sees only months with sales, or one row per shop and item.
     """
-    requests = read_table(spark, data_dir, "forecast_keys").select(*PAIR)
+    requests = inputs.requests
     n_shops, n_items = requests.agg(*map(F.count_distinct, PAIR)).first()
-    items = with_category(spark, data_dir, requests.select("item_id").distinct())
-    sold = checkpoint(_monthly_sales(spark, data_dir).withColumn(LABEL, clip_units(LABEL)))
+    items = with_category(requests.select("item_id").distinct(), inputs.products)
+    sold = checkpoint(_monthly_sales(inputs).withColumn(LABEL, clip_units(LABEL)))
 
     def mean_series(rows: DataFrame, key: str, size: Column | int, name: str) -> DataFrame:
         means = rows.groupBy(key, MONTH).agg((F.sum(LABEL) / size).alias(name))
@@ -180,7 +216,7 @@ def _panel_series(spark: SparkSession, data_dir: str) -> DataFrame:
         CATEGORY: mean_series(in_category, CATEGORY, category_size, "date_cat_mean"),
     }.items():
         panel = lookup_join(panel, series, key, "left")
-    return panel.repartition(task_count(spark, n_shops * n_items, 100_000), *PAIR)
+    return panel.repartition(task_count(panel.sparkSession, n_shops * n_items, 100_000), *PAIR)
 
 
 def _by_month(series: DataFrame) -> DataFrame:

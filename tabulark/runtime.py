@@ -8,7 +8,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -106,3 +106,8 @@ def concurrently(
             return [future.result() for future in pending]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def at_once(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions :func:`concurrently` and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -16,6 +16,10 @@ class Storage:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether the path, which must exist, is a folder."""
+        return self._files.getFileStatus(self._path(path)).isDirectory()
+
     def numbered_entries(self, folder: str) -> list[int]:
         """The folder's entries that are named by a number, ascending; others are ignored."""
         if not self.exists(folder):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from tabulark.functions.columns import nan_as_null
@@ -87,3 +88,10 @@ def read_table(
     stored = spark.read.parquet(table_path(data_dir, name))
     table = check_schema(stored, declared_schema(name), name)
     return nulls_for_nans(table if where is None else table.where(where))
+
+
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """A number that changes when a file of the named tables does. No file is opened."""
+    paths = [table_path(data_dir, name) for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -5,9 +5,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from typing import TypeVar
 
-from pyspark.ml.util import MLReadable, MLWritable
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,10 +15,14 @@ from tabulark.runtime import concurrently, shared_folder
 from tabulark.sources.delimited import read_csv, write_csv
 from tabulark.sources.storage import Storage
 
-Saved = TypeVar("Saved", bound=MLReadable)
-
 _NOTES = "_NOTES.json"
 _COMPLETE = "_COMPLETE"
+_BULKY_ROWS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.row.count.limit": "256",
+}
 
 
 class Workspace:
@@ -69,6 +72,24 @@ class Workspace:
         path = self._add_version(name, save, {"schema": df.schema.jsonValue(), **notes})
         return self._read_parquet(path, df.schema)
 
+    def write_bulky(self, name: str, df: DataFrame) -> DataFrame:
+        """:meth:`write` for very wide rows, such as pictures: readers get few of them at a time."""
+        save = df.write.options(**_BULKY_ROWS).parquet
+        path = self._add_version(name, save, {"schema": df.schema.jsonValue()})
+        return self._read_parquet(path, df.schema)
+
+    def write_unless_current(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        partition_by: Sequence[str] = (),
+        **origin: object,
+    ) -> DataFrame:
+        """The saved table if it has this ``origin``, else a new one: how jobs resume after a stop."""
+        if self.has(name) and self.notes(name).get("origin") == json.loads(json.dumps(origin)):
+            return self.read(name)
+        return self.write(name, build(), partition_by, origin=origin)
+
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Save several tables at the same time and return the saved copies by name."""
         saved = concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
@@ -83,13 +104,13 @@ class Workspace:
         path = self._add_version(name, lambda folder: write_csv(df, folder), {})
         return read_csv(self.spark, path, df.schema, multi_line=True, keep_empty_text=True)
 
-    def save_model(self, name: str, model: MLWritable, **notes: object) -> str:
+    def save_model(self, name: str, model: PipelineModel, **notes: object) -> str:
         """Save a fitted model as the next version, with notes such as its scores."""
         return self._add_version(name, model.save, notes)
 
-    def load_model(self, name: str, kind: type[Saved]) -> Saved:
+    def load_model(self, name: str) -> PipelineModel:
         """The current version of a saved model."""
-        return kind.load(self.path(name))
+        return PipelineModel.load(self.path(name))
 
     def _add_version(self, name: str, save: Callable[[str], None], notes: dict) -> str:
         taken = self.storage.numbered_entries(self.location(name))
