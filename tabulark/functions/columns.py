@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: ColumnOrName) -> Column:
     """The column of exactly this name, even if it holds dots, spaces or backticks."""
     if isinstance(name, Column):
         return name
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(quoted(name))
 
 
 def columns(names: Iterable[ColumnOrName]) -> list[Column]:
@@ -32,7 +37,7 @@ def literal_array(values: Iterable, element_type: str) -> Column:
 
 def nan_as_null(value: ColumnOrName) -> Column:
     """Null in place of NaN, so that a missing number has one spelling."""
-    return F.when(~F.isnan(column(value)), column(value))
+    return F.nanvl(column(value), F.lit(None))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -40,9 +45,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False)).eqNullSafe(True)
 
 
-def any_null(names: Iterable[ColumnOrName]) -> Column:
+def any_null(names: Iterable[str]) -> Column:
     """Whether one of the columns is null."""
-    return any_of(column(name).isNull() for name in names)
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in names) or "false")
 
 
 def differs(left: ColumnOrName, right: ColumnOrName) -> Column:

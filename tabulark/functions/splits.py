@@ -10,6 +10,9 @@ from tabulark.functions.columns import ColumnOrName, column
 
 SEED = 42
 
+# Spark adds the partition's number to a seed, so seeds for independent draws lie this far apart.
+SEED_SPACING = 10**9
+
 # Hex digests sort below these with a probability of about 1%, 20% and 30%.
 ONE_PERCENT = "028f"
 ONE_FIFTH = "33"

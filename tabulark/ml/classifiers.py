@@ -13,12 +13,10 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LinearSVC,
     LinearSVCModel,
     LogisticRegression,
     LogisticRegressionModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -26,12 +24,16 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.splits import SEED
 from tabulark.ml.boosting import fit_adaboost
+from tabulark.ml.ensembles import BoostedClassifier, ForestClassifier
 from tabulark.ml.kernels import fit_fourier_features
 from tabulark.ml.stages import Constant, Learner, Stage, chain, setting
 from tabulark.ml.voting import NeighbourVote
 
 DEEPEST_TREE = 30
 
+_LEVELS_PER_CHECKPOINT = 5
+# The hinge solver stops once twenty steps together gain less than this share of the first loss.
+_HINGE_TOLERANCE = 1e-3
 # Telling a learner the number of classes saves it a pass over the rows.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -91,18 +93,19 @@ def decision_tree(max_depth: int = DEEPEST_TREE) -> Estimator:
 
 
 def random_forest(
-    n_trees: int = 100, max_depth: int = DEEPEST_TREE, min_leaf_rows: int = 1
+    n_trees: int = 100, max_depth: int = DEEPEST_TREE, min_leaf_rows: int = 1, seed: int = SEED
 ) -> Estimator:
     """Trees on bootstrap samples; each split chooses among the square root of the features."""
 
     def fit(rows: DataFrame, n: int) -> Transformer:
-        forest = RandomForestClassifier(
+        forest = ForestClassifier(
             numTrees=n_trees,
             maxDepth=max_depth,
             minInstancesPerNode=min_leaf_rows,
             featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=SEED,
+            cacheNodeIds=max_depth > _LEVELS_PER_CHECKPOINT,
+            checkpointInterval=_LEVELS_PER_CHECKPOINT,
+            seed=seed,
         )
         return _by_probability(forest.fit(rows))
 
@@ -113,7 +116,7 @@ def boosted_trees(n_trees: int = 100, max_depth: int = 3, rate: float = 0.1) ->
     """Gradient-boosted trees with logistic loss."""
 
     def fit(rows: DataFrame, n: int) -> Transformer:
-        trees = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=rate, seed=SEED)
+        trees = BoostedClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=rate, seed=SEED)
         return _by_probability(trees.fit(rows))
 
     return _learner(fit)
@@ -155,5 +158,5 @@ def _by_probability(model: Transformer) -> Transformer:
 
 
 def _fit_hinge(rows: DataFrame, loss_weight: float) -> Transformer:
-    model = LinearSVC(regParam=1 / loss_weight, standardization=False, tol=1e-5).fit(rows)
-    return chain(model, Decision(source="rawPrediction", cut=0.0))
+    svm = LinearSVC(regParam=1 / loss_weight, standardization=False, tol=_HINGE_TOLERANCE)
+    return chain(svm.fit(rows), Decision(source="rawPrediction", cut=0.0))

@@ -25,7 +25,7 @@ class Fences(NamedTuple):
 
     def excludes(self, value: ColumnOrName) -> Column:
         """Whether the value is an outlier; null and values on a fence are not."""
-        return any_of([column(value) < F.lit(self.low), column(value) > F.lit(self.high)])
+        return column(value).between(F.lit(self.low), F.lit(self.high)).eqNullSafe(False)
 
 
 def column_means(df: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
@@ -68,7 +68,8 @@ def sequential_fences(df: DataFrame, names: Sequence[str]) -> dict[str, Fences]:
     """Fences for one column after another, each from the rows that the earlier ones leave in."""
     fences = {}
     for name in names:
-        fences |= quartile_fences(drop_outliers(df, fences), [name])
+        fences |= quartile_fences(df, [name])
+        df = df.where(~fences[name].excludes(name))
     return fences
 
 

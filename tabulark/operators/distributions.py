@@ -98,6 +98,12 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], *also: Column) -> Da
     )
 
 
+def column_box_stats(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """:func:`box_stats` and the number ``n`` of values of several columns, in shared passes."""
+    cells = melt(df, names, "double", keep=by).dropna(subset="value")
+    return box_stats(cells, "value", [*by, "column_name"], F.count("*").alias("n"))
+
+
 def pair_density(
     df: DataFrame, names: Sequence[str], by: Sequence[str] = (), bins: int = 20
 ) -> DataFrame:

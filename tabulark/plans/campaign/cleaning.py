@@ -26,6 +26,7 @@ NUMBERS = (
     "previous",
     "count_txn",
 )
+AMOUNTS = ("annual_income", "balance")
 ANSWERS = ("insurance", "housing", "loan")
 CATEGORIES = ("job", "marital", "education", "contact", "gender", "poutcome")
 
@@ -77,9 +78,14 @@ def read_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_status(read_table(spark, data_dir, "campaign_customers"))
 
 
+def parse_amount(text: str) -> Column:
+    """An income or balance as a number, allowing spaces around it; null if it is not one."""
+    return parse_number(F.trim(text))
+
+
 def with_status(customers: DataFrame) -> DataFrame:
     """Add ``income_value``, ``balance_value`` and ``status``, the first thing wrong with a row."""
-    numbers = {value: parse_number(F.trim(text)) for value, text in _PARSED.items()}
+    numbers = {value: parse_amount(text) for value, text in _PARSED.items()}
     faults = {
         "missing": any_null(customers.columns),
         "not_numeric": any_null(numbers),

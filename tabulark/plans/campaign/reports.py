@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulark.functions.binning import band, band_labels
+from tabulark.functions.coding import replace_values
 from tabulark.functions.numeric import or_zero, percent
 from tabulark.operators.association import crosstab, independence_tests
 from tabulark.operators.distributions import box_stats
+from tabulark.operators.joins import with_group_aggregates
 from tabulark.operators.profiling import missing_report
 from tabulark.operators.reshape import pivot
 from tabulark.operators.segments import Topic, segment_report
 from tabulark.plans.campaign.cleaning import (
+    SPELLING_FIXES,
     clean_rows,
     kept_rows,
     read_with_status,
@@ -55,6 +58,25 @@ def campaign_insights(spark: SparkSession, data_dir: str, out_dir: str | None =
     return saved["campaign_insights"]
 
 
+def campaign_loan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The professions of customers without, with and with insured loans, and what they own."""
+    loans = _topics()["loan"]
+    jobs = (
+        read_with_status(spark, data_dir)
+        .where(loans.base)
+        .withColumn("segment", F.explode(F.array_compact(F.array(*loans.segments))))
+        .groupBy("segment", replace_values("job", SPELLING_FIXES["job"]).alias("job"))
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.count_if(F.col("term_deposit") == "yes").alias("n_deposits"),
+            F.avg("income_value").alias("mean_income"),
+            F.avg("balance_value").alias("mean_balance"),
+        )
+    )
+    sized = with_group_aggregates(jobs, ["segment"], {"size": F.sum("n_customers")})
+    return sized.withColumn("segment_pct", percent("n_customers", "size")).drop("size")
+
+
 def campaign_channel_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact channel against deposit outcome: counts, each outcome's shares and channel rates."""
     return crosstab(read_table(spark, data_dir, "campaign_customers"), "contact", "term_deposit")
@@ -116,11 +138,6 @@ def take_up_by_segment(customers: DataFrame) -> DataFrame:
     )
 
 
-def lacks_amount(value: str) -> Column:
-    """Whether a parsed amount is 0, missing or was not a number."""
-    return or_zero(value) == 0
-
-
 def _topics() -> dict[str, Topic]:
     has_numbers = F.col("status").isin("clean", "not_alphabetic")
     debt_free = (F.col("housing") == "no") & (F.col("loan") == "no")
@@ -129,7 +146,7 @@ def _topics() -> dict[str, Topic]:
         F.when(~debt_free & (F.col("insurance") == "yes"), "with_loan_insured"),
     ]
     return {
-        "income": Topic(F.lit(True), [F.when(lacks_amount("income_value"), "no_income")]),
+        "income": Topic(F.lit(True), [F.when(or_zero("income_value") == 0, "no_income")]),
         "loan": Topic(has_numbers, loan_segments),
         "channel": Topic(has_numbers, [F.col("contact")]),
         "age": Topic(F.col("status") == "clean", [band("age", AGE_EDGES)]),

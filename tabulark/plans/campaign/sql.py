@@ -105,3 +105,37 @@ SELECT band, count(income) AS n_customers, count(*) FILTER (housing = 'yes') AS
        min(income) FILTER (is_inside) AS low_whisker, max(income) FILTER (is_inside) AS high_whisker,
        count(*) FILTER (NOT is_inside) AS n_outliers
 FROM bands LEFT JOIN banded USING (band) GROUP BY band"""
+
+CAMPAIGN_LOAN_PROFILES = f"""
+SELECT segment, job, count(*) AS n_customers, count(*) FILTER (term_deposit = 'yes') AS n_deposits,
+       avg(income_value) AS mean_income, avg(balance_value) AS mean_balance,
+       100 * n_customers / sum(n_customers) OVER (PARTITION BY segment) AS segment_pct
+FROM (
+    SELECT * REPLACE (if(job = 'blue collar', 'blue-collar', job) AS job),
+           unnest(CASE WHEN housing = 'no' AND loan = 'no' THEN ['no_loan']
+                       WHEN insurance = 'yes' THEN ['with_loan', 'with_loan_insured']
+                       ELSE ['with_loan'] END) AS segment
+    FROM ({_WITH_STATUS}) WHERE status IN ('clean', 'not_alphabetic')
+) GROUP BY segment, job"""
+
+CAMPAIGN_VALUE_COUNTS = """
+SELECT column_name, value, count(*) AS n
+FROM campaign_customers UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+    job, marital, education, contact, gender, poutcome, insurance, housing, loan, term_deposit))
+GROUP BY ALL"""
+
+CAMPAIGN_UNUSABLE_AMOUNTS = " UNION ALL ".join(
+    f"""
+    SELECT customer_number, '{text}' AS column_name, {text} AS value,
+           CASE WHEN {number} = 0 THEN 'zero' WHEN {text} IS NULL THEN 'missing' ELSE 'text' END
+               AS reason
+    FROM ({_WITH_STATUS}) WHERE coalesce({number}, 0) = 0"""
+    for text, number in (("annual_income", "income_value"), ("balance", "balance_value"))
+)
+
+CAMPAIGN_TAKE_UP_BY_VALUE = f"""
+SELECT feature, value, count(*) AS n_customers, count(*) FILTER (term_deposit = 'yes') AS n_deposits,
+       100 * n_deposits / n_customers AS deposit_pct
+FROM ({_WITH_STATUS}) UNPIVOT (
+    value FOR feature IN (age, duration, campaign, last_contact_day, previous, count_txn))
+WHERE status = 'clean' GROUP BY feature, value"""

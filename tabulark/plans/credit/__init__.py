@@ -3,6 +3,7 @@
 from tabulark.plans.credit.cleaning import credit_encode, credit_impute, credit_outlier_trim
 from tabulark.plans.credit.models import credit_chi2_selection, credit_risk_model
 from tabulark.plans.credit.reports import (
+    credit_box_stats,
     credit_class_crosstabs,
     credit_classification_report,
     credit_correlation_matrix,
@@ -10,6 +11,7 @@ from tabulark.plans.credit.reports import (
 )
 
 __all__ = [
+    "credit_box_stats",
     "credit_chi2_selection",
     "credit_class_crosstabs",
     "credit_classification_report",

@@ -21,7 +21,7 @@ from tabulark.operators.cleaning import (
 )
 from tabulark.operators.profiling import missing_report
 from tabulark.plans.credit.codes import CODES
-from tabulark.runtime import cached
+from tabulark.runtime import at_once, cached
 from tabulark.sources.tables import read_table
 from tabulark.sources.workspace import Workspace
 
@@ -76,7 +76,12 @@ def impute(borrowers: DataFrame) -> DataFrame:
     """Drop rows without an essential field; fill dependants by the mean, housing by the mode."""
     rows = borrowers.dropna(subset=list(ESSENTIAL))
     rows = rows.withColumn("num_dependents", F.col("num_dependents").cast("double"))
-    values = column_means(rows, ["num_dependents"]) | column_modes(rows, ["housing"])
+    means, modes = at_once(
+        rows.sparkSession,
+        lambda: column_means(rows, ["num_dependents"]),
+        lambda: column_modes(rows, ["housing"]),
+    )
+    values = means | modes
     marks = {
         mark: F.col(name).isNull() & F.lit(values[name] is not None)
         for mark, name in (("dependents_filled", "num_dependents"), ("housing_filled", "housing"))
@@ -90,8 +95,12 @@ def judge_outliers(imputed: DataFrame) -> DataFrame:
     Each column's fences come from the rows that the columns before it leave in.
     """
     with cached(imputed.select(*NUMBERS)) as numbers:
-        blanked = blank_outliers(imputed, quartile_fences(numbers, ["duration"]))
-        fences = sequential_fences(numbers, TRIMMED_IN_ORDER)
+        duration_fences, fences = at_once(
+            numbers.sparkSession,
+            lambda: quartile_fences(numbers, ["duration"]),
+            lambda: sequential_fences(numbers, TRIMMED_IN_ORDER),
+        )
+    blanked = blank_outliers(imputed, duration_fences)
     completeness = F.when(any_null(imputed.columns), "missing").otherwise("kept")
     return blanked.withColumn("outcome", F.coalesce(first_outlier(fences), completeness))
 

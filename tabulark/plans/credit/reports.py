@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.coding import encode
 from tabulark.functions.numeric import percent
 from tabulark.operators.association import class_counts, correlation_matrix
+from tabulark.operators.distributions import column_box_stats
 from tabulark.operators.metrics import (
     area_under_roc,
     classification_report,
@@ -15,9 +16,10 @@ from tabulark.operators.metrics import (
     curve_points,
     threshold_counts,
 )
-from tabulark.operators.reshape import text_columns
-from tabulark.plans.credit.cleaning import CLASS, NUMBERS
+from tabulark.operators.reshape import stack_labelled, text_columns
+from tabulark.plans.credit.cleaning import CLASS, NUMBERS, impute, judge_outliers, kept_rows
 from tabulark.plans.credit.codes import CODES
+from tabulark.runtime import checkpoint
 from tabulark.sources.tables import read_table
 from tabulark.sources.workspace import Workspace
 
@@ -41,6 +43,14 @@ def credit_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(coded, [*NUMBERS, CLASS])
 
 
+def credit_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box-plot figures of every numeric column before and after outliers are trimmed."""
+    raw = read_table(spark, data_dir, "credit_customers")
+    stages = {"raw": raw, "trimmed": kept_rows(judge_outliers(impute(raw)))}
+    both = checkpoint(stack_labelled("stage", stages).select("stage", *NUMBERS))
+    return column_box_stats(both, NUMBERS, by=["stage"])
+
+
 def credit_score_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bureau score's ROC and precision-recall curves, and the area under the first."""
     counts = threshold_counts(_rated(spark, data_dir), "bureau_score", F.col(CLASS) == "good")

@@ -134,3 +134,18 @@ WITH classes AS (
     FROM classes
 )
 SELECT * FROM classes UNION ALL SELECT * FROM averages"""
+
+CREDIT_BOX_STATS = f"""
+WITH cells AS (
+    SELECT stage, unnest({list(_NUMBERS)}) AS column_name, unnest([{", ".join(_NUMBERS)}]) AS x
+    FROM (SELECT 'raw' AS stage, * FROM credit_customers UNION ALL BY NAME
+          SELECT 'trimmed' AS stage, * FROM ({_JUDGED}) WHERE outcome = 'kept')
+)
+SELECT stage, column_name, q[1] AS q1, q[2] AS median, q[3] AS q3,
+       min(x) FILTER (is_inside) AS low_whisker, max(x) FILTER (is_inside) AS high_whisker,
+       count(*) FILTER (NOT is_inside) AS n_outliers, count(*) AS n
+FROM (
+    SELECT *, quantile_cont(x, [0.25, 0.5, 0.75]) OVER (PARTITION BY stage, column_name) AS q,
+           x BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS is_inside
+    FROM cells WHERE x IS NOT NULL
+) GROUP BY ALL"""

@@ -10,11 +10,14 @@ from tabulark.plans.loans.models import (
 )
 from tabulark.plans.loans.preparation import loan_preprocess, loan_split_scale
 from tabulark.plans.loans.profile import (
+    loan_box_stats,
+    loan_correlation_matrix,
     loan_csv_profile,
     loan_density,
     loan_describe_categorical,
     loan_describe_numeric,
     loan_income_bins,
+    loan_outcome_crosstabs,
     loan_pair_density,
     loan_value_shares,
     loan_zscore_outliers,
@@ -26,6 +29,8 @@ __all__ = [
     "apply_user_functions",
     "loan_adaboost_rounds",
     "loan_approval_model",
+    "loan_box_stats",
+    "loan_correlation_matrix",
     "loan_csv_profile",
     "loan_density",
     "loan_describe_categorical",
@@ -35,6 +40,7 @@ __all__ = [
     "loan_linear_weights",
     "loan_model_comparison",
     "loan_neighbours_approx",
+    "loan_outcome_crosstabs",
     "loan_pair_density",
     "loan_preprocess",
     "loan_random_search",

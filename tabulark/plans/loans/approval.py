@@ -20,15 +20,17 @@ APPROVED, REFUSED = "loan will be approved", "loan can not be approved"
 def loan_approval_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the approval forest, then give every application a verdict by the saved copy."""
     workspace = Workspace(spark, out_dir)
-    train_approval_model(read_table(spark, data_dir, "loan_applications"), workspace)
-    return score_applications(read_table(spark, data_dir, "loan_applications"), workspace)
+    applications = read_table(spark, data_dir, "loan_applications")
+    train_approval_model(applications, workspace)
+    return score_applications(applications, workspace)
 
 
 def train_approval_model(applications: DataFrame, workspace: Workspace) -> str:
     """Fit a forest to the decided applications; save it with its fill values, codes and scaling."""
     preparation = fit_preparation(applications)
     decided = preparation.transform(applications).dropna(subset=STATUS)
-    decided = arrange_for_training(decided.withColumnRenamed(STATUS, "label"), [KEY], len(FEATURES))
+    width = len(FEATURES) + FOREST_SETTINGS["n_trees"]
+    decided = arrange_for_training(decided.withColumnRenamed(STATUS, "label"), [KEY], width)
     encoding = chain(fit_standard_scaler(decided, AMOUNTS), Assembler(names=FEATURES))
     forest = classifiers.random_forest(**FOREST_SETTINGS).fit(encoding.transform(decided))
     return workspace.save_model(APPROVAL_MODEL, chain(preparation, encoding, forest))

@@ -8,15 +8,29 @@ from pyspark.sql import functions as F
 from tabulark.functions.binning import EqualBins
 from tabulark.functions.coding import first_that_applies
 from tabulark.functions.parsing import parse_as
+from tabulark.operators.association import class_counts, correlation_matrix
 from tabulark.operators.cleaning import zscore_outliers
-from tabulark.operators.distributions import histogram, kernel_density, pair_density, value_ranges
+from tabulark.operators.distributions import (
+    column_box_stats,
+    histogram,
+    kernel_density,
+    pair_density,
+    value_ranges,
+)
 from tabulark.operators.profiling import (
     describe_categorical,
     describe_numeric,
     profile_text,
     value_shares,
 )
-from tabulark.plans.loans.preparation import AMOUNTS, CATEGORIES, KEY, STATUS
+from tabulark.plans.loans.preparation import (
+    AMOUNTS,
+    CATEGORIES,
+    FEATURES,
+    KEY,
+    STATUS,
+    fit_preparation,
+)
 from tabulark.runtime import cached, literal_table
 from tabulark.sources.delimited import CSV_NAME, csv_fields, csv_header, csv_records
 from tabulark.sources.landing import landing_files
@@ -89,6 +103,26 @@ def loan_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_density(applications, NUMBERS, by=["outcome"])
 
 
+def loan_outcome_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals, refusals and open cases at every level of every discrete feature."""
+    counts = class_counts(_applications(spark, data_dir), DISCRETE, _outcome_counts())
+    decided = F.col("n_approved") + F.col("n_refused")
+    return counts.withColumn("approved_pct", percent("n_approved", decided))
+
+
+def loan_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box-plot figures of the incomes, the amount and the term, by outcome."""
+    applications = _applications(spark, data_dir).withColumn("outcome", _outcome())
+    return column_box_stats(applications, AMOUNTS, by=["outcome"])
+
+
+def loan_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's correlation among the prepared features and the decision."""
+    applications = _applications(spark, data_dir)
+    prepared = fit_preparation(applications).transform(applications)
+    return correlation_matrix(prepared, [*FEATURES, STATUS])
+
+
 def _applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_applications")
 

@@ -144,3 +144,28 @@ SELECT loan_id, property_area, credit_history,
 FROM loan_applications
 QUALIFY sum(CASE loan_status WHEN 'Y' THEN 1 WHEN 'N' THEN -1 END)
     OVER (PARTITION BY property_area, credit_history) > 0"""
+
+LOAN_OUTCOME_CROSSTABS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS feature, {name}::TEXT AS level,
+           count(*) FILTER (loan_status = 'Y') AS n_approved,
+           count(*) FILTER (loan_status = 'N') AS n_refused,
+           count(*) - n_approved - n_refused AS n_undecided,
+           100 * n_approved / nullif(n_approved + n_refused, 0) AS approved_pct
+    FROM loan_applications WHERE {name} IS NOT NULL GROUP BY {name}"""
+    for name in (*_CATEGORIES, "dependents", "loan_amount_term", "credit_history")
+)
+
+LOAN_BOX_STATS = " UNION ALL ".join(
+    f"""
+    SELECT outcome, '{name}' AS column_name, q[1] AS q1, q[2] AS median, q[3] AS q3,
+           min(x) FILTER (is_inside) AS low_whisker, max(x) FILTER (is_inside) AS high_whisker,
+           count(*) FILTER (NOT is_inside) AS n_outliers, count(*) AS n
+    FROM (
+        SELECT {_OUTCOME} AS outcome, {name}::DOUBLE AS x,
+               quantile_cont(x, [0.25, 0.5, 0.75]) OVER (PARTITION BY outcome) AS q,
+               x BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS is_inside
+        FROM loan_applications WHERE {name} IS NOT NULL
+    ) GROUP BY outcome, q"""
+    for name in _AMOUNTS
+)

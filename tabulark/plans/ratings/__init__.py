@@ -10,6 +10,7 @@ from tabulark.plans.ratings.popularity import (
     product_rating_histogram,
     product_rating_stats,
     ratings_distinct_approx,
+    ratings_overview,
     ratings_sample,
 )
 
@@ -25,6 +26,7 @@ __all__ = [
     "rating_matrix",
     "ratings_csv_ingest",
     "ratings_distinct_approx",
+    "ratings_overview",
     "ratings_sample",
     "similar_products",
     "stream_product_ratings",

@@ -110,3 +110,9 @@ WHERE split = 'test' AND EXISTS (FROM training)"""
 
 RATING_KNN_PREDICTIONS = f"""
 SELECT *, sqrt(avg((predicted - actual) ^ 2) OVER ()) AS rmse FROM ({_PREDICTIONS})"""
+
+RATINGS_OVERVIEW = """
+SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT product_id) AS n_products, avg(rating) AS mean_rating,
+       100 * count(DISTINCT (user_id, product_id)) / nullif(n_users * n_products, 0) AS filled_pct
+FROM product_ratings WHERE rating IS NOT NULL"""

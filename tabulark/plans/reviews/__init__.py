@@ -4,11 +4,14 @@ from tabulark.plans.reviews.analysis import (
     sentiment_attribution_global,
     sentiment_attribution_rows,
     sentiment_model_comparison,
+    sentiment_score_curves,
     sentiment_term_weights,
 )
 from tabulark.plans.reviews.cleaning import review_clean_text, review_csv_ingest, review_lemmas
 from tabulark.plans.reviews.reports import (
+    review_length_histogram,
     review_phrase_search,
+    review_rating_counts,
     review_text_stats,
     review_top_ngrams,
     review_word_weights,
@@ -21,7 +24,9 @@ __all__ = [
     "review_count_vectors",
     "review_csv_ingest",
     "review_lemmas",
+    "review_length_histogram",
     "review_phrase_search",
+    "review_rating_counts",
     "review_text_stats",
     "review_tfidf",
     "review_top_ngrams",
@@ -29,6 +34,7 @@ __all__ = [
     "sentiment_attribution_global",
     "sentiment_attribution_rows",
     "sentiment_model_comparison",
+    "sentiment_score_curves",
     "sentiment_term_weights",
     "sentiment_train",
     "stream_sentiment_scoring",

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.functions.binning import EqualBins
 from tabulark.functions.coding import first_that_applies
 from tabulark.functions.text import contains_any, ngrams, words
 from tabulark.ml.text import LongWordTokenizer
+from tabulark.operators.distributions import histogram
 from tabulark.operators.joins import lookup_join, with_group_aggregates
 from tabulark.operators.ordering import top_k_per_group
 from tabulark.operators.quantiles import group_quantiles
-from tabulark.plans.reviews.cleaning import KEY, labelled_reviews
+from tabulark.operators.reshape import stack_labelled
+from tabulark.plans.reviews.cleaning import KEY, labelled_reviews, sentiment_label
 from tabulark.runtime import checkpoint
+from tabulark.sources.tables import read_table
 
+LENGTH_MEASURES = ("characters", "words", "word_length")
+LENGTH_BINS = 10
 LONGEST_PHRASE = 5
 LISTED_PHRASES, LISTED_COMPLAINTS, SHORTEST_COMPLAINT = 20, 50, 3
 
@@ -22,6 +28,15 @@ NEGATIONS = ("not like", " not want", " not big fan")
 PRAISE = ("good", "great")
 
 
+def review_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews and films behind each rating, which show how balanced the two labels are."""
+    return (
+        read_table(spark, data_dir, "movie_reviews")
+        .groupBy("rating", sentiment_label().alias("label"))
+        .agg(F.count("*").alias("n_reviews"), F.count_distinct("movie").alias("n_movies"))
+    )
+
+
 def review_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, the mean, extremes and exact median of characters, words and word length."""
     groups = ["label", "measure"]
@@ -36,6 +51,19 @@ def review_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(summary, medians, groups).select(*groups, "n", "mean", "min", "median", "max")
 
 
+def review_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative reviews in ten bins each of characters, words and word length."""
+    lengths = checkpoint(_lengths(spark, data_dir))
+    spans = lengths.groupBy("measure").agg(F.min("value"), F.max("value")).collect()
+    bins = {measure: EqualBins(low, high, LENGTH_BINS, tolerance=1e-9) for measure, low, high in spans}
+    counts = {"n_positive": F.col("label") == 1, "n_negative": F.col("label") == 0}
+    histograms = {
+        name: histogram(lengths.where(F.col("measure") == name), "value", bins.get(name), counts)
+        for name in LENGTH_MEASURES
+    }
+    return stack_labelled("measure", histograms)
+
+
 def review_top_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 commonest phrases of one to five words per label; 50 for longer negative ones."""
     by_length = F.array(*[ngrams("tokens", n) for n in range(1, LONGEST_PHRASE + 1)])
@@ -87,4 +115,4 @@ def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     letters = F.col("characters") - F.col("words") + 1
     measured = sized.withColumn("word_length", F.try_divide(letters, "words"))
-    return measured.unpivot("label", None, "measure", "value").dropna(subset="value")
+    return measured.unpivot("label", LENGTH_MEASURES, "measure", "value").dropna(subset="value")

@@ -106,3 +106,20 @@ WITH reviews AS MATERIALIZED ({_CLEANED}), counts AS MATERIALIZED (
 SELECT review_id, term, split, idf,
        occurrences * idf / sqrt(sum((occurrences * idf) ^ 2) OVER (PARTITION BY review_id)) AS tfidf
 FROM counts JOIN chosen USING (term)"""
+
+REVIEW_RATING_COUNTS = f"""
+SELECT rating, label, count(*) AS n_reviews, count(DISTINCT movie) AS n_movies
+FROM ({_CLEANED}) GROUP BY ALL"""
+
+REVIEW_LENGTH_HISTOGRAM = f"""
+WITH lengths AS ({_LENGTHS}), spans AS (
+    SELECT measure, min(value) AS low, max(value) - low AS width,
+           unnest(range(if(width = 0, 1, 10)))::INT AS bin
+    FROM lengths GROUP BY measure
+), bins AS (
+    SELECT measure, bin, low + width * bin / 10 AS lo, low + width * (bin + 1) / 10 AS hi FROM spans
+)
+SELECT bins.*, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative
+FROM bins LEFT JOIN lengths ON lengths.measure = bins.measure
+    AND value >= lo - 1e-9 AND (value < hi - 1e-9 OR bin = 9 OR lo = hi)
+GROUP BY ALL"""

@@ -20,6 +20,7 @@ from tabulark.plans.sales.search import (
     sales_boosted_search,
     sales_feature_importance,
     sales_linear_search,
+    sales_model_leaderboard,
     sales_tree_search,
 )
 
@@ -35,6 +36,7 @@ __all__ = [
     "sales_forecast",
     "sales_forecast_lookup",
     "sales_linear_search",
+    "sales_model_leaderboard",
     "sales_monthly_rollup",
     "sales_percentiles_approx",
     "sales_sparse_lags",

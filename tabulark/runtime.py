@@ -53,11 +53,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in executor memory for the passes made inside the block."""
-    df.persist()
+    is_outermost = not df.is_cached
     try:
-        yield df
+        yield df.persist() if is_outermost else df
     finally:
-        df.unpersist()
+        if is_outermost:
+            df.unpersist()
 
 
 def spread(df: DataFrame) -> DataFrame:

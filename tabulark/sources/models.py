@@ -1,0 +1,34 @@
+"""Saving and loading fitted pipelines in Spark ML's own format, all stages at the same time."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.sql import SparkSession
+
+from tabulark.runtime import at_once, concurrently
+
+
+def save_pipeline(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Write a new folder that ``PipelineModel.load`` can read as well."""
+    PipelineSharedReadWrite.validateStages(model.stages)
+    uids = [stage.uid for stage in model.stages]
+    contents = {"stageUids": uids, "language": "Python"}
+    stages = [partial(stage.save, at) for stage, at in zip(model.stages, _stage_paths(path, uids))]
+    at_once(spark, partial(DefaultParamsWriter.saveMetadata, model, path, spark, None, contents), *stages)
+
+
+def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    """Read a saved pipeline."""
+    uids = DefaultParamsReader.loadMetadata(path, spark)["paramMap"]["stageUids"]
+    load_stage = partial(DefaultParamsReader.loadParamsInstance, sc=spark)
+    return PipelineModel(concurrently(spark, load_stage, _stage_paths(path, uids)))
+
+
+def _stage_paths(path: str, uids: Sequence[str]) -> list[str]:
+    locate = PipelineSharedReadWrite.getStagePath
+    return [locate(uid, index, len(uids), f"{path}/stages") for index, uid in enumerate(uids)]

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tabulark.functions.columns import columns
 from tabulark.runtime import concurrently, shared_folder
 from tabulark.sources.delimited import read_csv, write_csv
+from tabulark.sources.models import load_pipeline, save_pipeline
 from tabulark.sources.storage import Storage
 
 _NOTES = "_NOTES.json"
@@ -106,11 +107,11 @@ class Workspace:
 
     def save_model(self, name: str, model: PipelineModel, **notes: object) -> str:
         """Save a fitted model as the next version, with notes such as its scores."""
-        return self._add_version(name, model.save, notes)
+        return self._add_version(name, lambda path: save_pipeline(self.spark, model, path), notes)
 
     def load_model(self, name: str) -> PipelineModel:
         """The current version of a saved model."""
-        return PipelineModel.load(self.path(name))
+        return load_pipeline(self.spark, self.path(name))
 
     def _add_version(self, name: str, save: Callable[[str], None], notes: dict) -> str:
         taken = self.storage.numbered_entries(self.location(name))

@@ -1,0 +1,39 @@
+"""Every job whose result SQL can state gives that result, on ordinary, odd and empty tables."""
+
+import importlib
+import importlib.util
+
+import pytest
+
+from tabulark.catalog import JOBS, SUBJECTS
+from tests.support import assert_matches_sql
+
+STATEMENTS = {
+    name: getattr(importlib.import_module(f"{subject.__name__}.sql"), name.upper(), None)
+    for subject in SUBJECTS
+    if importlib.util.find_spec(f"{subject.__name__}.sql")
+    for name in subject.__all__
+}
+EXACT = [name for name in JOBS if STATEMENTS.get(name)]
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_matches_sql_on_odd_rows(spark, as_at_scale, odd_dir, name):
+    assert assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir) > 0
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_matches_sql_on_empty_tables(spark, empty_dir, name):
+    assert_matches_sql(JOBS[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", EXACT)
+def test_matches_sql_on_the_sample_tables(spark, medium_dir, name):
+    assert assert_matches_sql(JOBS[name](spark, medium_dir), STATEMENTS[name], medium_dir) > 0
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT])
+def test_other_jobs_survive_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).toArrow().num_rows <= 200
