@@ -89,7 +89,7 @@ class Explanation:
         kept = [name for name in rows.columns if name != "features"]
         return (
             rows.withColumn("_entries", vector_entries("features"))
-            .withColumn("_strongest", F.slice(F.sort_array(contenders), 1, k))
+            .withColumn("_strongest", F.slice(F.sort_array(contenders), 1, min(k, len(self.terms))))
             .withColumn("output", array_sum(products) + self.intercept)
             .withColumn("rest", F.col("output") - self.base_value - listed)
             .select(*kept, "output", "rest", F.posexplode_outer("_strongest"))

@@ -48,7 +48,8 @@ WITH pairs AS (
            coalesce(mean_item_cnt, 0) AS mean_item_cnt,
            coalesce(mean_item_price, 0) AS mean_item_price
     FROM grid
-    LEFT JOIN ({SALES_MONTHLY_ROLLUP}) USING (date_block_num, shop_id, item_id)
+    LEFT JOIN (FROM ({SALES_MONTHLY_ROLLUP}) WHERE date_block_num < 34)
+        USING (date_block_num, shop_id, item_id)
     LEFT JOIN product_master p USING (item_id)
 )
 SELECT * REPLACE (coalesce(f.item_category_id, 0) AS item_category_id),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -112,3 +114,11 @@ def exact_logistic(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> tuple[np.nda
         curvature = c * (design.T * (chance * (1 - chance))) @ design + np.diag(penalty)
         theta -= np.linalg.solve(curvature, gradient)
     raise AssertionError("Newton's method did not converge.")
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan that computed a result, after adaptive execution has had its say."""
+    df.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
