@@ -49,7 +49,9 @@ class Explanation:
         n = rows.count()
         mean = F.get(literal_array(self.means, "double"), "index")
         beyond_absent = F.sum(F.abs(F.col("value") - mean) - F.abs(mean)).alias("beyond_absent")
-        present = rows.select(F.inline(vector_entries("features"))).groupBy("index").agg(beyond_absent)
+        present = rows.select(
+            F.inline(vector_entries("features"))
+        ).groupBy("index").agg(beyond_absent)
 
         facts = zip(range(len(self.terms) if n else 0), self.terms, self.weights, self.means)
         layout = "index int, term string, weight double, train_mean double"
@@ -71,7 +73,9 @@ class Explanation:
 
         def contribution(index: Column, value: Column) -> Column:
             amount = F.get(weights, index) * (value - F.get(means, index))
-            return F.struct((-F.abs(amount)).alias("order"), index.alias("index"), amount.alias("amount"))
+            return F.struct(
+                (-F.abs(amount)).alias("order"), index.alias("index"), amount.alias("amount")
+            )
 
         def pull_if_absent(index: int) -> float:
             return -abs(self.weights[index] * self.means[index])
@@ -83,7 +87,9 @@ class Explanation:
             F.transform(entries, lambda entry: contribution(entry["index"], entry["value"])),
             F.transform(F.slice(absent, 1, k), lambda index: contribution(index, F.lit(0.0))),
         )
-        products = F.transform(entries, lambda entry: F.get(weights, entry["index"]) * entry["value"])
+        products = F.transform(
+            entries, lambda entry: F.get(weights, entry["index"]) * entry["value"]
+        )
         listed = array_sum(F.col("_strongest.amount"))
 
         kept = [name for name in rows.columns if name != "features"]

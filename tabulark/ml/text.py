@@ -43,7 +43,9 @@ class TextCleaner(Stage):
         rewrites: Iterable[Sequence[str]] = NEGATION_REWRITES,
         urls_first: bool = False,
     ):
-        super().__init__(stop_words=list(stop_words), rewrites=list(rewrites), urls_first=urls_first)
+        super().__init__(
+            stop_words=list(stop_words), rewrites=list(rewrites), urls_first=urls_first
+        )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rules = map(self.getOrDefault, (self.stop_words, self.rewrites, self.urls_first))

@@ -56,7 +56,9 @@ def crosstab(df: DataFrame, rows: str, across: str) -> DataFrame:
     )
 
 
-def class_counts(df: DataFrame, features: Sequence[str], classes: Mapping[str, Column]) -> DataFrame:
+def class_counts(
+    df: DataFrame, features: Sequence[str], classes: Mapping[str, Column]
+) -> DataFrame:
     """Per ``feature`` and non-null ``level``, the rows that meet each named class condition."""
     flags = [holds.alias(name) for name, holds in classes.items()]
     return (

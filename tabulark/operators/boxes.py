@@ -34,7 +34,9 @@ def match_boxes(
         .groupBy("image", "class_id")
         .agg(
             F.sort_array(F.collect_list(F.when(is_detection, in_turn))).alias("found"),
-            F.collect_list(F.when(~is_detection, F.array_append("box", F.col("line_no")))).alias("real"),
+            F.collect_list(
+                F.when(~is_detection, F.array_append("box", F.col("line_no")))
+            ).alias("real"),
         )
     )
 

@@ -31,7 +31,9 @@ def common_user_sums(entries: DataFrame, long_history: int = LONG_HISTORY) -> Da
     """
     sizes, size = entries.groupBy("user").count(), F.col("count")
     is_long = size > long_history
-    n_long, work = sizes.agg(F.count_if(is_long), or_zero(F.sum(F.when(~is_long, size * size)))).first()
+    n_long, work = sizes.agg(
+        F.count_if(is_long), or_zero(F.sum(F.when(~is_long, size * size)))
+    ).first()
     long_users = sizes.where(is_long).select("user")
 
     def of_long_users(how: str) -> DataFrame:

@@ -98,7 +98,9 @@ def threshold_counts(
     at_score = (
         df.where(column(score).isNotNull() & is_positive.isNotNull())
         .groupBy(*columns(by), column(score).alias("threshold"))
-        .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
+        .agg(
+            F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+        )
     )
     running = running_sums(at_score, [F.desc("threshold")], ["positives", "negatives"], by)
     return running.withColumnsRenamed({"running_positives": "tp", "running_negatives": "fp"})
@@ -151,7 +153,9 @@ def binary_report(df: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
                 "accuracy": (tp + tn) / F.col("n"),
                 "precision": positive["precision"],
                 "recall": positive["recall"],
-                "weighted_f1": (positive["f1"] * (tp + fn) + negative["f1"] * (tn + fp)) / F.col("n"),
+                "weighted_f1": (
+                    positive["f1"] * (tp + fn) + negative["f1"] * (tn + fp)
+                ) / F.col("n"),
             }
         )
         .join(roc_auc(df, score, by=by), list(by))

@@ -37,7 +37,9 @@ def summarise_columns(df: DataFrame, names: Sequence[str], measures: Measures) -
 def row_counts(**stages: DataFrame) -> DataFrame:
     """The ``n_rows`` of each named ``stage`` of a job, with its ``position``."""
     return stack(
-        df.agg(F.lit(at).alias("position"), F.lit(name).alias("stage"), F.count("*").alias("n_rows"))
+        df.agg(
+            F.lit(at).alias("position"), F.lit(name).alias("stage"), F.count("*").alias("n_rows")
+        )
         for at, (name, df) in enumerate(stages.items())
     )
 

@@ -37,7 +37,9 @@ SPELLING_FIXES = {"job": {"blue collar": "blue-collar"}, "education": {"ter tiar
 _PARSED = {"income_value": "annual_income", "balance_value": "balance"}
 
 
-def campaign_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def campaign_quarantine(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each customer's ``status``: clean, or rejected for a gap, a non-number or a stray symbol.
 
     Saves the clean rows with typed numbers, and the rejected rows as they came.

@@ -58,7 +58,9 @@ def campaign_cross_validation(
     learners, trial = deposit_learners(), ["model", "fold"]
     scores = checkpoint(out_of_fold_scores(rows, learners))
     measured = scores.groupBy(*trial).agg(
-        F.count("*").alias("n_rows"), F.sum("label").alias("n_positive"), accuracy().alias("accuracy")
+        F.count("*").alias("n_rows"),
+        F.sum("label").alias("n_positive"),
+        accuracy().alias("accuracy"),
     )
     trials = [(model, fold) for model in learners for fold in range(FOLDS)]
     return (

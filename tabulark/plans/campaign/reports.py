@@ -111,7 +111,9 @@ def campaign_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_chi2_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def campaign_chi2_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """A chi-square test for every pair of categorical columns. Saves the p-values as a matrix."""
     tests = independence_tests(kept_rows(read_with_status(spark, data_dir)), TESTED_COLUMNS)
     matrix = pivot(tests, ["var1"], "var2", F.first("p_value"), TESTED_COLUMNS)

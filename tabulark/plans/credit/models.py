@@ -46,7 +46,9 @@ def credit_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     tests = feature_scores(examples.where(is_train()), FEATURES, "label")
     selected = [test.feature for test in tests if test.selected] or FEATURES
-    learners = {"logistic": classifiers.logistic(), "forest": classifiers.random_forest(max_depth=5)}
+    learners = {
+        "logistic": classifiers.logistic(), "forest": classifiers.random_forest(max_depth=5)
+    }
     rows = examples.select(KEY, "split", "label", feature_vector(selected))
     scores = holdout_scores(rows, learners).select(
         "model",

@@ -17,7 +17,9 @@ FOREST_SETTINGS = {"n_trees": 270, "max_depth": 5, "min_leaf_rows": 5}
 APPROVED, REFUSED = "loan will be approved", "loan can not be approved"
 
 
-def loan_approval_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def loan_approval_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Train and save the approval forest, then give every application a verdict by the saved copy."""
     workspace = Workspace(spark, out_dir)
     applications = read_table(spark, data_dir, "loan_applications")

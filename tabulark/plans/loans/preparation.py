@@ -48,7 +48,9 @@ class AnswerReader(Stage):
     """Reads dependants and status as numbers, and drops the rows that still lack a feature."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers = {"dependents": encode("dependents", DEPENDENTS), STATUS: encode(STATUS, STATUS_CODES)}
+        numbers = {
+            "dependents": encode("dependents", DEPENDENTS), STATUS: encode(STATUS, STATUS_CODES)
+        }
         return dataset.withColumns(numbers).dropna(subset=list(FEATURES))
 
 

@@ -18,7 +18,9 @@ _WITHIN_FENCES = " AND ".join(
     for name in _AMOUNTS
     for side, fence in ((">=", "q[1] - 1.5 * (q[2] - q[1])"), ("<=", "q[2] + 1.5 * (q[2] - q[1])"))
 )
-_CODES = ", ".join(f"(dense_rank() OVER (ORDER BY {name}) - 1)::INT AS {name}" for name in _CATEGORIES)
+_CODES = ", ".join(
+    f"(dense_rank() OVER (ORDER BY {name}) - 1)::INT AS {name}" for name in _CATEGORIES
+)
 _STANDARDISED = ", ".join(
     f"""coalesce(({name} - avg({name}) FILTER (split = 'train') OVER ())
         / nullif(stddev_pop({name}) FILTER (split = 'train') OVER (), 0), 0) AS {name}"""

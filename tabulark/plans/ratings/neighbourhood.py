@@ -39,7 +39,9 @@ def rating_knn_predictions(
     matrix = checkpoint(rating_matrix(spark, data_dir))
     training = matrix.where(is_train()).select(*_REQUEST, "rating")
     requests = matrix.where(~is_train()).select(*_REQUEST, F.col("rating").alias("actual"))
-    saved = Workspace(spark, out_dir).write("rating_predictions", predict_ratings(requests, training))
+    saved = Workspace(spark, out_dir).write(
+        "rating_predictions", predict_ratings(requests, training)
+    )
     error = saved.agg(rmse("actual", "predicted")).first()[0]
     return saved.withColumn("rmse", F.lit(error).cast("double"))
 
@@ -80,7 +82,9 @@ def predict_ratings(
     closeness = [F.desc(F.round("similarity", TIE_DECIMALS)), "neighbour_id"]
     shift = F.sum(F.col("similarity") * F.col("deviation")) / F.sum("similarity")
     shifts = (
-        top_k_per_group(_rated_neighbours(asked, history, links, long_history), _REQUEST, closeness, k)
+        top_k_per_group(
+            _rated_neighbours(asked, history, links, long_history), _REQUEST, closeness, k
+        )
         .groupBy(*_REQUEST)
         .agg(shift.alias("shift"), F.count("*").cast("int").alias("n_neighbours"))
     )

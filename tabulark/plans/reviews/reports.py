@@ -48,14 +48,18 @@ def review_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("value").alias("max"),
     )
     medians = group_quantiles(lengths, "value", groups, median=0.5)
-    return lookup_join(summary, medians, groups).select(*groups, "n", "mean", "min", "median", "max")
+    return lookup_join(summary, medians, groups).select(
+        *groups, "n", "mean", "min", "median", "max"
+    )
 
 
 def review_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative reviews in ten bins each of characters, words and word length."""
     lengths = checkpoint(_lengths(spark, data_dir))
     spans = lengths.groupBy("measure").agg(F.min("value"), F.max("value")).collect()
-    bins = {measure: EqualBins(low, high, LENGTH_BINS, tolerance=1e-9) for measure, low, high in spans}
+    bins = {
+        measure: EqualBins(low, high, LENGTH_BINS, tolerance=1e-9) for measure, low, high in spans
+    }
     counts = {"n_positive": F.col("label") == 1, "n_negative": F.col("label") == 0}
     histograms = {
         name: histogram(lengths.where(F.col("measure") == name), "value", bins.get(name), counts)
@@ -111,7 +115,9 @@ def review_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled review's ``value`` of each ``measure`` of its clean text."""
     sized = labelled_reviews(spark, data_dir).select(
-        "label", F.length("clean_text").alias("characters"), F.size(words("clean_text")).alias("words")
+        "label",
+        F.length("clean_text").alias("characters"),
+        F.size(words("clean_text")).alias("words"),
     )
     letters = F.col("characters") - F.col("words") + 1
     measured = sized.withColumn("word_length", F.try_divide(letters, "words"))

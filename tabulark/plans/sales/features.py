@@ -98,7 +98,9 @@ def sales_dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_month(_panel_series(SalesInputs.read(spark, data_dir))).select(*IDENTIFIERS, *values)
 
 
-def sales_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sales_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Save the dense panel as 30 features and a label, partitioned by month, and return it.
 
     A rerun into the same ``out_dir`` replaces the table.
@@ -209,7 +211,9 @@ def _panel_series(inputs: SalesInputs) -> DataFrame:
 
     grid = complete_grid(items, requests.select("shop_id").distinct(), n_shops)
     panel = grid.join(requests.distinct().withColumn("requested", F.lit(True)), list(PAIR), "left")
-    panel = panel.join(to_series(sold, PAIR, MONTH, FORECAST_MONTH, PAIR_MEASURES), list(PAIR), "left")
+    panel = panel.join(
+        to_series(sold, PAIR, MONTH, FORECAST_MONTH, PAIR_MEASURES), list(PAIR), "left"
+    )
     for key, series in {
         "item_id": mean_series(per_item, "item_id", n_shops, "date_block_item_mean"),
         "shop_id": mean_series(sold, "shop_id", n_items, "date_block_shop_mean"),

@@ -76,7 +76,9 @@ _LAGS = {
 _SCALED = ", ".join(
     f"""coalesce(({name} - (SELECT min({name}) FROM training))
         / (SELECT nullif(max({name}) - min({name}), 0) FROM training), 0) AS {name}"""
-    for name in ("month", *_LAGS, "qmean_item_cnt", "qstd_item_cnt", "qmin_item_cnt", "qmax_item_cnt")
+    for name in (
+        "month", *_LAGS, "qmean_item_cnt", "qstd_item_cnt", "qmin_item_cnt", "qmax_item_cnt"
+    )
 )
 
 SALES_FEATURE_TABLE = f"""

@@ -94,7 +94,8 @@ def parse_csv(records: DataFrame, schema: str, required: Collection[str] = ()) -
     declared = StructType.fromDDL(schema)
     fields = column("fields")
     values = {
-        field.name: parse_as(fields[field.name], field.dataType.simpleString()) for field in declared
+        field.name: parse_as(fields[field.name], field.dataType.simpleString())
+        for field in declared
     }
     problems = {"wrong number of fields": fields[_MISSHAPEN].isNotNull()}
     for name in declared.names:

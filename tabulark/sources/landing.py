@@ -15,7 +15,9 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 def read_folder(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
     """The files below a folder in the landing table's layout, for deliveries not packed yet."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_glob)
+    files = spark.read.load(
+        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_glob
+    )
     return files.select(F.col("path").alias("file_path"), F.col("content").alias("file_bytes"))
 
 

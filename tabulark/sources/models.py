@@ -19,7 +19,11 @@ def save_pipeline(spark: SparkSession, model: PipelineModel, path: str) -> None:
     uids = [stage.uid for stage in model.stages]
     contents = {"stageUids": uids, "language": "Python"}
     stages = [partial(stage.save, at) for stage, at in zip(model.stages, _stage_paths(path, uids))]
-    at_once(spark, partial(DefaultParamsWriter.saveMetadata, model, path, spark, None, contents), *stages)
+    at_once(
+        spark,
+        partial(DefaultParamsWriter.saveMetadata, model, path, spark, None, contents),
+        *stages,
+    )
 
 
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:

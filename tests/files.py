@@ -33,7 +33,9 @@ def workbook(tabs: Mapping[str, Sequence[Sequence]], shared_strings: bool = True
             return f'<c r="{address}"><v>{value}</v></c>'
         if not shared_strings:
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
+        strings.append(
+            f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>"
+        )
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     def row(number: int, values: Sequence) -> str:
@@ -73,7 +75,9 @@ def png(
     passes = np.tile(_INTERLACING, (height, width))[:height, :width] if interlaced else None
     stored, kinds = b"", cycle(filters)
     for number in range(1, 8) if interlaced else [0]:
-        rows = [row[mask == number] for row, mask in zip(samples, passes)] if interlaced else samples
+        rows = [
+            row[mask == number] for row, mask in zip(samples, passes)
+        ] if interlaced else samples
         lines = [_pack(row.ravel(), depth) for row in rows if row.size]
         for above, line in zip([None, *lines], lines):
             stored += _filter(next(kinds), line, above, max(1, channels * depth // 8))

@@ -26,7 +26,9 @@ def check(spark):
 
 def test_numbers_are_read_strictly(check):
     unreadable = dict.fromkeys(["1d", "NaN", "Infinity", "1e999", "12,500", "1_000", "", ".", " 1"])
-    check(parsing.parse_number("x"), "string", {"2.5e4": 25e3, "-.5": -0.5, "+5.": 5.0, **unreadable})
+    check(
+        parsing.parse_number("x"), "string", {"2.5e4": 25e3, "-.5": -0.5, "+5.": 5.0, **unreadable}
+    )
     check(parsing.parse_whole("x", "int"), "string", {"007": 7, "7.0": None, "2147483648": None})
     check(parsing.parse_whole_valued("x"), "string", {"1.2E1": 12, "12.0": 12, "12.5": None})
 
@@ -76,7 +78,9 @@ def test_periods_are_split_in_order(check):
 
 def test_links_go_after_symbols_unless_asked(check):
     review = "I didn't like https://foo.example/bar, café_1 ÇA"
-    check(text.clean_words("x"), "string", {review: "not like foo example bar ça".split(), None: []})
+    check(
+        text.clean_words("x"), "string", {review: "not like foo example bar ça".split(), None: []}
+    )
     check(text.clean_words("x", urls_first=True), "string", {review: ["not", "like", "ça"]})
 
 

@@ -18,7 +18,13 @@ LAYOUTS = [(0, 1, 1), (0, 1, 4), (0, 1, 16), (2, 3, 8), (2, 3, 16), (3, 1, 2), (
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.integers(1, 11), st.integers(1, 11), st.sampled_from(LAYOUTS), st.booleans(), st.permutations(range(5)))
+@given(
+    st.integers(1, 11),
+    st.integers(1, 11),
+    st.sampled_from(LAYOUTS),
+    st.booleans(),
+    st.permutations(range(5)),
+)
 def test_pictures_survive_every_way_of_storing_them(height, width, layout, interlaced, filters):
     colour, channels, depth = layout
     chance = np.random.default_rng(height * width)
@@ -57,7 +63,13 @@ def test_pooling_ignores_where_a_spot_lies():
 
 @pytest.mark.parametrize(
     ("statistic", "dof", "tail"),
-    [(5.4, 1, 0.020137), (7.814728, 3, 0.05), (23.209251, 10, 0.01), (1074.679449, 1000, 0.05), (0, 0, 1)],
+    [
+        (5.4, 1, 0.020137),
+        (7.814728, 3, 0.05),
+        (23.209251, 10, 0.01),
+        (1074.679449, 1000, 0.05),
+        (0, 0, 1),
+    ],
 )
 def test_chi_square_tails_match_the_tables(statistic, dof, tail):
     assert chi_square_tail(statistic, dof) == pytest.approx(tail, abs=1e-6)
@@ -69,7 +81,17 @@ def test_cells_are_even_and_no_ball_misses_a_point():
     occupied, sizes = np.unique(cells, return_counts=True)
     assert list(sizes) == [64] * 16
 
-    ends = [np.array([end(points[cells == cell], axis=0) for cell in occupied]) for end in (np.min, np.max)]
-    touched = set(zip(*Extents.around(4, occupied, *ends).touched_by(points[:50], np.full(50, 0.3))))
-    near = {(ball, cell) for ball in range(50) for point, cell in zip(points, cells) if math.dist(point, points[ball]) <= 0.3}
+    ends = [
+        np.array([end(points[cells == cell], axis=0) for cell in occupied])
+        for end in (np.min, np.max)
+    ]
+    touched = set(
+        zip(*Extents.around(4, occupied, *ends).touched_by(points[:50], np.full(50, 0.3)))
+    )
+    near = {
+        (ball, cell)
+        for ball in range(50)
+        for point, cell in zip(points, cells)
+        if math.dist(point, points[ball]) <= 0.3
+    }
     assert near <= touched and len(touched) < 50 * 16 / 3

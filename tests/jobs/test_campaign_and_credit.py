@@ -36,7 +36,9 @@ def feature_tests(borrowers: pd.DataFrame) -> list[tuple]:
 def test_clean_and_rejected_customers_are_the_input(spark, odd_dir, workspace):
     statuses = campaign.campaign_quarantine(spark, odd_dir, workspace.folder)
     clean, rejected = workspace.read("campaign_clean"), workspace.read("campaign_quarantine")
-    assert dict(clean.dtypes)["balance"] == "double" and dict(rejected.dtypes)["balance"] == "string"
+    assert dict(clean.dtypes)["balance"] == "double" and dict(rejected.dtypes)[
+        "balance"
+    ] == "string"
     keys = [table.select("customer_number") for table in (clean, rejected, statuses)]
     assert_rows(keys[0].union(keys[1]), tuples(keys[2]))
 
@@ -81,11 +83,15 @@ def test_campaign_correlations_match_pandas(spark, odd_dir):
 def test_deposit_models_rank_held_out_customers_well(spark, medium_dir, workspace):
     scores = frame(campaign.campaign_deposit_model(spark, medium_dir, workspace.folder))
     n_kept = len(sql_frame(KEPT_CUSTOMERS, medium_dir))
-    assert scores.model.value_counts().to_dict() == dict.fromkeys(("logistic", "forest", "boosted"), n_kept)
+    assert scores.model.value_counts().to_dict() == dict.fromkeys(
+        ("logistic", "forest", "boosted"), n_kept
+    )
     assert (scores.predicted == (scores.probability > 0.5)).all()
     for _, held_out in scores[scores.split == "test"].groupby("model"):
         assert auc(held_out.label, held_out.probability) >= 0.72
-    set_aside = [workspace.read(name).count() for name in ("campaign_quarantine", "campaign_outliers")]
+    set_aside = [
+        workspace.read(name).count() for name in ("campaign_quarantine", "campaign_outliers")
+    ]
     assert n_kept + sum(set_aside) == len(sql_frame("FROM campaign_customers", medium_dir))
     assert workspace.read("deposit_accuracy").count() == 6
 
@@ -97,7 +103,9 @@ def test_cross_validation_uses_even_folds(spark, medium_dir, workspace):
     sizes = pd.crosstab(folds.fold, folds.label)
     assert len(sizes) == 5 and (sizes.max() - sizes.min() <= 1).all()
     for _, model in trials.sort_values("fold").groupby("model"):
-        assert list(model.n_rows) == list(sizes.sum(axis=1)) and list(model.n_positive) == list(sizes[1])
+        assert list(model.n_rows) == list(sizes.sum(axis=1)) and list(model.n_positive) == list(
+            sizes[1]
+        )
         assert set(model.n_total) == {len(folds)}
         assert model.auc.mean() >= 0.75
         assert model.mean_accuracy.iloc[0] == pytest.approx(model.accuracy.mean())
@@ -125,7 +133,9 @@ def test_risk_models_use_training_rows_only_and_rank_well(spark, medium_dir, wor
     training = borrowers[borrowers.is_train]
     selected = [name for name, *_, is_selected in feature_tests(training) if is_selected]
     assert set(scores.n_features) == {len(selected)}
-    weights, intercept = exact_logistic(training[selected].to_numpy(float), training.credit_class.to_numpy())
+    weights, intercept = exact_logistic(
+        training[selected].to_numpy(float), training.credit_class.to_numpy()
+    )
     logistic = scores[scores.model == "logistic"]
     log_odds = borrowers.loc[logistic.customer_id, selected].to_numpy(float) @ weights + intercept
     np.testing.assert_allclose(logistic.probability, 1 / (1 + np.exp(-log_odds)), atol=1e-3)

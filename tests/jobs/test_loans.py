@@ -69,8 +69,12 @@ def test_linear_weights_minimise_their_objectives(spark, medium_dir, splits):
     theta, penalty = np.zeros(len(terms)), np.diag([1.0] * len(FEATURES) + [0.0])
     for _ in range(2_000):
         slack = np.abs(1 - signed @ theta).clip(min=1e-9)
-        theta = np.linalg.solve(2 * penalty + (signed.T / slack) @ signed, signed.T @ (1 + 1 / slack))
-    assert objective(found["svm_linear"][terms].to_numpy(), hinge) <= objective(theta, hinge) * 1.005
+        theta = np.linalg.solve(
+            2 * penalty + (signed.T / slack) @ signed, signed.T @ (1 + 1 / slack)
+        )
+    assert objective(
+        found["svm_linear"][terms].to_numpy(), hinge
+    ) <= objective(theta, hinge) * 1.005
 
 
 def test_the_radial_svm_classifies_held_out_loans(spark, medium_dir, splits):
@@ -95,7 +99,9 @@ def test_votes_match_a_full_search(spark, medium_dir, splits):
 def test_approximate_neighbours_are_mostly_the_nearest(spark, medium_dir, splits):
     found = frame(loans.loan_neighbours_approx(spark, medium_dir)).sort_values(["loan_id", "rank"])
     assert list(found["rank"]) == [1, 2, 3] * len(splits[1])
-    away, picks = distances(splits), splits[0].loan_id.searchsorted(found.neighbour_id).reshape(-1, 3)
+    away, picks = distances(splits), splits[0].loan_id.searchsorted(
+        found.neighbour_id
+    ).reshape(-1, 3)
     reported = found.distance.to_numpy().reshape(-1, 3)
     np.testing.assert_allclose(reported, np.take_along_axis(away, picks, axis=1), atol=1e-9)
     assert (reported <= np.sort(away)[:, 2:3] + 1e-9).mean() >= 0.95
@@ -107,13 +113,17 @@ def test_replaying_the_stumps_reproduces_their_figures(spark, medium_dir, splits
     assert list(stumps["round"]) == list(range(1, 41)) and stumps.feature.nunique() >= 3
     weights, margin = np.ones(len(training)), np.zeros(len(training))
     for stump in stumps.itertuples():
-        vote = np.where(training[stump.feature] <= stump.threshold, stump.left_class, stump.right_class)
+        vote = np.where(
+            training[stump.feature] <= stump.threshold, stump.left_class, stump.right_class
+        )
         is_wrong = vote != training.loan_status.to_numpy()
         error = weights[is_wrong].sum() / weights.sum()
         alpha = np.log((1 - error) / error)
         weights, margin = weights * np.exp(alpha * is_wrong), margin + alpha * (2 * vote - 1)
         accuracy = ((margin > 0) == training.loan_status).mean()
-        assert (stump.error, stump.alpha, stump.train_accuracy) == pytest.approx((error, alpha, accuracy))
+        assert (
+            stump.error, stump.alpha, stump.train_accuracy
+        ) == pytest.approx((error, alpha, accuracy))
     assert accuracy >= 0.74
 
 
@@ -125,12 +135,16 @@ def test_the_saved_approval_model_scores_any_batch_alike(spark, medium_dir, work
     assert auc(scores.loan_status, scores.probability) >= 0.75
 
     urban = read_table(spark, medium_dir, "loan_applications").where("property_area = 'Urban'")
-    assert_rows(score_applications(urban, workspace), tuples(verdicts.join(urban, "loan_id", "semi")))
+    assert_rows(
+        score_applications(urban, workspace), tuples(verdicts.join(urban, "loan_id", "semi"))
+    )
 
 
 @pytest.mark.slow
 def test_the_comparison_ranks_seven_models(spark, medium_dir, workspace, splits):
-    board = frame(loans.loan_model_comparison(spark, medium_dir, workspace.folder)).sort_values("rank")
+    board = frame(
+        loans.loan_model_comparison(spark, medium_dir, workspace.folder)
+    ).sort_values("rank")
     assert list(board["rank"]) == list(range(1, 8)) and board.cv_accuracy.is_monotonic_decreasing
     assert set(zip(board.n_train, board.n_test)) == {tuple(map(len, splits))}
     for model, accuracy in zip(board.model, board.cv_accuracy):
@@ -143,7 +157,9 @@ def test_the_comparison_ranks_seven_models(spark, medium_dir, workspace, splits)
 def test_the_random_search_marks_each_models_best_trial(spark, medium_dir):
     trials = frame(loans.loan_random_search(spark, medium_dir)).sort_values("trial")
     assert trials.model.value_counts().to_dict() == {"logistic": 20, "forest": 20, "svm": 8}
-    assert not trials.duplicated(["model", "c", "kernel", "n_trees", "max_depth", "min_leaf_rows"]).any()
+    assert not trials.duplicated(
+        ["model", "c", "kernel", "n_trees", "max_depth", "min_leaf_rows"]
+    ).any()
     for _, tried in trials.groupby("model"):
         assert list(tried.index[tried.is_best]) == [tried.cv_accuracy.idxmax()]
         assert 0.72 <= tried.cv_accuracy.max() <= 0.9

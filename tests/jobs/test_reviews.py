@@ -87,7 +87,9 @@ def test_overall_attribution_matches_dense_contributions(spark, medium_dir, exam
         assert list(listed.term) == list(strongest.index[:10])
         np.testing.assert_allclose(listed.contribution, strongest[:10], atol=1e-6)
         assert first.rest == pytest.approx(strongest[10:].sum(), abs=1e-6)
-        assert first.base_value + first.rest + listed.contribution.sum() == pytest.approx(first.log_odds)
+        assert first.base_value + first.rest + listed.contribution.sum() == pytest.approx(
+            first.log_odds
+        )
         assert first.outcome.startswith("true") == ((first.log_odds > 0) == first.label)
 
 
@@ -98,9 +100,13 @@ def test_score_curves_enclose_the_held_out_roc_area(spark, medium_dir, labelled,
     assert area == pytest.approx(auc(labelled.label[held_out.index], held_out @ weights), abs=1e-3)
 
 
-def test_the_saved_model_scores_raw_text_in_batches_and_streams(spark, medium_dir, workspace, labelled):
+def test_the_saved_model_scores_raw_text_in_batches_and_streams(
+    spark, medium_dir, workspace, labelled
+):
     phrases = labelled.lemma_text.str.split().map(
-        lambda words: [" ".join(words[at : at + n]) for n in (1, 2, 3) for at in range(len(words) - n + 1)]
+        lambda words: [
+            " ".join(words[at : at + n]) for n in (1, 2, 3) for at in range(len(words) - n + 1)
+        ]
     )
     cells = phrases.explode().rename("term").reset_index().value_counts().reset_index()
     is_train = labelled.draw >= "028f"
@@ -108,8 +114,12 @@ def test_the_saved_model_scores_raw_text_in_batches_and_streams(spark, medium_di
     x = tfidf(densify(cells[cells.term.map(spread) >= 10], "count", labelled), is_train)
     weights, intercept = exact_logistic(x[is_train].to_numpy(), labelled.label[is_train].to_numpy())
 
-    scores = frame(reviews.sentiment_train(spark, medium_dir, workspace.folder)).sort_values("review_id")
-    np.testing.assert_allclose(scores.probability, 1 / (1 + np.exp(-x @ weights - intercept)), atol=2e-3)
+    scores = frame(
+        reviews.sentiment_train(spark, medium_dir, workspace.folder)
+    ).sort_values("review_id")
+    np.testing.assert_allclose(
+        scores.probability, 1 / (1 + np.exp(-x @ weights - intercept)), atol=2e-3
+    )
     assert list(scores.split == "train") == list(is_train)
     assert (scores.predicted == scores.label).mean() >= 0.85
     assert frame(workspace.read("sentiment_confusion")).n.sum() == (~is_train).sum()
@@ -117,7 +127,9 @@ def test_the_saved_model_scores_raw_text_in_batches_and_streams(spark, medium_di
     streamed = reviews.stream_sentiment_scoring(spark, medium_dir, workspace.folder)
     assert workspace.version(SENTIMENT_MODEL) == 1
     model = PipelineModel.load(workspace.path(SENTIMENT_MODEL))
-    assert_rows(streamed, tuples(label_reviews(read_table(spark, medium_dir, "movie_reviews"), model)))
+    assert_rows(
+        streamed, tuples(label_reviews(read_table(spark, medium_dir, "movie_reviews"), model))
+    )
     assert streamed.dropna().count() == streamed.count()
 
 
@@ -147,5 +159,7 @@ def test_five_classifiers_separate_held_out_reviews(spark, medium_dir, labelled)
     report = frame(reviews.sentiment_model_comparison(spark, medium_dir))
     assert (report.n == report[["tp", "fp", "fn", "tn"]].sum(axis=1)).all()
     assert set(report.groupby("model").n.sum()) == {len(labelled)}
-    floors = pd.Series({"logistic": 0.9, "forest": 0.8, "adaboost": 0.8, "tree": 0.6, "tree_11": 0.6})
+    floors = pd.Series(
+        {"logistic": 0.9, "forest": 0.8, "adaboost": 0.8, "tree": 0.6, "tree_11": 0.6}
+    )
     assert (report[report.split == "test"].set_index("model").auc[floors.index] >= floors).all()

@@ -74,7 +74,9 @@ def test_saved_features_are_rebuilt_only_when_an_input_changes(small_dir, tmp_pa
     assert saved_features(str(data_dir), workspace).count() == 70
 
 
-def test_forecast_beats_the_mean_and_answers_requests(spark, medium_dir, out_dir, months, mean_rmse):
+def test_forecast_beats_the_mean_and_answers_requests(
+    spark, medium_dir, out_dir, months, mean_rmse
+):
     forecasts = frame(sales.sales_forecast(spark, medium_dir, out_dir))
     validated, ahead = forecasts[forecasts[MONTH] == 33], forecasts[forecasts[MONTH] == 34]
     assert (len(validated), len(ahead)) == (len(months[1]), len(months[2]))
@@ -147,7 +149,9 @@ def test_trees_beat_the_mean_and_rely_on_lags(spark, medium_dir, out_dir, months
 
 
 @pytest.mark.slow
-def test_boosted_search_resumes_at_its_second_stage(spark, medium_dir, out_dir, mean_rmse, monkeypatch):
+def test_boosted_search_resumes_at_its_second_stage(
+    spark, medium_dir, out_dir, mean_rmse, monkeypatch
+):
     search = Experiment.search
 
     def stop_before_sampling(experiment, name, *arguments):
@@ -164,7 +168,9 @@ def test_boosted_search_resumes_at_its_second_stage(spark, medium_dir, out_dir,
     first, second = (stage.sort_values("trial") for _, stage in trials.groupby("stage"))
     assert (list(first.trial), list(second.trial)) == (list(range(1, 13)), list(range(1, 17)))
     winner = first[first.is_best].iloc[0]
-    assert set(zip(second.max_depth, second.min_leaf_rows)) == {(winner.max_depth, winner.min_leaf_rows)}
+    assert set(zip(second.max_depth, second.min_leaf_rows)) == {
+        (winner.max_depth, winner.min_leaf_rows)
+    }
     for stage in (first, second):
         assert list(stage.index[stage.is_best]) == [stage.val_rmse.idxmin()]
         assert stage.val_rmse.min() <= 0.9 * mean_rmse

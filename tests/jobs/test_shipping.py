@@ -19,14 +19,18 @@ def data_dir(spark, tmp_path) -> str:
         order_lines=[(1, "bolt", 25, "COD", 1.005), *[(2, "bolt", 5, "COD", 1.0)] * 2],
         product_master=[(1, None, None, "bolt", 70)],
         pincode_zones=[(10, 20, "a")],
-        courier_invoices=[one_way, one_way, (2, 0.7, 10, 20, "b", "Forward and RTO charges", 111.0)],
+        courier_invoices=[
+            one_way, one_way, (2, 0.7, 10, 20, "b", "Forward and RTO charges", 111.0)
+        ],
     )
 
 
 def test_orders_are_priced_by_whole_slabs(spark, data_dir):
     audit = shipping.shipping_order_audit(spark, data_dir)
     assert_rows(
-        audit.select("seller_slab_g", "courier_slab_g", "order_value", "expected_charge", "verdict"),
+        audit.select(
+            "seller_slab_g", "courier_slab_g", "order_value", "expected_charge", "verdict"
+        ),
         [
             (1750, 1750, Decimal("25.25"), Decimal("150.00"), "correct"),
             (750, 1000, Decimal("10.00"), Decimal("110.00"), "overcharged"),
@@ -46,6 +50,8 @@ def test_the_rate_card_is_replaceable_and_repeats_are_reported(spark, data_dir,
     ("slabs", "error"), [([("a", 250), ("A", 500)], RepeatedKeyError), ([("a", 0)], ValueError)]
 )
 def test_a_faulty_rate_card_is_refused(spark, data_dir, slabs, error):
-    rates = literal_table(spark, [(*slab, *map(Decimal, "1111")) for slab in slabs], RATE_CARD_SCHEMA)
+    rates = literal_table(
+        spark, [(*slab, *map(Decimal, "1111")) for slab in slabs], RATE_CARD_SCHEMA
+    )
     with pytest.raises(error):
         shipping.shipping_order_audit(spark, data_dir, rate_card=rates)

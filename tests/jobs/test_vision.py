@@ -14,7 +14,9 @@ from tests.files import png
 from tests.support import assert_rows, delivered, frame, tuples, write_tables
 
 PICTURES = {
-    f"leaves/{name}": np.random.default_rng(at).integers(0, 256, (3 + at, 300 - 25 * at, 3), np.uint8)
+    f"leaves/{name}": np.random.default_rng(at).integers(
+        0, 256, (3 + at, 300 - 25 * at, 3), np.uint8
+    )
     for at, name in enumerate(
         ["rot/Z.PNG", *[f"rot/a {number}.png" for number in range(9)], "Well/é.png"]
     )
@@ -25,7 +27,9 @@ PICTURES = {
 def leaf_dir(spark, tmp_path_factory) -> str:
     files = {path: png(picture, filters=range(5)) for path, picture in PICTURES.items()}
     whole = files["leaves/rot/Z.PNG"]
-    files |= {"leaves/Cut/a.png": whole[:-5], "leaves/rot/0.png": b"", "leaves/rot/notes.txt": whole}
+    files |= {
+        "leaves/Cut/a.png": whole[:-5], "leaves/rot/0.png": b"", "leaves/rot/notes.txt": whole
+    }
     return write_tables(tmp_path_factory.mktemp("leaves"), landing_files=files.items())
 
 
@@ -40,7 +44,9 @@ def box_dir(spark, medium_dir, tmp_path_factory) -> str:
 
 
 def resized(picture: np.ndarray) -> np.ndarray:
-    rows, columns = ([int((at + 0.5) * size / 256) for at in range(256)] for size in picture.shape[:2])
+    rows, columns = (
+        [int((at + 0.5) * size / 256) for at in range(256)] for size in picture.shape[:2]
+    )
     return picture[np.ix_(rows, columns)]
 
 
@@ -51,20 +57,26 @@ def boxes_in(data_dir: str, folder: str, tail: str) -> dict[tuple[str, int], lis
             if re.fullmatch(rf"\d+( \d+){{4}}{tail}", line):
                 kind, x1, y1, x2, y2, *score = map(Fraction, line.split())
                 if x1 < x2 and y1 < y2:
-                    boxes[path.split("/")[2][:-4], int(kind)].append((line_no, (x1, y1, x2, y2), *score))
+                    boxes[path.split("/")[2][:-4], int(kind)].append(
+                        (line_no, (x1, y1, x2, y2), *score)
+                    )
     return boxes
 
 
 def greedy_matches(data_dir: str) -> list[tuple]:
     def overlap(a, b) -> Fraction:
-        shared = max(0, min(a[2], b[2]) - max(a[0], b[0])) * max(0, min(a[3], b[3]) - max(a[1], b[1]))
+        shared = max(0, min(a[2], b[2]) - max(a[0], b[0])) * max(
+            0, min(a[3], b[3]) - max(a[1], b[1])
+        )
         return shared / (sum((box[2] - box[0]) * (box[3] - box[1]) for box in (a, b)) - shared)
 
     truths, matches = boxes_in(data_dir, "labels", ""), []
     for (image, kind), found in boxes_in(data_dir, "detections", r" [\d.]+").items():
         free = dict(truths[image, kind])
         for line_no, box, score in sorted(found, key=lambda detection: -detection[2]):
-            miss, line = min(((-overlap(box, true), line) for line, true in free.items()), default=(0, 0))
+            miss, line = min(
+                ((-overlap(box, true), line) for line, true in free.items()), default=(0, 0)
+            )
             claim = (line, float(-miss)) if -miss >= 0.5 and free.pop(line) else (None, None)
             matches.append((image, line_no, kind, float(score), *claim))
     return matches
@@ -127,7 +139,9 @@ def test_the_classifier_learns_and_is_saved_as_the_next_version(spark, medium_di
 
 
 def test_matches_equal_a_plain_greedy_search(spark, box_dir, workspace):
-    assert_rows(vision.detection_box_matches(spark, box_dir, workspace.folder), greedy_matches(box_dir))
+    assert_rows(
+        vision.detection_box_matches(spark, box_dir, workspace.folder), greedy_matches(box_dir)
+    )
     rejected = workspace.read("boxes_quarantine").where("file_path LIKE '%detections/odd one.txt'")
     expected = [(4, "not a number"), (5, "no area"), (6, "wrong number of fields")]
     assert_rows(rejected.select("line_no", "problem"), expected)
@@ -148,7 +162,9 @@ def test_average_precision_equals_a_walk_over_the_scores(spark, as_at_scale, box
             if hit
         )
         matched = int(hits.sum())
-        expected.append((str(kind), n, len(hits), matched, matched / max(len(hits), 1), matched / n, credit / n))
+        expected.append(
+            (str(kind), n, len(hits), matched, matched / max(len(hits), 1), matched / n, credit / n)
+        )
     _, *measures = zip(*expected)
     expected.append(("all", *map(sum, measures[:3]), *map(np.mean, measures[3:])))
     assert_rows(vision.detection_map(spark, box_dir), expected)

@@ -99,15 +99,21 @@ def test_boosting_counts_absent_features_as_zero_and_stops_when_perfect(spark):
 def test_fourier_features_estimate_the_radial_kernel(spark):
     rows = examples(spark, INSIDE_RING)
     lifted = fit_fourier_features(rows, waves=2_000).transform(rows.where("id < 30"))
-    vectors = np.array([vector for _, vector in sorted(tuples(lifted.select("id", vector_to_array("features"))))])
+    vectors = np.array(
+        [vector for _, vector in sorted(tuples(lifted.select("id", vector_to_array("features"))))]
+    )
     squared = ((POINTS[:30, None] - POINTS[:30]) ** 2).sum(axis=2)
-    np.testing.assert_allclose(vectors @ vectors.T, np.exp(-squared / (3 * POINTS.var())), atol=0.06)
+    np.testing.assert_allclose(
+        vectors @ vectors.T, np.exp(-squared / (3 * POINTS.var())), atol=0.06
+    )
 
 
 def test_forests_that_share_trees_score_like_separate_ones(spark):
     rows, shape = examples(spark, INSIDE_RING), {"max_depth": 4, "min_leaf_rows": 2}
     small, large = cross_validated_forests(rows, [{"n_trees": n, **shape} for n in (3, 30)])
-    alone = cross_validated_accuracy(rows, {n: classifiers.random_forest(n, **shape) for n in (3, 30)})
+    alone = cross_validated_accuracy(
+        rows, {n: classifiers.random_forest(n, **shape) for n in (3, 30)}
+    )
     assert small == pytest.approx(alone[3])
     assert large == pytest.approx(alone[30], abs=0.03)
 
@@ -123,7 +129,9 @@ def test_regressors_find_the_feature_that_matters(spark):
     rows = examples(spark, 3 * POINTS[:, 1] + 1)
     moments = regressors.Moments.of(rows)
     assert moments.ridge(1e-9).getOrDefault("weights") == pytest.approx([0, 3, 0], abs=1e-9)
-    assert moments.lasso(0.5).getOrDefault("weights") == pytest.approx([0, 3 - 0.5 / POINTS[:, 1].var(), 0])
+    assert moments.lasso(0.5).getOrDefault("weights") == pytest.approx(
+        [0, 3 - 0.5 / POINTS[:, 1].var(), 0]
+    )
 
     forest = regressors.regression_forest(max_depth=3, n_trees=20).fit(rows)
     assert regressors.tree_count(forest) == 20

@@ -26,7 +26,10 @@ NEVER_NULL = {
 # Each entry becomes one more row: a copy of an ordinary row with these cells changed.
 CHANGES = {
     "daily_sales": [
-        *[{"sale_date": text} for text in ("29.02.2021", "1.2.2021", "01.02.2021\n", "", "31.12.9999")],
+        *[
+            {"sale_date": text}
+            for text in ("29.02.2021", "1.2.2021", "01.02.2021\n", "", "31.12.9999")
+        ],
         *[{"item_price": price} for price in (0.0, 5000.0, 4999.99, -1.0)],
         *[{"item_cnt_day": units} for units in (0.0, 0.25, 1000.0, 999.0, -3.0)],
         *[{"date_block_num": month} for month in (-1, 2, 32, 33, 34, 40)],

@@ -90,7 +90,9 @@ def test_top_lists_are_cut_before_the_shuffle(skewed):
 
 
 def test_very_many_copies_are_expanded_by_several_tasks(spark):
-    counted = literal_table(spark, [("hot", 10_001), ("rare", 2), ("single", 1)], "x string, copies long")
+    counted = literal_table(
+        spark, [("hot", 10_001), ("rare", 2), ("single", 1)], "x string, copies long"
+    )
     copies = duplicates.expand_copies(counted, first=2, chunk=100)
     assert_rows(copies, [("rare", 2), *[("hot", number) for number in range(2, 10_002)]])
     assert largest_task(copies) <= 10_000 / spark.sparkContext.defaultParallelism + 200
@@ -101,7 +103,9 @@ def test_samples_and_folds_ignore_the_layout(skewed):
     sample = tuples(sampling.sample_exactly(skewed.select("key"), 900))
     assert len(sample) == 900 and 240 < sample.count((0,)) < 360
     assert_rows(sampling.sample_exactly(rearranged.select("key"), 900), sample)
-    assert Counter(tuples(sampling.sample_exactly(skewed.select("key"), 900, seed=1))) != Counter(sample)
+    assert Counter(
+        tuples(sampling.sample_exactly(skewed.select("key"), 900, seed=1))
+    ) != Counter(sample)
 
     folds = tuples(sampling.stratified_folds(skewed, "id", label="key"))
     assert set(tuples(sampling.stratified_folds(rearranged, "id", label="key"))) == set(folds)
@@ -110,13 +114,20 @@ def test_samples_and_folds_ignore_the_layout(skewed):
 
 
 def test_a_lag_never_reaches_across_a_gap(spark):
-    rows = literal_table(spark, [("k", 0, 1.0), ("k", 1, 2.0), ("k", 3, 4.0)], "k string, t int, x double")
-    assert_rows(panel.with_lags(rows, ["k"], "t", ["x"], [1]).select("t", "x_lag_1"), [(0, 0), (1, 1), (3, 0)])
+    rows = literal_table(
+        spark, [("k", 0, 1.0), ("k", 1, 2.0), ("k", 3, 4.0)], "k string, t int, x double"
+    )
+    assert_rows(
+        panel.with_lags(rows, ["k"], "t", ["x"], [1]).select("t", "x_lag_1"),
+        [(0, 0), (1, 1), (3, 0)],
+    )
     assert tuples(panel.to_series(rows, ["k"], "t", 4, ["x"])) == [("k", [1.0, 2.0, 0.0, 4.0])]
 
 
 def test_a_pivot_averages_transposes_and_refuses_unbounded_keys(spark):
-    rows = literal_table(spark, [("u", "a", 1), ("u", "a", 2), ("v", "b", 5)], "user string, item string, r int")
+    rows = literal_table(
+        spark, [("u", "a", 1), ("u", "a", 2), ("v", "b", 5)], "user string, item string, r int"
+    )
     wide = reshape.pivot(rows, ["item"], "user", F.avg("r")).fillna(0)
     assert wide.columns == ["item", "u", "v"]
     assert_rows(wide, [("a", 1.5, 0.0), ("b", 0.0, 5.0)])
@@ -126,7 +137,15 @@ def test_a_pivot_averages_transposes_and_refuses_unbounded_keys(spark):
 
 @pytest.mark.parametrize("embedded_words", [100, 1])
 def test_small_and_large_lexicons_give_the_same_lemmas(spark, embedded_words):
-    lines = ["leaves leave", "leaves leaf", "leaf sheet", "mice mouse extra", "", "bases basi", "bases base"]
+    lines = [
+        "leaves leave",
+        "leaves leaf",
+        "leaf sheet",
+        "mice mouse extra",
+        "",
+        "bases basi",
+        "bases base",
+    ]
     entries = lexicon.parse_lexicon(literal_table(spark, zip(lines), "line string"))
     texts = [(1, ["leaves", "mice", "bases", "leaves"]), (2, [])]
     documents = literal_table(spark, texts, "id int, words array<string>")

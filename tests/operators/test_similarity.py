@@ -22,11 +22,15 @@ def entries_of(spark, matrix: np.ndarray):
     return literal_table(spark, cells, "item int, user int, value double")
 
 
-def full_search(queries: np.ndarray, points: np.ndarray, k: int, within: float = np.inf) -> list[tuple]:
+def full_search(
+    queries: np.ndarray, points: np.ndarray, k: int, within: float = np.inf
+) -> list[tuple]:
     found = []
     for query, away in enumerate(np.linalg.norm(queries[:, None] - points, axis=2)):
         nearest = np.argsort(away.round(9), kind="stable")[:k].tolist()
-        found += [(query, at, away[at], rank) for rank, at in enumerate(nearest, 1) if away[at] <= within]
+        found += [
+            (query, at, away[at], rank) for rank, at in enumerate(nearest, 1) if away[at] <= within
+        ]
     return found
 
 
@@ -51,7 +55,9 @@ def test_a_partly_exact_search_keeps_its_share_and_every_query(spark):
     found = nearest_neighbours(
         located(spark, queries), located(spark, points), 3, exact_share=0.8, points_per_cell=10
     )
-    found, true = ({row[:2] for row in rows} for rows in (tuples(found), full_search(queries, points, 3)))
+    found, true = (
+        {row[:2] for row in rows} for rows in (tuples(found), full_search(queries, points, 3))
+    )
     assert len(found) == 1_200
     assert 0 < len({query for query, _ in found - true}) <= 80
 
@@ -97,5 +103,7 @@ def test_array_sums_are_merged_in_stages(spark):
     def histogram(batch, width: int) -> np.ndarray:
         return np.bincount(batch["id"].to_numpy() % width, minlength=width)
 
-    assert list(ArraySums(spark.range(100, numPartitions=9), fan_in=2).of(histogram, 3)) == [34, 33, 33]
+    assert list(
+        ArraySums(spark.range(100, numPartitions=9), fan_in=2).of(histogram, 3)
+    ) == [34, 33, 33]
     assert list(ArraySums(spark.range(0)).of(histogram, 3)) == [0, 0, 0]

@@ -72,7 +72,9 @@ def test_roc_areas_count_ties_half(spark, as_at_scale):
     scores = (labels + chance.normal(size=3_000)).round(2)
     rows = [("large", *pair) for pair in zip(labels, scores)] + [("one class", 1, 0.5)]
     rows += [("small", *pair) for pair in zip((0, 0, 1, 1), (0.1, 0.5, 0.5, 0.9))]
-    areas = metrics.roc_auc(literal_table(spark, rows, "g string, label int, s double"), "s", by=["g"])
+    areas = metrics.roc_auc(
+        literal_table(spark, rows, "g string, label int, s double"), "s", by=["g"]
+    )
     assert_rows(areas, [("large", auc(labels, scores)), ("small", 0.875), ("one class", None)])
 
 

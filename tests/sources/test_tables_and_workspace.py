@@ -17,12 +17,16 @@ from tests.support import assert_rows, tuples, write_tables
 def test_a_table_is_checked_against_its_schema(spark, tmp_path):
     wrong = literal_table(spark, [(1, "2")], "request_id bigint, shop_id string")
     wrong.write.parquet(str(tmp_path / "forecast_keys.parquet"))
-    with pytest.raises(SchemaError, match="shop_id should be bigint but is string; item_id .* missing"):
+    with pytest.raises(
+        SchemaError, match="shop_id should be bigint but is string; item_id .* missing"
+    ):
         read_table(spark, str(tmp_path), "forecast_keys")
 
 
 def test_nan_is_read_as_null(spark, tmp_path):
-    data_dir = write_tables(tmp_path, product_ratings=[("u", "p", float("nan"), 1), ("v", "p", 2.0, 1)])
+    data_dir = write_tables(
+        tmp_path, product_ratings=[("u", "p", float("nan"), 1), ("v", "p", 2.0, 1)]
+    )
     assert_rows(read_table(spark, data_dir, "product_ratings").select("rating"), [(None,), (2.0,)])
 
 
@@ -30,7 +34,9 @@ def test_plain_folders_can_be_read(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('n,text\n1,"café, ""x"""\n'.encode("latin-1"))
     (tmp_path / "b.txt").write_bytes(b"other,header\n")
     inferred = read_csv(spark, str(tmp_path / "a.csv"), encoding=LATIN_1)
-    assert inferred.dtypes == [("n", "int"), ("text", "string")] and tuples(inferred) == [(1, 'café, "x"')]
+    assert inferred.dtypes == [
+        ("n", "int"), ("text", "string")
+    ] and tuples(inferred) == [(1, 'café, "x"')]
     assert csv_header(read_folder(spark, str(tmp_path), "*.csv")) == ["n", "text"]
     with pytest.raises(SchemaError):
         csv_header(read_folder(spark, str(tmp_path)))
@@ -38,7 +44,9 @@ def test_plain_folders_can_be_read(spark, tmp_path):
 
 def test_exported_csv_reads_back_exactly(spark, workspace):
     rows = [(" a,\n\"b\" ", 0.1 + 0.2), ("", None), (None, 1e-300), ("\\", -0.5)]
-    assert_rows(workspace.export_csv("table", literal_table(spark, rows, "t string, x double")), rows)
+    assert_rows(
+        workspace.export_csv("table", literal_table(spark, rows, "t string, x double")), rows
+    )
 
 
 def test_a_failed_write_leaves_the_last_good_version(spark, workspace):
@@ -46,7 +54,9 @@ def test_a_failed_write_leaves_the_last_good_version(spark, workspace):
     with pytest.raises(PySparkException):
         workspace.write("numbers", spark.range(9).select(1 / (F.col("id") - 5)).toDF("id"))
     assert (workspace.version("numbers"), workspace.read("numbers").count()) == (1, 3)
-    assert workspace.write("numbers", spark.range(4)).count() == workspace.read("numbers").count() == 4
+    assert workspace.write(
+        "numbers", spark.range(4)
+    ).count() == workspace.read("numbers").count() == 4
 
 
 def test_scratch_data_lies_in_the_shared_folder(spark):

@@ -28,7 +28,9 @@ def test_a_stop_within_a_batch_loses_and_repeats_nothing(
     spark, tmp_path, workspace, deliver, monkeypatch, after_writing
 ):
     for day in range(3):
-        deliver("product_ratings", [("u", "p", 1.0 + day, day), ("u", f"only {day}", 5.0, None)] * 20)
+        deliver(
+            "product_ratings", [("u", "p", 1.0 + day, day), ("u", f"only {day}", 5.0, None)] * 20
+        )
     upsert = KeyedTable.upsert
 
     def stop_in_second_batch(table, changed, batch):
@@ -66,9 +68,15 @@ def test_snapshots_keep_reads_short(spark, workspace):
 def test_a_restarted_scorer_appends_only_new_reviews(spark, tmp_path, workspace, deliver):
     # Reviews made up for the test.
     write_tables(tmp_path, landing_files=[])
-    deliver("movie_reviews", [(at, ["dull", "superb"][at % 2], [1, 9][at % 2], None) for at in range(40)])
+    deliver(
+        "movie_reviews",
+        [(at, ["dull", "superb"][at % 2], [1, 9][at % 2], None) for at in range(40)],
+    )
     first = tuples(reviews.stream_sentiment_scoring(spark, str(tmp_path), workspace.folder))
     deliver("movie_reviews", [(40, "SUPERB!", None, None), (41, "So dull.", 10, None)])
     second = reviews.stream_sentiment_scoring(spark, str(tmp_path), workspace.folder)
     assert_rows(second.where("review_id < 40"), first)
-    assert_rows(second.where("review_id >= 40").select("review_id", "sentiment"), [(40, "Positive"), (41, "Negative")])
+    assert_rows(
+        second.where("review_id >= 40").select("review_id", "sentiment"),
+        [(40, "Positive"), (41, "Negative")],
+    )

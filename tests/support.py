@@ -51,7 +51,11 @@ def assert_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[Sequen
 
     def order(row: Sequence) -> tuple:
         exact = [repr(cell) for cell in row if not isinstance(cell, float | int | None)]
-        numbers = [math.inf if cell is None else cell for cell in row if isinstance(cell, float | int | None)]
+        numbers = [
+            math.inf if cell is None else cell
+            for cell in row
+            if isinstance(cell, float | int | None)
+        ]
         return exact, [round(number, 6) for number in numbers], [cell is None for cell in row]
 
     def same(left: object, right: object) -> bool:
@@ -92,7 +96,9 @@ def arrow_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
 
 def delivered(data_dir: str, prefix: str) -> dict[str, bytes]:
     """The content of the landing files below a folder, by path."""
-    files = pq.read_table(table_path(data_dir, "landing_files"), columns=["file_path", "file_bytes"])
+    files = pq.read_table(
+        table_path(data_dir, "landing_files"), columns=["file_path", "file_bytes"]
+    )
     return {path: content for path, content in tuples(files) if path.startswith(prefix)}
 
 
