@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run a job. With ``out_dir``, its outputs and its result, ``<name>_result``, are kept there."""
+    """Run a job. ``out_dir`` keeps its outputs and, as ``<name>_result``, its result."""
     job = JOBS[name]
     if out_dir is None:
         return job(spark, data_dir)

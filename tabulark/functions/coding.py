@@ -15,9 +15,8 @@ _ENTRIES_PER_MAP = 4
 
 def first_that_applies(cases: Mapping[Hashable, Column], otherwise: object = None) -> Column:
     """The first key whose condition is true."""
-    return F.coalesce(
-        *[F.when(holds, F.lit(key)) for key, holds in cases.items()], F.lit(otherwise)
-    )
+    choices = [F.when(holds, key) for key, holds in cases.items()]
+    return F.coalesce(*choices, F.lit(otherwise))
 
 
 def encode(value: ColumnOrName, codes: Mapping) -> Column:

@@ -80,7 +80,7 @@ def _unpack(packed: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
-    """Undo each line's filter: none, or a difference from the left, above, their mean or Paeth's."""
+    """Undo each line's filter: a difference from the left, above, their mean or Paeth's guess."""
     rows = np.pad(lines[:, 1:], ((1, 0), (pixel_bytes, 0)))
     for kind, above, row in zip(lines[:, 0].tolist(), rows, rows[1:]):
         if kind == 1:

@@ -49,9 +49,8 @@ class Explanation:
         n = rows.count()
         mean = F.get(literal_array(self.means, "double"), "index")
         beyond_absent = F.sum(F.abs(F.col("value") - mean) - F.abs(mean)).alias("beyond_absent")
-        present = rows.select(
-            F.inline(vector_entries("features"))
-        ).groupBy("index").agg(beyond_absent)
+        entries = rows.select(F.inline(vector_entries("features")))
+        present = entries.groupBy("index").agg(beyond_absent)
 
         facts = zip(range(len(self.terms) if n else 0), self.terms, self.weights, self.means)
         layout = "index int, term string, weight double, train_mean double"
@@ -69,33 +68,14 @@ class Explanation:
 
         With ``rest``, the sum over all other terms, and ``base_value`` they add up to ``output``.
         """
-        weights, means = literal_array(self.weights, "double"), literal_array(self.means, "double")
-
-        def contribution(index: Column, value: Column) -> Column:
-            amount = F.get(weights, index) * (value - F.get(means, index))
-            return F.struct(
-                (-F.abs(amount)).alias("order"), index.alias("index"), amount.alias("amount")
-            )
-
-        def pull_if_absent(index: int) -> float:
-            return -abs(self.weights[index] * self.means[index])
-
-        by_pull = literal_array(sorted(range(len(self.terms)), key=pull_if_absent), "int")
-        entries = F.col("_entries")
-        absent = F.array_except(F.slice(by_pull, 1, F.size(entries) + k), entries["index"])
-        contenders = F.concat(
-            F.transform(entries, lambda entry: contribution(entry["index"], entry["value"])),
-            F.transform(F.slice(absent, 1, k), lambda index: contribution(index, F.lit(0.0))),
-        )
-        products = F.transform(
-            entries, lambda entry: F.get(weights, entry["index"]) * entry["value"]
-        )
+        weights, entries = literal_array(self.weights, "double"), F.col("_entries")
+        products = F.transform(entries, lambda cell: F.get(weights, cell["index"]) * cell["value"])
         listed = array_sum(F.col("_strongest.amount"))
 
         kept = [name for name in rows.columns if name != "features"]
         return (
             rows.withColumn("_entries", vector_entries("features"))
-            .withColumn("_strongest", F.slice(F.sort_array(contenders), 1, min(k, len(self.terms))))
+            .withColumn("_strongest", self._strongest(entries, min(k, len(self.terms))))
             .withColumn("output", array_sum(products) + self.intercept)
             .withColumn("rest", F.col("output") - self.base_value - listed)
             .select(*kept, "output", "rest", F.posexplode_outer("_strongest"))
@@ -110,3 +90,23 @@ class Explanation:
                 "output",
             )
         )
+
+    def _strongest(self, entries: Column, k: int) -> Column:
+        """The ``k`` largest contributions of a row's entries and of the terms that it lacks."""
+        weights, means = literal_array(self.weights, "double"), literal_array(self.means, "double")
+
+        def contribution(index: Column, value: Column) -> Column:
+            amount = F.get(weights, index) * (value - F.get(means, index))
+            order = (-F.abs(amount)).alias("order")
+            return F.struct(order, index.alias("index"), amount.alias("amount"))
+
+        def pull_if_absent(index: int) -> float:
+            return -abs(self.weights[index] * self.means[index])
+
+        by_pull = literal_array(sorted(range(len(self.terms)), key=pull_if_absent), "int")
+        absent = F.array_except(F.slice(by_pull, 1, F.size(entries) + k), entries["index"])
+        contenders = F.concat(
+            F.transform(entries, lambda entry: contribution(entry["index"], entry["value"])),
+            F.transform(F.slice(absent, 1, k), lambda index: contribution(index, F.lit(0.0))),
+        )
+        return F.slice(F.sort_array(contenders), 1, k)

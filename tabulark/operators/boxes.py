@@ -29,21 +29,20 @@ def match_boxes(
     """
     is_detection = F.col("score").isNotNull()
     in_turn = F.struct((-F.col("score")).alias("turn"), "line_no", "score", "box")
+    numbered_box = F.array_append("box", F.col("line_no"))
     scenes = (
         detections.unionByName(truths, allowMissingColumns=True)
         .groupBy("image", "class_id")
         .agg(
             F.sort_array(F.collect_list(F.when(is_detection, in_turn))).alias("found"),
-            F.collect_list(
-                F.when(~is_detection, F.array_append("box", F.col("line_no")))
-            ).alias("real"),
+            F.collect_list(F.when(~is_detection, numbered_box)).alias("real"),
         )
     )
 
     @F.arrow_udf("array<struct<label_line: int, iou: double>>")
     def claim(found: pa.Array, real: pa.Array) -> pa.Array:
-        scenes = zip(found.to_pylist(), real.to_pylist())
-        return pa.array([_claims(*scene, min_overlap) for scene in scenes], pa.list_(_CLAIM))
+        both = zip(found.to_pylist(), real.to_pylist())
+        return pa.array([_claims(*boxes, min_overlap) for boxes in both], pa.list_(_CLAIM))
 
     claimed = scenes.withColumn("claim", claim(F.col("found.box"), "real"))
     return claimed.select("image", "class_id", F.inline(F.arrays_zip("found", "claim"))).select(

@@ -12,7 +12,7 @@ from tabulark.functions.coding import encode, first_that_applies
 from tabulark.functions.columns import ColumnOrName, any_null, any_of, column
 from tabulark.functions.numeric import row_sum
 from tabulark.operators.quantiles import column_quantiles
-from tabulark.operators.reshape import melt, stack
+from tabulark.operators.reshape import melt, stack, with_costly_columns
 
 FENCE_REACH = 1.5
 
@@ -118,12 +118,12 @@ def apply_rules(df: DataFrame, rules: Mapping[str, Column], passed: str = "kept"
 
 def encode_listed(df: DataFrame, codes: Mapping[str, Mapping[str, int]]) -> DataFrame:
     """Replace categories by their given codes, keeping the rows whose values all have one."""
-    coded = df.withColumns({name: encode(name, known) for name, known in codes.items()})
+    coded = with_costly_columns(df, {name: encode(name, known) for name, known in codes.items()})
     return coded.where(~any_null(codes))
 
 
 def unlisted_values(df: DataFrame, key: str, codes: Mapping[str, Mapping[str, int]]) -> DataFrame:
-    """The ``column_name`` and ``value`` of each cell for which :func:`encode_listed` drops a row."""
+    """The ``column_name`` and ``value`` of each cell that :func:`encode_listed` rejects."""
     listed = [f"{name}={level}" for name, known in codes.items() for level in known]
     cell = F.concat("column_name", F.lit("="), "value")
     return melt(df, list(codes), "string", keep=[key]).where(~cell.isin(listed).eqNullSafe(True))

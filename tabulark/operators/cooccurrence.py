@@ -24,23 +24,22 @@ _SUMS = ("n_common", "ab", "aa", "bb")
 
 
 def common_user_sums(entries: DataFrame, long_history: int = LONG_HISTORY) -> DataFrame:
-    """For items ``item_a < item_b`` with two or more common users: ``n_common``, ``ab``, ``aa``, ``bb``.
+    """Each pair ``item_a < item_b`` with two or more common users, whom ``n_common`` counts.
 
-    ``entries`` is a stored table with one ``value`` per ``user`` and ``item``. The sums are those
-    of the products and the squares of the two items' values, over the common users.
+    ``entries`` is a stored table with one ``value`` per ``user`` and ``item``. Over the common
+    users, ``ab`` sums the products of the two items' values, and ``aa`` and ``bb`` their squares.
     """
     sizes, size = entries.groupBy("user").count(), F.col("count")
     is_long = size > long_history
-    n_long, work = sizes.agg(
-        F.count_if(is_long), or_zero(F.sum(F.when(~is_long, size * size)))
-    ).first()
+    short_pairs = or_zero(F.sum(F.when(~is_long, size * (size - 1) / 2)))
+    n_long, n_pairs = sizes.agg(F.count_if(is_long), short_pairs).first()
     long_users = sizes.where(is_long).select("user")
 
     def of_long_users(how: str) -> DataFrame:
         return lookup_join(entries, long_users, "user", how, lookup_rows=n_long)
 
     short = of_long_users("left_anti") if n_long else entries
-    sums = _sum_pairs(_within_histories(short, work / 2))
+    sums = _sum_pairs(_within_histories(short, n_pairs))
     if n_long:
         sums = _add_long_histories(checkpoint(sums), of_long_users("left_semi"), long_history)
     return sums.where(F.col("n_common") >= 2)

@@ -1,0 +1,48 @@
+"""A sparse item by user matrix as one row per user, for as long as the items are few."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabulark.operators.joins import lookup_join
+from tabulark.runtime import TooManyRows, collect_bounded, literal_table
+
+BROADCAST_ITEMS = 100_000
+
+
+class Histories(NamedTuple):
+    """The sorted items, and each user's ``values`` at ascending ``positions`` among them.
+
+    However many users there are, one number per item can then be sent to every task, and no
+    history is longer than the list of items.
+    """
+
+    items: list
+    item_type: str
+    rows: DataFrame
+
+    def per_item(self, values: Iterable, layout: str) -> DataFrame:
+        """A table of each ``item`` with one more column."""
+        schema = f"item {self.item_type}, {layout}"
+        return literal_table(self.rows.sparkSession, zip(self.items, values), schema)
+
+
+def index_histories(entries: DataFrame, most_items: int = BROADCAST_ITEMS) -> Histories | None:
+    """The histories of a stored table of ``user``, ``item`` and ``value``; none if too wide."""
+    try:
+        found = collect_bounded(entries.select("item").distinct(), most_items, "items")
+    except TooManyRows:
+        return None
+    index = Histories(sorted(item for (item,) in found), dict(entries.dtypes)["item"], entries)
+    positions = index.per_item(range(len(found)), "position int")
+    rows = (
+        lookup_join(entries, positions, "item", lookup_rows=len(found))
+        .groupBy("user")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("cells"))
+        .select(F.col("cells.position").alias("positions"), F.col("cells.value").alias("values"))
+    )
+    return index._replace(rows=rows)

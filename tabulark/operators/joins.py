@@ -31,12 +31,14 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     is_small = lookup_rows is not None and lookup_rows <= BROADCAST_ROWS
-    lookup = F.broadcast(lookup) if is_small else _splittable(lookup, keys)
-    if not match_nulls:
-        return facts.join(lookup, keys, how)
-    renamed = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
-    same = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return facts.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    lookup = F.broadcast(lookup) if is_small else _unpinned(lookup, keys)
+    if match_nulls:
+        renamed = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
+        same = [column(key).eqNullSafe(column(other)) for key, other in renamed.items()]
+        joined = facts.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    else:
+        joined = facts.join(lookup, keys, how)
+    return joined if is_small else _unpinned(joined, keys)
 
 
 def keep_listed(df: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
@@ -96,10 +98,10 @@ def complete_grid(many: DataFrame, few: DataFrame, few_rows: int) -> DataFrame:
     return grid.select(*columns(many.columns), F.inline("_keys"))
 
 
-def _splittable(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with the keys recomputed so that a shuffle join shuffles them afresh.
+def _unpinned(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows with the keys recomputed, so that Spark no longer counts on their layout.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. A lookup that was
-    just aggregated on the key would otherwise keep its layout, and pin the hot key to one task.
+    Spark splits a skewed join only if no neighbouring step shares its partitioning. An aggregate
+    on the same key just before or after the join would otherwise pin a hot key to one task.
     """
-    return lookup.withColumns({key: F.greatest(column(key), column(key)) for key in keys})
+    return df.withColumns({key: F.greatest(column(key), column(key)) for key in keys})

@@ -139,6 +139,7 @@ def binary_report(df: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     tp, fp, fn, tn = columns(["tp", "fp", "fn", "tn"])
     is_positive, says_positive = F.col("label") == 1, F.col("predicted") == 1
     positive, negative = _measures(tp, fp, fn), _measures(tn, fn, fp)
+    supported_f1 = positive["f1"] * (tp + fn) + negative["f1"] * (tn + fp)
     return (
         df.groupBy(*columns(by))
         .agg(
@@ -153,9 +154,7 @@ def binary_report(df: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
                 "accuracy": (tp + tn) / F.col("n"),
                 "precision": positive["precision"],
                 "recall": positive["recall"],
-                "weighted_f1": (
-                    positive["f1"] * (tp + fn) + negative["f1"] * (tn + fp)
-                ) / F.col("n"),
+                "weighted_f1": supported_f1 / F.col("n"),
             }
         )
         .join(roc_auc(df, score, by=by), list(by))

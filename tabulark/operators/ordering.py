@@ -58,9 +58,8 @@ def running_maxima(
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows with their ``rank`` from 1. Each task passes on only its own first."""
     order = columns(order_by)
-    return df.orderBy(*order).limit(k).withColumn(
-        "rank", F.row_number().over(Window.orderBy(*order))
-    )
+    first = df.orderBy(*order).limit(k)
+    return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_k_per_group(

@@ -1,4 +1,4 @@
-"""Tables of pictures: ``height``, ``width`` and ``pixels``, row by row as 8-bit red, green, blue."""
+"""Tables of pictures: ``height``, ``width`` and ``pixels``, stored row by row as 8-bit RGB."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ _PICTURES_PER_BATCH = 32
 
 
 def decode_pictures(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by the picture, or by the ``problem`` that keeps it from being read."""
+    """Replace ``file_bytes`` by the picture, or by the ``problem`` that makes it unreadable."""
 
     def decode(file: dict) -> tuple:
         try:

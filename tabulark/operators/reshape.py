@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tabulark.functions.columns import ColumnOrName, column, columns, literal_array
+from tabulark.functions.columns import ColumnOrName, column, columns, literal_array, quoted
 from tabulark.runtime import collect_bounded
 
 MAX_PIVOT_COLUMNS = 1_000
@@ -25,6 +25,18 @@ def text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
+def with_costly_columns(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each value is computed once per row whatever follows.
+
+    Spark copies a column's expression into every later filter that mentions it, which multiplies
+    the cost of parsing or of long rules. It cannot copy what a generator produces.
+    """
+    row = F.struct(*[value.alias(f"_costly_{at}") for at, value in enumerate(values.values())])
+    computed = {name: column(f"_costly_{at}").alias(name) for at, name in enumerate(values)}
+    outputs = {name: quoted(name) for name in df.columns} | computed
+    return df.select("*", F.inline(F.array(row))).select(*outputs.values())
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
@@ -39,12 +51,10 @@ def melt(
     df: DataFrame, names: Sequence[str], data_type: str, keep: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
     """One row per cell, as ``column_name`` and ``value``, so one aggregate serves all columns."""
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), column(name).cast(data_type).alias("value"))
-        for name in names
-    ]
-    layout = f"array<struct<column_name: string, value: {data_type}>>"
-    return df.select(*columns(keep), F.inline(F.array(*cells).cast(layout)))
+    cells = [column(name).cast(data_type).alias(name) for name in names]
+    if not cells:
+        df, cells = df.limit(0), [F.lit(None).cast(data_type).alias("none")]
+    return df.unpivot(columns(keep), cells, "column_name", "value")
 
 
 def melt_pairs(

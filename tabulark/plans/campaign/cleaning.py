@@ -12,6 +12,7 @@ from tabulark.functions.columns import any_null
 from tabulark.functions.parsing import is_alphabetic, parse_number
 from tabulark.operators.cleaning import apply_rules
 from tabulark.operators.profiling import column_levels
+from tabulark.operators.reshape import with_costly_columns
 from tabulark.sources.tables import read_table
 from tabulark.sources.workspace import Workspace
 
@@ -93,7 +94,8 @@ def with_status(customers: DataFrame) -> DataFrame:
         "not_numeric": any_null(numbers),
         "not_alphabetic": ~(is_alphabetic("contact") & is_alphabetic("poutcome")),
     }
-    return customers.withColumns(numbers).withColumn("status", first_that_applies(faults, "clean"))
+    parsed = with_costly_columns(customers, numbers)
+    return with_costly_columns(parsed, {"status": first_that_applies(faults, "clean")})
 
 
 def clean_rows(customers: DataFrame) -> DataFrame:

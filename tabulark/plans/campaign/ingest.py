@@ -48,9 +48,8 @@ def campaign_workbook_ingest(
     demographics, transactions = (_tab(rows, tab) for tab in TABS)
 
     workspace = Workspace(spark, out_dir)
-    joined = workspace.write(
-        "delivered_campaign", demographics.join(transactions, ["file_path", KEY])
-    )
+    joined = demographics.join(transactions, ["file_path", KEY])
+    joined = workspace.write("delivered_campaign", joined)
     workspace.write_all(
         delivered_campaign_quarantine=rejected.select("file_path", "problem"),
         delivered_campaign_repeats=repeated_rows(joined),

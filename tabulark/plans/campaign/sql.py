@@ -67,7 +67,8 @@ WITH customers AS ({_WITH_STATUS}), numeric_rows AS (
     UNION ALL SELECT 'age', band,
            count(*) OVER (), term_deposit, income_value FROM customers WHERE status = 'clean'
 )
-SELECT topic, segment, count(*) AS n_customers, count(*) FILTER (term_deposit = 'yes') AS n_deposits,
+SELECT topic, segment, count(*) AS n_customers,
+       count(*) FILTER (term_deposit = 'yes') AS n_deposits,
        100 * n_customers / base AS share_pct, 100 * n_deposits / n_customers AS deposit_pct,
        avg(income_value) AS mean_income
 FROM members WHERE segment IS NOT NULL GROUP BY topic, segment, base"""
@@ -102,7 +103,8 @@ WITH banded AS (
 SELECT band, count(income) AS n_customers, count(*) FILTER (housing = 'yes') AS n_home_loans,
        100 * n_home_loans / nullif(sum(n_home_loans) OVER (), 0) AS home_loan_pct,
        avg(income) AS mean_income, min(q[1]) AS q1, min(q[2]) AS median, min(q[3]) AS q3,
-       min(income) FILTER (is_inside) AS low_whisker, max(income) FILTER (is_inside) AS high_whisker,
+       min(income) FILTER (is_inside) AS low_whisker,
+       max(income) FILTER (is_inside) AS high_whisker,
        count(*) FILTER (NOT is_inside) AS n_outliers
 FROM bands LEFT JOIN banded USING (band) GROUP BY band"""
 
@@ -134,7 +136,8 @@ CAMPAIGN_UNUSABLE_AMOUNTS = " UNION ALL ".join(
 )
 
 CAMPAIGN_TAKE_UP_BY_VALUE = f"""
-SELECT feature, value, count(*) AS n_customers, count(*) FILTER (term_deposit = 'yes') AS n_deposits,
+SELECT feature, value, count(*) AS n_customers,
+       count(*) FILTER (term_deposit = 'yes') AS n_deposits,
        100 * n_deposits / n_customers AS deposit_pct
 FROM ({_WITH_STATUS}) UNPIVOT (
     value FOR feature IN (age, duration, campaign, last_contact_day, previous, count_txn))

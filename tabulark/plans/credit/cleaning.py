@@ -20,6 +20,7 @@ from tabulark.operators.cleaning import (
     unlisted_values,
 )
 from tabulark.operators.profiling import missing_report
+from tabulark.operators.reshape import with_costly_columns
 from tabulark.plans.credit.codes import CODES
 from tabulark.runtime import at_once, cached
 from tabulark.sources.tables import read_table
@@ -102,7 +103,8 @@ def judge_outliers(imputed: DataFrame) -> DataFrame:
         )
     blanked = blank_outliers(imputed, duration_fences)
     completeness = F.when(any_null(imputed.columns), "missing").otherwise("kept")
-    return blanked.withColumn("outcome", F.coalesce(first_outlier(fences), completeness))
+    outcome = F.coalesce(first_outlier(fences), completeness)
+    return with_costly_columns(blanked, {"outcome": outcome})
 
 
 def kept_rows(judged: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ CREDIT_OUTLIER_TRIM = f"SELECT customer_id, duration, outcome FROM ({_JUDGED})"
 
 CREDIT_ENCODE = f"""
 SELECT * FROM (
-    SELECT customer_id, {", ".join(f"MAP {codes}[{name}] AS {name}" for name, codes in CODES.items())}
+    SELECT customer_id,
+           {", ".join(f"MAP {codes}[{name}] AS {name}" for name, codes in CODES.items())}
     FROM ({_JUDGED}) WHERE outcome = 'kept'
 ) WHERE COLUMNS(*) IS NOT NULL"""
 

@@ -49,7 +49,8 @@ class AnswerReader(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         numbers = {
-            "dependents": encode("dependents", DEPENDENTS), STATUS: encode(STATUS, STATUS_CODES)
+            "dependents": encode("dependents", DEPENDENTS),
+            STATUS: encode(STATUS, STATUS_CODES),
         }
         return dataset.withColumns(numbers).dropna(subset=list(FEATURES))
 

@@ -14,7 +14,8 @@ _FILLS = ", ".join(
 )
 _WITHIN_FENCES = " AND ".join(
     f"""{name} {side} (
-        SELECT {fence} FROM (SELECT quantile_cont({name}, [0.25, 0.75]) AS q FROM loan_applications))"""
+        SELECT {fence}
+        FROM (SELECT quantile_cont({name}, [0.25, 0.75]) AS q FROM loan_applications))"""
     for name in _AMOUNTS
     for side, fence in ((">=", "q[1] - 1.5 * (q[2] - q[1])"), ("<=", "q[2] + 1.5 * (q[2] - q[1])"))
 )
@@ -123,7 +124,8 @@ LOAN_DENSITY = " UNION ALL ".join(
 
 _BINNED = ", ".join(
     f"""CASE WHEN {name} IS NOT NULL THEN least(19, coalesce(floor(
-            20 * ({name} - min({name}) OVER ()) / nullif(max({name}) OVER () - min({name}) OVER (), 0)
+            20 * ({name} - min({name}) OVER ())
+            / nullif(max({name}) OVER () - min({name}) OVER (), 0)
         ), 0))::INT END AS {name}"""
     for name in _NUMBERS
 )

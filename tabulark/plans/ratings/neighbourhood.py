@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.numeric import clip, or_zero, ratio_or_zero
 from tabulark.functions.splits import is_train
+from tabulark.operators.baselines import fit_baselines
 from tabulark.operators.cooccurrence import LONG_HISTORY, common_user_sums
 from tabulark.operators.joins import lookup_join
 from tabulark.operators.metrics import rmse
 from tabulark.operators.ordering import top_k_per_group
-from tabulark.plans.ratings.matrix import Baselines, fit_baselines, rating_matrix, training_ratings
+from tabulark.plans.ratings.matrix import as_entries, rating_matrix, training_entries
 from tabulark.plans.ratings.popularity import STARS
-from tabulark.runtime import checkpoint
+from tabulark.runtime import at_once, checkpoint
 from tabulark.sources.workspace import Workspace
 
 NEIGHBOURS = 5
@@ -25,8 +26,7 @@ _REQUEST = ("user_id", "product_id")
 
 def product_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike every two products with two or more common users are rated, beyond baselines."""
-    training = training_ratings(spark, data_dir)
-    return similarities(training, fit_baselines(training))
+    return similarities(training_entries(spark, data_dir))
 
 
 def rating_knn_predictions(
@@ -39,20 +39,18 @@ def rating_knn_predictions(
     matrix = checkpoint(rating_matrix(spark, data_dir))
     training = matrix.where(is_train()).select(*_REQUEST, "rating")
     requests = matrix.where(~is_train()).select(*_REQUEST, F.col("rating").alias("actual"))
-    saved = Workspace(spark, out_dir).write(
-        "rating_predictions", predict_ratings(requests, training)
-    )
+    predictions = predict_ratings(requests, training)
+    saved = Workspace(spark, out_dir).write("rating_predictions", predictions)
     error = saved.agg(rmse("actual", "predicted")).first()[0]
     return saved.withColumn("rmse", F.lit(error).cast("double"))
 
 
-def similarities(
-    ratings: DataFrame, baselines: Baselines, long_history: int = LONG_HISTORY
-) -> DataFrame:
+def similarities(entries: DataFrame, long_history: int = LONG_HISTORY) -> DataFrame:
     """The correlation of two products' residuals, shrunk towards 0 if few users rated both."""
     evidence = F.col("n_common") - 1
     correlation = ratio_or_zero("ab", F.sqrt(F.col("aa") * F.col("bb")))
-    return common_user_sums(checkpoint(baselines.residuals(ratings)), long_history).select(
+    residuals = checkpoint(fit_baselines(entries).residuals(entries))
+    return common_user_sums(residuals, long_history).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         "n_common",
@@ -68,28 +66,30 @@ def predict_ratings(
     The product's mean is moved by how far the user rated its neighbours from their own means. A
     user or product without ratings gets the mean of all ratings.
     """
-    baselines = fit_baselines(ratings)
-    means = checkpoint(ratings.groupBy("product_id").agg(F.avg("rating").alias("mean")))
+    sizes = ratings.groupBy("user_id").agg(F.count("*").alias("n_rated"))
+    global_mean, links, means, asked = at_once(
+        ratings.sparkSession,
+        lambda: ratings.agg(F.avg("rating")).first()[0],
+        lambda: _positive_links(similarities(as_entries(ratings), long_history)),
+        lambda: checkpoint(ratings.groupBy("product_id").agg(F.avg("rating").alias("mean"))),
+        lambda: checkpoint(lookup_join(requests, sizes, "user_id", "left")),
+    )
     history = lookup_join(ratings, means, "product_id").select(
         "user_id",
         F.col("product_id").alias("neighbour_id"),
         (F.col("rating") - F.col("mean")).alias("deviation"),
     )
-    sizes = baselines.users.select("user_id", F.col("n").alias("n_rated"))
-    asked = checkpoint(lookup_join(requests, sizes, "user_id", "left"))
-    links = _positive_links(similarities(ratings, baselines, long_history))
 
+    candidates = _rated_neighbours(asked, history, links, long_history)
     closeness = [F.desc(F.round("similarity", TIE_DECIMALS)), "neighbour_id"]
     shift = F.sum(F.col("similarity") * F.col("deviation")) / F.sum("similarity")
     shifts = (
-        top_k_per_group(
-            _rated_neighbours(asked, history, links, long_history), _REQUEST, closeness, k
-        )
+        top_k_per_group(candidates, _REQUEST, closeness, k)
         .groupBy(*_REQUEST)
         .agg(shift.alias("shift"), F.count("*").cast("int").alias("n_neighbours"))
     )
     known = F.when(F.col("n_rated").isNotNull(), F.col("mean") + or_zero("shift"))
-    predicted = clip(F.coalesce(known, F.lit(baselines.global_mean)), min(STARS), max(STARS))
+    predicted = clip(F.coalesce(known, F.lit(global_mean)), min(STARS), max(STARS))
     return (
         lookup_join(asked.join(shifts, list(_REQUEST), "left"), means, "product_id", "left")
         .withColumns({"predicted": predicted, "n_neighbours": or_zero("n_neighbours")})

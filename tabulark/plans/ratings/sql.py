@@ -43,7 +43,8 @@ RATING_MATRIX = f"""
 SELECT product_id, user_id, avg(rating) AS rating, count(*) AS n_ratings,
        if(md5('42:' || user_id || ':' || product_id) < '33', 'test', 'train') AS split
 FROM product_ratings
-WHERE rating IS NOT NULL AND product_id IN (SELECT product_id FROM ({_PRODUCTS}) WHERE n_ratings >= 50)
+WHERE rating IS NOT NULL
+  AND product_id IN (SELECT product_id FROM ({_PRODUCTS}) WHERE n_ratings >= 50)
 GROUP BY product_id, user_id"""
 
 _BASELINES = f"""
@@ -97,7 +98,8 @@ WITH {_SIMILARITIES}, means AS (
         PARTITION BY asked.user_id, asked.product_id
         ORDER BY round(similarity, 9) DESC, rated.product_id) <= 5
 ), shifts AS (
-    SELECT user_id, product_id, sum(similarity * deviation) / sum(similarity) AS shift, count(*) AS k
+    SELECT user_id, product_id, sum(similarity * deviation) / sum(similarity) AS shift,
+           count(*) AS k
     FROM neighbours GROUP BY ALL
 )
 SELECT user_id, product_id, rating AS actual,

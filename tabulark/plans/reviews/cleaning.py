@@ -27,9 +27,8 @@ REVIEW_RECORD = "review_text string, rating int, movie string"
 
 def review_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the valid records of the Latin-1 review files, and quarantine the others."""
-    return ingest_csv(
-        data_dir, Workspace(spark, out_dir), "reviews", REVIEW_RECORD, encoding=LATIN_1
-    )
+    workspace = Workspace(spark, out_dir)
+    return ingest_csv(data_dir, workspace, "reviews", REVIEW_RECORD, encoding=LATIN_1)
 
 
 def review_clean_text(
@@ -65,9 +64,8 @@ def labelled_reviews(
     spark: SparkSession, data_dir: str, cleaner: Transformer | None = None
 ) -> DataFrame:
     """The reviews that are clearly positive or negative, with their ``clean_text``."""
-    return (cleaner or TextCleaner()).transform(
-        read_reviews(spark, data_dir).dropna(subset="label")
-    )
+    labelled = read_reviews(spark, data_dir).dropna(subset="label")
+    return (cleaner or TextCleaner()).transform(labelled)
 
 
 def sentiment_label() -> Column:

@@ -10,7 +10,7 @@ from tabulark.functions.coding import first_that_applies
 from tabulark.functions.text import contains_any, ngrams, words
 from tabulark.ml.text import LongWordTokenizer
 from tabulark.operators.distributions import histogram
-from tabulark.operators.joins import lookup_join, with_group_aggregates
+from tabulark.operators.joins import with_group_aggregates
 from tabulark.operators.ordering import top_k_per_group
 from tabulark.operators.quantiles import group_quantiles
 from tabulark.operators.reshape import stack_labelled
@@ -48,9 +48,7 @@ def review_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("value").alias("max"),
     )
     medians = group_quantiles(lengths, "value", groups, median=0.5)
-    return lookup_join(summary, medians, groups).select(
-        *groups, "n", "mean", "min", "median", "max"
-    )
+    return summary.join(medians, groups).select(*groups, "n", "mean", "min", "median", "max")
 
 
 def review_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,15 @@ _LEMMATISED = rf"""
 WITH lexicon AS (
     SELECT fields[1] AS word, first(fields[2] ORDER BY length(fields[2]), fields[2]) AS lemma
     FROM (
-        SELECT regexp_extract_all(unnest(regexp_split_to_array(decode(file_bytes), '\r?\n')), '[^ ]+')
-            AS fields
+        SELECT regexp_extract_all(
+            unnest(regexp_split_to_array(decode(file_bytes), '\r?\n')), '[^ ]+') AS fields
         FROM landing_files WHERE file_path = 'lexicon/nouns.txt'
     ) WHERE len(fields) = 2 GROUP BY word
 ), cleaned AS ({_CLEANED}), replaced AS (
     SELECT review_id, list(coalesce(lemma, word) ORDER BY place) AS new_words,
            count(*) FILTER (lemma <> word) AS changed
-    FROM (SELECT review_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM cleaned)
+    FROM (SELECT review_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM cleaned)
     LEFT JOIN lexicon USING (word) GROUP BY review_id
 )
 SELECT *, coalesce(new_words, []) AS lemmas FROM cleaned LEFT JOIN replaced USING (review_id)"""
@@ -72,7 +73,8 @@ WHERE label IS NOT NULL GROUP BY label, word"""
 
 REVIEW_TOP_NGRAMS = f"""
 WITH reviews AS MATERIALIZED ({_CLEANED})
-SELECT label, n, row_number() OVER (PARTITION BY label, n ORDER BY count(*) DESC, term)::INT AS rank,
+SELECT label, n,
+       row_number() OVER (PARTITION BY label, n ORDER BY count(*) DESC, term)::INT AS rank,
        term AS ngram, count(*) AS occurrences
 FROM ({" UNION ALL ".join(_PHRASES.format(n=n, tokens="long_words") for n in range(1, 6))})
 GROUP BY label, n, term QUALIFY rank <= if(label = 0 AND n >= 3, 50, 20)"""
@@ -88,7 +90,8 @@ WITH reviews AS MATERIALIZED ({_LEMMATISED}), counts AS MATERIALIZED (
     SELECT n, term FROM counts WHERE split = 'train' GROUP BY n, term HAVING count(*) >= 10
     QUALIFY row_number() OVER (PARTITION BY n ORDER BY sum(occurrences) DESC, term) <= 500
 )
-SELECT review_id, n, term, (dense_rank() OVER (PARTITION BY n ORDER BY term) - 1)::INT AS term_index,
+SELECT review_id, n, term,
+       (dense_rank() OVER (PARTITION BY n ORDER BY term) - 1)::INT AS term_index,
        split, occurrences
 FROM counts JOIN chosen USING (n, term)"""
 
@@ -99,7 +102,8 @@ WITH reviews AS MATERIALIZED ({_CLEANED}), counts AS MATERIALIZED (
     GROUP BY ALL
 ), chosen AS (
     SELECT term,
-           ln((SELECT 1 + count(label) FROM reviews WHERE split = 'train') / (1 + count(*))) + 1 AS idf
+           ln((SELECT 1 + count(label) FROM reviews WHERE split = 'train') / (1 + count(*))) + 1
+               AS idf
     FROM counts WHERE split = 'train' GROUP BY term HAVING count(*) >= 10
     ORDER BY sum(occurrences) DESC, term LIMIT 10000
 )

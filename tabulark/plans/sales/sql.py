@@ -1,7 +1,8 @@
 """The exact sales results, restated in DuckDB SQL."""
 
 _DAY = r"""
-CASE WHEN regexp_full_match(sale_date, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}') AND sale_date NOT LIKE '%0000'
+CASE WHEN regexp_full_match(sale_date, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
+      AND sale_date NOT LIKE '%0000'
      THEN try_strptime(sale_date, '%d.%m.%Y')::DATE END"""
 
 _PLAUSIBLE = """
@@ -105,7 +106,8 @@ WITH members AS (
     FROM daily_sales LEFT JOIN product_master USING (item_id)
 )
 SELECT dimension, member, count(*) AS n_rows, count(DISTINCT item_id) AS n_items,
-       coalesce(sum(item_cnt_day), 0) AS units, min(sale_day) AS first_day, max(sale_day) AS last_day
+       coalesce(sum(item_cnt_day), 0) AS units,
+       min(sale_day) AS first_day, max(sale_day) AS last_day
 FROM members GROUP BY ALL"""
 
 SALES_TAIL_PERCENTILES = " UNION ALL ".join(
@@ -126,13 +128,15 @@ FROM (SELECT {_DAY} AS sale_day, * EXCLUDE (sale_date) FROM daily_sales)"""
 SALES_SPARSE_LAGS = f"""
 WITH monthly AS ({_MONTHLY_UNITS}), lagged AS (
     SELECT m.*, {", ".join(
-        f"coalesce(max(e.units) FILTER (e.date_block_num = m.date_block_num - {lag}), 0) AS lag_{lag}"
+        f"coalesce(max(e.units) FILTER (e.date_block_num = m.date_block_num - {lag}), 0) "
+        f"AS lag_{lag}"
         for lag in (1, 2, 3))}
     FROM monthly m JOIN monthly e ON e.shop_id = m.shop_id AND e.item_id = m.item_id
         AND m.date_block_num - e.date_block_num BETWEEN 0 AND 3
     GROUP BY ALL
 )
-SELECT *, (lag_1 + lag_2 + lag_3) / 3 AS lag_mean, list_stddev_samp([lag_1, lag_2, lag_3]) AS lag_std,
+SELECT *, (lag_1 + lag_2 + lag_3) / 3 AS lag_mean,
+       list_stddev_samp([lag_1, lag_2, lag_3]) AS lag_std,
        least(lag_1, lag_2, lag_3) AS lag_min, greatest(lag_1, lag_2, lag_3) AS lag_max
 FROM lagged"""
 

@@ -46,7 +46,7 @@ def detection_map(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def read_boxes(data_dir: str, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The detected and the true boxes of the ``site`` folder; other non-blank lines are set aside."""
+    """The detected and the true boxes of the ``site`` folder. Malformed lines are set aside."""
     lines = numbered_lines(landing_files(workspace.spark, data_dir, "site", _BOX_FILE))
     boxes, malformed = split_by_problem(checkpoint(_parse_boxes(lines)))
     workspace.write("boxes_quarantine", malformed.select("file_path", "line_no", "line", "problem"))

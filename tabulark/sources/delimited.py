@@ -60,10 +60,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def csv_records(files: DataFrame, header: bool = True, encoding: str = "UTF-8") -> DataFrame:
-    """One ``file_path`` and ``record`` per non-empty CSV record of the delivered files."""
+    """One ``file_path`` and ``record`` per non-empty CSV record of the delivered files.
+
+    Finding the records is cheap next to parsing them, so they are dealt out afresh in between: a
+    huge file then keeps no task busier than the others.
+    """
     records = F.array_remove(F.regexp_extract_all(file_text(encoding), F.lit(_RECORD)), "")
     numbered = files.select("file_path", F.posexplode(records).alias("position", "record"))
-    return numbered.where(F.col("position") >= int(header)).drop("position")
+    kept = numbered.where(F.col("position") >= int(header))
+    return kept.repartition("file_path", "position").drop("position")
 
 
 def csv_header(files: DataFrame, encoding: str = "UTF-8") -> list[str]:

@@ -18,12 +18,9 @@ def save_pipeline(spark: SparkSession, model: PipelineModel, path: str) -> None:
     PipelineSharedReadWrite.validateStages(model.stages)
     uids = [stage.uid for stage in model.stages]
     contents = {"stageUids": uids, "language": "Python"}
-    stages = [partial(stage.save, at) for stage, at in zip(model.stages, _stage_paths(path, uids))]
-    at_once(
-        spark,
-        partial(DefaultParamsWriter.saveMetadata, model, path, spark, None, contents),
-        *stages,
-    )
+    saves = [partial(stage.save, at) for stage, at in zip(model.stages, _stage_paths(path, uids))]
+    save_contents = partial(DefaultParamsWriter.saveMetadata, model, path, spark, paramMap=contents)
+    at_once(spark, save_contents, *saves)
 
 
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:

@@ -86,7 +86,7 @@ class Workspace:
         partition_by: Sequence[str] = (),
         **origin: object,
     ) -> DataFrame:
-        """The saved table if it has this ``origin``, else a new one: how jobs resume after a stop."""
+        """The saved table if it has this ``origin``, else a new one. Jobs resume this way."""
         if self.has(name) and self.notes(name).get("origin") == json.loads(json.dumps(origin)):
             return self.read(name)
         return self.write(name, build(), partition_by, origin=origin)

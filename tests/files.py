@@ -16,10 +16,8 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 # The interlacing pass that stores each pixel of an 8 by 8 block.
-_INTERLACING = np.array(
-    [[int(digit) for digit in row] for row in
-     ("16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777")]
-)
+_BLOCK = "16462646 77777777 56565656 77777777 36463646 77777777 56565656 77777777"
+_INTERLACING = np.array([list(row) for row in _BLOCK.split()], dtype=int)
 
 
 def workbook(tabs: Mapping[str, Sequence[Sequence]], shared_strings: bool = True) -> bytes:

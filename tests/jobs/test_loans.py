@@ -44,7 +44,8 @@ def test_screening_takes_the_callers_functions(spark, small_dir):
     )
     expected = """
         SELECT loan_id, property_area, credit_history, length(dependents), loan_amount
-        FROM loan_applications QUALIFY count(*) OVER (PARTITION BY property_area, credit_history) < 20"""
+        FROM loan_applications
+        QUALIFY count(*) OVER (PARTITION BY property_area, credit_history) < 20"""
     assert_rows(screened, tuples(run_sql(expected, small_dir)))
 
 

@@ -8,7 +8,14 @@ import pytest
 
 from tabulark.plans import sales
 from tabulark.plans.sales import sql
-from tabulark.plans.sales.features import FEATURE_TABLE, FEATURES, LABEL, MONTH, PAIR, saved_features
+from tabulark.plans.sales.features import (
+    FEATURE_TABLE,
+    FEATURES,
+    LABEL,
+    MONTH,
+    PAIR,
+    saved_features,
+)
 from tabulark.plans.sales.training import Experiment
 from tabulark.sources.workspace import Workspace
 from tests.support import frame, run_sql, sql_frame, write_tables

@@ -40,6 +40,7 @@ def largest_task(df) -> int:
 def test_a_hot_group_is_split_when_its_aggregate_is_joined_back(skewed, eager_to_split):
     joined = joins.with_group_aggregates(skewed, ["key"], {"size": F.count("*")})
     assert "skew=true" in plan_of(joined)
+    assert "skew=true" in plan_of(joined.groupBy("key", "size").agg(F.max("id")))
     sizes = Counter(key for _, key in tuples(skewed))
     assert_rows(joined, [(number, key, sizes[key]) for number, key in tuples(skewed)])
 

@@ -5,7 +5,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tabulark.operators.array_sums import ArraySums
+from tabulark.operators.baselines import fit_baselines
+from tabulark.operators.blocks import Blocks
 from tabulark.operators.cooccurrence import common_user_sums
 from tabulark.operators.factorization import truncated_svd
 from tabulark.operators.neighbours import nearest_neighbours
@@ -35,7 +36,7 @@ def full_search(
 
 
 def awkward_points(seed: int, n: int) -> np.ndarray:
-    """A third copies of one point, a third on a coarse grid full of ties, and a long-tailed rest."""
+    """A third copies of one point, a third on a grid full of ties, and a long-tailed rest."""
     chance = np.random.default_rng(seed)
     parts = [np.ones((n, 4)), chance.integers(0, 4, (n, 4)) / 10, chance.standard_cauchy((n, 4))]
     return chance.permutation(np.vstack(parts))
@@ -99,11 +100,25 @@ def test_factors_equal_a_dense_decomposition(spark, broadcast_items, rank, noise
     np.testing.assert_allclose(vectors, factors[list(items)], atol=1e-6 * values[0])
 
 
-def test_array_sums_are_merged_in_stages(spark):
+@pytest.mark.parametrize("broadcast_items", [1_000, 1])
+def test_baselines_equal_dense_sweeps(spark, broadcast_items):
+    chance = np.random.default_rng(0)
+    matrix = chance.integers(1, 6, (20, 30)) * (chance.random((20, 30)) < 0.5)
+    is_rated, user_bias = matrix > 0, np.zeros(30)
+    excess = matrix - matrix[is_rated].mean()
+    for _ in range(5):
+        item_bias = ((excess - user_bias) * is_rated).sum(axis=1) / (10 + is_rated.sum(axis=1))
+        user_bias = ((excess.T - item_bias).T * is_rated).sum(axis=0) / (15 + is_rated.sum(axis=0))
+
+    found = fit_baselines(entries_of(spark, matrix), 5, broadcast_items)
+    assert_rows(found.items, zip(range(20), is_rated.sum(axis=1).tolist(), item_bias))
+    assert_rows(found.users, zip(range(30), is_rated.sum(axis=0).tolist(), user_bias))
+
+
+def test_sums_over_blocks_are_merged_in_stages(spark):
     def histogram(batch, width: int) -> np.ndarray:
         return np.bincount(batch["id"].to_numpy() % width, minlength=width)
 
-    assert list(
-        ArraySums(spark.range(100, numPartitions=9), fan_in=2).of(histogram, 3)
-    ) == [34, 33, 33]
-    assert list(ArraySums(spark.range(0)).of(histogram, 3)) == [0, 0, 0]
+    blocks = Blocks.of(spark.range(100, numPartitions=9), fan_in=2)
+    assert list(blocks.sum(histogram, 3)) == [34, 33, 33]
+    assert list(Blocks.of(spark.range(0)).sum(histogram, 3)) == []
