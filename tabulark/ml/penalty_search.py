@@ -1,0 +1,103 @@
+"""Cross-validating a linear classifier for many penalties in shared passes.
+
+Spark ML reads the rows dozens of times for each model, and a grid times its folds is a hundred
+models. With few features it is far cheaper to sum, in one pass, the weighted normal equations of
+all of them, and to repeat that until they settle (iteratively reweighted least squares).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabulark.functions.matrices import to_matrix
+from tabulark.ml.tuning import mean_of_known
+from tabulark.operators.blocks import Blocks
+from tabulark.operators.sampling import FOLDS
+from tabulark.runtime import cached
+
+# From each row's margin, its loss, the loss's downward slope, and the curvature to step by.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+_MAX_PASSES = 200
+_TOLERANCE = 1e-5
+_KINK_WIDTH = 1e-6
+_STEADYING = 1e-10
+
+
+def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``ln(1 + exp(-margin))``, for which the steps are Newton's."""
+    doubt = (1 - np.tanh(margins / 2)) / 2
+    return np.logaddexp(0, -margins), doubt, doubt * (1 - doubt)
+
+
+def hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``max(0, 1 - margin)``, stepped by a parabola that bounds it (Groenen et al., 2008)."""
+    shortfall = 1 - margins
+    width = np.abs(shortfall).clip(min=_KINK_WIDTH)
+    return shortfall.clip(min=0), (1 + shortfall / width) / 2, 1 / (2 * width)
+
+
+def cross_validated_penalties(
+    rows: DataFrame, loss: Loss, penalties: Sequence[float]
+) -> list[float | None]:
+    """The mean held-out accuracy of the minimiser of ``sum(w^2) / 2 + c * loss``, for each ``c``.
+
+    The rows have a ``fold``, a 0/1 ``label`` and at most a few hundred ``features``.
+    """
+    terms = F.array_append(vector_to_array("features"), 1.0).alias("terms")
+    examples = rows.select("fold", "label", terms)
+    if (example := examples.first()) is None:
+        return [None] * len(penalties)
+
+    c, fold = np.repeat(penalties, FOLDS), np.tile(range(FOLDS), len(penalties))
+    blocks = Blocks.of(examples)
+    with cached(blocks.table):
+        right, held_out = _fit_all(blocks, loss, c, fold, len(example.terms))
+    accuracies = [hits / n if n else None for hits, n in zip(right.tolist(), held_out.tolist())]
+    return [mean_of_known(folds) for folds in batched(accuracies, FOLDS)]
+
+
+def _fit_all(blocks: Blocks, loss: Loss, c: np.ndarray, fold: np.ndarray, width: int) -> np.ndarray:
+    """Step all models until each has settled; return their right and all held-out rows."""
+    penalised = np.append(np.ones(width - 1), 0.0)
+    weights, tallies = np.zeros((len(c), width)), np.zeros((len(c), 2))
+    objective, moving = np.full(len(c), np.inf), np.arange(len(c))
+    for _ in range(_MAX_PASSES):
+        sums = blocks.sum(_normal_equations, loss, weights[moving], fold[moving])
+        tallies[moving], sums = np.split(sums.reshape(len(moving), -1), [2], axis=1)
+        losses, pull, curvature = np.split(c[moving, None] * sums, [1, 1 + width], axis=1)
+
+        reached = weights[moving] ** 2 @ penalised / 2 + losses[:, 0]
+        system = curvature.reshape(-1, width, width) + np.diag(penalised + _STEADYING)
+        descent = pull - weights[moving] * penalised
+        weights[moving] += np.linalg.solve(system, descent[:, :, None])[:, :, 0]
+
+        has_moved = np.abs(objective[moving] - reached) > _TOLERANCE * (reached + c[moving])
+        objective[moving], moving = reached, moving[has_moved]
+        if not len(moving):
+            break
+    return tallies.T
+
+
+def _normal_equations(
+    batch: pa.RecordBatch, loss: Loss, models: np.ndarray, held_out_folds: np.ndarray
+) -> np.ndarray:
+    """Per model: right and all held-out rows, then the others' loss, slope and curvature sums."""
+    terms, label = to_matrix(batch["terms"]), batch["label"].to_numpy()
+    signed, sums = terms * (2 * label - 1)[:, None], []
+    for weights, fold in zip(models, held_out_folds):
+        is_held_out = batch["fold"].to_numpy() == fold
+        is_right = (terms[is_held_out] @ weights > 0) == label[is_held_out]
+        training = signed[~is_held_out]
+        losses, slopes, curvatures = loss(training @ weights)
+        scaled = training * np.sqrt(curvatures)[:, None]
+        sums += [[is_right.sum(), len(is_right), losses.sum()], slopes @ training]
+        sums.append((scaled.T @ scaled).ravel())
+    return np.concatenate(sums)

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.columns import ColumnOrName, column, columns, literal_array
+from tabulark.functions.columns import column, columns, literal_array, quoted
 from tabulark.ml.stages import Stage, setting
 from tabulark.operators.cleaning import Fences, drop_outliers, fill_nulls
 from tabulark.operators.profiling import column_levels
@@ -58,7 +58,7 @@ class Rescaler(Stage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumns(
             {
-                name: (column(name) - origin) / unit if unit else F.lit(0.0)
+                name: F.expr(f"({quoted(name)} - {origin!r}D) / {unit!r}D" if unit else "0D")
                 for name, (origin, unit) in self.getOrDefault(self.scales).items()
             }
         )
@@ -80,22 +80,20 @@ def fit_label_encoder(df: DataFrame, names: Sequence[str]) -> LabelEncoder:
 
 def fit_standard_scaler(df: DataFrame, names: Sequence[str]) -> Rescaler:
     """Scaling to mean 0 and population deviation 1 on the rows of ``df``."""
-    values = [column(name).cast("double") for name in names]
-    return _fit_rescaler(df, names, [F.array(F.avg(x), F.stddev_pop(x)) for x in values])
+    return _fit_rescaler(df, names, origin="avg({x})", unit="stddev_pop({x})")
 
 
 def fit_min_max_scaler(df: DataFrame, names: Sequence[str]) -> Rescaler:
     """Scaling to the range 0..1 on the rows of ``df``; other rows may fall outside it."""
-    values = [column(name).cast("double") for name in names]
-    return _fit_rescaler(df, names, [F.array(F.min(x), F.max(x) - F.min(x)) for x in values])
+    return _fit_rescaler(df, names, origin="min({x})", unit="max({x}) - min({x})")
 
 
-def feature_array(features: Sequence[ColumnOrName]) -> Column:
+def feature_array(features: Sequence[str]) -> Column:
     """The feature columns as one array of doubles."""
-    return F.array(*[feature.cast("double") for feature in columns(features)])
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
 
 
-def feature_vector(features: Sequence[ColumnOrName]) -> Column:
+def feature_vector(features: Sequence[str]) -> Column:
     """The feature columns as the ``features`` vector that learners take."""
     return as_features(feature_array(features), len(features))
 
@@ -115,5 +113,6 @@ def arrange_for_training(df: DataFrame, keys: Sequence[str], width: int) -> Data
     return checkpoint(df.repartition(tasks, *columns(keys)).sortWithinPartitions(*columns(keys)))
 
 
-def _fit_rescaler(df: DataFrame, names: Sequence[str], scales: Sequence[Column]) -> Rescaler:
-    return Rescaler(scales=dict(zip(names, df.agg(*scales).first())))
+def _fit_rescaler(df: DataFrame, names: Sequence[str], origin: str, unit: str) -> Rescaler:
+    scales = [f"array({origin}, {unit})".format(x=f"double({quoted(name)})") for name in names]
+    return Rescaler(scales=dict(zip(names, df.selectExpr(*scales).first())))

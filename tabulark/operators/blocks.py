@@ -1,77 +1,82 @@
-"""Tables stored as whole Arrow batches, for fits that pass over the same rows many times."""
+"""Sums of fixed-size arrays that tasks compute from Arrow batches, in one pass or in many."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tabulark.runtime import checkpoint
 
 FAN_IN = 16
 
+_BLOCK = StructType([StructField("block", BinaryType())])
+
 Change = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
+def sum_batches(
+    df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], fan_in: int = FAN_IN
+) -> np.ndarray:
+    """The flat sum of the equally long arrays that ``measure`` gives; empty without rows.
+
+    Partial sums are merged in stages, so no process receives more than ``fan_in`` of them.
+    """
+    partials, tasks = _sum_per_task(df, measure), df.rdd.getNumPartitions()
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
+        partials = _sum_per_task(partials.repartition(tasks), _merge)
+    totals = [np.frombuffer(row.block) for row in partials.collect()]
+    return sum(totals) if totals else np.zeros(0)
+
+
 class Blocks:
-    """A checkpointed ``table`` with one batch per row, so that a pass converts no rows."""
+    """A checkpointed ``table`` with one batch per row, so that repeated passes convert no rows."""
 
-    def __init__(self, packed: DataFrame, fan_in: int = FAN_IN):
-        self.table, self._fan_in = checkpoint(packed), fan_in
-        self._tasks = self.table.rdd.getNumPartitions()
+    def __init__(self, packed: DataFrame):
+        self.table = checkpoint(packed)
 
     @classmethod
-    def of(
-        cls, df: DataFrame, change: Change = lambda batch: batch, fan_in: int = FAN_IN
-    ) -> Blocks:
+    def of(cls, df: DataFrame, change: Change = lambda batch: batch) -> Blocks:
         """Store a table's rows, each batch as ``change`` leaves it."""
-        return cls(df.mapInArrow(lambda rows: _pack(map(change, rows)), "block binary"), fan_in)
+        return cls(df.mapInArrow(lambda batches: map(_pack, map(change, batches)), _BLOCK))
 
     def changed(self, change: Change) -> Blocks:
         """Store each batch as ``change`` leaves it."""
-        packed = self.table.mapInArrow(
-            lambda rows: _pack(map(change, _unpack(rows))), "block binary"
-        )
-        return Blocks(packed, self._fan_in)
 
-    def sum(self, measure: Callable[..., np.ndarray], *arguments: object) -> np.ndarray:
-        """The flat sum of the equally long arrays ``measure(batch, *arguments)``; empty if none.
+        def repack(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pack(change(batch)) for rows in stored for batch in _unpack(rows))
 
-        Partial sums are merged in stages, so no process receives more than ``fan_in`` of them.
-        """
-        partials, tasks = _sum_per_task(self.table, measure, arguments), self._tasks
-        while tasks > self._fan_in:
-            tasks = math.ceil(tasks / self._fan_in)
-            partials = _sum_per_task(partials.repartition(tasks), _total, ())
-        totals = [_total(_read(row.block)) for row in partials.collect()]
-        return sum(totals) if totals else np.zeros(0)
+        return Blocks(self.table.mapInArrow(repack, _BLOCK))
 
+    def sum(self, measure: Callable[..., np.ndarray], *arguments: object) -> np.ndarray:
+        """:func:`sum_batches` of ``measure(batch, *arguments)`` over the stored batches."""
+        return sum_batches(
+            self.table, lambda rows: sum(measure(batch, *arguments) for batch in _unpack(rows))
+        )
 
-def _sum_per_task(packed: DataFrame, measure: Callable, arguments: tuple) -> DataFrame:
-    def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(measure(batch, *arguments) for batch in _unpack(rows))
-        if isinstance(total, np.ndarray):
-            yield from _pack([pa.record_batch({"total": total.ravel()})])
-
-    return packed.mapInArrow(add_up, packed.schema)
 
+def _sum_per_task(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(measure, batches))
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"block": [total.astype(float, copy=False).tobytes()]})
 
-def _total(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["total"].to_numpy()
+    return df.mapInArrow(add_up, _BLOCK)
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        stream = batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
-        yield pa.record_batch({"block": [stream]})
+def _merge(partials: pa.RecordBatch) -> np.ndarray:
+    return sum(map(np.frombuffer, partials["block"].to_pylist()))
 
 
-def _unpack(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_read(block.as_py()) for some in rows for block in some["block"])
+def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+    stream = batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
+    return pa.record_batch({"block": [stream]})
 
 
-def _read(block: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(block).read_next_batch()
+def _unpack(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (pa.ipc.open_stream(block.as_buffer()).read_next_batch() for block in rows["block"])

@@ -19,7 +19,7 @@ from tabulark.plans.shipping.rates import (
     standard_rate_card,
     with_rates,
 )
-from tabulark.sources.tables import read_table
+from tabulark.sources.tables import read_tables
 from tabulark.sources.workspace import Workspace
 
 
@@ -34,7 +34,7 @@ class Books(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Books:
         """Read the tables and check them against their declared schemas."""
-        return cls(*[read_table(spark, data_dir, name) for name in cls._fields])
+        return cls(*read_tables(spark, data_dir, *cls._fields))
 
 
 def shipping_line_audit(

@@ -10,7 +10,7 @@ from tabulark.functions.numeric import MONEY, to_cents
 from tabulark.operators.duplicates import count_copies, expand_copies, key_check
 from tabulark.operators.joins import lookup_join
 from tabulark.runtime import checkpoint
-from tabulark.sources.tables import read_table
+from tabulark.sources.tables import read_table, read_tables
 from tabulark.sources.workspace import Workspace
 
 ROUTE = ("warehouse_pincode", "customer_pincode")
@@ -18,14 +18,12 @@ ROUTE = ("warehouse_pincode", "customer_pincode")
 
 def shipping_line_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's weight in whole grams and exact value, if its stock code has a weight."""
-    lines = read_table(spark, data_dir, "order_lines")
-    return weigh_lines(lines, read_table(spark, data_dir, "product_master"))
+    return weigh_lines(*read_tables(spark, data_dir, "order_lines", "product_master"))
 
 
 def shipping_zone_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the courier billed in no zone, or in another than the route's own."""
-    invoices = read_table(spark, data_dir, "courier_invoices")
-    zoned = with_zones(invoices, read_table(spark, data_dir, "pincode_zones"))
+    zoned = with_zones(*read_tables(spark, data_dir, "courier_invoices", "pincode_zones"))
     wrong = zoned.where(differs("billed_zone", "seller_zone"))
     return wrong.select("order_id", *ROUTE, "billed_zone", "seller_zone").distinct()
 
@@ -35,10 +33,11 @@ def shipping_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines and invoices are counted per order in one aggregate; they are never joined row by row.
     """
-    weights = unit_weights(read_table(spark, data_dir, "product_master"))
-    zones = route_zones(read_table(spark, data_dir, "pincode_zones"))
-    lines = lookup_join(read_table(spark, data_dir, "order_lines"), weights, "sku", "left")
-    invoices = lookup_join(read_table(spark, data_dir, "courier_invoices"), zones, ROUTE, "left")
+    lines, products, invoices, zones = read_tables(
+        spark, data_dir, "order_lines", "product_master", "courier_invoices", "pincode_zones"
+    )
+    lines = lookup_join(lines, unit_weights(products), "sku", "left")
+    invoices = lookup_join(invoices, route_zones(zones), ROUTE, "left")
     records = lines.select(
         F.col("order_no").alias("order_id"), F.col("unit_g").isNull().alias("lacks_weight")
     ).unionByName(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.parsing import matches
+from tabulark.sources.storage import Storage
 from tabulark.sources.tables import read_table
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -15,10 +16,10 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 def read_folder(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
     """The files below a folder in the landing table's layout, for deliveries not packed yet."""
-    files = spark.read.load(
-        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_glob
-    )
-    return files.select(F.col("path").alias("file_path"), F.col("content").alias("file_bytes"))
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_glob)
+    relative = F.substr("path", F.lit(len(Storage(spark, folder).qualified(folder)) + 2))
+    files = reader.load(folder, "binaryFile")
+    return files.select(relative.alias("file_path"), F.col("content").alias("file_bytes"))
 
 
 def landing_files(spark: SparkSession, data_dir: str, folder: str, name_pattern: str) -> DataFrame:

@@ -16,6 +16,10 @@ class Storage:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path as Spark reports it: absolute, and with its file system's scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         """Whether the path, which must exist, is a folder."""
         return self._files.getFileStatus(self._path(path)).isDirectory()

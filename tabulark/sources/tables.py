@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from tabulark.functions.columns import nan_as_null
+from tabulark.runtime import concurrently
 
 SCHEMAS = {
     "daily_sales": """
@@ -90,6 +91,11 @@ def read_table(
     return nulls_for_nans(table if where is None else table.where(where))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """:func:`read_table` for several tables, which are listed and checked at the same time."""
+    return concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
+
+
 def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> int:
     """A number that changes when a file of the named tables does. No file is opened."""
     paths = [table_path(data_dir, name) for name in names]

@@ -22,6 +22,7 @@ def test_matches_sql_on_odd_rows(spark, as_at_scale, odd_dir, name):
     assert assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir) > 0
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_sql_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(JOBS[name](spark, empty_dir), STATEMENTS[name], empty_dir)

@@ -18,7 +18,7 @@ from tabulark.plans.sales.features import (
 )
 from tabulark.plans.sales.training import Experiment
 from tabulark.sources.workspace import Workspace
-from tests.support import frame, run_sql, sql_frame, write_tables
+from tests.support import assert_rows, frame, run_sql, sql_frame, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +102,12 @@ def test_forecast_beats_the_mean_and_answers_requests(
     np.testing.assert_array_equal(answers.forecast_units, np.floor(answers.forecast))
 
 
+@pytest.mark.slow
+def test_separate_runs_give_the_same_forecasts(spark, medium_dir, out_dir):
+    afresh = sales.sales_forecast(spark, medium_dir)
+    assert_rows(afresh, tuples(sales.sales_forecast(spark, medium_dir, out_dir)))
+
+
 def test_linear_search_matches_direct_solutions(spark, medium_dir, out_dir, months):
     training, validation, _ = months
     x, y = training[list(FEATURES)].to_numpy(float), training[LABEL].to_numpy()

@@ -9,6 +9,7 @@ from tabulark.functions.vectors import sparse_vector
 from tabulark.ml import classifiers, regressors
 from tabulark.ml.boosting import fit_adaboost
 from tabulark.ml.kernels import fit_fourier_features
+from tabulark.ml.penalty_search import cross_validated_penalties, hinge_loss, logistic_loss
 from tabulark.ml.preparation import (
     arrange_for_training,
     as_features,
@@ -118,6 +119,17 @@ def test_forests_that_share_trees_score_like_separate_ones(spark):
     assert large == pytest.approx(alone[30], abs=0.03)
 
 
+@pytest.mark.parametrize(
+    ("loss", "make"), [(logistic_loss, classifiers.logistic), (hinge_loss, classifiers.linear_svm)]
+)
+def test_penalties_that_share_passes_score_like_separate_fits(spark, loss, make):
+    rows = examples(spark, POINTS @ [1, 0.5, 0] + INSIDE_RING > 1.2)
+    alone = cross_validated_accuracy(rows, {c: make(c) for c in (0.004, 1.0)})
+    shared = cross_validated_penalties(rows, loss, list(alone))
+    assert shared == pytest.approx(list(alone.values()), abs=0.005)
+    assert shared[0] < shared[1]
+
+
 def test_random_settings_are_different_and_repeatable():
     choices = {"a": range(5), "b": "xyz"}
     drawn = random_settings(choices, 12)
@@ -127,11 +139,12 @@ def test_random_settings_are_different_and_repeatable():
 
 def test_regressors_find_the_feature_that_matters(spark):
     rows = examples(spark, 3 * POINTS[:, 1] + 1)
-    moments = regressors.Moments.of(rows)
-    assert moments.ridge(1e-9).getOrDefault("weights") == pytest.approx([0, 3, 0], abs=1e-9)
-    assert moments.lasso(0.5).getOrDefault("weights") == pytest.approx(
-        [0, 3 - 0.5 / POINTS[:, 1].var(), 0]
-    )
+    named = rows.select(*[vector_to_array("features")[at] for at in range(3)], "label")
+    moments = regressors.Moments.of(named.toDF(*"abcy"), "abc", "y")
+    ridge, lasso = moments.ridge(1e-9), moments.lasso(0.5)
+    assert ridge.getOrDefault("weights") == pytest.approx({"a": 0, "b": 3, "c": 0}, abs=1e-9)
+    shrunk = 3 - 0.5 / POINTS[:, 1].var()
+    assert lasso.getOrDefault("weights") == pytest.approx({"a": 0, "b": shrunk, "c": 0})
 
     forest = regressors.regression_forest(max_depth=3, n_trees=20).fit(rows)
     assert regressors.tree_count(forest) == 20

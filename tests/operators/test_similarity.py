@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tabulark.operators.baselines import fit_baselines
-from tabulark.operators.blocks import Blocks
+from tabulark.operators.blocks import Blocks, sum_batches
 from tabulark.operators.cooccurrence import common_user_sums
 from tabulark.operators.factorization import truncated_svd
 from tabulark.operators.neighbours import nearest_neighbours
@@ -115,10 +115,11 @@ def test_baselines_equal_dense_sweeps(spark, broadcast_items):
     assert_rows(found.users, zip(range(30), is_rated.sum(axis=0).tolist(), user_bias))
 
 
-def test_sums_over_blocks_are_merged_in_stages(spark):
-    def histogram(batch, width: int) -> np.ndarray:
+def test_sums_of_batches_are_merged_in_stages(spark):
+    def histogram(batch, width: int = 3) -> np.ndarray:
         return np.bincount(batch["id"].to_numpy() % width, minlength=width)
 
-    blocks = Blocks.of(spark.range(100, numPartitions=9), fan_in=2)
-    assert list(blocks.sum(histogram, 3)) == [34, 33, 33]
-    assert list(Blocks.of(spark.range(0)).sum(histogram, 3)) == []
+    numbers = spark.range(100, numPartitions=9)
+    assert list(sum_batches(numbers, histogram, fan_in=2)) == [34, 33, 33]
+    assert list(Blocks.of(numbers).sum(histogram, 2)) == [50, 50]
+    assert list(Blocks.of(spark.range(0)).sum(histogram)) == []

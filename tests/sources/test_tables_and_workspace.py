@@ -38,6 +38,7 @@ def test_plain_folders_can_be_read(spark, tmp_path):
         ("n", "int"), ("text", "string")
     ] and tuples(inferred) == [(1, 'café, "x"')]
     assert csv_header(read_folder(spark, str(tmp_path), "*.csv")) == ["n", "text"]
+    assert_rows(read_folder(spark, f"{tmp_path}/").select("file_path"), [("a.csv",), ("b.txt",)])
     with pytest.raises(SchemaError):
         csv_header(read_folder(spark, str(tmp_path)))
 

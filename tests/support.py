@@ -50,13 +50,15 @@ def assert_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[Sequen
     """Check that two results hold the same rows, in any order and up to rounding."""
 
     def order(row: Sequence) -> tuple:
-        exact = [repr(cell) for cell in row if not isinstance(cell, float | int | None)]
-        numbers = [
-            math.inf if cell is None else cell
-            for cell in row
-            if isinstance(cell, float | int | None)
-        ]
-        return exact, [round(number, 6) for number in numbers], [cell is None for cell in row]
+        """A sort key that rounding errors do not disturb, as no round number lies on a step."""
+        texts, numbers = [], []
+        for cell in row:
+            if isinstance(cell, (float, int)):
+                texts.append("")
+                numbers.append(math.floor(cell * 1e6 + 0.123))
+            else:
+                texts.append(repr(cell))
+        return texts, numbers
 
     def same(left: object, right: object) -> bool:
         if isinstance(left, float) and isinstance(right, float | int):
@@ -66,7 +68,8 @@ def assert_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[Sequen
     found = sorted(tuples(found) if isinstance(found, DataFrame) else found, key=order)
     expected = sorted(expected, key=order)
     for left, right in zip(found, expected):
-        assert len(left) == len(right) and all(map(same, left, right)), f"{left} is not {right}"
+        is_same = left == right or (len(left) == len(right) and all(map(same, left, right)))
+        assert is_same, f"{left} is not {right}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
