@@ -8,7 +8,6 @@ import numpy as np
 
 FULL_SCALE = 255
 
-_POOL_STRIDE = 4
 _POOL_QUANTILES = (0.005, 0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98, 0.995)
 POOLED_VALUES = 6 * len(_POOL_QUANTILES)
 
@@ -19,12 +18,15 @@ def resize_nearest(picture: np.ndarray, side: int) -> np.ndarray:
     return picture.take(columns, axis=1).take(rows, axis=0)
 
 
-def rotate(picture: np.ndarray, degrees: float) -> np.ndarray:
-    """Turn counter-clockwise about the centre, bilinearly, filling gaps from the nearest edge."""
+def rotate(picture: np.ndarray, degrees: float, stride: int = 1) -> np.ndarray:
+    """Turn counter-clockwise about the centre, bilinearly, filling gaps from the nearest edge.
+
+    With a ``stride``, only every so many rows and columns of the result are computed.
+    """
     height, width = picture.shape[:2]
     cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))
-    down = np.arange(height, dtype=np.float32)[:, None] - (height - 1) / 2
-    across = np.arange(width, dtype=np.float32) - (width - 1) / 2
+    down = np.arange(0, height, stride, dtype=np.float32)[:, None] - (height - 1) / 2
+    across = np.arange(0, width, stride, dtype=np.float32) - (width - 1) / 2
     y = (sin * across + (cos * down + (height - 1) / 2)).clip(0, height - 1)
     x = (cos * across + (-sin * down + (width - 1) / 2)).clip(0, width - 1)
     top, left = np.floor(y), np.floor(x)
@@ -35,7 +37,7 @@ def rotate(picture: np.ndarray, degrees: float) -> np.ndarray:
         near = plane.take(corner)
         return near + right_share * (plane[1:].take(corner) - near)
 
-    turned = np.empty_like(picture)
+    turned = np.empty((*corner.shape, picture.shape[2]), dtype=np.uint8)
     padded = np.pad(np.moveaxis(picture, 2, 0), ((0, 0), (0, 1), (0, 1)), mode="edge")
     for channel, plane in enumerate(padded.reshape(len(padded), -1).astype(np.float32)):
         upper, lower = between_columns(plane), between_columns(plane[width + 1 :])
@@ -54,7 +56,7 @@ def pool_colours(picture: np.ndarray) -> np.ndarray:
 
     They say which colours occur and how much of them, wherever in the picture a spot may lie.
     """
-    colours = picture[::_POOL_STRIDE, ::_POOL_STRIDE].reshape(-1, 3).T.astype(np.int16)
+    colours = picture.reshape(-1, 3).T.astype(np.int16)
     planes = np.sort(np.vstack([colours, colours - np.roll(colours, 1, axis=0)]), axis=1)
     ranks = (np.array(_POOL_QUANTILES) * planes.shape[1]).astype(int)
     return planes[:, ranks].ravel() / FULL_SCALE

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.coding import first_that_applies
-from tabulark.functions.columns import column
+from tabulark.functions.columns import column, literal_array, quoted
 from tabulark.functions.numeric import or_zero, percent
 from tabulark.functions.parsing import NUMBER, WHOLE_NUMBER, matches, parse_number, parse_whole
 from tabulark.operators.joins import with_group_aggregates
@@ -22,6 +23,13 @@ MAX_LEVELS = 10_000
 Measures = Callable[[str], Mapping[str, Column]]
 
 
+class Kind(NamedTuple):
+    """``integer``, ``decimal`` or ``text``, and a type that holds all of a column's values."""
+
+    name: str = "text"
+    data_type: str = "string"
+
+
 def summarise_columns(df: DataFrame, names: Sequence[str], measures: Measures) -> DataFrame:
     """One row per ``column_name`` with the aggregates that ``measures`` gives for that name."""
     summaries = [
@@ -44,46 +52,44 @@ def row_counts(**stages: DataFrame) -> DataFrame:
     )
 
 
-def missing_report(df: DataFrame, also: Measures | None = None) -> DataFrame:
+def missing_report(df: DataFrame) -> DataFrame:
     """Each column's position, type and nulls. ``missing_rank`` puts the emptiest column first."""
-
-    def measures(name: str) -> dict[str, Column]:
-        n_rows, n_null = F.count("*"), F.count_if(column(name).isNull())
-        return {
-            "position": F.lit(df.columns.index(name)),
-            "data_type": F.lit(df.schema[name].dataType.simpleString()),
-            "n_rows": n_rows,
-            "n_null": n_null,
-            "null_pct": percent(n_null, n_rows),
-            **(also(name) if also else {}),
-        }
-
-    report = summarise_columns(df, df.columns, measures)
+    nulls = ", ".join(f"count(*) - count({quoted(name)})" for name in df.columns)
+    described = literal_array(df.dtypes, "array<string>")[column("position")]
+    report = (
+        df.selectExpr("count(*) AS n_rows", f"array({nulls}) AS nulls")
+        .select("n_rows", F.posexplode("nulls").alias("position", "n_null"))
+        .select(
+            described[0].alias("column_name"),
+            "position",
+            described[1].alias("data_type"),
+            "n_rows",
+            "n_null",
+            percent("n_null", "n_rows").alias("null_pct"),
+        )
+    )
     ranked = top_k(report, [F.desc("n_null"), "position"], len(df.columns))
     return ranked.withColumnRenamed("rank", "missing_rank")
 
 
-def profile_text(df: DataFrame) -> DataFrame:
-    """The :func:`missing_report` of an all-text table, with types inferred from every value.
-
-    ``kind`` is ``integer``, ``decimal`` or ``text``; a column without values is text.
-    ``data_type`` is a type that holds all of the column's values, text if they overflow.
-    """
-
-    def inferred(name: str) -> dict[str, Column]:
-        all_whole = F.bool_and(matches(name, WHOLE_NUMBER))
-        all_numbers = F.bool_and(matches(name, NUMBER))
-        known = F.count(column(name))
-        storage = {
-            "bigint": all_whole & (F.count(parse_whole(name)) == known),
-            "double": ~all_whole & (F.count(parse_number(name)) == known),
-        }
-        return {
-            "kind": first_that_applies({"integer": all_whole, "decimal": all_numbers}, "text"),
-            "data_type": first_that_applies(storage, "string"),
-        }
-
-    return missing_report(df, inferred)
+def infer_kinds(df: DataFrame) -> dict[str, Kind]:
+    """What each column of an all-text table holds, judged on every value."""
+    all_whole, all_numbers = (F.bool_and(matches("value", form)) for form in (WHOLE_NUMBER, NUMBER))
+    storage = {
+        "bigint": all_whole & (F.count(parse_whole("value")) == F.count("*")),
+        "double": ~all_whole & (F.count(parse_number("value")) == F.count("*")),
+    }
+    judged = (
+        melt(df, df.columns, "string")
+        .dropna()
+        .groupBy("column_name")
+        .agg(
+            first_that_applies({"integer": all_whole, "decimal": all_numbers}, "text"),
+            first_that_applies(storage, "string"),
+        )
+    )
+    found = {name: Kind(*kind) for name, *kind in judged.collect()}
+    return {name: found.get(name, Kind()) for name in df.columns}
 
 
 def describe_numeric(df: DataFrame) -> DataFrame:

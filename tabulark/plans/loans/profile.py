@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.binning import EqualBins
-from tabulark.functions.coding import first_that_applies
+from tabulark.functions.coding import encode, first_that_applies
+from tabulark.functions.columns import quoted
 from tabulark.functions.numeric import percent
 from tabulark.functions.parsing import parse_as
 from tabulark.operators.association import class_counts, correlation_matrix
@@ -21,7 +22,8 @@ from tabulark.operators.distributions import (
 from tabulark.operators.profiling import (
     describe_categorical,
     describe_numeric,
-    profile_text,
+    infer_kinds,
+    missing_report,
     value_shares,
 )
 from tabulark.plans.loans.preparation import (
@@ -56,13 +58,13 @@ def loan_csv_profile(spark: SparkSession, data_dir: str, out_dir: str | None = N
     names, nothing = csv_header(files), literal_table(spark, [], _PROFILE_SCHEMA)
     if not names:
         return nothing
-    cells = [F.col("fields")[name].alias(name) for name in names]
+    cells = [f"fields.{quoted(name)}" for name in names]
     with cached(csv_fields(csv_records(files), names).select(*cells)) as records:
-        profile = profile_text(records).select(*nothing.columns, "data_type").collect()
-        types = {found.column_name: found.data_type for found in profile}
-        typed = records.select(*[parse_as(name, types[name]).alias(name) for name in names])
-        Workspace(spark, out_dir).write("delivered_loans", typed)
-    return literal_table(spark, [found[:-1] for found in profile], _PROFILE_SCHEMA)
+        kinds = infer_kinds(records)
+        typed = [parse_as(name, kind.data_type).alias(name) for name, kind in kinds.items()]
+        saved = Workspace(spark, out_dir).write("delivered_loans", records.select(*typed))
+    kind = encode("column_name", {name: kind.name for name, kind in kinds.items()})
+    return missing_report(saved).withColumn("kind", kind).select(*nothing.columns)
 
 
 def loan_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tabulark.functions.splits import temporal_split
 from tabulark.ml.preparation import fit_min_max_scaler
 from tabulark.operators.joins import complete_grid, keep_listed, lookup_join
 from tabulark.operators.panel import lag_name, lag_statistics, series_value, to_series
-from tabulark.runtime import checkpoint, task_count
+from tabulark.runtime import at_once, checkpoint, concurrently, task_count
 from tabulark.sources.tables import fingerprint, read_table
 from tabulark.sources.workspace import Workspace
 
@@ -36,7 +36,10 @@ LAGS = (1, 2, 3)
 
 IDENTIFIERS = (MONTH, *PAIR, CATEGORY)
 PAIR_MEASURES = (LABEL, "revenue_month", "mean_item_cnt", "mean_item_price")
-MEASURES = (*PAIR_MEASURES, "date_block_shop_mean", "date_block_item_mean", "date_cat_mean")
+SHOP_MEAN = "date_block_shop_mean"
+ITEM_MEAN = "date_block_item_mean"
+CATEGORY_MEAN = "date_cat_mean"
+MEASURES = (*PAIR_MEASURES, SHOP_MEAN, ITEM_MEAN, CATEGORY_MEAN)
 SCALED_FEATURES = (
     "month",
     *[lag_name(measure, lag) for measure in MEASURES for lag in LAGS],
@@ -47,6 +50,8 @@ FEATURES = (*IDENTIFIERS, *SCALED_FEATURES)
 INPUT_TABLES = ("daily_sales", "product_master", "forecast_keys")
 FEATURE_TABLE = "sales_features"
 
+_PAIRS_PER_TASK = 50_000
+
 
 class SalesInputs(NamedTuple):
     """The plausible daily sales, the item list, and the shops and items to forecast."""
@@ -193,34 +198,38 @@ def _panel_series(inputs: SalesInputs) -> DataFrame:
     """One row per shop and item of the grid, with each measure as a series over the months.
 
     A group's mean, zeros included, is the sum over its months with sales divided by its size in
-    the grid. So every shuffle sees only months with sales, or one row per shop and item.
+    the grid. The means join the shops and the items before these are combined, so the grid is
+    shuffled only once, and with one row per shop and item.
     """
-    requests = inputs.requests
-    n_shops, n_items = requests.agg(*map(F.count_distinct, PAIR)).first()
-    items = with_category(requests.select("item_id").distinct(), inputs.products)
-    sold = checkpoint(_monthly_sales(inputs).withColumn(LABEL, clip_units(LABEL)))
-
-    def mean_series(rows: DataFrame, key: str, size: Column | int, name: str) -> DataFrame:
-        means = rows.groupBy(key, MONTH).agg((F.sum(LABEL) / size).alias(name))
-        return to_series(means, [key], MONTH, FORECAST_MONTH, [name])
-
-    per_item = sold.groupBy("item_id", MONTH).agg(F.sum(LABEL).alias(LABEL))
-    in_category = lookup_join(per_item, items, "item_id")
-    in_category = lookup_join(in_category, items.groupBy(CATEGORY).count(), CATEGORY)
-    category_size = F.max("count") * n_shops
-
-    grid = complete_grid(items, requests.select("shop_id").distinct(), n_shops)
-    panel = grid.join(requests.distinct().withColumn("requested", F.lit(True)), list(PAIR), "left")
-    panel = panel.join(
-        to_series(sold, PAIR, MONTH, FORECAST_MONTH, PAIR_MEASURES), list(PAIR), "left"
+    requests, spark = inputs.requests, inputs.requests.sparkSession
+    sold, (n_shops, n_items) = at_once(
+        spark,
+        lambda: checkpoint(_monthly_sales(inputs).withColumn(LABEL, clip_units(LABEL))),
+        lambda: requests.agg(*map(F.count_distinct, PAIR)).first(),
+    )
+
+    shops, items = (requests.select(key).distinct() for key in PAIR)
+    shops = _with_means(shops, "shop_id", sold, F.sum(LABEL) / n_items, SHOP_MEAN)
+    items = _with_means(items, "item_id", sold, F.sum(LABEL) / n_shops, ITEM_MEAN)
+    shops, items = concurrently(spark, checkpoint, [shops, with_category(items, inputs.products)])
+    item_months = items.withColumn(MONTH, F.explode(F.sequence(F.lit(0), F.lit(VALIDATION_MONTH))))
+    category_mean = F.avg(series_value(ITEM_MEAN, F.col(MONTH)))
+    items = _with_means(items, CATEGORY, item_months, category_mean, CATEGORY_MEAN)
+
+    grid, sold, requests = (
+        df.repartition(task_count(spark, n_shops * n_items, _PAIRS_PER_TASK), *PAIR)
+        for df in (complete_grid(items, shops, n_shops), sold, requests.distinct())
     )
-    for key, series in {
-        "item_id": mean_series(per_item, "item_id", n_shops, "date_block_item_mean"),
-        "shop_id": mean_series(sold, "shop_id", n_items, "date_block_shop_mean"),
-        CATEGORY: mean_series(in_category, CATEGORY, category_size, "date_cat_mean"),
-    }.items():
-        panel = lookup_join(panel, series, key, "left")
-    return panel.repartition(task_count(panel.sparkSession, n_shops * n_items, 100_000), *PAIR)
+    series = to_series(sold, PAIR, MONTH, FORECAST_MONTH, PAIR_MEASURES)
+    for more in (requests.withColumn("requested", F.lit(True)), series):
+        grid = grid.join(more.hint("merge"), list(PAIR), "left")
+    return grid
+
+
+def _with_means(keys: DataFrame, key: str, rows: DataFrame, mean: Column, name: str) -> DataFrame:
+    """Give each key the series of a monthly aggregate of its rows."""
+    means = rows.groupBy(key, MONTH).agg(mean.alias(name))
+    return lookup_join(keys, to_series(means, [key], MONTH, FORECAST_MONTH, [name]), key, "left")
 
 
 def _by_month(series: DataFrame) -> DataFrame:

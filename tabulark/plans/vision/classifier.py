@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -24,6 +25,7 @@ from tabulark.runtime import checkpoint, literal_table
 from tabulark.sources.workspace import Workspace
 
 LEAF_MODEL = "leaf_model"
+POOL_STRIDE = 4
 HIDDEN_UNITS = 32
 TRAINING_STEPS = 50
 
@@ -56,7 +58,8 @@ def image_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def train_leaf_model(leaves: Leaves) -> tuple[PipelineModel, list[float]]:
     """A network fitted to mirrored and turned training pictures, and its loss at each step."""
-    variants = checkpoint(_pooled(draw_variants(leaves.pictures), make_variant))
+    vary = partial(make_variant, stride=POOL_STRIDE)
+    variants = checkpoint(_pooled(draw_variants(leaves.pictures), vary))
     rows = arrange_for_training(variants, ["file_path", "epoch"], POOLED_VALUES * HIDDEN_UNITS)
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(rows)
     network = MultilayerPerceptronClassifier(
@@ -71,7 +74,8 @@ def train_leaf_model(leaves: Leaves) -> tuple[PipelineModel, list[float]]:
 
 def classify_pictures(pictures: DataFrame, workspace: Workspace) -> DataFrame:
     """The latest saved model's ``predicted_class`` of each picture, and its ``confidence`` in %."""
-    features = _pooled(pictures, lambda picture, row: resize_nearest(picture, SIDE))
+    pooled = np.s_[::POOL_STRIDE, ::POOL_STRIDE]
+    features = _pooled(pictures, lambda picture, row: resize_nearest(picture, SIDE)[pooled])
     classes = literal_array(workspace.notes(LEAF_MODEL)["classes"], "string")
     chances = F.col("chances")
     likeliest = F.array_position(chances, F.array_max(chances)).cast("int")

@@ -116,10 +116,10 @@ def draw_variants(pictures: DataFrame, seed: int = SEED, epochs: int = EPOCHS) -
     )
 
 
-def make_variant(picture: np.ndarray, draws: dict) -> np.ndarray:
-    """The resized picture, mirrored and then turned as drawn."""
+def make_variant(picture: np.ndarray, draws: dict, stride: int = 1) -> np.ndarray:
+    """The resized picture, mirrored and then turned as drawn; every ``stride``-th pixel of it."""
     resized = resize_nearest(picture, SIDE)
-    return rotate(resized[:, ::-1] if draws["flipped"] else resized, draws["angle"])
+    return rotate(resized[:, ::-1] if draws["flipped"] else resized, draws["angle"], stride)
 
 
 def _first_training_paths(pictures: DataFrame) -> DataFrame:

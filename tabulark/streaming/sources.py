@@ -24,7 +24,8 @@ def read_table_stream(
     spark, path = workspace.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
     if not Storage(spark, path).is_folder(path):
-        pieces = table.repartition(batches * table.rdd.getNumPartitions())
+        tasks = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        pieces = table.repartition(batches * tasks)
         table = workspace.write_unless_current(f"{name}_backlog", lambda: pieces)
         path = workspace.path(f"{name}_backlog")
     files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))

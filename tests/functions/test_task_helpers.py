@@ -51,6 +51,7 @@ def test_rotation_is_counter_clockwise():
     picture = np.random.default_rng(0).integers(0, 256, (16, 16, 3), np.uint8)
     np.testing.assert_array_equal(rotate(picture, 0), picture)
     np.testing.assert_array_equal(rotate(picture, 90), np.rot90(picture))
+    np.testing.assert_array_equal(rotate(picture, 7, stride=4), rotate(picture, 7)[::4, ::4])
 
 
 def test_pooling_ignores_where_a_spot_lies():

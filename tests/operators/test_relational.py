@@ -122,7 +122,9 @@ def test_a_lag_never_reaches_across_a_gap(spark):
         panel.with_lags(rows, ["k"], "t", ["x"], [1]).select("t", "x_lag_1"),
         [(0, 0), (1, 1), (3, 0)],
     )
-    assert tuples(panel.to_series(rows, ["k"], "t", 4, ["x"])) == [("k", [1.0, 2.0, 0.0, 4.0])]
+    assert tuples(panel.to_series(rows, ["k"], "t", 4, ["x"])) == [("k", [1.0, 2.0, None, 4.0])]
+    values = [panel.series_value("x", F.lit(period)) for period in (-1, 1, 2, 4)]
+    assert panel.to_series(rows, ["k"], "t", 4, ["x"]).select(*values).first() == (0, 2, 0, 0)
 
 
 def test_a_pivot_averages_transposes_and_refuses_unbounded_keys(spark):
