@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("tabulark").setLevel(logging.INFO)
         spark = build_session(options.master)
         run_job(spark, options.job, options.data_dir, options.out_dir).show(options.show)
 

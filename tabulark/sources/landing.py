@@ -38,8 +38,10 @@ def file_text(encoding: str = "UTF-8") -> Column:
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
-    """One row per line of UTF-8 files: ``file_path``, ``line_no`` from 1, and ``line``."""
-    lines = F.posexplode(F.split(file_text(), r"\r?\n")).alias("position", "line")
-    return files.select("file_path", lines).select(
-        "file_path", (F.col("position") + 1).alias("line_no"), "line"
-    )
+    """One row per line of UTF-8 files: ``file_path``, ``line_no`` from 1, and ``line``.
+
+    The lines are dealt out afresh, so that a huge file keeps no task busier than the others.
+    """
+    lines = files.select("file_path", F.posexplode(F.split(file_text(), r"\r?\n")))
+    numbered = lines.withColumn("pos", F.col("pos") + 1).toDF("file_path", "line_no", "line")
+    return numbered.repartition("file_path", "line_no")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -16,6 +17,8 @@ from tabulark.sources.delimited import read_csv, write_csv
 from tabulark.sources.models import load_pipeline, save_pipeline
 from tabulark.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 _NOTES = "_NOTES.json"
 _COMPLETE = "_COMPLETE"
 _BULKY_ROWS = {
@@ -88,6 +91,7 @@ class Workspace:
     ) -> DataFrame:
         """The saved table if it has this ``origin``, else a new one. Jobs resume this way."""
         if self.has(name) and self.notes(name).get("origin") == json.loads(json.dumps(origin)):
+            log.info("Resuming from %s", self.path(name))
             return self.read(name)
         return self.write(name, build(), partition_by, origin=origin)
 
@@ -119,6 +123,7 @@ class Workspace:
         save(path)
         self.storage.create_text(f"{path}/{_NOTES}", json.dumps(notes))
         self.storage.create_text(f"{path}/{_COMPLETE}")
+        log.info("Saved %s", path)
         return path
 
     def _read_parquet(self, path: str, schema: StructType) -> DataFrame:

@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tabulark.session import build_session
-from tabulark.sources.tables import SCHEMAS
 from tabulark.sources.workspace import Workspace
-from tests.odd_rows import odd_tables
+from tests.odd_rows import empty_tables, hollow_tables, odd_tables, tiny_tables
 from tests.support import write_tables
 
 
@@ -60,10 +59,10 @@ def odd_dir(spark, small_dir, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(small_dir))
 
 
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory) -> str:
-    """All tables, without a row."""
-    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+@pytest.fixture(scope="session", params=[empty_tables, tiny_tables, hollow_tables])
+def degenerate_dir(spark, small_dir, tmp_path_factory, request) -> str:
+    """Tables that hold next to nothing."""
+    return write_tables(tmp_path_factory.mktemp("degenerate"), **request.param(small_dir))
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives that result, on ordinary, odd and empty tables."""
+"""Every job whose result SQL can state gives it, on ordinary, odd and near-empty tables."""
 
 import importlib
 import importlib.util
@@ -24,8 +24,8 @@ def test_matches_sql_on_odd_rows(spark, as_at_scale, odd_dir, name):
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+def test_matches_sql_on_degenerate_tables(spark, degenerate_dir, name):
+    assert_matches_sql(JOBS[name](spark, degenerate_dir), STATEMENTS[name], degenerate_dir)
 
 
 @pytest.mark.slow
@@ -36,5 +36,5 @@ def test_matches_sql_on_the_sample_tables(spark, medium_dir, name):
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT])
-def test_other_jobs_survive_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).toArrow().num_rows <= 200
+def test_other_jobs_survive_degenerate_tables(spark, degenerate_dir, name):
+    assert JOBS[name](spark, degenerate_dir).toArrow().num_rows <= 200

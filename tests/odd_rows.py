@@ -96,10 +96,9 @@ def odd_tables(data_dir: str) -> dict[str, list[dict]]:
     """A folder's tables plus borderline rows, rows with a gap, and a third of copies of one row."""
     chance, tables = random.Random(7), {}
     for name in SCHEMAS:
-        columns = declared_schema(name).names
-        rows = pq.read_table(table_path(data_dir, name), columns=columns).to_pylist()
+        rows = _rows(data_dir, name)
         complete = [row for row in rows if None not in row.values()]
-        gaps = [{column: None} for column in columns if column not in NEVER_NULL]
+        gaps = [{column: None} for column in rows[0] if column not in NEVER_NULL]
         changes = [*CHANGES.get(name, []), *(gaps if name != "pincode_zones" else [])]
         repeats = 1 if name in KEYS else 6
         added = [chance.choice(complete) | change for change in changes * repeats]
@@ -110,3 +109,33 @@ def odd_tables(data_dir: str) -> dict[str, list[dict]]:
         tables[name] = rows + added
         chance.shuffle(tables[name])
     return tables
+
+
+def tiny_tables(data_dir: str) -> dict[str, list[dict]]:
+    """Five rows of each table, one file of each folder, and just one well-rated product."""
+    tables = {name: _rows(data_dir, name)[:5] for name in SCHEMAS}
+    files = {row["file_path"].rpartition("/")[0]: row for row in _rows(data_dir, "landing_files")}
+    ratings = tables["product_ratings"] + tables["product_ratings"][:1] * 50
+    return tables | {"landing_files": list(files.values()), "product_ratings": ratings}
+
+
+def hollow_tables(data_dir: str) -> dict[str, list[dict]]:
+    """The tiny tables with null wherever it is allowed, and with empty files."""
+    filled = NEVER_NULL | {"warehouse_pincode", "customer_pincode"}
+    tables = {
+        name: [{column: row[column] for column in filled & row.keys()} for row in rows]
+        for name, rows in tiny_tables(data_dir).items()
+    }
+    return tables | {
+        "landing_files": [row | {"file_bytes": b""} for row in tables["landing_files"]]
+    }
+
+
+def empty_tables(data_dir: str) -> dict[str, list[dict]]:
+    """All tables, without a row."""
+    return {name: [] for name in SCHEMAS}
+
+
+def _rows(data_dir: str, name: str) -> list[dict]:
+    columns = declared_schema(name).names
+    return pq.read_table(table_path(data_dir, name), columns=columns).to_pylist()
