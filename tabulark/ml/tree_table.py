@@ -1,0 +1,128 @@
+"""Regression trees that Spark ML has grown, kept as a table of nodes so that they can be cut.
+
+A tree cut at some depth is the tree that would have been grown to that depth. A search over
+depths therefore needs only the deepest fit.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import batched
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabulark.functions.matrices import to_matrix
+from tabulark.functions.splits import SEED, SEED_SPACING
+from tabulark.ml.ensembles import ForestRegressor
+from tabulark.ml.preparation import feature_array
+from tabulark.ml.stages import Stage, setting
+from tabulark.runtime import concurrently
+from tabulark.sources.workspace import Workspace
+
+# Few trees at a time keep their split statistics in the processor's cache, which about halves the
+# time. Each grove that is growing holds its own binned copy of the rows.
+_TREES_PER_GROVE = 13
+_GROVES_AT_ONCE = 4
+
+_NODE_FIELDS = (
+    "id",
+    "prediction",
+    "leftChild AS left",
+    "rightChild AS right",
+    "greatest(split.featureIndex, 0) AS feature",
+    "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+    "if(leftChild < 0, 0, gain * impurityStats[0]) AS gain",
+)
+
+
+class TreeTable(Stage):
+    """Adds ``prediction``, the mean over the trees. A leaf is its own left and right child."""
+
+    features = setting("features", "the feature columns, in order")
+    nodes = setting("nodes", "for each field of a node, its value in every node")
+
+    def cut(self, max_depth: int) -> TreeTable:
+        """The same trees, ending at ``max_depth``."""
+        nodes = self._nodes()
+        nodes = nodes[nodes.depth <= max_depth].copy()
+        is_last = nodes.depth == max_depth
+        for side in ("left", "right"):
+            nodes[side] = nodes.index.get_indexer(np.where(is_last, nodes.index, nodes[side]))
+        nodes.loc[is_last, "gain"] = 0.0
+        return self.copy({self.nodes: nodes.to_dict("list")})
+
+    def tree_count(self) -> int:
+        """The number of trees."""
+        return self.getOrDefault(self.nodes)["depth"].count(0)
+
+    def gain_shares(self) -> list[float]:
+        """Each feature's share of the decrease in squared error over all splits."""
+        nodes = self._nodes()
+        gains = np.bincount(nodes.feature, nodes.gain, len(self.getOrDefault(self.features)))
+        return (gains / (gains.sum() or 1)).tolist()
+
+    def _nodes(self) -> pd.DataFrame:
+        return pd.DataFrame(self.getOrDefault(self.nodes))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        nodes = self._nodes()
+        roots, depth = np.flatnonzero(nodes.depth == 0), nodes.depth.max()
+        children = nodes[["left", "right"]].to_numpy().ravel()
+        feature, threshold = nodes.feature.to_numpy(), nodes.threshold.to_numpy()
+        prediction = nodes.prediction.to_numpy()
+
+        @F.arrow_udf("double")
+        def predict(features: pa.Array) -> pa.Array:
+            values, total = to_matrix(features), 0.0
+            row_starts = np.arange(0, values.size, values.shape[1])
+            for root in roots:
+                node = np.full(len(values), root)
+                for _ in range(depth):
+                    goes_right = values.take(row_starts + feature[node]) > threshold[node]
+                    node = children[2 * node + goes_right]
+                total += prediction[node]
+            return pa.array(total / len(roots))
+
+        features = feature_array(self.getOrDefault(self.features))
+        return dataset.withColumn("prediction", predict(features))
+
+
+def grow_trees(rows: DataFrame, features: Sequence[str], n_trees: int, max_depth: int) -> TreeTable:
+    """Squared-error trees that may split on every feature; if several, on bootstrap samples.
+
+    ``rows`` has a ``label`` and the named ``features`` as one vector.
+    """
+    spark, scratch = rows.sparkSession, Workspace(rows.sparkSession)
+
+    def grow(trees: tuple[int, ...]) -> pd.DataFrame:
+        forest = ForestRegressor(
+            numTrees=len(trees),
+            maxDepth=max_depth,
+            bootstrap=n_trees > 1,
+            featureSubsetStrategy="all",
+            seed=SEED + SEED_SPACING * trees[0],
+        )
+        folder = scratch.location(f"grove_{trees[0]}")
+        forest.fit(rows).save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        nodes = saved.selectExpr("treeID", *_NODE_FIELDS).toArrow().to_pandas()
+        return nodes.sort_values(["treeID", "id"]).drop(columns="treeID")
+
+    groves = concurrently(spark, grow, batched(range(n_trees), _TREES_PER_GROVE), _GROVES_AT_ONCE)
+    nodes = _linked(pd.concat(groves, ignore_index=True))
+    return TreeTable(features=list(features), nodes=nodes.to_dict("list"))
+
+
+def _linked(nodes: pd.DataFrame) -> pd.DataFrame:
+    """Turn ids within a tree into positions in the table, and add each node's ``depth``."""
+    is_leaf, root = (nodes.left < 0).to_numpy(), nodes.index - nodes.id
+    left, right = (np.where(is_leaf, nodes.index, root + nodes[side]) for side in ("left", "right"))
+    depth, level = np.zeros(len(nodes), dtype=int), np.flatnonzero(nodes.id == 0)
+    while len(parents := level[~is_leaf[level]]):
+        level = np.concatenate([left[parents], right[parents]])
+        depth[level] = depth[parents[0]] + 1
+    return nodes.drop(columns="id").assign(left=left, right=right, depth=depth)

@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from tabulark.functions.splits import SEED
 from tabulark.functions.vectors import sparse_vector
 from tabulark.ml import classifiers, regressors
 from tabulark.ml.boosting import fit_adaboost
@@ -18,6 +20,7 @@ from tabulark.ml.preparation import (
     fit_standard_scaler,
 )
 from tabulark.ml.stages import chain
+from tabulark.ml.tree_table import grow_trees
 from tabulark.ml.tuning import (
     cross_validated_accuracy,
     cross_validated_forests,
@@ -146,9 +149,30 @@ def test_regressors_find_the_feature_that_matters(spark):
     shrunk = 3 - 0.5 / POINTS[:, 1].var()
     assert lasso.getOrDefault("weights") == pytest.approx({"a": 0, "b": shrunk, "c": 0})
 
-    forest = regressors.regression_forest(max_depth=3, n_trees=20).fit(rows)
+    forest = grow_trees(rows, "abc", n_trees=20, max_depth=3)
     assert regressors.tree_count(forest) == 20
-    assert regressors.gain_shares(forest, 3) == regressors.split_shares(forest, 3) == [0, 1, 0]
+    assert regressors.feature_importances(forest, 3) == [0, 1, 0]
+
+
+@pytest.mark.parametrize("n_trees", [1, 5])
+def test_cut_trees_predict_like_trees_grown_to_that_depth(spark, n_trees):
+    rows = examples(spark, POINTS[:, 0] * POINTS[:, 1] + POINTS[:, 2])
+    rows = rows.withColumns(
+        {name: vector_to_array("features")[at] for at, name in enumerate("abc")}
+    )
+    deep = grow_trees(rows, "abc", n_trees, max_depth=7)
+    for depth in (2, 7):
+        direct = RandomForestRegressor(
+            numTrees=n_trees,
+            maxDepth=depth,
+            bootstrap=n_trees > 1,
+            featureSubsetStrategy="all",
+            seed=SEED,
+        ).fit(rows)
+        found, expected = (model.transform(rows) for model in (deep.cut(depth), direct))
+        assert_rows(found.select("id", "prediction"), tuples(expected.select("id", "prediction")))
+        if n_trees == 1:
+            assert deep.cut(depth).gain_shares() == pytest.approx(list(direct.featureImportances))
 
 
 def test_scalers_and_encoders_apply_what_they_learned(spark):
