@@ -26,7 +26,7 @@ from tabulark.runtime import cached
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _MAX_PASSES = 200
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-6
 _KINK_WIDTH = 1e-6
 _STEADYING = 1e-10
 
