@@ -20,7 +20,7 @@ APPROVED, REFUSED = "loan will be approved", "loan can not be approved"
 def loan_approval_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the approval forest, then let the saved copy judge every application."""
+    """Train and save the approval forest, then score every application with the saved copy."""
     workspace = Workspace(spark, out_dir)
     applications = read_table(spark, data_dir, "loan_applications")
     train_approval_model(applications, workspace)
