@@ -56,7 +56,7 @@ def extract(html: str, sigma: float = SIGMA_LINES) -> str:
     chars = weights * [max(line.plain_chars, 1) for line in page.lines]
     ratios = smooth(chars / [max(line.tags, 1) for line in page.lines], sigma)
     is_content = (ratios >= cluster_threshold(ratios[weights > 0])) & (weights > 0)
-    is_kept = _regions(page.lines, page.blocks, chars * is_content) & (weights > 0)
+    is_kept = _regions(page.lines, page.blocks, chars * is_content, weights > 0)
     return "\n".join(line.text for line, keep in zip(page.lines, is_kept) if keep)
 
 
@@ -111,7 +111,9 @@ def _line_weights(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     return np.array([weight(line) for line in lines])
 
 
-def _regions(lines: list[Line], blocks: list[Element], content: np.ndarray) -> np.ndarray:
+def _regions(
+    lines: list[Line], blocks: list[Element], content: np.ndarray, is_text: np.ndarray
+) -> np.ndarray:
     """Which lines lie in the containers of the main content, or are the headline above them.
 
     Boxes that are nested at the very start or end, and hold little content, are left out.
@@ -135,7 +137,7 @@ def _regions(lines: list[Line], blocks: list[Element], content: np.ndarray) -> n
     parts = [best, *filter(is_like_best, blocks)] if best.tag != "article" else [best]
     first, end = min(part.first for part in parts), max(part.end for part in parts)
     weighty = {*parts, *(c for c in amounts if amounts[c] >= _MIN_EDGE_SHARE * amounts[best])}
-    own = [number for number in range(first, end) if container[lines[number].block] in weighty]
+    own = [n for n in range(first, end) if is_text[n] and container[lines[n].block] in weighty]
     first, end = own[0], own[-1] + 1
     is_inside = np.zeros(len(lines), bool)
     is_inside[first:end] = True
@@ -144,4 +146,4 @@ def _regions(lines: list[Line], blocks: list[Element], content: np.ndarray) -> n
         if above:
             is_lead = container[lines[above[-1]].block] is container.get(best.parent)
             is_inside[above[-1] : first if is_lead else above[-1] + 1] = True
-    return is_inside
+    return is_inside & is_text
