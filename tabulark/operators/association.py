@@ -45,7 +45,7 @@ def crosstab(df: DataFrame, rows: str, across: str) -> DataFrame:
     counts = checkpoint(known.groupBy(*columns([rows, across])).agg(F.count("*").alias("n")))
     row_totals = counts.groupBy(column(rows)).agg(F.sum("n").alias("_row_total"))
     column_totals = counts.groupBy(column(across)).agg(F.sum("n").alias("_column_total"))
-    grid = complete_grid(row_totals, column_totals, column_totals.count())
+    grid = complete_grid(row_totals, column_totals, row_totals.count(), column_totals.count())
     n = or_zero("n")
     return grid.join(counts, [rows, across], "left").select(
         *columns([rows, across]),

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import column, columns
+from tabulark.runtime import task_count
 
 BROADCAST_ROWS = 500_000
 _COMBINATION_BLOCK = 1_000
+_GRID_ROWS_PER_TASK = 1_000_000
+_TILES_PER_TASK = 8
 
 
 def lookup_join(
@@ -84,20 +87,51 @@ def keep_large_groups(df: DataFrame, key: str, minimum: int, size: Column) -> Da
     return lookup_join(df, sizes.where(F.col("_size") >= minimum), key, "left_semi")
 
 
-def complete_grid(many: DataFrame, few: DataFrame, few_rows: int) -> DataFrame:
-    """The grid of two key lists, for panels in which an absent combination means zero.
+def complete_grid(
+    many: DataFrame,
+    few: DataFrame,
+    many_rows: int,
+    few_rows: int,
+    rows_per_task: int = _GRID_ROWS_PER_TASK,
+) -> DataFrame:
+    """The grid of two counted key lists, for panels in which an absent combination means zero.
 
-    The shorter list, of ``few_rows`` rows, is packed into blocks of bounded size, which the tasks
-    that hold the longer list unpack. The work is proportional to the rows returned.
+    One list is packed into blocks of bounded size, and the other is cut into parts. These tiles
+    are dealt over as many tasks as the whole grid needs, and only there are the blocks unpacked.
     """
     blocks = max(1, math.ceil(few_rows / _COMBINATION_BLOCK))
     block = F.pmod(F.hash(*columns(few.columns)), F.lit(blocks)).alias("_block")
     packed = few.groupBy(block).agg(F.collect_list(F.struct(*columns(few.columns))).alias("_keys"))
     wanted = many.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    grid = lookup_join(wanted, packed, "_block", lookup_rows=few_rows)
+    tasks = task_count(many.sparkSession, many_rows * few_rows, rows_per_task)
+    parts = math.ceil(_TILES_PER_TASK * tasks / blocks)
+    wanted = wanted.withColumn("_part", F.pmod(F.hash(*columns(many.columns)), F.lit(parts)))
+    copies = packed.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    wanted, copies = (side.repartition(tasks, "_block", "_part") for side in (wanted, copies))
+    grid = wanted.join(copies.hint("merge"), ["_block", "_part"])
     return grid.select(*columns(many.columns), F.inline("_keys"))
 
 
+def multiplying_join(left: DataFrame, right: DataFrame, key: str, left_per_part: int) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Spark splits only keys whose input is large; this also splits those whose output is.
+    """
+    left, right = in_parts(left, right, key, left_per_part)
+    return left.join(right, [key, "_part"]).drop("_part")
+
+
+def in_parts(left: DataFrame, right: DataFrame, key: str, left_per_part: int) -> list[DataFrame]:
+    """Give each left row a ``_part`` of its key, and each part a copy of the key's right rows."""
+    cuts = left.groupBy(column(key)).agg(F.ceil(F.count("*") / left_per_part).alias("_part"))
+    own = F.pmod(F.xxhash64(*columns(left.columns)), F.col("_part"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_part") - 1))
+    return [
+        lookup_join(side, cuts, key).withColumn("_part", part)
+        for side, part in ((left, own), (right, every))
+    ]
+
+
 def _unpinned(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows with the keys recomputed, so that Spark no longer counts on their layout.
 

@@ -198,8 +198,7 @@ def _panel_series(inputs: SalesInputs) -> DataFrame:
     """One row per shop and item of the grid, with each measure as a series over the months.
 
     A group's mean, zeros included, is the sum over its months with sales divided by its size in
-    the grid. The means join the shops and the items before these are combined, so the grid is
-    shuffled only once, and with one row per shop and item.
+    the grid. The grid is shuffled as bare pairs of ids, and the means join it afterwards.
     """
     requests, spark = inputs.requests, inputs.requests.sparkSession
     sold, (n_shops, n_items) = at_once(
@@ -209,6 +208,7 @@ def _panel_series(inputs: SalesInputs) -> DataFrame:
     )
 
     shops, items = (requests.select(key).distinct() for key in PAIR)
+    grid = complete_grid(items, shops, n_items, n_shops, _PAIRS_PER_TASK)
     shops = _with_means(shops, "shop_id", sold, F.sum(LABEL) / n_items, SHOP_MEAN)
     items = _with_means(items, "item_id", sold, F.sum(LABEL) / n_shops, ITEM_MEAN)
     shops, items = concurrently(spark, checkpoint, [shops, with_category(items, inputs.products)])
@@ -218,12 +218,14 @@ def _panel_series(inputs: SalesInputs) -> DataFrame:
 
     grid, sold, requests = (
         df.repartition(task_count(spark, n_shops * n_items, _PAIRS_PER_TASK), *PAIR)
-        for df in (complete_grid(items, shops, n_shops), sold, requests.distinct())
+        for df in (grid, sold, requests.distinct())
     )
     series = to_series(sold, PAIR, MONTH, FORECAST_MONTH, PAIR_MEASURES)
     for more in (requests.withColumn("requested", F.lit(True)), series):
         grid = grid.join(more.hint("merge"), list(PAIR), "left")
-    return grid
+    # A row with a series is counted as a row per month, so that a broadcast stays small.
+    grid = lookup_join(grid, items, "item_id", lookup_rows=n_items * FORECAST_MONTH)
+    return lookup_join(grid, shops, "shop_id", lookup_rows=n_shops * FORECAST_MONTH)
 
 
 def _with_means(keys: DataFrame, key: str, rows: DataFrame, mean: Column, name: str) -> DataFrame:
