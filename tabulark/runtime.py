@@ -32,18 +32,25 @@ class TooManyRows(ValueError):
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Without that setting the folder lies in the warehouse, if the session has been given one.
     """
     context = spark.sparkContext
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that the cluster shares.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tabulark-"))
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _fallback(spark))
         return context.getCheckpointDir()
 
 
+def _fallback(spark: SparkSession) -> str:
+    """Spark's default warehouse is no choice: it lies in the working folder of one machine."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not (warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")):
+        return f"{warehouse}/checkpoints"
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that the cluster shares.")
+    return tempfile.mkdtemp(prefix="tabulark-")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

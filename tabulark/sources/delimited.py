@@ -18,8 +18,12 @@ from tabulark.sources.tables import SchemaError
 CSV_NAME = r"[^/]*\.csv"
 LATIN_1 = "ISO-8859-1"
 
-# A field may open with a quoted part, inside which commas and line breaks are ordinary text.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+# A field may open with a quoted part, inside which commas are ordinary text. So are line breaks,
+# if the closing quote ends the field. A stray quote thus spoils its own line and no other.
+_QUOTED = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|"(?:[^"\n]++|"")*+"'
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
+_UNCLOSED = rf'\A(?:(?:{_QUOTED}|(?!")){_PLAIN},)*+(?!{_QUOTED})"'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _MISSHAPEN = "_misshapen"
 
@@ -90,6 +94,14 @@ def csv_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.withColumn("fields", F.from_csv("record", layout.toDDL(), options))
 
 
+def shape_problems() -> dict[str, Column]:
+    """What can be wrong with a record of :func:`csv_fields` whatever its fields hold."""
+    return {
+        "unclosed quote": F.col("record").contains('"') & F.col("record").rlike(_UNCLOSED),
+        "wrong number of fields": column("fields")[_MISSHAPEN].isNotNull(),
+    }
+
+
 def parse_csv(records: DataFrame, schema: str, required: Collection[str] = ()) -> DataFrame:
     """Type records by a declared schema, and name each invalid record's first ``problem``.
 
@@ -102,7 +114,7 @@ def parse_csv(records: DataFrame, schema: str, required: Collection[str] = ()) -
         field.name: parse_as(fields[field.name], field.dataType.simpleString())
         for field in declared
     }
-    problems = {"wrong number of fields": fields[_MISSHAPEN].isNotNull()}
+    problems = shape_problems()
     for name in declared.names:
         if name in required:
             problems[f"missing {name}"] = fields[name].isNull()

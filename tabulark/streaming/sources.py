@@ -7,27 +7,41 @@ import math
 from pyspark.sql import DataFrame
 
 from tabulark.sources.storage import Storage
-from tabulark.sources.tables import declared_schema, nulls_for_nans, read_table, table_path
+from tabulark.sources.tables import (
+    declared_schema,
+    fingerprint,
+    nulls_for_nans,
+    read_table,
+    table_path,
+)
 from tabulark.sources.workspace import Workspace
 
 BACKLOG_BATCHES = 3
 
 
+class SourceChangedError(RuntimeError):
+    """A file whose rows a stream has already taken in was replaced."""
+
+
 def read_table_stream(
     data_dir: str, name: str, workspace: Workspace, batches: int = BACKLOG_BATCHES
 ) -> DataFrame:
     """An input table as a stream with its declared schema, its backlog cut into ``batches``.
 
     A table that is a folder is followed in place, so files that are added later arrive as well.
-    A single file cannot grow; it is divided once into a folder of the workspace.
+    A single file cannot grow; it is divided once into a folder of the workspace. If it has been
+    replaced since, the stream's totals no longer hold, and ``SourceChangedError`` says so.
     """
     spark, path = workspace.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
     if not Storage(spark, path).is_folder(path):
         tasks = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
         pieces = table.repartition(batches * tasks)
-        table = workspace.write_unless_current(f"{name}_backlog", lambda: pieces)
-        path = workspace.path(f"{name}_backlog")
+        backlog, source = f"{name}_backlog", fingerprint(spark, data_dir, name)
+        if workspace.has(backlog) and workspace.notes(backlog)["origin"] != {"source": source}:
+            raise SourceChangedError(f"{path} has changed. Stream it into a new output folder.")
+        table = workspace.write_unless_current(backlog, lambda: pieces, source=source)
+        path = workspace.path(backlog)
     files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
     reader = spark.readStream.schema(declared_schema(name))
     return nulls_for_nans(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path))

@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tabulark.plans import ratings, reviews
+from tabulark.plans import ratings, reviews, sales
 from tabulark.plans.ratings import sql
 from tabulark.runtime import literal_table
 from tabulark.streaming.sinks import KeyedTable
+from tabulark.streaming.sources import SourceChangedError
 from tests.support import arrow_table, assert_matches_sql, assert_rows, tuples, write_tables
 
 
@@ -80,3 +81,21 @@ def test_a_restarted_scorer_appends_only_new_reviews(spark, tmp_path, workspace,
         second.where("review_id >= 40").select("review_id", "sentiment"),
         [(40, "Positive"), (41, "Negative")],
     )
+
+
+def test_a_restarted_rollup_adds_late_sales_to_their_month(spark, tmp_path, workspace, deliver):
+    deliver("daily_sales", [(None, 0, 57, 1, 10.0, 2.0), (None, 5, 2, 1, 4.0, 1.0)])
+    sales.stream_sales_monthly(spark, str(tmp_path), workspace.folder)
+    deliver("daily_sales", [(None, 0, 0, 1, 20.0, 4.0), (None, 0, 57, 1, 10.0, -1.0)])
+    assert_rows(
+        sales.stream_sales_monthly(spark, str(tmp_path), workspace.folder),
+        [(0, 57, 1, 2, 6.0, 3.0, 15.0, 100.0), (5, 2, 1, 1, 1.0, 1.0, 4.0, 4.0)],
+    )
+
+
+def test_a_replaced_source_file_is_refused(spark, tmp_path, workspace):
+    data_dir = write_tables(tmp_path, product_ratings=[("u", "p", 1.0, 1)])
+    ratings.stream_product_ratings(spark, data_dir, workspace.folder)
+    write_tables(tmp_path, product_ratings=[("u", "p", 1.0, 1), ("v", "q", 2.0, 2)])
+    with pytest.raises(SourceChangedError):
+        ratings.stream_product_ratings(spark, data_dir, workspace.folder)
