@@ -12,21 +12,23 @@ _POOL_QUANTILES = (0.005, 0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98, 0.995)
 POOLED_VALUES = 6 * len(_POOL_QUANTILES)
 
 
+def nearest_sources(size: int, side: int) -> np.ndarray:
+    """Which of ``size`` rows or columns lies under the centre of each of ``side`` new ones."""
+    return (2 * np.arange(side) + 1) * size // (2 * side)
+
+
 def resize_nearest(picture: np.ndarray, side: int) -> np.ndarray:
     """A square picture in which each pixel copies the source pixel under its centre."""
-    rows, columns = ((2 * np.arange(side) + 1) * size // (2 * side) for size in picture.shape[:2])
+    rows, columns = (nearest_sources(size, side) for size in picture.shape[:2])
     return picture.take(columns, axis=1).take(rows, axis=0)
 
 
-def rotate(picture: np.ndarray, degrees: float, stride: int = 1) -> np.ndarray:
-    """Turn counter-clockwise about the centre, bilinearly, filling gaps from the nearest edge.
-
-    With a ``stride``, only every so many rows and columns of the result are computed.
-    """
+def rotate(picture: np.ndarray, degrees: float) -> np.ndarray:
+    """Turn counter-clockwise about the centre, bilinearly, filling gaps from the nearest edge."""
     height, width = picture.shape[:2]
     cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))
-    down = np.arange(0, height, stride, dtype=np.float32)[:, None] - (height - 1) / 2
-    across = np.arange(0, width, stride, dtype=np.float32) - (width - 1) / 2
+    down = np.arange(height, dtype=np.float32)[:, None] - (height - 1) / 2
+    across = np.arange(width, dtype=np.float32) - (width - 1) / 2
     y = (sin * across + (cos * down + (height - 1) / 2)).clip(0, height - 1)
     x = (cos * across + (-sin * down + (width - 1) / 2)).clip(0, width - 1)
     top, left = np.floor(y), np.floor(x)
@@ -56,7 +58,8 @@ def pool_colours(picture: np.ndarray) -> np.ndarray:
 
     They say which colours occur and how much of them, wherever in the picture a spot may lie.
     """
-    colours = picture.reshape(-1, 3).T.astype(np.int16)
-    planes = np.sort(np.vstack([colours, colours - np.roll(colours, 1, axis=0)]), axis=1)
+    colours = picture.reshape(-1, 3).T.astype(np.int16, order="C")
+    planes = np.vstack([colours, colours - np.roll(colours, 1, axis=0)]) + FULL_SCALE
     ranks = (np.array(_POOL_QUANTILES) * planes.shape[1]).astype(int)
-    return planes[:, ranks].ravel() / FULL_SCALE
+    levels = [np.bincount(plane).cumsum().searchsorted(ranks, "right") for plane in planes]
+    return (np.concatenate(levels) - FULL_SCALE) / FULL_SCALE

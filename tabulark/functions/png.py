@@ -6,11 +6,13 @@ import math
 import struct
 import zlib
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 
-MAX_PIXELS = 100_000_000
+from tabulark.functions.pixels import nearest_sources
 
+_BAND_BYTES = 16 << 20
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
 # The samples in a pixel, by colour type: grey, colour, palette, grey with alpha, colour with alpha.
@@ -30,11 +32,22 @@ _PASSES = {
 }
 
 
-def decode_png(content: bytes) -> np.ndarray:
-    """The picture as rows, columns and 8-bit red, green, blue; ``ValueError`` if it is damaged."""
+class Decoded(NamedTuple):
+    """A picture's own size, and its rows, columns and 8-bit red, green and blue."""
+
+    height: int
+    width: int
+    pixels: np.ndarray
+
+
+def decode_png(content: bytes, side: int) -> Decoded:
+    """Decode a whole picture of any size; ``ValueError`` if it is damaged.
+
+    Of more than ``side`` rows or columns, only those that a resize to ``side`` reads are kept.
+    """
     try:
-        return _decode(_chunks(content))
-    except (LookupError, ZeroDivisionError, struct.error, zlib.error) as error:
+        return _decode(_chunks(content), side)
+    except (LookupError, ArithmeticError, struct.error, zlib.error) as error:
         raise ValueError("damaged picture data") from error
 
 
@@ -51,25 +64,35 @@ def _chunks(content: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _decode(chunks: dict[bytes, bytearray]) -> np.ndarray:
+def _decode(chunks: dict[bytes, bytearray], side: int) -> Decoded:
     width, height, depth, colour, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if not 0 < width * height <= MAX_PIXELS:
-        raise ValueError(f"implausible size {width} by {height}")
+    if not width * height:
+        raise ValueError("no pixels")
     channels, inflater, pending = _CHANNELS[colour], zlib.decompressobj(), chunks[b"IDAT"]
-    samples = np.zeros((height, width, channels), dtype=np.uint8)
+    rows, columns = (nearest_sources(size, min(size, side)) for size in (height, width))
+    samples = np.zeros((len(rows), len(columns), channels), dtype=np.uint8)
     for top, left, down, across in _PASSES[interlace]:
-        part = samples[top::down, left::across]
-        if part.size:
-            line_bytes = 1 + math.ceil(part[0].size * depth / 8)
-            stored = inflater.decompress(pending, len(part) * line_bytes)
+        n_lines, n_pixels = len(range(top, height, down)), len(range(left, width, across))
+        line_bytes = 1 + math.ceil(n_pixels * channels * depth / 8)
+        band, above = max(1, _BAND_BYTES // line_bytes), 0
+        xs = np.flatnonzero(columns % across == left)
+        for first in range(0, n_lines if n_pixels else 0, band):
+            count = min(band, n_lines - first)
+            stored = inflater.decompress(pending, count * line_bytes)
             pending = inflater.unconsumed_tail
-            lines = np.frombuffer(stored, np.uint8).reshape(len(part), line_bytes)
-            packed = _unfilter(lines, math.ceil(channels * depth / 8))
-            part[:] = _unpack(packed, depth)[:, : part[0].size].reshape(part.shape)
+            lines = np.frombuffer(stored, np.uint8).reshape(count, line_bytes)
+            packed = _unfilter(lines, above, math.ceil(channels * depth / 8))
+            above, line = packed[-1], rows // down - first
+            ys = np.flatnonzero((rows % down == top) & (line >= 0) & (line < count))
+            if len(ys):
+                kept = _unpack(packed[line[ys]], depth)[:, : n_pixels * channels]
+                kept = kept.reshape(len(ys), n_pixels, channels)
+                samples[np.ix_(ys, xs)] = kept[:, columns[xs] // across]
     if colour == _PALETTE:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[:, :, 0]]
-    grey_scale = np.uint8(255 // (2 ** min(depth, 8) - 1))
-    return samples[:, :, :3] if channels >= 3 else samples[:, :, [0, 0, 0]] * grey_scale
+        samples = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[:, :, 0]]
+    elif channels < 3:
+        samples = samples[:, :, [0, 0, 0]] * np.uint8(255 // (2 ** min(depth, 8) - 1))
+    return Decoded(height, width, samples[:, :, :3])
 
 
 def _unpack(packed: np.ndarray, depth: int) -> np.ndarray:
@@ -79,29 +102,34 @@ def _unpack(packed: np.ndarray, depth: int) -> np.ndarray:
     return np.packbits(bits, axis=2)[:, :, 0] >> (8 - depth)
 
 
-def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
+def _unfilter(lines: np.ndarray, above: np.ndarray | int, pixel_bytes: int) -> np.ndarray:
     """Undo each line's filter: a difference from the left, above, their mean or Paeth's guess."""
-    rows = np.pad(lines[:, 1:], ((1, 0), (pixel_bytes, 0)))
-    for kind, above, row in zip(lines[:, 0].tolist(), rows, rows[1:]):
+    kinds, rows = lines[:, 0], np.pad(lines[:, 1:], ((1, 0), (pixel_bytes, 0)))
+    rows[0, pixel_bytes:] = above
+    if kinds.max() > 2:
+        return _unfilter_by_diagonals(rows, kinds, pixel_bytes)[1:, pixel_bytes:]
+    for kind, upper, row in zip(kinds.tolist(), rows, rows[1:]):
         if kind == 1:
             row[:] = row.reshape(-1, pixel_bytes).cumsum(axis=0, dtype=np.uint8).ravel()
         elif kind == 2:
-            row += above
-        elif kind:
-            guess, done, upper = {3: _mean, 4: _paeth}[kind], row.tolist(), above.tolist()
-            for left, at in enumerate(range(pixel_bytes, len(done))):
-                done[at] = (done[at] + guess(done[left], upper[at], upper[left])) % 256
-            row[:] = done
+            row += upper
     return rows[1:, pixel_bytes:]
 
 
-def _mean(left: int, above: int, corner: int) -> int:
-    return (left + above) // 2
-
-
-def _paeth(left: int, above: int, corner: int) -> int:
-    off_left, off_above = abs(above - corner), abs(left - corner)
-    off_corner = abs(left + above - 2 * corner)
-    if off_left <= off_above and off_left <= off_corner:
-        return left
-    return above if off_above <= off_corner else corner
+def _unfilter_by_diagonals(rows: np.ndarray, kinds: np.ndarray, pixel_bytes: int) -> np.ndarray:
+    """A pixel needs only those left of and above it, so a whole diagonal is done at once."""
+    pixels = rows.reshape(-1, pixel_bytes).astype(np.int16)
+    height, width = len(kinds), rows.shape[1] // pixel_bytes - 1
+    for diagonal in range(2, height + width + 1):
+        first, last = max(1, diagonal - width), min(height, diagonal - 1)
+        here, left, above, corner = (
+            pixels[first * width + diagonal - back : last * width + diagonal - back + 1 : width]
+            for back in (0, 1, width + 1, width + 2)
+        )
+        rise, run = above - corner, left - corner
+        off_left, off_above, off_corner = np.abs(rise), np.abs(run), np.abs(rise + run)
+        paeth = np.where(off_above <= off_corner, above, corner)
+        paeth = np.where(off_left <= np.minimum(off_above, off_corner), left, paeth)
+        here += kinds[first - 1 : last, None].choose([0, left, above, (left + above) >> 1, paeth])
+        here &= 255
+    return pixels.astype(np.uint8).reshape(rows.shape)

@@ -26,7 +26,7 @@ from tabulark.functions.splits import SEED
 from tabulark.ml.boosting import fit_adaboost
 from tabulark.ml.ensembles import BoostedClassifier, ForestClassifier
 from tabulark.ml.kernels import fit_fourier_features
-from tabulark.ml.stages import Constant, Learner, Stage, chain, setting
+from tabulark.ml.stages import UNTIL_SETTLED, Constant, Learner, Stage, chain, setting
 from tabulark.ml.voting import NeighbourVote
 
 DEEPEST_TREE = 30
@@ -62,7 +62,7 @@ def logistic(c: float = 1.0, tolerance: float = 1e-7) -> Estimator:
     """Logistic regression with an L2 penalty on the unscaled weights and a free intercept."""
 
     def fit(rows: DataFrame, n: int) -> Transformer:
-        settings = {"regParam": 1 / (c * n), "tol": tolerance, "maxIter": 1_000}
+        settings = {"regParam": 1 / (c * n), "tol": tolerance, "maxIter": UNTIL_SETTLED}
         return _by_probability(LogisticRegression(standardization=False, **settings).fit(rows))
 
     return _learner(fit)
@@ -158,5 +158,6 @@ def _by_probability(model: Transformer) -> Transformer:
 
 
 def _fit_hinge(rows: DataFrame, loss_weight: float) -> Transformer:
-    svm = LinearSVC(regParam=1 / loss_weight, standardization=False, tol=_HINGE_TOLERANCE)
+    settings = {"regParam": 1 / loss_weight, "tol": _HINGE_TOLERANCE, "maxIter": UNTIL_SETTLED}
+    svm = LinearSVC(standardization=False, **settings)
     return chain(svm.fit(rows), Decision(source="rawPrediction", cut=0.0))

@@ -10,6 +10,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# As a learner's ``maxIter``, this leaves it to the tolerance alone to end the fit.
+UNTIL_SETTLED = 2**31 - 1
+
 
 def setting(name: str, meaning: str) -> Param:
     """Declare a stage's setting. Its value must be plain data that JSON can hold."""

@@ -6,14 +6,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulark.functions.columns import literal_array
 from tabulark.functions.numeric import or_zero, ratio_or_zero
 from tabulark.operators.metrics import threshold_counts, with_precision_envelope
 
 MIN_OVERLAP = 0.5
 
+_CLUSTER = ("strip", "patch")
 _CLAIM = pa.struct([("label_line", pa.int32()), ("iou", pa.float64())])
 
 
@@ -24,15 +26,15 @@ def match_boxes(
 
     Both tables have ``image``, ``class_id``, ``line_no`` and a ``box`` of x1, y1, x2, y2. Within a
     picture and class, detections choose by descending ``score``, then line: each takes the free
-    true box that it overlaps most, the earliest on ties. Choices depend on earlier ones, so one
-    picture's boxes of one class meet in a task; that is never more than its own two files hold.
+    true box that it overlaps most, the earliest on ties. Choices depend on earlier ones only
+    among boxes that lie close together, so each such cluster is matched on its own.
     """
     is_detection = F.col("score").isNotNull()
     in_turn = F.struct((-F.col("score")).alias("turn"), "line_no", "score", "box")
     numbered_box = F.array_append("box", F.col("line_no"))
     scenes = (
-        detections.unionByName(truths, allowMissingColumns=True)
-        .groupBy("image", "class_id")
+        _clustered(detections.unionByName(truths, allowMissingColumns=True), min_overlap)
+        .groupBy("image", "class_id", *_CLUSTER)
         .agg(
             F.sort_array(F.collect_list(F.when(is_detection, in_turn))).alias("found"),
             F.collect_list(F.when(~is_detection, numbered_box)).alias("real"),
@@ -50,6 +52,33 @@ def match_boxes(
     )
 
 
+def nearest_holders(parts: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each part with the ``holder_line`` of the box that holds its centre, if one does.
+
+    Both tables have ``image``, ``line_no`` and ``box``. Of several such boxes in the picture, that
+    with the nearest centre wins, then the earliest. A holder is filed under the at most four
+    squares that it touches in a grid of its own size, so a part meets only holders around it.
+    """
+    x1, y1, x2, y2 = (F.col("holder")[at] for at in range(4))
+    x, y, side = _centre("box", 0), _centre("box", 1), F.col("side")
+    sized = holders.select("image", "line_no", "box").toDF("image", "holder_line", "holder")
+    sized = sized.withColumn("side", F.pow(2.0, F.ceil(F.log2(F.greatest(x2 - x1, y2 - y1)))))
+    sides = literal_array(sized.agg(F.collect_set("side")).first()[0], "double")
+    for name, low, high in (("across", x1, x2), ("down", y1, y2)):
+        touched = F.sequence(F.floor(low / side), F.floor(high / side))
+        sized = sized.withColumn(name, F.explode(touched))
+    asking = parts.withColumn("side", F.explode(sides))
+    asking = asking.withColumns({"across": F.floor(x / side), "down": F.floor(y / side)})
+
+    distance = (x - _centre("holder", 0)) ** 2 + (y - _centre("holder", 1)) ** 2
+    return (
+        asking.join(sized, ["image", "side", "across", "down"])
+        .where(x.between(x1, x2) & y.between(y1, y2))
+        .groupBy(*parts.drop("box").columns)
+        .agg(F.min(F.struct(distance, "holder_line"))["holder_line"].alias("holder_line"))
+    )
+
+
 def average_precision(matches: DataFrame, truths: DataFrame) -> DataFrame:
     """Counts, precision, recall and average precision of each class that has true boxes.
 
@@ -77,6 +106,27 @@ def average_precision(matches: DataFrame, truths: DataFrame) -> DataFrame:
     )
 
 
+def _centre(box: str, axis: int) -> Column:
+    return (F.col(box)[axis] + F.col(box)[axis + 2]) / 2
+
+
+def _clustered(boxes: DataFrame, min_overlap: float) -> DataFrame:
+    """Cut each picture's boxes of a class apart at every gap from left to right, then downwards.
+
+    Two boxes that overlap enough still touch when shrunk to ``1 - min_overlap`` of their size.
+    """
+    keys = ["image", "class_id"]
+    for axis, name in enumerate(_CLUSTER):
+        reach = (F.col("box")[axis + 2] - F.col("box")[axis]) * ((1 - min_overlap) / 2 + 1e-9)
+        start, end = _centre("box", axis) - reach, _centre("box", axis) + reach
+        sweep = Window.partitionBy(*keys).orderBy("start")
+        reached = F.max(end).over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+        boxes = boxes.withColumn("start", start).withColumn(name, F.col("start") > reached)
+        boxes = boxes.withColumn(name, F.count_if(name).over(sweep))
+        keys.append(name)
+    return boxes
+
+
 def _claims(
     found: Sequence[Sequence[float]], real: Sequence[Sequence[float]], min_overlap: float
 ) -> list[tuple[int, float] | None]:

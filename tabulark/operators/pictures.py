@@ -7,7 +7,8 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,16 +20,27 @@ PICTURE = "height int, width int, pixels binary"
 _PICTURES_PER_BATCH = 32
 
 
-def decode_pictures(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by the picture, or by the ``problem`` that makes it unreadable."""
+def decode_pictures(files: DataFrame, side: int) -> DataFrame:
+    """Replace ``file_bytes`` by the picture, or by the ``problem`` that makes it unreadable.
+
+    A picture's own size is ``full_height`` and ``full_width``. Where that exceeds ``side``, it is
+    resized while it is decoded, so that neither a task nor a row grows with the picture.
+    """
 
     def decode(file: dict) -> tuple:
         try:
-            return (*as_cells(decode_png(file["file_bytes"])), None)
+            height, width, pixels = decode_png(file["file_bytes"], side)
         except ValueError as error:
-            return None, None, None, str(error)
+            return *[None] * 5, str(error)
+        return height, width, *as_cells(pixels), None
+
+    added = f"full_height int, full_width int, {PICTURE}, problem string"
+    return _replace_column(spread(files), "file_bytes", decode, added)
+
 
-    return _replace_column(spread(files), "file_bytes", decode, f"{PICTURE}, problem string")
+def own_size() -> list[Column]:
+    """The ``width`` and ``height`` that a decoded picture has in its file."""
+    return [F.col(f"full_{name}").alias(name) for name in ("width", "height")]
 
 
 def map_pictures(

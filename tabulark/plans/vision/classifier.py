@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
@@ -17,20 +15,19 @@ from tabulark.functions.columns import literal_array
 from tabulark.functions.pixels import POOLED_VALUES, pool_colours, resize_nearest
 from tabulark.functions.splits import SEED
 from tabulark.ml.preparation import arrange_for_training, as_features
-from tabulark.ml.stages import chain
+from tabulark.ml.stages import UNTIL_SETTLED, chain
+from tabulark.operators.cleaning import split_by_problem
 from tabulark.operators.metrics import accuracy
-from tabulark.operators.pictures import map_pictures
+from tabulark.operators.pictures import decode_pictures, map_pictures, own_size
+from tabulark.operators.reshape import stack_labelled
 from tabulark.plans.vision.pictures import SIDE, Leaves, draw_variants, make_variant, scan_leaves
 from tabulark.runtime import checkpoint, literal_table
+from tabulark.sources.tables import read_table
 from tabulark.sources.workspace import Workspace
 
 LEAF_MODEL = "leaf_model"
-POOL_STRIDE = 4
 HIDDEN_UNITS = 32
-TRAINING_STEPS = 50
-
-_SCORE_SCHEMA = """
-    file_path string, split string, class_name string, predicted_class string, confidence double"""
+LOSS_TOLERANCE = 1e-3
 
 
 def image_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,42 +37,75 @@ def image_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     workspace = Workspace(spark, out_dir)
     leaves = scan_leaves(data_dir, workspace)
-    if not leaves.classes:
-        return literal_table(spark, [], _SCORE_SCHEMA)
-
-    model, losses = train_leaf_model(leaves)
-    workspace.save_model(LEAF_MODEL, model, classes=leaves.classes)
+    train_leaf_model(leaves, workspace)
     scored = classify_pictures(leaves.pictures, workspace)
     scores = scored.select("file_path", "split", "class_name", "predicted_class", "confidence")
     scores = workspace.write("leaf_scores", scores)
     right = accuracy("class_name", "predicted_class").alias("accuracy")
-    workspace.write_all(
-        leaf_losses=literal_table(spark, enumerate(losses), "step int, loss double"),
-        leaf_accuracy=scores.groupBy("split").agg(right),
-    )
+    workspace.write("leaf_accuracy", scores.groupBy("split").agg(right))
     return scores
 
 
-def train_leaf_model(leaves: Leaves) -> tuple[PipelineModel, list[float]]:
-    """A network fitted to mirrored and turned training pictures, and its loss at each step."""
-    vary = partial(make_variant, stride=POOL_STRIDE)
-    variants = checkpoint(_pooled(draw_variants(leaves.pictures), vary))
+def image_batch_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Name the disease on every delivered picture, wherever it lies, with the latest saved model.
+
+    Trains only if ``out_dir`` holds no model yet.
+    """
+    workspace = Workspace(spark, out_dir)
+    if not workspace.has(LEAF_MODEL):
+        train_leaf_model(scan_leaves(data_dir, workspace), workspace)
+    is_picture = F.col("file_path").rlike(r"(?i)\.png\z")
+    return score_picture_files(read_table(spark, data_dir, "landing_files", is_picture), workspace)
+
+
+def score_picture_files(files: DataFrame, workspace: Workspace) -> DataFrame:
+    """Save the saved model's answer for each file, quarantining the unreadable. Never trains."""
+    pictures, unreadable = split_by_problem(checkpoint(decode_pictures(files, SIDE)))
+    scored = classify_pictures(pictures, workspace)
+    answers = {
+        "scored": scored.select("file_path", *own_size(), "predicted_class", "confidence"),
+        "unreadable": unreadable.select("file_path"),
+    }
+    layout = ["file_path", "status", *answers["scored"].columns[1:]]
+    return workspace.write_all(
+        picture_answers=stack_labelled("status", answers).select(layout),
+        picture_answers_quarantine=unreadable.select("file_path", "problem"),
+    )["picture_answers"]
+
+
+def train_leaf_model(leaves: Leaves, workspace: Workspace) -> str:
+    """Fit a network to mirrored and turned training pictures until its loss settles, and save it.
+
+    Also saves the loss at each step. Without any picture, the model names no class.
+    """
+    if not leaves.classes:
+        return workspace.save_model(LEAF_MODEL, chain(), classes=[])
+    variants = checkpoint(_pooled(draw_variants(leaves.pictures), make_variant))
     rows = arrange_for_training(variants, ["file_path", "epoch"], POOLED_VALUES * HIDDEN_UNITS)
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(rows)
     network = MultilayerPerceptronClassifier(
         featuresCol="scaled",
         labelCol="class_index",
         layers=[POOLED_VALUES, HIDDEN_UNITS, len(leaves.classes)],
-        maxIter=TRAINING_STEPS,
+        tol=LOSS_TOLERANCE,
+        maxIter=UNTIL_SETTLED,
         seed=SEED,
     ).fit(scaler.transform(rows))
-    return chain(scaler, network), network.summary().objectiveHistory
+    losses = network.summary().objectiveHistory
+    history = literal_table(workspace.spark, enumerate(losses), "step int, loss double")
+    workspace.write("leaf_losses", history)
+    notes = {"classes": leaves.classes, "steps": len(losses) - 1, "loss": losses[-1]}
+    return workspace.save_model(LEAF_MODEL, chain(scaler, network), **notes)
 
 
 def classify_pictures(pictures: DataFrame, workspace: Workspace) -> DataFrame:
     """The latest saved model's ``predicted_class`` of each picture, and its ``confidence`` in %."""
-    pooled = np.s_[::POOL_STRIDE, ::POOL_STRIDE]
-    features = _pooled(pictures, lambda picture, row: resize_nearest(picture, SIDE)[pooled])
+    if not workspace.notes(LEAF_MODEL)["classes"]:
+        unknown = {"predicted_class": "string", "confidence": "double"}
+        return pictures.withColumns({name: F.lit(None).cast(to) for name, to in unknown.items()})
+    features = _pooled(pictures, lambda picture, row: resize_nearest(picture, SIDE))
     classes = literal_array(workspace.notes(LEAF_MODEL)["classes"], "string")
     chances = F.col("chances")
     likeliest = F.array_position(chances, F.array_max(chances)).cast("int")

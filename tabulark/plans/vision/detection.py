@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.coding import first_that_applies
-from tabulark.functions.columns import any_null
+from tabulark.functions.columns import any_null, literal_array
+from tabulark.functions.numeric import or_zero
 from tabulark.functions.parsing import parse_number, parse_whole
 from tabulark.functions.text import words
-from tabulark.operators.boxes import average_precision, match_boxes
+from tabulark.operators.boxes import average_precision, match_boxes, nearest_holders
 from tabulark.operators.cleaning import split_by_problem
 from tabulark.runtime import checkpoint
 from tabulark.sources.landing import landing_files, numbered_lines
 from tabulark.sources.workspace import Workspace
 
+WORKER_CLASS = 0
+GEAR_CLASSES = (1, 2)
+
 _BOX_FILE = r"(labels|detections)/([^/]*)\.txt"
 _CORNERS = ("x1", "y1", "x2", "y2")
 
@@ -45,6 +51,38 @@ def detection_map(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return workspace.write("detection_report", report)
 
 
+def site_gear_compliance(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    worker_class: int = WORKER_CLASS,
+    gear_classes: Collection[int] = GEAR_CLASSES,
+) -> DataFrame:
+    """Whether each detected worker wears all the required safety gear, and what is missing.
+
+    Saves the findings, and quarantines malformed lines.
+    """
+    workspace, required = Workspace(spark, out_dir), literal_array(sorted(gear_classes), "int")
+    detections, _ = read_boxes(data_dir, workspace)
+    workers = detections.where(F.col("class_id") == worker_class)
+    gear = detections.where(F.array_contains(required, F.col("class_id")))
+    worn = (
+        nearest_holders(gear, workers)
+        .groupBy("image", F.col("holder_line").alias("line_no"))
+        .agg(F.count("*").alias("n_gear"), F.collect_set("class_id").alias("worn"))
+    )
+    missing = F.coalesce(F.array_except(required, "worn"), required)
+    findings = workers.join(worn, ["image", "line_no"], "left").select(
+        "image",
+        "line_no",
+        "score",
+        or_zero("n_gear").alias("n_gear"),
+        F.array_join(missing.cast("array<string>"), ",").alias("missing_classes"),
+        (F.size(missing) == 0).alias("compliant"),
+    )
+    return workspace.write("gear_findings", findings)
+
+
 def read_boxes(data_dir: str, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """The detected and the true boxes of the ``site`` folder. Malformed lines are set aside."""
     lines = numbered_lines(landing_files(workspace.spark, data_dir, "site", _BOX_FILE))

@@ -14,7 +14,7 @@ from tabulark.functions.splits import SEED, is_train, uniform_draw
 from tabulark.operators.cleaning import split_by_problem
 from tabulark.operators.joins import lookup_join
 from tabulark.operators.ordering import running_sums
-from tabulark.operators.pictures import PICTURE, as_cells, decode_pictures, map_pictures
+from tabulark.operators.pictures import PICTURE, as_cells, decode_pictures, map_pictures, own_size
 from tabulark.runtime import at_once, checkpoint, collect_bounded, literal_table
 from tabulark.sources.landing import landing_files
 from tabulark.sources.workspace import Workspace
@@ -39,7 +39,7 @@ class Leaves(NamedTuple):
 def image_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each readable leaf picture's class, size and split. Unreadable files are quarantined."""
     leaves = scan_leaves(data_dir, Workspace(spark, out_dir), keep_pixels=False)
-    return leaves.pictures.select("file_path", *_CLASS, "width", "height", "split")
+    return leaves.pictures.select("file_path", *_CLASS, *own_size(), "split")
 
 
 def image_preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +85,7 @@ def scan_leaves(data_dir: str, workspace: Workspace, keep_pixels: bool = True) -
     Only paths are sorted; each class's first training path then travels to the pictures.
     """
     spark = workspace.spark
-    decoded = decode_pictures(landing_files(spark, data_dir, "leaves", _PICTURE_NAME))
+    decoded = decode_pictures(landing_files(spark, data_dir, "leaves", _PICTURE_NAME), SIDE)
     pictures, unreadable = split_by_problem(
         checkpoint(decoded if keep_pixels else decoded.drop("pixels"))
     )
@@ -116,10 +116,10 @@ def draw_variants(pictures: DataFrame, seed: int = SEED, epochs: int = EPOCHS) -
     )
 
 
-def make_variant(picture: np.ndarray, draws: dict, stride: int = 1) -> np.ndarray:
-    """The resized picture, mirrored and then turned as drawn; every ``stride``-th pixel of it."""
+def make_variant(picture: np.ndarray, draws: dict) -> np.ndarray:
+    """The resized picture, mirrored and then turned as drawn."""
     resized = resize_nearest(picture, SIDE)
-    return rotate(resized[:, ::-1] if draws["flipped"] else resized, draws["angle"], stride)
+    return rotate(resized[:, ::-1] if draws["flipped"] else resized, draws["angle"])
 
 
 def _first_training_paths(pictures: DataFrame) -> DataFrame:

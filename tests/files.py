@@ -79,9 +79,13 @@ def png(
         lines = [_pack(row.ravel(), depth) for row in rows if row.size]
         for above, line in zip([None, *lines], lines):
             stored += _filter(next(kinds), line, above, max(1, channels * depth // 8))
+    return png_file((width, height, depth, colour, 0, 0, interlaced), stored, palette)
 
+
+def png_file(header: Sequence[int], stored: bytes, palette: np.ndarray | None = None) -> bytes:
+    """A PNG file of the seven header fields and the filtered lines."""
     data = zlib.compress(stored)
-    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlaced))]
+    chunks = [(b"IHDR", struct.pack(">IIBBBBB", *header))]
     chunks += [] if palette is None else [(b"PLTE", palette.tobytes())]
     chunks += [(b"IDAT", data[:5]), (b"IDAT", data[5:]), (b"IEND", b"")]
     return b"\x89PNG\r\n\x1a\n" + b"".join(

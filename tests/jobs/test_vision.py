@@ -8,9 +8,12 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from tabulark.operators.pictures import PICTURE, as_cells
 from tabulark.plans import vision
-from tabulark.plans.vision.classifier import LEAF_MODEL
-from tests.files import png
+from tabulark.plans.vision.classifier import LEAF_MODEL, _pooled
+from tabulark.plans.vision.pictures import make_variant
+from tabulark.runtime import literal_table
+from tests.files import png, png_file
 from tests.support import assert_rows, delivered, frame, tuples, write_tables
 
 PICTURES = {
@@ -126,7 +129,9 @@ def test_draws_are_even(spark, medium_dir):
     assert 9 < draws.angle.abs().max() <= 10
 
 
-def test_the_classifier_learns_and_is_saved_as_the_next_version(spark, medium_dir, workspace):
+def test_the_classifier_learns_and_its_saved_version_scores_new_files(
+    spark, medium_dir, workspace, tmp_path
+):
     for name in ("7", "notes.h5"):
         workspace.storage.create_text(f"{workspace.location(LEAF_MODEL)}/{name}")
     scores = frame(vision.image_classifier(spark, medium_dir, workspace.folder))
@@ -137,6 +142,33 @@ def test_the_classifier_learns_and_is_saved_as_the_next_version(spark, medium_di
     losses = frame(workspace.read("leaf_losses")).sort_values("step").loss
     assert losses.iloc[-1] < losses.iloc[0] / 2
 
+    leaves = delivered(medium_dir, "leaves/")
+    files = [(f"{at}.PNG", leaves[path]) for at, path in enumerate(scores.file_path)]
+    batch = write_tables(tmp_path, landing_files=[*files, ("a/cut.png", b""), ("a.txt", b"")])
+    answers = vision.image_batch_scoring(spark, batch, workspace.folder).drop("width", "height")
+    same = zip(files, scores.predicted_class, scores.confidence)
+    expected = [(path, "scored", name, confidence) for (path, _), name, confidence in same]
+    assert_rows(answers, [*expected, ("a/cut.png", "unreadable", None, None)])
+    assert workspace.version(LEAF_MODEL) == 8
+    assert workspace.read("picture_answers_quarantine").count() == 1
+
+
+def test_pooling_sees_every_pixel(spark):
+    dotted = np.zeros((256, 256, 3), np.uint8)
+    dotted[::4, ::4] = 255
+    cells = [(*as_cells(picture), False, 0.0) for picture in (dotted, dotted | 255)]
+    pictures = literal_table(spark, cells, f"{PICTURE}, flipped boolean, angle double")
+    assert _pooled(pictures, make_variant).select("features").distinct().count() == 2
+
+
+def test_a_huge_picture_is_read_and_a_false_header_is_not(spark, tmp_path):
+    files = {
+        "leaves/a/huge.png": png_file((10_008, 10_000, 1, 0, 0, 0, 0), bytes(1_252 * 10_000)),
+        "leaves/a/false.png": png_file((2**31 - 1, 2**31 - 1, 8, 2, 0, 0, 0), bytes(99)),
+    }
+    found = vision.image_folder_scan(spark, write_tables(tmp_path, landing_files=files.items()))
+    assert tuples(found) == [("leaves/a/huge.png", "a", 0, 10_008, 10_000, "train")]
+
 
 def test_matches_equal_a_plain_greedy_search(spark, box_dir, workspace):
     assert_rows(
@@ -168,3 +200,30 @@ def test_average_precision_equals_a_walk_over_the_scores(spark, as_at_scale, box
     _, *measures = zip(*expected)
     expected.append(("all", *map(sum, measures[:3]), *map(np.mean, measures[3:])))
     assert_rows(vision.detection_map(spark, box_dir), expected)
+
+
+def test_gear_goes_to_the_nearest_worker_who_holds_its_centre(spark, box_dir):
+    boxes, expected = boxes_in(box_dir, "detections", r" [\d.]+"), []
+    for image in {image for image, _ in boxes}:
+        worn = defaultdict(list)
+        for kind in (1, 2):
+            for _, box, _ in boxes[image, kind]:
+                x, y = (box[0] + box[2]) / 2, (box[1] + box[3]) / 2
+                holders = [
+                    ((x1 + x2 - 2 * x) ** 2 + (y1 + y2 - 2 * y) ** 2, line)
+                    for line, (x1, y1, x2, y2), _ in boxes[image, 0]
+                    if x1 <= x <= x2 and y1 <= y <= y2
+                ]
+                worn[min(holders, default=(0, None))[1]].append(kind)
+        for line, _, score in boxes[image, 0]:
+            missing = ",".join(str(kind) for kind in (1, 2) if kind not in worn[line])
+            expected.append((image, line, float(score), len(worn[line]), missing, not missing))
+    assert len({row[4] for row in expected}) > 1
+    assert_rows(vision.site_gear_compliance(spark, box_dir), expected)
+
+
+def test_gear_on_an_edge_between_two_workers_goes_to_the_first(spark, tmp_path):
+    lines = b"7 16 0 32 16 0.5\n7 0 0 16 16 0.9\n4 15 15 17 17 1\n4 15 15 17 17 1\n4 1 16 2 17 1"
+    data_dir = write_tables(tmp_path, landing_files=[("site/detections/a.txt", lines)])
+    found = vision.site_gear_compliance(spark, data_dir, worker_class=7, gear_classes=[4])
+    assert_rows(found, [("a", 1, 0.5, 2, "", True), ("a", 2, 0.9, 0, "4", False)])
