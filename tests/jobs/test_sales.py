@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tabulark.plans import sales
-from tabulark.plans.sales import sql
+from tabulark.plans.sales import search, sql
 from tabulark.plans.sales.features import (
     FEATURE_TABLE,
     FEATURES,
@@ -17,6 +17,7 @@ from tabulark.plans.sales.features import (
     saved_features,
 )
 from tabulark.plans.sales.training import Experiment
+from tabulark.runtime import literal_table
 from tabulark.sources.workspace import Workspace
 from tests.support import assert_rows, frame, run_sql, sql_frame, tuples, write_tables
 
@@ -101,6 +102,46 @@ def test_forecast_beats_the_mean_and_answers_requests(
     assert (answers.status == np.where(answers.forecast.isna(), "unknown", "ok")).all()
     np.testing.assert_array_equal(answers.forecast_units, np.floor(answers.forecast))
 
+    own = [("a", *map(int, ahead[list(PAIR)].iloc[0])), ("b", -1, -1)]
+    requests = literal_table(spark, own, "caller string, shop_id long, item_id long")
+    answered = sales.sales_forecast_lookup(spark, medium_dir, out_dir, requests)
+    assert_rows(answered.select("caller", "status"), [("a", "ok"), ("b", "unknown")])
+
+
+def test_short_searches_find_that_last_month_repeats(spark, tmp_path, monkeypatch):
+    shorter = {
+        "TREE_DEPTHS": (1, 2),
+        "FOREST_DEPTHS": (2,),
+        "FOREST_TREES": 3,
+        "BOOSTED_DEPTHS": (2,),
+        "BOOSTED_LEAF_SIZES": (10_000, 1),
+        "BOOSTED_SHARES": (1.0,),
+        "FINAL_SETTINGS": {"max_depth": 2, "patience": 2},
+    }
+    for name, value in shorter.items():
+        monkeypatch.setattr(search, name, value)
+    pairs = [(shop, item) for shop in range(2, 6) for item in range(4)]
+    data_dir = write_tables(
+        tmp_path,
+        daily_sales=[(None, at, *pair, 1.0, sum(pair) % 4) for pair in pairs for at in range(34)],
+        product_master=[],
+        forecast_keys=[(at, *pair) for at, pair in enumerate(pairs)],
+    )
+    folders = (data_dir, str(tmp_path / "out"))
+
+    trees = sales.sales_tree_search(spark, *folders).where("model = 'tree'").drop("model")
+    assert_rows(trees, [(1, 480, 16, 0.5, 0.5, False), (2, 480, 16, 0.0, 0.0, True)])
+    boosted = sales.sales_boosted_search(spark, *folders)
+    assert_rows(
+        boosted.select("stage", "min_leaf_rows", "rounds", "val_rmse", "is_best"),
+        [(1, 10_000, 1, 1.25**0.5, False), (1, 1, 1, 0.0, True), (2, 1, 1, 0.0, True)],
+    )
+    used = frame(sales.sales_feature_importance(spark, *folders).where("importance > 0"))
+    assert used.feature.str.contains("_lag_|^q").all()
+    assert list(used.groupby("model").importance.sum()) == pytest.approx([1, 1, 1])
+    board = frame(sales.sales_model_leaderboard(spark, *folders)).sort_values("rank")
+    assert len(board) == 5 and board.val_rmse.is_monotonic_increasing and board.val_rmse.max() < 0.5
+
 
 @pytest.mark.slow
 def test_separate_runs_give_the_same_forecasts(spark, medium_dir, out_dir):
@@ -165,12 +206,12 @@ def test_trees_beat_the_mean_and_rely_on_lags(spark, medium_dir, out_dir, months
 def test_boosted_search_resumes_at_its_second_stage(
     spark, medium_dir, out_dir, mean_rmse, monkeypatch
 ):
-    search = Experiment.search
+    run_search = Experiment.search
 
     def stop_before_sampling(experiment, name, *arguments):
         if name == "boosted_sampling":
             raise InterruptedError
-        return search(experiment, name, *arguments)
+        return run_search(experiment, name, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Experiment, "search", stop_before_sampling)
