@@ -3,6 +3,7 @@
 from tabulark.plans.reviews.analysis import (
     sentiment_attribution_global,
     sentiment_attribution_rows,
+    sentiment_feature_selection,
     sentiment_model_comparison,
     sentiment_score_curves,
     sentiment_term_weights,
@@ -33,6 +34,7 @@ __all__ = [
     "review_word_weights",
     "sentiment_attribution_global",
     "sentiment_attribution_rows",
+    "sentiment_feature_selection",
     "sentiment_model_comparison",
     "sentiment_score_curves",
     "sentiment_term_weights",

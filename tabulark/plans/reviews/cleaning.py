@@ -45,12 +45,11 @@ def review_clean_text(
 def review_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned review with its nouns reduced to their lemmas, and how many words changed."""
     cleaned = review_clean_text(spark, data_dir).select(KEY, words("clean_text").alias("words"))
-    changed = F.array_remove(F.zip_with("words", "lemmas", lambda old, new: old != new), False)
     return lemmatize(cleaned, KEY, read_lexicon(spark, data_dir)).select(
         KEY,
         F.array_join("lemmas", " ").alias("lemma_text"),
-        F.size("words").alias("n_words"),
-        F.size(changed).alias("n_changed"),
+        F.size("lemmas").alias("n_words"),
+        "n_changed",
     )
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tabulark.functions.splits import ONE_PERCENT, holdout_split, is_train
 from tabulark.ml import classifiers
 from tabulark.ml.stages import chain
-from tabulark.ml.text import TextCleaner
+from tabulark.ml.text import LemmaTokenizer, TextCleaner
+from tabulark.operators.lexicon import entries_for
 from tabulark.operators.metrics import binary_report, confusion_matrix
-from tabulark.plans.reviews.cleaning import KEY, read_reviews
-from tabulark.plans.reviews.vectors import Corpus, lemma_tokenizer, split_reviews
+from tabulark.plans.reviews.cleaning import KEY, read_lexicon, read_reviews
+from tabulark.plans.reviews.vectors import Corpus, lemmatized, split_reviews, tokenized
 from tabulark.sources.workspace import Workspace
 from tabulark.streaming.sinks import append_stream
 from tabulark.streaming.sources import read_table_stream
@@ -68,11 +69,18 @@ def train_sentiment_model(
     """Save cleaning, lexicon, vocabulary and logistic weights as one model that takes raw text.
 
     A ``cleaner`` of the caller's makes ``clean_text`` of ``text``, and a ``tokenizer`` makes
-    ``tokens`` of that. Any transformer that can be saved will do.
+    ``tokens`` of that. Any transformer that can be saved will do. Otherwise the lexicon is saved
+    as a table, and the model carries just the entries that bear on its vocabulary.
     """
     cleaner = cleaner or TextCleaner()
-    tokenizer = tokenizer or lemma_tokenizer(workspace.spark, data_dir)
-    corpus = Corpus.fit(split_reviews(workspace.spark, data_dir, ONE_PERCENT, cleaner), tokenizer)
+    reviews = split_reviews(workspace.spark, data_dir, ONE_PERCENT, cleaner)
+    if tokenizer:
+        corpus = Corpus.fit(tokenized(reviews, tokenizer))
+    else:
+        lexicon = workspace.write("sentiment_lexicon", read_lexicon(workspace.spark, data_dir))
+        corpus = Corpus.fit(lemmatized(reviews, lexicon))
+        known_words = (word for term in corpus.vocabulary.terms for word in term.split(" "))
+        tokenizer = LemmaTokenizer(entries_for(lexicon, known_words))
     vectorizer = corpus.vocabulary.tfidf()
     classifier = classifiers.logistic().fit(corpus.examples(vectorizer).where(is_train()))
     return workspace.save_model(SENTIMENT_MODEL, chain(cleaner, tokenizer, vectorizer, classifier))

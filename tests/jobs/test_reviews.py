@@ -6,9 +6,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import RegexTokenizer, SQLTransformer
 
+from tabulark.ml import classifiers
 from tabulark.plans import reviews
 from tabulark.plans.reviews import sql
-from tabulark.plans.reviews.sentiment import SENTIMENT_MODEL, label_reviews
+from tabulark.plans.reviews.sentiment import SENTIMENT_MODEL, label_reviews, train_sentiment_model
 from tabulark.sources.tables import read_table
 from tests.support import (
     assert_rows,
@@ -59,11 +60,16 @@ def test_stop_words_and_rewrites_are_parameters(spark, tmp_path):
 def test_term_weights_are_those_of_the_exact_minimiser(spark, medium_dir, labelled):
     cells, is_train = sql_frame(sql.REVIEW_COUNT_VECTORS, medium_dir), labelled.draw >= "4d"
     models = frame(reviews.sentiment_term_weights(spark, medium_dir)).groupby(["n", "weighting"])
-    assert len(models) == 6
+    ranking = frame(reviews.sentiment_feature_selection(spark, medium_dir)).sort_values("rank")
+    assert len(models) == len(ranking) == 6 and ranking.n_correct.is_monotonic_decreasing
     for (n, weighting), found in models:
         x = densify(cells[cells.n == n], "occurrences", labelled)
         x = tfidf(x, is_train) if weighting == "tfidf" else x
-        weights, _ = exact_logistic(x[is_train].to_numpy(), labelled.label[is_train].to_numpy())
+        weights, bias = exact_logistic(x[is_train].to_numpy(), labelled.label[is_train].to_numpy())
+        lead = (x[~is_train] @ weights + bias) * (2 * labelled.label[~is_train] - 1)
+        judged = ranking.set_index(["n", "weighting"]).loc[n, weighting]
+        assert (lead > 0.05).sum() <= judged.n_correct <= (lead > -0.05).sum()
+        assert (judged.n_terms, judged.n_test) == (len(weights), len(lead))
         np.testing.assert_allclose(found.set_index("term").weight[x.columns], weights, atol=0.01)
         assert found.sort_values("rank").weight.abs().is_monotonic_decreasing
 
@@ -123,6 +129,8 @@ def test_the_saved_model_scores_raw_text_in_batches_and_streams(
     assert list(scores.split == "train") == list(is_train)
     assert (scores.predicted == scores.label).mean() >= 0.85
     assert frame(workspace.read("sentiment_confusion")).n.sum() == (~is_train).sum()
+    right = (scores.predicted == scores.label)[scores.split == "test"].mean()
+    assert workspace.read("sentiment_quality").first().accuracy == pytest.approx(right)
 
     streamed = reviews.stream_sentiment_scoring(spark, medium_dir, workspace.folder)
     assert workspace.version(SENTIMENT_MODEL) == 1
@@ -150,12 +158,30 @@ def test_one_sided_training_leaves_nothing_to_explain(spark, tmp_path):
     rows = [(at, "great fun film", 9, None) for at in range(40)]
     data_dir = write_tables(tmp_path, movie_reviews=rows, landing_files=[])
     assert reviews.sentiment_term_weights(spark, data_dir).isEmpty()
+    assert reviews.sentiment_feature_selection(spark, data_dir).isEmpty()
     assert reviews.sentiment_attribution_global(spark, data_dir).isEmpty()
     assert reviews.sentiment_attribution_rows(spark, data_dir).isEmpty()
 
 
-@pytest.mark.slow
-def test_five_classifiers_separate_held_out_reviews(spark, medium_dir, labelled):
+def test_a_huge_lexicon_is_joined_and_only_what_matters_is_saved(spark, tmp_path, workspace):
+    # Reviews and a lexicon made up for the test.
+    rows = [(at, "gems" if at % 2 else "duds", 9 if at % 2 else 1, None) for at in range(60)]
+    entries = "".join(f"x{at} y{at}\n" for at in range(500_001)) + "gems gem\njewels gem\ngem stone"
+    files = [("lexicon/nouns.txt", entries.encode())]
+    data_dir = write_tables(tmp_path, movie_reviews=rows, landing_files=files)
+    train_sentiment_model(data_dir, workspace)
+    saved = workspace.load_model(SENTIMENT_MODEL).stages[1].getOrDefault("lexicon")
+    assert saved == {"gems": "gem", "jewels": "gem", "gem": "stone"}
+
+
+@pytest.mark.parametrize("n_trees", [8, pytest.param(100, marks=pytest.mark.slow)])
+def test_five_classifiers_separate_held_out_reviews(
+    spark, medium_dir, labelled, monkeypatch, n_trees
+):
+    boost, forest = classifiers.adaboost, classifiers.random_forest
+    fewer = {"n_trees": n_trees}
+    monkeypatch.setattr(classifiers, "adaboost", lambda **given: boost(**given | fewer))
+    monkeypatch.setattr(classifiers, "random_forest", lambda: forest(n_trees))
     report = frame(reviews.sentiment_model_comparison(spark, medium_dir))
     assert (report.n == report[["tp", "fp", "fn", "tn"]].sum(axis=1)).all()
     assert set(report.groupby("model").n.sum()) == {len(labelled)}

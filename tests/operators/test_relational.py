@@ -62,7 +62,7 @@ def test_listed_and_unlisted_rows_are_the_input(spark):
 
 
 def test_a_grid_of_several_blocks_has_each_combination_once(spark):
-    grid = joins.complete_grid(spark.range(3).toDF("a"), spark.range(2_500).toDF("b"), 2_500)
+    grid = joins.complete_grid(spark.range(3).toDF("a"), spark.range(2_500).toDF("b"), 3, 2_500)
     assert sorted(tuples(grid)) == list(product(range(3), range(2_500)))
 
 
@@ -138,8 +138,7 @@ def test_a_pivot_averages_transposes_and_refuses_unbounded_keys(spark):
         reshape.pivot(spark.range(reshape.MAX_PIVOT_COLUMNS + 1), [], "id", F.count("id"))
 
 
-@pytest.mark.parametrize("embedded_words", [100, 1])
-def test_small_and_large_lexicons_give_the_same_lemmas(spark, embedded_words):
+def test_words_are_replaced_once_by_their_shortest_lemma(spark):
     lines = [
         "leaves leave",
         "leaves leaf",
@@ -152,5 +151,20 @@ def test_small_and_large_lexicons_give_the_same_lemmas(spark, embedded_words):
     entries = lexicon.parse_lexicon(literal_table(spark, zip(lines), "line string"))
     texts = [(1, ["leaves", "mice", "bases", "leaves"]), (2, [])]
     documents = literal_table(spark, texts, "id int, words array<string>")
-    found = lexicon.lemmatize(documents, "id", entries, embedded_words).drop("words")
-    assert_rows(found, [(1, ["leaf", "mice", "base", "leaf"]), (2, [])])
+    found = lexicon.lemmatize(documents, "id", entries)
+    assert_rows(found, [(1, ["leaf", "mice", "base", "leaf"], 3), (2, [], 0)])
+
+
+@pytest.mark.parametrize(("n_items", "n_shops"), [(20, 20_000), (20_000, 20)])
+def test_a_grid_is_expanded_evenly_over_many_tasks(spark, n_items, n_shops):
+    items, shops = spark.range(n_items, numPartitions=1), spark.range(n_shops, numPartitions=1)
+    grid = joins.complete_grid(items.toDF("a"), shops.toDF("b"), n_items, n_shops, 25_000)
+    per_task = [n for _, n in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(per_task), sum(per_task)) == (16, 400_000) and max(per_task) < 3 * 25_000
+
+
+def test_a_multiplying_join_spreads_one_keys_output(spark, as_at_scale):
+    left, right = (spark.range(300).selectExpr("id div 300 AS key", f"id AS {n}") for n in "ab")
+    joined = joins.multiplying_join(left, right, "key", left_per_part=5)
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == joined.distinct().count() == 90_000 and max(per_task) < 30_000
