@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,17 +47,16 @@ def flag(value: ColumnOrName, level: object = "yes") -> Column:
     return column(value).eqNullSafe(level).cast("int")
 
 
-def one_hot(levels: Mapping[str, Sequence[str]], drop_first: bool = True) -> dict[str, Column]:
-    """A ``<column>_<level>`` flag per level. Without the first, the flags are not collinear.
+def one_hot(levels: Iterable[Sequence[str]]) -> list[Column]:
+    """A ``<column>_<level>`` flag for each pair of a column and a level.
 
     Spark ignores case in column names, so a name that is taken in another case gets a ``_`` more.
     """
-    flags, taken = {}, set()
-    for name, known in levels.items():
-        for level in known[1:] if drop_first else known:
-            flag_name = f"{name}_{level}"
-            while flag_name.upper().lower() in taken:
-                flag_name += "_"
-            taken.add(flag_name.upper().lower())
-            flags[flag_name] = flag(name, level)
+    flags, taken = [], set()
+    for name, level in levels:
+        flag_name = f"{name}_{level}"
+        while flag_name.upper().lower() in taken:
+            flag_name += "_"
+        taken.add(flag_name.upper().lower())
+        flags.append(flag(name, level).alias(flag_name))
     return flags

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReader, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.columns import column, columns, literal_array, quoted
+from tabulark.functions.columns import columns, quoted
 from tabulark.ml.stages import Stage, setting
 from tabulark.operators.cleaning import Fences, drop_outliers, fill_nulls
-from tabulark.operators.profiling import column_levels
+from tabulark.operators.profiling import column_levels, with_codes
 from tabulark.runtime import checkpoint, task_count
 
 _VALUES_PER_TRAINING_TASK = 8_000_000
@@ -31,23 +32,46 @@ class OutlierFilter(Stage):
 
     fences = setting("fences", "the lowest and highest ordinary value of each column")
 
+    def by_column(self) -> dict[str, Fences]:
+        """The fences of each column."""
+        return {name: Fences(*pair) for name, pair in self.getOrDefault(self.fences).items()}
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        fences = self.getOrDefault(self.fences)
-        return drop_outliers(dataset, {name: Fences(*pair) for name, pair in fences.items()})
+        return drop_outliers(dataset, self.by_column())
 
 
 class LabelEncoder(Stage):
-    """Replaces each category by its position among known levels; an unknown one becomes null."""
+    """Replaces each category by its code in a table of ``levels``; an unknown one becomes null."""
+
+    names = setting("names", "the categorical columns")
+    n_levels = setting("n_levels", "the number of rows in the table of levels")
+    levels: DataFrame
+
+    def write(self) -> MLWriter:
+        """A writer that keeps the levels as Parquet beside the settings."""
+        return _EncoderWriter(self)
 
-    levels = setting("levels", "the levels of each column, in the order of their codes")
+    @classmethod
+    def read(cls) -> MLReader:
+        """A reader for what :meth:`write` saves."""
+        return _EncoderReader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        def code(name: str, known: list[str]) -> Column:
-            position = F.array_position(literal_array(known, "string"), column(name))
-            return (F.nullif(position, F.lit(0)) - 1).cast("int")
+        names, n_levels = self.getOrDefault(self.names), self.getOrDefault(self.n_levels)
+        return with_codes(dataset, names, self.levels, n_levels)
+
+
+class _EncoderWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.levels.write.parquet(f"{path}/levels")
+
 
-        levels = self.getOrDefault(self.levels)
-        return dataset.withColumns({name: code(name, known) for name, known in levels.items()})
+class _EncoderReader(DefaultParamsReader):
+    def load(self, path: str) -> LabelEncoder:
+        encoder = super().load(path)
+        encoder.levels = self.sparkSession.read.parquet(f"{path}/levels")
+        return encoder
 
 
 class Rescaler(Stage):
@@ -75,7 +99,10 @@ class Assembler(Stage):
 
 def fit_label_encoder(df: DataFrame, names: Sequence[str]) -> LabelEncoder:
     """Codes from 0 for each column's values, in code point order."""
-    return LabelEncoder(levels=column_levels(df, names))
+    levels = column_levels(df, names)
+    encoder = LabelEncoder(names=list(names), n_levels=levels.count())
+    encoder.levels = levels
+    return encoder
 
 
 def fit_standard_scaler(df: DataFrame, names: Sequence[str]) -> Rescaler:

@@ -4,15 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.operators.blocks import Blocks
-from tabulark.operators.histories import BROADCAST_ITEMS, Histories, index_histories
 from tabulark.operators.joins import lookup_join
-from tabulark.runtime import at_once, cached, checkpoint
+from tabulark.runtime import cached, checkpoint
 
 SWEEPS = 10
 
@@ -35,55 +31,22 @@ class Baselines(NamedTuple):
         return _without(_without(centred, self.items), self.users)
 
 
-def fit_baselines(
-    entries: DataFrame, sweeps: int = SWEEPS, broadcast_items: int = BROADCAST_ITEMS
-) -> Baselines:
+def fit_baselines(entries: DataFrame, sweeps: int = SWEEPS) -> Baselines:
     """Estimate the items' and then the users' biases, each given the other's, ``sweeps`` times.
 
-    ``entries`` is a stored table with one ``value`` per ``user`` and ``item``. Up to
-    ``broadcast_items`` items, their biases travel to the users' histories and a sweep shuffles
-    nothing. Beyond that, both kinds of bias stay in tables and are joined.
+    ``entries`` is a stored table with one ``value`` per ``user`` and ``item``. Both kinds of bias
+    stay in tables, however many there are.
     """
-    mean, histories = at_once(
-        entries.sparkSession,
-        lambda: entries.agg(F.avg("value")).first()[0],
-        lambda: index_histories(entries, broadcast_items),
-    )
-    centred = entries.withColumn("value", F.col("value") - mean)
-    items = _by_histories(histories, mean, sweeps) if histories else _by_joins(centred, sweeps)
-    return Baselines(mean, _biases(_without(centred, items), "user"), items)
-
-
-def _by_joins(centred: DataFrame, sweeps: int) -> DataFrame:
-    items = _biases(centred, "item")
-    for sweeps_left in reversed(range(sweeps - 1)):
-        items = _biases(_without(centred, _biases(_without(centred, items), "user")), "item")
-        if sweeps_left % _SWEEPS_PER_CHECKPOINT == 0:
-            items = checkpoint(items)
-    return items
-
-
-def _by_histories(histories: Histories, mean: float, sweeps: int) -> DataFrame:
-    width = len(histories.items)
-
-    def item_totals(batch: pa.RecordBatch, item_bias: np.ndarray | None) -> np.ndarray:
-        sizes = batch["positions"].value_lengths().to_numpy()
-        user, item = np.repeat(
-            np.arange(len(batch)), sizes
-        ), batch["positions"].flatten().to_numpy()
-        excess = batch["values"].flatten().to_numpy() - mean
-        if item_bias is not None:
-            user_bias = np.bincount(user, excess - item_bias[item]) / (DAMPING["user"] + sizes)
-            excess -= user_bias[user]
-        return np.stack([np.bincount(item, minlength=width), np.bincount(item, excess, width)])
-
-    blocks, bias = Blocks.of(histories.rows), None
-    with cached(blocks.table):
-        for _ in range(sweeps):
-            counts, totals = blocks.sum(item_totals, bias).reshape(2, width)
-            bias = totals / (DAMPING["item"] + counts)
-    fits = zip(counts.astype(int).tolist(), bias.tolist())
-    return histories.per_item(fits, "fit struct<n: bigint, bias: double>").select("item", "fit.*")
+    counts = F.count_distinct("user"), F.count_distinct("item")
+    mean, n_users, n_items = entries.agg(F.avg("value"), *counts).first()
+    with cached(entries.withColumn("value", F.col("value") - mean)) as centred:
+        items = _biases(centred, "item")
+        for sweeps_left in reversed(range(sweeps - 1)):
+            users = _biases(_without(centred, items, n_items), "user")
+            items = _biases(_without(centred, users, n_users), "item")
+            if sweeps_left % _SWEEPS_PER_CHECKPOINT == 0:
+                items = checkpoint(items)
+    return Baselines(mean, _biases(_without(centred, items, n_items), "user"), items)
 
 
 def _biases(entries: DataFrame, side: str) -> DataFrame:
@@ -91,6 +54,6 @@ def _biases(entries: DataFrame, side: str) -> DataFrame:
     return entries.groupBy(side).agg(F.count("*").alias("n"), bias.alias("bias"))
 
 
-def _without(entries: DataFrame, biases: DataFrame) -> DataFrame:
-    joined = lookup_join(entries, biases, biases.columns[0])
+def _without(entries: DataFrame, biases: DataFrame, count: int | None = None) -> DataFrame:
+    joined = lookup_join(entries, biases, biases.columns[0], lookup_rows=count)
     return joined.select("user", "item", (F.col("value") - F.col("bias")).alias("value"))

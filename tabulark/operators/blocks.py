@@ -1,4 +1,4 @@
-"""Sums of fixed-size arrays that tasks compute from Arrow batches, in one pass or in many."""
+"""Totals that tasks compute from Arrow batches, in one pass or in many."""
 
 from __future__ import annotations
 
@@ -8,75 +8,50 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql import functions as F
 
 from tabulark.runtime import checkpoint
 
-FAN_IN = 16
+_FAN_IN = 16
 
-_BLOCK = StructType([StructField("block", BinaryType())])
+# The numbers of the cells to which anything was added, and their totals.
+SparseSums = tuple[np.ndarray, np.ndarray]
 
-Change = Callable[[pa.RecordBatch], pa.RecordBatch]
 
+def sparse_sums(cells: np.ndarray, amounts: np.ndarray) -> SparseSums:
+    """Add each amount to its cell."""
+    distinct, slots = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(slots, amounts)
 
-def sum_batches(
-    df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], fan_in: int = FAN_IN
-) -> np.ndarray:
-    """The flat sum of the equally long arrays that ``measure`` gives; empty without rows.
 
-    Partial sums are merged in stages, so no process receives more than ``fan_in`` of them.
-    """
-    partials, tasks = _sum_per_task(df, measure), df.rdd.getNumPartitions()
-    while tasks > fan_in:
-        tasks = math.ceil(tasks / fan_in)
-        partials = _sum_per_task(partials.repartition(tasks), _merge)
-    totals = [np.frombuffer(row.block) for row in partials.collect()]
-    return sum(totals) if totals else np.zeros(0)
+def sum_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The flat sum of the equally long arrays that ``measure`` gives; empty without rows."""
 
-
-class Blocks:
-    """A checkpointed ``table`` with one batch per row, so that repeated passes convert no rows."""
-
-    def __init__(self, packed: DataFrame):
-        self.table = checkpoint(packed)
-
-    @classmethod
-    def of(cls, df: DataFrame, change: Change = lambda batch: batch) -> Blocks:
-        """Store a table's rows, each batch as ``change`` leaves it."""
-        return cls(df.mapInArrow(lambda batches: map(_pack, map(change, batches)), _BLOCK))
-
-    def changed(self, change: Change) -> Blocks:
-        """Store each batch as ``change`` leaves it."""
-
-        def repack(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_pack(change(batch)) for rows in stored for batch in _unpack(rows))
-
-        return Blocks(self.table.mapInArrow(repack, _BLOCK))
-
-    def sum(self, measure: Callable[..., np.ndarray], *arguments: object) -> np.ndarray:
-        """:func:`sum_batches` of ``measure(batch, *arguments)`` over the stored batches."""
-        return sum_batches(
-            self.table, lambda rows: sum(measure(batch, *arguments) for batch in _unpack(rows))
-        )
-
-
-def _sum_per_task(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(measure, batches))
         if isinstance(total, np.ndarray):
-            yield pa.record_batch({"block": [total.astype(float, copy=False).tobytes()]})
+            yield pa.record_batch({"at": np.arange(total.size), "sum": total.ravel().astype(float)})
+
+    totals = df.mapInArrow(add_up, "at long, sum double").groupBy("at").agg(F.sum("sum"))
+    return totals.toArrow().sort_by("at").column(1).to_numpy()
+
 
-    return df.mapInArrow(add_up, _BLOCK)
+def store_batches(df: DataFrame, prepare: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """A stored table with one prepared ``batch`` per row, so that many passes convert no rows."""
 
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        stream = batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
+        return pa.record_batch({"batch": [stream]})
 
-def _merge(partials: pa.RecordBatch) -> np.ndarray:
-    return sum(map(np.frombuffer, partials["block"].to_pylist()))
+    return checkpoint(df.mapInArrow(lambda rows: map(pack, map(prepare, rows)), "batch binary"))
 
 
-def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-    stream = batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
-    return pa.record_batch({"block": [stream]})
+def sum_stored(stored: DataFrame, measure: Callable[[pa.RecordBatch], SparseSums]) -> SparseSums:
+    """The sums that ``measure`` gives for the batches of :func:`store_batches`."""
+    parts = stored.rdd.map(lambda row: measure(pa.ipc.open_stream(row.batch).read_next_batch()))
+    depth = max(1, math.ceil(math.log(parts.getNumPartitions() or 1, _FAN_IN)))
+    return parts.treeAggregate((np.zeros(0, dtype=int), np.zeros(0)), _plus, _plus, depth)
 
 
-def _unpack(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (pa.ipc.open_stream(block.as_buffer()).read_next_batch() for block in rows["block"])
+def _plus(left: SparseSums, right: SparseSums) -> SparseSums:
+    return sparse_sums(*map(np.concatenate, zip(left, right))) if len(left[0]) else right

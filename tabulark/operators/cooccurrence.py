@@ -2,13 +2,13 @@
 
 Short histories are combined within themselves, which costs a bounded amount per row, and are
 summed before the shuffle. A long history is never expanded on its own account, because a pair
-needs a second user: it only adds to pairs that short histories produced, and is combined, in
-tiles, where it overlaps another long history.
+needs a second user: it is combined, in tiles, only where it overlaps a still longer history, and
+otherwise just adds to the pairs that shorter histories produced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.numeric import ceil_div, or_zero
@@ -57,41 +57,52 @@ def _within_histories(entries: DataFrame, pairs: float) -> DataFrame:
 
 
 def _add_long_histories(sums: DataFrame, long: DataFrame, tile_side: int) -> DataFrame:
-    long = checkpoint(with_group_aggregates(long, ["item"], {"is_shared": F.count("*") > 1}))
-    shared, sole = long.where("is_shared"), long.where(~F.col("is_shared"))
+    sized = with_group_aggregates(long, ["user"], {"size": F.count("*")})
+    longest = F.max(F.struct("size", "user"))["user"]
+    long = checkpoint(with_group_aggregates(sized, ["item"], {"longest": longest}).drop("size"))
+    is_longest = F.col("user") == F.col("longest")
+    leading, shared = long.where(is_longest), long.where(~is_longest)
 
     def side(entries: DataFrame, name: str) -> DataFrame:
         return entries.select("user", "item", "value").toDF("user", f"item_{name}", name)
 
-    # An item in just one long history names the only long history that can hold a pair with it.
-    known = sums.select(*_PAIR)
-    by_first = lookup_join(known, side(sole, "a"), "item_a")
-    by_second = lookup_join(known, side(sole, "b"), "item_b")
+    # All that a pair can now lack is its longest history, if that is the longest of either item.
+    sums = checkpoint(_merge(sums, _in_tiles(shared, tile_side)))
+    by_first = lookup_join(sums.select(*_PAIR), side(leading, "a"), "item_a")
+    by_second = lookup_join(sums.select(*_PAIR), side(leading, "b"), "item_b")
     additions = [
         lookup_join(by_first, side(long, "b"), ["user", "item_b"]),
         lookup_join(by_second, side(shared, "a"), ["user", "item_a"]),
-        _in_tiles(shared, tile_side),
     ]
-    merged = sums.unionByName(_sum_pairs(stack(additions)))
+    return _merge(sums, stack(additions))
+
+
+def _merge(sums: DataFrame, pairs: DataFrame) -> DataFrame:
+    merged = sums.unionByName(_sum_pairs(pairs))
     return merged.groupBy(*_PAIR).agg(*[F.sum(name).alias(name) for name in _SUMS])
 
 
 def _in_tiles(entries: DataFrame, tile_side: int) -> DataFrame:
-    """Combine histories part by part, each two parts of one meeting in a task of their own."""
+    """Combine histories part by part; each two parts of one meet once, in a tile of their own."""
     sized = checkpoint(with_group_aggregates(entries, ["user"], {"size": F.count("*")}))
-    pairs = sized.agg(or_zero(F.sum("size"))).first()[0]
+    pairs = sized.agg(or_zero(F.sum("size"))).first()[0] / 2
     tasks, tile = task_count(entries.sparkSession, pairs, _PAIRS_PER_TASK), ["user", "i", "j"]
     parts = (
         sized.withColumn("parts", ceil_div("size", F.lit(tile_side)))
         .groupBy("user", "parts", F.pmod(F.xxhash64("item"), "parts").alias("part"))
         .agg(F.collect_list(F.struct("item", "value")).alias("entries"))
-        .select("user", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "entries")
     )
-    firsts = parts.toDF("user", "i", "j", "a").repartition(tasks, *tile)
-    seconds = parts.toDF("user", "j", "i", "b").repartition(tasks, *tile)
+
+    def sent_to(first: Column, last: Column, *names: str) -> DataFrame:
+        copies = parts.select("user", "part", F.explode(F.sequence(first, last)), "entries")
+        return copies.toDF("user", *names).repartition(tasks, *tile)
+
+    firsts = sent_to(F.col("part"), F.col("parts") - 1, "i", "j", "a")
+    seconds = sent_to(F.lit(0), F.col("part"), "j", "i", "b")
     met = firsts.join(seconds.hint("merge"), tile)
     combined = met.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
-    return _flatten(combined).where(F.col("item_a") < F.col("item_b"))
+    once = combined.where((F.col("i") < F.col("j")) | (F.col("a.item") < F.col("b.item")))
+    return _flatten(once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def _flatten(pairs: DataFrame) -> DataFrame:

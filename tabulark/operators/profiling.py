@@ -9,16 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.coding import first_that_applies
-from tabulark.functions.columns import column, literal_array, quoted
+from tabulark.functions.columns import column, columns, literal_array, quoted
 from tabulark.functions.numeric import or_zero, percent
 from tabulark.functions.parsing import NUMBER, WHOLE_NUMBER, matches, parse_number, parse_whole
-from tabulark.operators.joins import with_group_aggregates
-from tabulark.operators.ordering import top_k
+from tabulark.operators.joins import lookup_join, with_group_aggregates
+from tabulark.operators.ordering import running_sums, top_k
 from tabulark.operators.quantiles import QUARTILES, column_quantiles
 from tabulark.operators.reshape import melt, numeric_columns, stack, text_columns
-from tabulark.runtime import collect_bounded, literal_table
-
-MAX_LEVELS = 10_000
+from tabulark.runtime import checkpoint, literal_table
 
 Measures = Callable[[str], Mapping[str, Column]]
 
@@ -154,13 +152,25 @@ def value_shares(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def column_levels(df: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct non-null values of categorical columns, in code point order."""
-    cells = melt(df, names, "string").dropna().distinct()
-    levels = {name: [] for name in names}
-    for name, value in sorted(collect_bounded(cells, MAX_LEVELS, "categories to encode")):
-        levels[name].append(value)
-    return levels
+def column_levels(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A stored table of each ``column_name``'s non-null ``value``s with their ``code``.
+
+    Codes count from 0 in code point order. No process ever holds all values of a column.
+    """
+    cells = melt(df, names, "string").dropna().distinct().withColumn("n", F.lit(1))
+    counted = running_sums(cells, ["value"], ["n"], by=["column_name"])
+    code = (F.col("running_n") - 1).cast("int").alias("code")
+    return checkpoint(counted.select("column_name", "value", code))
+
+
+def with_codes(df: DataFrame, names: Sequence[str], levels: DataFrame, n_levels: int) -> DataFrame:
+    """Replace categories by their codes in :func:`column_levels`; an unknown one becomes null."""
+    layout = columns(df.columns)
+    for name in names:
+        own = levels.where(F.col("column_name") == name).select("value", "code").toDF(name, "_code")
+        coded = lookup_join(df, own, name, "left", lookup_rows=n_levels)
+        df = coded.withColumn(name, F.col("_code")).select(layout)
+    return df
 
 
 def _sample_skewness(value: Column, n: int) -> Column:

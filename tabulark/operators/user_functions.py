@@ -5,15 +5,16 @@ Built-in expressions are much faster; use these for logic that they cannot state
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from tabulark.functions.columns import ColumnOrName, column, columns
 from tabulark.operators.joins import lookup_join
@@ -37,38 +38,38 @@ def map_rows(names: Sequence[str], function: Callable, data_type: str) -> Column
     return map_values(row, lambda cells: function(SimpleNamespace(**cells)), data_type)
 
 
-def sum_over_groups(
-    df: DataFrame, by: Sequence[str], **totals: Callable[[pd.DataFrame], float]
-) -> DataFrame:
-    """Per group, the totals that the caller's functions give for its rows as a pandas frame.
+class GroupMeasure(NamedTuple):
+    """A caller's number for each row of a pandas frame, and the aggregate that merges a group's.
 
-    A function sees a group in pieces and Spark adds up the results, so no group has to fit in a
-    task. It must therefore be additive, such as a count or a sum of anything computed per row.
+    Aggregates such as ``F.sum``, ``F.avg``, ``F.min`` and ``F.max`` merge partial results,
+    so no group has to fit in a task and the answer does not depend on how the rows are divided.
     """
-    schema = StructType([df.schema[name] for name in by])
-    for name in totals:
-        schema.add(name, "double")
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch).select(by).append_column("_row", [range(len(batch))])
-            pieces = keys.group_by(by, use_threads=False).aggregate([("_row", "list")])
-            frames = [batch.take(rows).to_pandas() for rows in pieces["_row_list"].to_pylist()]
-            for name, total in totals.items():
-                pieces = pieces.append_column(name, [[float(total(frame)) for frame in frames]])
-            yield from pieces.select(schema.names).to_batches()
+    per_row: Callable[[pd.DataFrame], pd.Series]
+    merge: Callable[[Column], Column]
 
-    partial = df.mapInArrow(measure, schema)
-    return partial.groupBy(*columns(by)).agg(*[F.sum(column(name)).alias(name) for name in totals])
+    def over(self, df: DataFrame) -> Column:
+        """The measure as an aggregate of the rows of ``df``."""
+        numbers = F.pandas_udf(lambda rows: self.per_row(rows).astype(float), "double")
+        return self.merge(numbers(F.struct(*columns(df.columns))))
 
 
 def filter_groups(
     df: DataFrame,
     by: Sequence[str],
-    totals: Mapping[str, Callable[[pd.DataFrame], float]],
+    measures: Mapping[str, GroupMeasure],
     keep: Callable[[SimpleNamespace], bool],
 ) -> DataFrame:
-    """The rows of the groups whose :func:`sum_over_groups` totals the caller's ``keep`` accepts."""
-    groups = sum_over_groups(df, by, **totals)
+    """The rows of the groups whose ``measures`` the caller's ``keep`` accepts."""
+    aggregates = [measure.over(df).alias(name) for name, measure in measures.items()]
+    groups = df.groupBy(*columns(by)).agg(*aggregates)
     accepted = groups.where(map_rows(groups.columns, keep, "boolean")).select(*columns(by))
     return lookup_join(df, accepted, by, "left_semi", match_nulls=True)
+
+
+def filter_by_rules(df: DataFrame, by: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every ``rule``, a condition on aggregates, that its group passes."""
+    passed = F.array(*[F.when(holds, name) for name, holds in rules.items()])
+    groups = df.groupBy(*columns(by)).agg(F.array_compact(passed).alias("_rules"))
+    judged = lookup_join(df, groups, by, match_nulls=True)
+    return judged.select(F.explode("_rules").alias("rule"), *columns(df.columns))

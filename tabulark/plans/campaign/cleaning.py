@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.coding import first_that_applies, flag, one_hot, replace_values
-from tabulark.functions.columns import any_null
+from tabulark.functions.columns import any_null, literal_array
 from tabulark.functions.parsing import is_alphabetic, parse_number
+from tabulark.functions.vectors import sparse_vector
+from tabulark.ml.preparation import feature_array
 from tabulark.operators.cleaning import apply_rules
-from tabulark.operators.profiling import column_levels
-from tabulark.operators.reshape import with_costly_columns
+from tabulark.operators.profiling import column_levels, with_codes
+from tabulark.operators.reshape import melt, with_costly_columns
+from tabulark.runtime import checkpoint
 from tabulark.sources.tables import read_table
 from tabulark.sources.workspace import Workspace
 
@@ -30,6 +33,7 @@ NUMBERS = (
 AMOUNTS = ("annual_income", "balance")
 ANSWERS = ("insurance", "housing", "loan")
 CATEGORIES = ("job", "marital", "education", "contact", "gender", "poutcome")
+FLAGS_PER_TABLE = 1_000
 
 # Known misspellings in each column, with the value that was meant.
 SPELLING_FIXES = {"job": {"blue collar": "blue-collar"}, "education": {"ter tiary": "tertiary"}}
@@ -63,17 +67,23 @@ def campaign_model_table(
 ) -> DataFrame:
     """The kept customers as numbers, with the names of their one-hot flags that are set.
 
-    Saves the wide table that has one 0/1 column per flag.
+    Saves the wide table that has one 0/1 column per flag. Flags beyond the first thousand go on in
+    ``campaign_model_table_2`` and so forth, since a Parquet file with too many columns is unusable.
     """
-    kept = kept_rows(read_with_status(spark, data_dir))
-    levels = column_levels(kept, CATEGORIES)
-    Workspace(spark, out_dir).write("campaign_model_table", encode_customers(kept, levels))
-    raised = [
-        F.when(F.col(name) != known[0], F.concat(F.lit(f"{name}_"), name))
-        for name, known in levels.items()
-        if known
-    ]
-    return kept.select(KEY, *NUMBERS, *_answer_flags(), F.concat_ws("|", *raised).alias("flags"))
+    workspace = Workspace(spark, out_dir)
+    kept = checkpoint(kept_rows(read_with_status(spark, data_dir)))
+    firsts = kept.agg(*[F.min(name).alias(name) for name in CATEGORIES]).first().asDict()
+    raised = {name: F.nullif(F.col(name), F.lit(first)) for name, first in firsts.items()}
+    levels = melt(kept.withColumns(raised), CATEGORIES, "string").dropna().distinct()
+    position = F.array_position(literal_array(CATEGORIES, "string"), F.col("column_name"))
+
+    parts = batched(levels.orderBy(position, "value").toLocalIterator(), FLAGS_PER_TABLE)
+    plain = [KEY, *NUMBERS, *_answer_flags()]
+    workspace.write("campaign_model_table", kept.select(*plain, *one_hot(next(parts, ()))))
+    for number, part in enumerate(parts, start=2):
+        workspace.write(f"campaign_model_table_{number}", kept.select(KEY, *one_hot(part)))
+    names = [F.concat(F.lit(f"{name}_"), value) for name, value in raised.items()]
+    return kept.select(*plain, F.concat_ws("|", *names).alias("flags"))
 
 
 def read_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +143,21 @@ def kept_rows(customers: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == "kept").drop("outcome", "n_broken")
 
 
-def encode_customers(kept: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The key, the numbers, the yes/no flags with the ``label``, and the one-hot flags."""
-    flags = [value.alias(name) for name, value in one_hot(levels).items()]
-    return kept.select(KEY, *NUMBERS, *_answer_flags(), *flags)
+def encode_customers(kept: DataFrame) -> DataFrame:
+    """The key, ``label`` and sparse ``features``: the numbers, the yes/no and the one-hot flags.
+
+    Each column's first level has no flag, so that the flags are not collinear.
+    """
+    levels = column_levels(kept, CATEGORIES)
+    sizes = dict(levels.groupBy("column_name").count().collect())
+    coded = with_codes(kept, CATEGORIES, levels, sum(sizes.values())).select("*", *_answer_flags())
+    plain = [*NUMBERS, *[f"{name}_new" for name in ANSWERS]]
+    *starts, width = accumulate((sizes.get(name, 1) - 1 for name in CATEGORIES), initial=len(plain))
+    places = [F.nullifzero(name) + start - 1 for name, start in zip(CATEGORIES, starts)]
+    raised = F.array_compact(F.array(*places))
+    indices = F.concat(literal_array(range(len(plain)), "int"), raised)
+    values = F.concat(feature_array(plain), F.array_repeat(F.lit(1.0), F.size(raised)))
+    return coded.select(KEY, "label", sparse_vector(width, indices, values).alias("features"))
 
 
 def _answer_flags() -> list[Column]:

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from tabulark.functions.numeric import or_zero
 from tabulark.functions.splits import holdout_split, is_train
 from tabulark.ml import classifiers
-from tabulark.ml.preparation import arrange_for_training, feature_vector
+from tabulark.ml.preparation import arrange_for_training
 from tabulark.ml.tuning import holdout_scores, out_of_fold_scores
 from tabulark.operators.metrics import accuracy, roc_auc
-from tabulark.operators.profiling import column_levels
 from tabulark.operators.sampling import FOLDS, stratified_folds
 from tabulark.plans.campaign.cleaning import (
-    CATEGORIES,
     KEY,
     clean_rows,
     encode_customers,
@@ -27,6 +25,9 @@ from tabulark.plans.campaign.cleaning import (
 from tabulark.runtime import checkpoint, literal_table
 from tabulark.sources.workspace import Workspace
 
+# About so many values in a row, for sizing tasks.
+_WIDTH = 40
+
 
 def campaign_deposit_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -36,8 +37,8 @@ def campaign_deposit_model(
     Saves the scores, each model's training and test accuracy, and the rows that cleaning rejects.
     """
     workspace, customers = Workspace(spark, out_dir), read_with_status(spark, data_dir)
-    rows, width = _examples(customers)
-    scores = holdout_scores(arrange_for_training(rows, [KEY], width), deposit_learners())
+    rows = _examples(customers)
+    scores = holdout_scores(arrange_for_training(rows, [KEY], _WIDTH), deposit_learners())
     scores = workspace.write("deposit_scores", scores.withColumnRenamed("score", "probability"))
     workspace.write_all(
         deposit_accuracy=scores.groupBy("model", "split").agg(accuracy().alias("accuracy")),
@@ -51,8 +52,8 @@ def campaign_cross_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The deposit models' accuracy and ROC area on five stratified folds. Saves each row's fold."""
-    rows, width = _examples(read_with_status(spark, data_dir))
-    rows = arrange_for_training(stratified_folds(rows.where(is_train()), KEY), [KEY], width)
+    rows = _examples(read_with_status(spark, data_dir))
+    rows = arrange_for_training(stratified_folds(rows.where(is_train()), KEY), [KEY], _WIDTH)
     folds = Workspace(spark, out_dir).write("deposit_folds", rows.select(KEY, "label", "fold"))
 
     learners, trial = deposit_learners(), ["model", "fold"]
@@ -88,10 +89,7 @@ def deposit_learners() -> dict[str, Estimator]:
     }
 
 
-def _examples(customers: DataFrame) -> tuple[DataFrame, int]:
-    """The kept customers' ``split``, ``label`` and ``features``, and the number of features."""
-    kept = checkpoint(kept_rows(customers))
-    encoded = encode_customers(kept, column_levels(kept, CATEGORIES))
-    features = [name for name in encoded.columns if name not in (KEY, "label")]
-    rows = encoded.select(KEY, holdout_split(KEY).alias("split"), "label", feature_vector(features))
-    return rows, len(features)
+def _examples(customers: DataFrame) -> DataFrame:
+    """The kept customers' ``split``, ``label`` and ``features``."""
+    encoded = encode_customers(checkpoint(kept_rows(customers)))
+    return encoded.select(KEY, holdout_split(KEY).alias("split"), "label", "features")

@@ -1,6 +1,6 @@
 """Loan approval: profiling applications, and comparing, tuning and applying classifiers."""
 
-from tabulark.plans.loans.approval import loan_approval_model
+from tabulark.plans.loans.approval import loan_approval_model, loan_batch_scoring
 from tabulark.plans.loans.models import (
     loan_adaboost_rounds,
     loan_knn_votes,
@@ -23,13 +23,19 @@ from tabulark.plans.loans.profile import (
     loan_zscore_outliers,
 )
 from tabulark.plans.loans.screening import apply_user_functions
-from tabulark.plans.loans.selection import loan_model_comparison, loan_random_search
+from tabulark.plans.loans.selection import (
+    loan_confusion_matrices,
+    loan_model_comparison,
+    loan_random_search,
+)
 
 __all__ = [
     "apply_user_functions",
     "loan_adaboost_rounds",
     "loan_approval_model",
+    "loan_batch_scoring",
     "loan_box_stats",
+    "loan_confusion_matrices",
     "loan_correlation_matrix",
     "loan_csv_profile",
     "loan_density",

@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tabulark.functions.coding import first_that_applies
+from tabulark.functions.columns import any_of
+from tabulark.functions.parsing import parse_number
 from tabulark.ml import classifiers
 from tabulark.ml.preparation import Assembler, arrange_for_training, fit_standard_scaler
 from tabulark.ml.stages import chain
-from tabulark.plans.loans.preparation import AMOUNTS, FEATURES, KEY, STATUS, fit_preparation
-from tabulark.sources.tables import read_table
+from tabulark.operators.reshape import with_costly_columns
+from tabulark.plans.loans.preparation import (
+    AMOUNTS,
+    CATEGORIES,
+    FEATURES,
+    KEY,
+    STATUS,
+    fit_preparation,
+)
+from tabulark.runtime import checkpoint
+from tabulark.sources.delimited import CSV_NAME, csv_fields, csv_records, shape_problems
+from tabulark.sources.landing import landing_files
+from tabulark.sources.tables import declared_schema, read_table
 from tabulark.sources.workspace import Workspace
 
 APPROVAL_MODEL = "approval_model"
@@ -27,6 +45,17 @@ def loan_approval_model(
     return score_applications(applications, workspace)
 
 
+def loan_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every delivered application the saved model's verdict, or the reason why it gets none.
+
+    Trains only if ``out_dir`` holds no model yet.
+    """
+    workspace = Workspace(spark, out_dir)
+    if not workspace.has(APPROVAL_MODEL):
+        train_approval_model(read_table(spark, data_dir, "loan_applications"), workspace)
+    return score_deliveries(landing_files(spark, data_dir, "csv/loans", CSV_NAME), workspace)
+
+
 def train_approval_model(applications: DataFrame, workspace: Workspace) -> str:
     """Fit a forest to the decided applications; save it with its fill values, codes and scaling."""
     preparation = fit_preparation(applications)
@@ -39,10 +68,69 @@ def train_approval_model(applications: DataFrame, workspace: Workspace) -> str:
 
 
 def score_applications(applications: DataFrame, workspace: Workspace) -> DataFrame:
-    """Save the saved model's verdict on each raw application that survives its cleaning."""
-    scored = workspace.load_model(APPROVAL_MODEL).transform(applications)
-    verdict = F.when(F.col("predicted") == 1, APPROVED).otherwise(REFUSED)
-    return workspace.write(
-        "loan_verdicts",
-        scored.select(KEY, STATUS, F.col("score").alias("probability"), verdict.alias("verdict")),
-    )
+    """Save the saved model's verdict on each raw application that is like those it learned from.
+
+    The others, outliers included, are quarantined with their ``status`` and ``problem_column``.
+    """
+    model = workspace.load_model(APPROVAL_MODEL)
+    judged = checkpoint(judge_applications(applications, model, score_outliers=False))
+    is_scored = F.col("status") == "scored"
+    return workspace.write_all(
+        loan_verdicts=judged.where(is_scored).select(KEY, STATUS, "probability", "verdict"),
+        loan_verdicts_quarantine=judged.where(~is_scored).select(KEY, "status", "problem_column"),
+    )["loan_verdicts"]
+
+
+def score_deliveries(files: DataFrame, workspace: Workspace) -> DataFrame:
+    """Save a verdict or a reason for every record of some CSV files. Never trains.
+
+    Records without a verdict are also quarantined, with their text.
+    """
+    declared = declared_schema("loan_applications")
+    fields = {field.name: F.col("fields")[field.name] for field in declared}
+    numbers = {f.name: parse_number(fields[f.name]) for f in declared if f.dataType != StringType()}
+    records = with_costly_columns(csv_fields(csv_records(files), declared.names), fields | numbers)
+    is_malformed = any_of(shape_problems().values())
+    judged = judge_applications(records, workspace.load_model(APPROVAL_MODEL), is_malformed)
+    answer = ["status", "problem_column", "probability", "verdict"]
+    judged = checkpoint(judged.select("file_path", KEY, *answer, "record"))
+    return workspace.write_all(
+        delivered_verdicts=judged.drop("record"),
+        delivered_verdicts_quarantine=judged.where(F.col("status") != "scored").drop(*answer[2:]),
+    )["delivered_verdicts"]
+
+
+def judge_applications(
+    applications: DataFrame,
+    model: PipelineModel,
+    is_malformed: Column | bool = False,
+    score_outliers: bool = True,
+) -> DataFrame:
+    """Give every row a ``probability`` and ``verdict``, or the reason why it has none.
+
+    ``status`` is the first that applies of ``malformed``, ``missing``, ``unknown_category``,
+    ``outlier`` and ``scored``, and ``problem_column`` the first column to blame. The model's
+    filters become these reasons, and a row's features are used up.
+    """
+    filler, reader, _, trimmer, encoder, *scorer = model.stages
+
+    def first_null(names: Sequence[str]) -> Column:
+        return first_that_applies({name: F.col(name).isNull() for name in names})
+
+    fences = {} if score_outliers else trimmer.by_column()
+    outlying = first_that_applies({name: fence.excludes(name) for name, fence in fences.items()})
+    read = chain(filler, reader).transform(applications)
+    read = read.withColumns({"missing": first_null(FEATURES), "outlier": outlying})
+    coded = encoder.transform(read).withColumn("unknown_category", first_null(CATEGORIES))
+    scored = chain(*scorer).transform(coded.fillna(0, list(FEATURES)))
+
+    reasons, is_malformed = ("missing", "unknown_category", "outlier"), F.lit(is_malformed)
+    faults = {"malformed": is_malformed} | {reason: F.col(reason).isNotNull() for reason in reasons}
+    is_scored = ~any_of(faults.values())
+    answers = {
+        "status": first_that_applies(faults, "scored"),
+        "problem_column": F.when(~is_malformed, F.coalesce(*reasons)),
+        "probability": F.when(is_scored, F.col("score")),
+        "verdict": F.when(is_scored, F.when(F.col("predicted") == 1, APPROVED).otherwise(REFUSED)),
+    }
+    return scored.withColumns(answers).select(*applications.drop(*FEATURES).columns, *answers)

@@ -45,14 +45,21 @@ STATUS_CODES = {"N": 0, "Y": 1}
 
 
 class AnswerReader(Stage):
-    """Reads dependants and status as numbers, and drops the rows that still lack a feature."""
+    """Reads dependants and status as numbers; any other answer becomes null."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         numbers = {
             "dependents": encode("dependents", DEPENDENTS),
             STATUS: encode(STATUS, STATUS_CODES),
         }
-        return dataset.withColumns(numbers).dropna(subset=list(FEATURES))
+        return dataset.withColumns(numbers)
+
+
+class GapFilter(Stage):
+    """Drops the rows that lack a feature."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.dropna(subset=list(FEATURES))
 
 
 def loan_preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,7 +91,8 @@ def fit_preparation(raw: DataFrame) -> PipelineModel:
         lambda: column_modes(raw.dropna(subset=list(ESSENTIAL)), FILLED),
         lambda: quartile_fences(raw, AMOUNTS),
     )
-    cleaning = chain(NullFiller(values=fills), OutlierFilter(fences=fences), AnswerReader())
+    reading = chain(NullFiller(values=fills), AnswerReader())
+    cleaning = chain(reading, GapFilter(), OutlierFilter(fences=fences))
     return chain(cleaning, fit_label_encoder(cleaning.transform(raw), CATEGORIES))
 
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from types import SimpleNamespace
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabulark.operators.user_functions import filter_groups, map_rows, map_values
+from tabulark.operators.user_functions import GroupMeasure, filter_groups, map_rows, map_values
 from tabulark.plans.loans.preparation import AMOUNTS, KEY, STATUS
 from tabulark.sources.tables import read_table
 
 SEGMENT = ("property_area", "credit_history")
 
 DECISION_TOTALS = {
-    "approved": lambda rows: (rows[STATUS] == "Y").sum(),
-    "refused": lambda rows: (rows[STATUS] == "N").sum(),
+    "approved": GroupMeasure(lambda rows: rows[STATUS] == "Y", F.sum),
+    "refused": GroupMeasure(lambda rows: rows[STATUS] == "N", F.sum),
 }
 
 
@@ -44,16 +44,16 @@ def apply_user_functions(
     data_dir: str,
     per_value: Callable[[str], int | None] = fewest_dependants,
     per_row: Callable[[SimpleNamespace], float | None] = instalment_share,
-    group_totals: Mapping[str, Callable[[pd.DataFrame], float]] = DECISION_TOTALS,
+    group_measures: Mapping[str, GroupMeasure] = DECISION_TOTALS,
     keep_group: Callable[[SimpleNamespace], bool] = is_mostly_approved,
 ) -> DataFrame:
     """The applications of mostly approved segments, with columns from the caller's functions.
 
     ``per_value`` reads each answer about dependants and ``per_row`` each row's amounts. Segments
-    of property area and credit history stay if ``keep_group`` accepts their ``group_totals``.
+    of property area and credit history stay if ``keep_group`` accepts their ``group_measures``.
     """
     applications = read_table(spark, data_dir, "loan_applications")
-    return filter_groups(applications, SEGMENT, group_totals, keep_group).select(
+    return filter_groups(applications, SEGMENT, group_measures, keep_group).select(
         KEY,
         *SEGMENT,
         map_values("dependents", per_value, "int").alias("n_dependents"),

@@ -1,8 +1,12 @@
 """Product recommendations by popularity, by neighbourhood and by latent factors."""
 
-from tabulark.plans.ratings.factors import product_svd_factors, similar_products
+from tabulark.plans.ratings.factors import (
+    product_svd_factors,
+    similar_products,
+    user_recommendations,
+)
 from tabulark.plans.ratings.ingest import ratings_csv_ingest, stream_product_ratings
-from tabulark.plans.ratings.matrix import rating_baselines, rating_matrix
+from tabulark.plans.ratings.matrix import rating_baselines, rating_matrix, ratings_group_filter
 from tabulark.plans.ratings.neighbourhood import product_similarity, rating_knn_predictions
 from tabulark.plans.ratings.popularity import (
     most_active_users,
@@ -26,8 +30,10 @@ __all__ = [
     "rating_matrix",
     "ratings_csv_ingest",
     "ratings_distinct_approx",
+    "ratings_group_filter",
     "ratings_overview",
     "ratings_sample",
     "similar_products",
     "stream_product_ratings",
+    "user_recommendations",
 ]

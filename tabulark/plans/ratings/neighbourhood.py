@@ -9,7 +9,7 @@ from tabulark.functions.numeric import clip, or_zero, ratio_or_zero
 from tabulark.functions.splits import is_train
 from tabulark.operators.baselines import fit_baselines
 from tabulark.operators.cooccurrence import LONG_HISTORY, common_user_sums
-from tabulark.operators.joins import lookup_join
+from tabulark.operators.joins import lookup_join, multiplying_join
 from tabulark.operators.metrics import rmse
 from tabulark.operators.ordering import top_k_per_group
 from tabulark.plans.ratings.matrix import as_entries, rating_matrix, training_entries
@@ -22,6 +22,7 @@ SHRINKAGE = 100
 TIE_DECIMALS = 9
 
 _REQUEST = ("user_id", "product_id")
+_REQUESTS_PER_PART = 100
 
 
 def product_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def _rated_neighbours(
     """
     is_long = F.col("n_rated") > long_history
     rated = asked.where(~is_long).join(history, "user_id")
-    linked = asked.where(is_long).join(links, "product_id")
+    linked = multiplying_join(asked.where(is_long), links, "product_id", _REQUESTS_PER_PART)
     return lookup_join(rated, links, ["product_id", "neighbour_id"]).unionByName(
         lookup_join(linked, history, ["user_id", "neighbour_id"])
     )

@@ -10,6 +10,7 @@ from tabulark.plans.shipping.orders import (
     order_line_key_check,
     order_line_repeats,
     shipping_line_weights,
+    shipping_route_zones,
     shipping_unmatched_orders,
     shipping_zone_mismatch,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "shipping_line_audit",
     "shipping_line_weights",
     "shipping_order_audit",
+    "shipping_route_zones",
     "shipping_unmatched_orders",
     "shipping_zone_mismatch",
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.columns import differs
 from tabulark.functions.numeric import MONEY, to_cents
 from tabulark.operators.duplicates import count_copies, expand_copies, key_check
-from tabulark.operators.joins import lookup_join
+from tabulark.operators.joins import join_with_suffixes, lookup_join, with_group_aggregates
 from tabulark.runtime import checkpoint
 from tabulark.sources.tables import read_table, read_tables
 from tabulark.sources.workspace import Workspace
@@ -28,6 +28,24 @@ def shipping_zone_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return wrong.select("order_id", *ROUTE, "billed_zone", "seller_zone").distinct()
 
 
+def shipping_route_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The courier's zones beside the seller's for every route, to show where they disagree."""
+
+    def listed(rows: DataFrame, zone: str) -> DataFrame:
+        known = rows.select(*ROUTE, F.lower(zone).alias("zone")).dropna()
+        counted = known.groupBy(*ROUTE, "zone").agg(F.count("*").alias("n_rows"))
+        return with_group_aggregates(counted, ROUTE, {"n_zones": F.count("*")})
+
+    invoices, zones = read_tables(spark, data_dir, "courier_invoices", "pincode_zones")
+    courier, seller = listed(invoices, "billed_zone"), listed(zones, "seller_zone")
+    sides = ("_courier", "_seller")
+    return join_with_suffixes(courier, seller, ROUTE, suffixes=sides).select(
+        *ROUTE,
+        *[name + side for name in ("zone", "n_rows", "n_zones") for side in sides],
+        (F.col("zone_courier") == F.col("zone_seller")).alias("agree"),
+    )
+
+
 def shipping_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order, the rows that the audit cannot use for lack of an invoice, lines, weight or zone.
 

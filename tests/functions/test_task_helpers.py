@@ -1,14 +1,14 @@
 """The small helpers that run inside tasks."""
 
-import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabulark.functions.cells import Cells, Extents
-from tabulark.functions.pixels import POOLED_VALUES, pool_colours, rotate
+from tabulark.functions.cells import halving_cuts
+from tabulark.functions.pixels import POOLED_VALUES, pool_colours, resize_nearest, rotate
 from tabulark.functions.png import decode_png
 from tabulark.functions.probability import chi_square_tail
 from tests.files import png
@@ -35,8 +35,13 @@ def test_pictures_survive_every_way_of_storing_them(height, width, layout, inter
     else:
         scaled = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
         expected = scaled[:, :, [0, 1, 2] if channels >= 3 else [0, 0, 0]]
-    found = decode_png(png(samples, filters, colour, depth, interlaced, palette))
+    content = png(samples, filters, colour, depth, interlaced, palette)
+    found = decode_png(content, side=11).pixels
     np.testing.assert_array_equal(found, expected.astype(np.uint8), strict=True)
+    with patch("tabulark.functions.png._BAND_BYTES", 30):
+        *size, reduced = decode_png(content, side=4)
+    assert size == [height, width]
+    np.testing.assert_array_equal(resize_nearest(reduced, 4), resize_nearest(found, 4))
 
 
 def test_every_cut_and_every_flipped_byte_is_noticed():
@@ -44,14 +49,13 @@ def test_every_cut_and_every_flipped_byte_is_noticed():
     for at in range(len(content)):
         for damaged in (content[:at], content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :]):
             with pytest.raises(ValueError):
-                decode_png(damaged)
+                decode_png(damaged, side=2)
 
 
 def test_rotation_is_counter_clockwise():
     picture = np.random.default_rng(0).integers(0, 256, (16, 16, 3), np.uint8)
     np.testing.assert_array_equal(rotate(picture, 0), picture)
     np.testing.assert_array_equal(rotate(picture, 90), np.rot90(picture))
-    np.testing.assert_array_equal(rotate(picture, 7, stride=4), rotate(picture, 7)[::4, ::4])
 
 
 def test_pooling_ignores_where_a_spot_lies():
@@ -76,23 +80,10 @@ def test_chi_square_tails_match_the_tables(statistic, dof, tail):
     assert chi_square_tail(statistic, dof) == pytest.approx(tail, abs=1e-6)
 
 
-def test_cells_are_even_and_no_ball_misses_a_point():
+def test_cuts_give_even_cells():
     points = np.random.default_rng(0).lognormal(size=(1024, 3))
-    cells = Cells.fit(points, depth=4).locate(points)
-    occupied, sizes = np.unique(cells, return_counts=True)
-    assert list(sizes) == [64] * 16
-
-    ends = [
-        np.array([end(points[cells == cell], axis=0) for cell in occupied])
-        for end in (np.min, np.max)
-    ]
-    touched = set(
-        zip(*Extents.around(4, occupied, *ends).touched_by(points[:50], np.full(50, 0.3)))
-    )
-    near = {
-        (ball, cell)
-        for ball in range(50)
-        for point, cell in zip(points, cells)
-        if math.dist(point, points[ball]) <= 0.3
-    }
-    assert near <= touched and len(touched) < 50 * 16 / 3
+    axis, cut = halving_cuts(points, depth=4)
+    regions = np.ones(len(points), dtype=int)
+    for _ in range(4):
+        regions = 2 * regions + (points[range(len(points)), axis[regions]] > cut[regions])
+    assert list(np.bincount(regions)[16:]) == [64] * 16

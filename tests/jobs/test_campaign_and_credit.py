@@ -1,15 +1,23 @@
 """The campaign and credit jobs that test, encode and classify."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tabulark.ml import classifiers
 from tabulark.operators.duplicates import RepeatedKeyError
 from tabulark.plans import campaign, credit
 from tabulark.plans.campaign import sql as campaign_sql
-from tabulark.plans.campaign.cleaning import CATEGORIES
+from tabulark.plans.campaign.cleaning import (
+    CATEGORIES,
+    encode_customers,
+    kept_rows,
+    read_with_status,
+)
 from tabulark.plans.credit import sql as credit_sql
 from tabulark.plans.credit.models import FEATURES
 from tests.support import assert_rows, auc, exact_logistic, frame, sql_frame, tuples, write_tables
@@ -79,8 +87,30 @@ def test_campaign_correlations_match_pandas(spark, odd_dir):
         assert (n, correlation) == pytest.approx((len(table), expected[a][b]))
 
 
-@pytest.mark.slow
-def test_deposit_models_rank_held_out_customers_well(spark, medium_dir, workspace):
+@pytest.fixture(params=[8, pytest.param(100, marks=pytest.mark.slow)])
+def ensemble_size(request, monkeypatch):
+    """The deposit models with a few trees each, and with their full number."""
+    for name in ("boosted_trees", "random_forest"):
+        monkeypatch.setattr(classifiers, name, partial(getattr(classifiers, name), request.param))
+
+
+def test_any_number_of_levels_gives_sparse_vectors(spark, small_dir):
+    first = kept_rows(read_with_status(spark, small_dir)).limit(1)
+    kept = first.withColumn("customer_number", F.explode(F.sequence(F.lit(0), F.lit(10_000))))
+    encoded = encode_customers(kept.withColumn("job", F.format_string("%05d", "customer_number")))
+    for number, _, vector in encoded.where("customer_number IN (0, 10000)").collect():
+        assert (vector.size, list(vector.indices[11:])) == (10_011, [10_010] if number else [])
+
+
+def test_many_flags_go_on_in_further_tables(spark, small_dir, workspace, monkeypatch):
+    monkeypatch.setattr("tabulark.plans.campaign.cleaning.FLAGS_PER_TABLE", 15)
+    listed = frame(campaign.campaign_model_table(spark, small_dir, workspace.folder))
+    first, second = workspace.read("campaign_model_table"), workspace.read("campaign_model_table_2")
+    raised = set("|".join(listed["flags"]).split("|")) - {""}
+    assert {*first.columns[13:], *second.columns[1:]} == raised
+
+
+def test_deposit_models_rank_held_out_customers_well(spark, medium_dir, workspace, ensemble_size):
     scores = frame(campaign.campaign_deposit_model(spark, medium_dir, workspace.folder))
     n_kept = len(sql_frame(KEPT_CUSTOMERS, medium_dir))
     assert scores.model.value_counts().to_dict() == dict.fromkeys(
@@ -96,8 +126,7 @@ def test_deposit_models_rank_held_out_customers_well(spark, medium_dir, workspac
     assert workspace.read("deposit_accuracy").count() == 6
 
 
-@pytest.mark.slow
-def test_cross_validation_uses_even_folds(spark, medium_dir, workspace):
+def test_cross_validation_uses_even_folds(spark, medium_dir, workspace, ensemble_size):
     trials = frame(campaign.campaign_cross_validation(spark, medium_dir, workspace.folder))
     folds = frame(workspace.read("deposit_folds"))
     sizes = pd.crosstab(folds.fold, folds.label)
@@ -142,6 +171,8 @@ def test_risk_models_use_training_rows_only_and_rank_well(spark, medium_dir, wor
 
     left = frame(workspace.read("credit_stage_counts")).sort_values("position").n_rows
     assert left.is_monotonic_decreasing and left.iloc[-1] == len(borrowers)
+    right = (scores.label == scores.predicted).groupby([scores.model, scores.split]).mean()
+    assert_rows(workspace.read("credit_accuracy"), [(*key, share) for key, share in right.items()])
 
 
 def test_a_repeated_borrower_stops_the_risk_model(spark, tmp_path):

@@ -2,13 +2,25 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tabulark.ml import classifiers
+from tabulark.operators.user_functions import GroupMeasure, filter_groups
 from tabulark.plans import loans
-from tabulark.plans.loans import sql
+from tabulark.plans.loans import selection, sql
 from tabulark.plans.loans.approval import APPROVED, score_applications
 from tabulark.plans.loans.preparation import FEATURES
 from tabulark.sources.tables import read_table
-from tests.support import assert_rows, auc, exact_logistic, frame, run_sql, sql_frame, tuples
+from tests.support import (
+    assert_rows,
+    auc,
+    exact_logistic,
+    frame,
+    run_sql,
+    sql_frame,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +51,7 @@ def test_screening_takes_the_callers_functions(spark, small_dir):
         small_dir,
         per_value=len,
         per_row=lambda application: application.loan_amount,
-        group_totals={"size": len},
+        group_measures={"size": GroupMeasure(lambda rows: rows.loan_id.notna(), F.sum)},
         keep_group=lambda segment: segment.size < 20,
     )
     expected = """
@@ -128,7 +140,7 @@ def test_replaying_the_stumps_reproduces_their_figures(spark, medium_dir, splits
     assert accuracy >= 0.74
 
 
-def test_the_saved_approval_model_scores_any_batch_alike(spark, medium_dir, workspace):
+def test_the_saved_approval_model_scores_any_batch_alike(spark, medium_dir, workspace, tmp_path):
     verdicts = loans.loan_approval_model(spark, medium_dir, workspace.folder)
     scores = frame(verdicts)
     assert len(scores) == len(run_sql(sql.LOAN_PREPROCESS, medium_dir))
@@ -139,6 +151,69 @@ def test_the_saved_approval_model_scores_any_batch_alike(spark, medium_dir, work
     assert_rows(
         score_applications(urban, workspace), tuples(verdicts.join(urban, "loan_id", "semi"))
     )
+    kept, rejected = (workspace.read(f"loan_verdicts{end}") for end in ("", "_quarantine"))
+    assert kept.count() + rejected.count() == urban.count()
+
+    # Applications made up for the test, by changing one field of a real one at a time.
+    known = urban.dropna().join(verdicts.drop("loan_status"), "loan_id").first()
+    cases = {
+        "same": ({"loan_status": "?"}, "scored", None),
+        "filled": ({"self_employed": "", "credit_history": "n/a"}, "scored", None),
+        "rich": ({"applicant_income": "1e9"}, "scored", None),
+        "gaps": ({"gender": "x", "dependents": "many", "loan_amount": ""}, "missing", "dependents"),
+        "moon": ({"property_area": "Moon"}, "unknown_category", "property_area"),
+        "long": ({"loan_status": "Y,Y"}, "malformed", None),
+    }
+    rows = [known.asDict() | change | {"loan_id": name} for name, (change, *_) in cases.items()]
+    lines = [",".join(str(row[name]) for name in urban.columns) for row in rows]
+    content = "\n".join(["header", *lines, *lines]).encode()
+    delivery = write_tables(tmp_path, landing_files=[("csv/loans/new.csv", content)])
+    answers = loans.loan_batch_scoring(spark, delivery, workspace.folder)
+    expected = [(name, *outcome, outcome[0] == "scored") for name, (_, *outcome) in cases.items()]
+    found = answers.select("loan_id", "status", "problem_column", F.isnotnull("verdict"))
+    assert_rows(found, expected * 2)
+    assert answers.where("loan_id = 'same'").first().probability == known.probability
+    assert workspace.read("delivered_verdicts_quarantine").count() == 6
+    assert workspace.version("approval_model") == 1
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_group_means_and_extremes_do_not_depend_on_partitioning(spark, partitions):
+    rows = spark.range(30, numPartitions=partitions).selectExpr("id % 3 AS key", "id")
+    merges = {"mean": F.avg, "top": F.max}
+    measures = {name: GroupMeasure(lambda rows: rows.id * 2, how) for name, how in merges.items()}
+    kept = filter_groups(rows, ["key"], measures, lambda group: (group.mean, group.top) == (29, 56))
+    assert_rows(kept, [(1, number) for number in range(1, 30, 3)])
+
+
+def test_confusion_matrices_agree_with_the_comparison(spark, small_dir, workspace, monkeypatch):
+    quick = {"logistic": classifiers.logistic(), "forest": classifiers.random_forest(3, 3)}
+    monkeypatch.setattr(selection, "approval_learners", lambda: quick)
+    board = frame(loans.loan_model_comparison(spark, small_dir)).sort_values("rank")
+    assert list(board["rank"]) == [1, 2] and board.cv_accuracy.is_monotonic_decreasing
+    found = loans.loan_confusion_matrices(spark, small_dir, workspace.folder)
+    right = found.selectExpr("model", "(tp + tn) / (n_approved + n_refused)")
+    assert_rows(right, zip(board.model, board.test_accuracy))
+
+    rows = sql_frame(sql.LOAN_SPLIT_SCALE, small_dir)
+    training, held_out = rows[rows.split == "train"], rows[rows.split == "test"]
+    weights, _ = exact_logistic(matrix(training), training.loan_status.to_numpy())
+    area = auc(held_out.loan_status, matrix(held_out) @ weights)
+    assert found.where("model = 'logistic'").first().auc == pytest.approx(area, abs=0.01)
+    assert frame(workspace.read("loan_confusion")).n.sum() == 2 * len(held_out)
+    assert frame(workspace.read("loan_roc_points")).recall.max() == 1
+
+
+def test_a_short_search_marks_each_models_best_trial(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(selection, "LOGISTIC_PENALTIES", (1e-4, 1.0))
+    monkeypatch.setattr(selection, "SVM_PENALTIES", (1.0,))
+    forests = {"n_trees": (2, 4), "max_depth": (2,), "min_leaf_rows": (1,)}
+    monkeypatch.setattr(selection, "FOREST_CHOICES", forests)
+    trials = frame(loans.loan_random_search(spark, small_dir)).sort_values("trial")
+    assert list(trials.kernel.dropna()) == ["linear", "rbf"]
+    for _, tried in trials.groupby("model"):
+        assert list(tried.trial) == [1, 2] and tried.cv_accuracy.between(0.5, 1).all()
+        assert list(tried.index[tried.is_best]) == [tried.cv_accuracy.idxmax()]
 
 
 @pytest.mark.slow

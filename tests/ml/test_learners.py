@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tabulark.functions.splits import SEED
@@ -11,7 +11,6 @@ from tabulark.functions.vectors import sparse_vector
 from tabulark.ml import classifiers, regressors
 from tabulark.ml.boosting import fit_adaboost
 from tabulark.ml.kernels import fit_fourier_features
-from tabulark.ml.penalty_search import cross_validated_penalties, hinge_loss, logistic_loss
 from tabulark.ml.preparation import (
     arrange_for_training,
     as_features,
@@ -20,7 +19,6 @@ from tabulark.ml.preparation import (
     fit_standard_scaler,
 )
 from tabulark.ml.stages import chain
-from tabulark.ml.tree_table import grow_trees
 from tabulark.ml.tuning import (
     cross_validated_accuracy,
     cross_validated_forests,
@@ -122,15 +120,11 @@ def test_forests_that_share_trees_score_like_separate_ones(spark):
     assert large == pytest.approx(alone[30], abs=0.03)
 
 
-@pytest.mark.parametrize(
-    ("loss", "make"), [(logistic_loss, classifiers.logistic), (hinge_loss, classifiers.linear_svm)]
-)
-def test_penalties_that_share_passes_score_like_separate_fits(spark, loss, make):
+@pytest.mark.parametrize("make", [classifiers.logistic, classifiers.linear_svm])
+def test_cross_validation_notices_too_strong_a_penalty(spark, make):
     rows = examples(spark, POINTS @ [1, 0.5, 0] + INSIDE_RING > 1.2)
-    alone = cross_validated_accuracy(rows, {c: make(c) for c in (0.004, 1.0)})
-    shared = cross_validated_penalties(rows, loss, list(alone))
-    assert shared == pytest.approx(list(alone.values()), abs=0.005)
-    assert shared[0] < shared[1]
+    accuracies = cross_validated_accuracy(rows, {c: make(c) for c in (0.004, 1.0)})
+    assert accuracies[0.004] < accuracies[1.0]
 
 
 def test_random_settings_are_different_and_repeatable():
@@ -149,30 +143,37 @@ def test_regressors_find_the_feature_that_matters(spark):
     shrunk = 3 - 0.5 / POINTS[:, 1].var()
     assert lasso.getOrDefault("weights") == pytest.approx({"a": 0, "b": shrunk, "c": 0})
 
-    forest = grow_trees(rows, "abc", n_trees=20, max_depth=3)
+    forest = regressors.regression_trees(n_trees=20, max_depth=3).fit(rows)
     assert regressors.tree_count(forest) == 20
     assert regressors.feature_importances(forest, 3) == [0, 1, 0]
 
 
-@pytest.mark.parametrize("n_trees", [1, 5])
-def test_cut_trees_predict_like_trees_grown_to_that_depth(spark, n_trees):
-    rows = examples(spark, POINTS[:, 0] * POINTS[:, 1] + POINTS[:, 2])
-    rows = rows.withColumns(
-        {name: vector_to_array("features")[at] for at, name in enumerate("abc")}
-    )
-    deep = grow_trees(rows, "abc", n_trees, max_depth=7)
-    for depth in (2, 7):
-        direct = RandomForestRegressor(
-            numTrees=n_trees,
-            maxDepth=depth,
-            bootstrap=n_trees > 1,
-            featureSubsetStrategy="all",
-            seed=SEED,
-        ).fit(rows)
-        found, expected = (model.transform(rows) for model in (deep.cut(depth), direct))
-        assert_rows(found.select("id", "prediction"), tuples(expected.select("id", "prediction")))
-        if n_trees == 1:
-            assert deep.cut(depth).gain_shares() == pytest.approx(list(direct.featureImportances))
+@pytest.mark.parametrize(("patience", "kept"), [(1, 2), (2, 4), (4, 8)])
+def test_a_gain_after_flat_rounds_counts_within_the_patience(patience, kept):
+    assert regressors.trees_to_keep([9, 8, 8, 7, 7.5, 7, 7, 6, 6], patience) == kept
+
+
+def test_boosting_keeps_the_trees_up_to_the_last_gain(spark):
+    rows = examples(spark, POINTS[:, 0] + POINTS[:, 1] + 2 * np.sin(99 * POINTS[:, 2]))
+    training, validation = rows.where("split = 'train'"), rows.where("split = 'test'")
+    model = regressors.fit_boosted(training, validation, max_depth=2, patience=4)
+    longer = GBTRegressor(maxDepth=2, maxIter=model.getNumTrees + 4, seed=SEED).fit(training)
+    errors = longer.evaluateEachIteration(validation, "squared")
+    assert 1 < model.getNumTrees == regressors.trees_to_keep(errors, 4)
+    assert model.evaluateEachIteration(validation, "squared") == pytest.approx(errors[:-4])
+
+
+def test_a_wide_vector_gets_the_same_stumps_as_a_narrow_one(spark):
+    rows = examples(spark, INSIDE_RING)
+    wide = sparse_vector(5_000, F.lit([0, 1, 4_999]), vector_to_array("features"))
+    narrow, spread = (fit_adaboost(df, 3, 1) for df in (rows, rows.withColumn("features", wide)))
+    assert [v.thresholds for v in narrow.voters()] == [v.thresholds for v in spread.voters()]
+
+
+def test_any_number_of_categories_is_encoded_and_saved(spark, workspace):
+    rows = spark.range(10_001).withColumn("kind", F.format_string("%05d", "id"))
+    workspace.save_model("encoder", chain(fit_label_encoder(rows, ["kind"])))
+    assert workspace.load_model("encoder").transform(rows).where("kind = id").count() == 10_001
 
 
 def test_scalers_and_encoders_apply_what_they_learned(spark):

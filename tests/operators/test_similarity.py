@@ -5,8 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tabulark.operators import cooccurrence, neighbours
 from tabulark.operators.baselines import fit_baselines
-from tabulark.operators.blocks import Blocks, sum_batches
+from tabulark.operators.blocks import sparse_sums, store_batches, sum_batches, sum_stored
 from tabulark.operators.cooccurrence import common_user_sums
 from tabulark.operators.factorization import truncated_svd
 from tabulark.operators.neighbours import nearest_neighbours
@@ -51,16 +52,24 @@ def test_neighbours_equal_a_full_search(spark, k, within):
     assert_rows(found, full_search(queries, points, k, within))
 
 
-def test_a_partly_exact_search_keeps_its_share_and_every_query(spark):
-    queries, points = np.random.default_rng(0).standard_cauchy((2, 400, 4))
-    found = nearest_neighbours(
-        located(spark, queries), located(spark, points), 3, exact_share=0.8, points_per_cell=10
-    )
-    found, true = (
-        {row[:2] for row in rows} for rows in (tuples(found), full_search(queries, points, 3))
-    )
-    assert len(found) == 1_200
-    assert 0 < len({query for query, _ in found - true}) <= 80
+def test_a_probing_search_keeps_its_recall_with_far_fewer_visits(spark, monkeypatch):
+    queries, points = np.random.default_rng(0).normal(size=(2, 1_500, 8))
+    search, visits = neighbours._search_cells, []
+
+    def counted(asking, *rest):
+        visits[-1] += asking.count()
+        return search(asking, *rest)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counted)
+    for recall in (1.0, 0.96):
+        visits.append(0)
+        found = nearest_neighbours(
+            located(spark, queries), located(spark, points), 3, recall=recall, points_per_cell=50
+        )
+    found = {row[:2] for row in tuples(found)}
+    true = {row[:2] for row in full_search(queries, points, 3)}
+    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+    assert visits[1] < 0.7 * visits[0]
 
 
 def test_fewer_points_than_wanted_are_all_returned(spark):
@@ -82,9 +91,8 @@ def test_common_user_sums_do_not_depend_on_what_counts_as_long(spark, long_histo
     assert_rows(common_user_sums(entries_of(spark, matrix), long_history), expected)
 
 
-@pytest.mark.parametrize("broadcast_items", [1_000, 1])
 @pytest.mark.parametrize(("rank", "noise"), [(4, 0.02), (2, 0.0)])
-def test_factors_equal_a_dense_decomposition(spark, broadcast_items, rank, noise):
+def test_factors_equal_a_dense_decomposition(spark, rank, noise):
     chance = np.random.default_rng(0)
     tastes = chance.integers(0, 3, (120, rank)) @ chance.integers(0, 2, (rank, 40))
     matrix = tastes * (1 + noise * chance.normal(size=tastes.shape))
@@ -93,15 +101,14 @@ def test_factors_equal_a_dense_decomposition(spark, broadcast_items, rank, noise
     factors = (left * values)[:, :kept]
     factors *= np.sign(factors[np.abs(factors).round(8).argmax(axis=0), range(kept)])
 
-    found = truncated_svd(entries_of(spark, matrix), 3, broadcast_items)
+    found = truncated_svd(entries_of(spark, matrix), 3)
     np.testing.assert_allclose(found.singular_values, values[:kept])
     items, vectors = zip(*sorted(tuples(found.factors)))
     assert list(items) == list(np.flatnonzero(matrix.any(axis=1)))
     np.testing.assert_allclose(vectors, factors[list(items)], atol=1e-6 * values[0])
 
 
-@pytest.mark.parametrize("broadcast_items", [1_000, 1])
-def test_baselines_equal_dense_sweeps(spark, broadcast_items):
+def test_baselines_equal_dense_sweeps(spark):
     chance = np.random.default_rng(0)
     matrix = chance.integers(1, 6, (20, 30)) * (chance.random((20, 30)) < 0.5)
     is_rated, user_bias = matrix > 0, np.zeros(30)
@@ -110,16 +117,30 @@ def test_baselines_equal_dense_sweeps(spark, broadcast_items):
         item_bias = ((excess - user_bias) * is_rated).sum(axis=1) / (10 + is_rated.sum(axis=1))
         user_bias = ((excess.T - item_bias).T * is_rated).sum(axis=0) / (15 + is_rated.sum(axis=0))
 
-    found = fit_baselines(entries_of(spark, matrix), 5, broadcast_items)
+    found = fit_baselines(entries_of(spark, matrix), 5)
     assert_rows(found.items, zip(range(20), is_rated.sum(axis=1).tolist(), item_bias))
     assert_rows(found.users, zip(range(30), is_rated.sum(axis=0).tolist(), user_bias))
 
 
-def test_sums_of_batches_are_merged_in_stages(spark):
-    def histogram(batch, width: int = 3) -> np.ndarray:
-        return np.bincount(batch["id"].to_numpy() % width, minlength=width)
+def test_the_longest_history_forms_no_pairs_of_its_own(spark, monkeypatch):
+    matrix = np.column_stack([np.ones(410), np.eye(10).repeat(41, axis=0)])
+    in_tiles, formed = cooccurrence._in_tiles, []
+    monkeypatch.setattr(
+        cooccurrence, "_in_tiles", lambda *given: formed.append(in_tiles(*given)) or formed[0]
+    )
+    surviving = common_user_sums(entries_of(spark, matrix), long_history=40).count()
+    assert formed[0].count() == surviving == 10 * 41 * 40 // 2
+
+
+def test_batches_are_summed_densely_and_sparsely(spark):
+    def histogram(batch) -> np.ndarray:
+        return np.bincount(batch["id"].to_numpy() % 3, minlength=3)
+
+    def by_parity(batch):
+        return sparse_sums(batch["id"].to_numpy() % 2 * 10**12, np.ones(len(batch)))
 
-    numbers = spark.range(100, numPartitions=9)
-    assert list(sum_batches(numbers, histogram, fan_in=2)) == [34, 33, 33]
-    assert list(Blocks.of(numbers).sum(histogram, 2)) == [50, 50]
-    assert list(Blocks.of(spark.range(0)).sum(histogram)) == []
+    numbers = spark.range(100, numPartitions=20)
+    assert list(sum_batches(numbers, histogram)) == [34, 33, 33]
+    assert list(sum_batches(spark.range(0), histogram)) == []
+    stored = store_batches(numbers, lambda batch: batch)
+    assert dict(zip(*sum_stored(stored, by_parity))) == {0: 50, 10**12: 50}
