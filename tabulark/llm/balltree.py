@@ -22,7 +22,7 @@ _MARGIN = 1e-9
 
 @dataclass(frozen=True)
 class BallTree:
-    """Node ``n`` holds ``points[start:end]`` for ``spans[n]``; its children are ``2n+1``, ``2n+2``."""
+    """Node ``n`` holds the points in ``spans[n]``; its children are ``2n + 1`` and ``2n + 2``."""
 
     ids: np.ndarray
     points: np.ndarray
@@ -47,7 +47,8 @@ class BallTree:
                 order[start:end] = order[start:end][np.argsort(members @ (pole - opposite))]
                 spans += [(start, (start + end) // 2), ((start + end) // 2, end)]
         narrow = np.min_scalar_type(-int(np.abs(points).max(initial=0)) - 1)
-        return cls(ids[order], points[order].astype(narrow), *map(np.array, (spans, centres, radii)))
+        balls = map(np.array, (spans, centres, radii))
+        return cls(ids[order], points[order].astype(narrow), *balls)
 
     def to_bytes(self) -> bytes:
         """The tree as one value of a binary column."""

@@ -39,7 +39,7 @@ def plan_windows(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def closest_fill(stock: Mapping[int, int], room: int) -> Counter[int]:
-    """The multiset of lengths from ``stock`` whose sum comes closest to ``room`` without passing it.
+    """The multiset of lengths from ``stock`` with the largest sum that fits in ``room``.
 
     Bit ``s`` of ``sums`` says that some multiset adds up to ``s``. A length's copies are offered in
     lots of 1, 2, 4 and so on. Earlier lengths of ``stock`` are preferred, so listing the long ones

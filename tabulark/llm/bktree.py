@@ -46,7 +46,7 @@ def search(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of a probe and another fingerprint within ``radius`` in the tree of its row.
 
-    At distance ``d`` from a node, only the edges keyed ``d - radius`` to ``d + radius`` are followed.
+    At distance ``d`` from a node, only edges keyed ``d - radius`` to ``d + radius`` are followed.
     """
     above = parents.values + np.repeat(trees.starts, trees.lengths)
     children = np.flatnonzero(trees.positions())

@@ -1,6 +1,6 @@
 """Conversations from event logs, rendered for training with a loss mask. All of it runs in the JVM.
 
-An event names its message by ``conv_id``, ``turn`` and ``message_id``, which also order the messages,
+An event names its message by ``conv_id``, ``turn`` and ``message_id``, which also give the order,
 and has a ``seq``, ``kind``, ``role`` and ``text``. These kinds are folded in the order of ``seq``:
 
 - ``message`` opens a message with a role and its first text;
@@ -90,7 +90,8 @@ def render(messages: DataFrame, trained_roles: tuple[str, ...] = TRAINED_ROLES)
 
     def advance(so_far: Column, turn: Column) -> Column:
         start, length = so_far["end"] + F.length(turn["head"]), F.length(turn["content"])
-        added = F.array_append(so_far["spans"], F.struct(start.alias("start"), length.alias("length")))
+        span = F.struct(start.alias("start"), length.alias("length"))
+        added = F.array_append(so_far["spans"], span)
         spans = F.when(turn["loss"], added).otherwise(so_far["spans"])
         return F.struct((start + length + len(CLOSE)).alias("end"), spans.alias("spans"))
 

@@ -25,7 +25,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Posterior:
-    """The forward log-odds of each token, and the chance that it is tagged given its whole chain."""
+    """Each token's forward log-odds, and the chance that it is tagged given its whole chain."""
 
     forward: np.ndarray
     marginals: np.ndarray
@@ -57,7 +57,7 @@ def _messages(emissions: np.ndarray, follows: np.ndarray, coupling: float) -> np
 
 @dataclass(frozen=True)
 class TaggedChains:
-    """Training data. Token ``t`` has the features ``features[words[t]]`` and counts ``weights[t]``."""
+    """Training data. Token ``t`` has ``features[words[t]]`` and counts ``weights[t]`` times."""
 
     features: np.ndarray
     words: np.ndarray
@@ -66,7 +66,7 @@ class TaggedChains:
     weights: np.ndarray
 
     def loss(self, parameters: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
-        """The penalised negative log-likelihood of feature weights, bias and coupling; its gradient."""
+        """The penalised negative log-likelihood of weights, bias and coupling, and its gradient."""
         bias, coupling = parameters[-2:]
         emissions = parameters[self.features].sum(axis=1)[self.words] + bias
         posterior = forward_backward(emissions, self.follows, coupling)

@@ -12,8 +12,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside body div footer form header html main nav section td".split())
 _BLOCKS = CONTAINERS.union(
     HEADINGS,
-    """address blockquote br caption center dd details dialog dl dt fieldset figcaption figure hgroup
-    hr legend li menu ol p pre summary table tbody tfoot th thead tr ul""".split(),
+    """address blockquote br caption center dd details dialog dl dt fieldset figcaption figure
+    hgroup hr legend li menu ol p pre summary table tbody tfoot th thead tr ul""".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -132,7 +132,7 @@ class LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _is_embedded(self) -> bool:
-        """Whether the parser is inside a control or an embedded object, whose blocks end nothing."""
+        """Whether the parser is in a control or an embedded object, whose blocks end nothing."""
         return self._open[-1].is_unseen and any(self._open_tags[tag] for tag in _UNSEEN)
 
     def _end_element(self) -> str:

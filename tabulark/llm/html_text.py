@@ -103,7 +103,8 @@ def _line_weights(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     def weight(line: Line) -> float:
         marked, is_heading = furniture[line.block], line.block.tag in HEADINGS
         if marked:
-            return float(is_heading and in_article[marked] and "header" in marked.tag + marked.classes)
+            is_header = "header" in marked.tag + marked.classes
+            return float(is_heading and is_header and in_article[marked])
         if line.plain_chars < _MIN_PLAIN_SHARE * len(line.text) and not is_heading:
             return 0.0
         return 1.0 if in_article[line.block] else _WEIGHT_OUTSIDE_ARTICLE
@@ -129,7 +130,8 @@ def _regions(
     best = max(amounts, key=amounts.get)
 
     def is_like_best(other: Element) -> bool:
-        is_sibling = (other.parent, other.tag, other.classes) == (best.parent, best.tag, best.classes)
+        is_alike = (other.tag, other.classes) == (best.tag, best.classes)
+        is_sibling = is_alike and other.parent is best.parent
         are_paragraphs = other.end - other.first == best.end - best.first == 1
         is_named = bool(best.classes) or best.tag == "section"
         return is_sibling and (is_named or (are_paragraphs and other in amounts))
@@ -142,7 +144,8 @@ def _regions(
     is_inside = np.zeros(len(lines), bool)
     is_inside[first:end] = True
     if all(line.block.tag != "h1" for line in lines[first:end]):
-        above = [n for n in range(max(0, first - _HEADLINE_REACH), first) if lines[n].block.tag == "h1"]
+        within_reach = range(max(0, first - _HEADLINE_REACH), first)
+        above = [n for n in within_reach if lines[n].block.tag == "h1"]
         if above:
             is_lead = container[lines[above[-1]].block] is container.get(best.parent)
             is_inside[above[-1] : first if is_lead else above[-1] + 1] = True

@@ -47,7 +47,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length."""
     extracted = extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

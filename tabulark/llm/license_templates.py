@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a license. Words in ``{braces}`` tell it from others, and must all be matched."""
+    """A wording of a license. Words in ``{braces}`` tell it from others and must all match."""
 
     license: str
     text: str

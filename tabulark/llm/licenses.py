@@ -91,7 +91,8 @@ def align(
         row = {}
         for j in range(max(0, i + diagonals.start), min(len(text), i + diagonals.stop)):
             score, trail = above.get(j - 1, nothing)
-            cell = (score + _MATCH, (i, j, trail)) if word == text[j] else (score + _MISMATCH, trail)
+            is_match = word == text[j]
+            cell = (score + _MATCH, (i, j, trail)) if is_match else (score + _MISMATCH, trail)
             for score, trail in (above.get(j, nothing), row.get(j - 1, nothing)):
                 if score + _GAP > cell[0]:
                     cell = (score + _GAP, trail)
@@ -138,14 +139,14 @@ class TemplateIndex:
         for doc, template, diagonal in self._candidates(words):
             if notice := self._aligned(template, words[doc], diagonal):
                 found[doc].append(notice)
-        return [_best_apart(notices, text) if notices else [] for notices, text in zip(found, folded)]
+        return [notices and _best_apart(notices, text) for notices, text in zip(found, folded)]
 
     def _band(self, template: int) -> int:
         """How far an alignment may stray: not so far that it could take a neighbouring notice."""
         return min(BAND_WORDS, (len(self.words[template]) - 1) // 2)
 
     def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
-        """Each text, template and diagonal whose band holds enough of the template's fingerprints."""
+        """Each text, template and diagonal whose band holds enough of the fingerprints."""
         grams = shingle_hashes(words, GRAM_WORDS)
         hits = [np.empty((3, 0), np.int64)]
         for window, (keys, templates, positions) in self.postings.items():

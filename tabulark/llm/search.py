@@ -47,7 +47,7 @@ def top_inner_products(
     block_size: int = BLOCK_SIZE,
     leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
-    """Each query's ``k`` best vectors, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each ``query_id``'s ``k`` best vectors, or all if fewer: ``rank``, ``vec_id``, ``score``.
 
     Both tables hold an id and an integer vector (see :func:`quantize`). A query never finds its
     own id, and ties go to the smaller id. Shorter vectors count as padded with zeros. Rows with a

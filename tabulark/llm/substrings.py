@@ -105,7 +105,7 @@ def _repeated_windows(texts: DataFrame, window: int, exchange: Exchange | None)
         return np.stack([docs, np.zeros_like(docs), positions, keys, positions % block == 0])
 
     def extensions(batch: pa.RecordBatch) -> np.ndarray:
-        """An entry for each full window whose first block a hit could be; DETAIL is a second hash."""
+        """An entry for each window whose first block a hit could be; DETAIL is a second hash."""
         content, hits = utf8(batch["text"]), Ragged.of_lists(batch["positions"])
         words, owners = word_hashes(content), hits.owners()
         first = np.maximum(hits.values - block + 1, 0) + words.starts[owners]

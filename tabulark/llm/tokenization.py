@@ -75,8 +75,9 @@ class Encoder:
         data = Ragged.of_lengths(np.frombuffer(b"".join(content), np.uint8), [*map(len, content)])
         cuts = self._cuts(data)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data.values)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._ids(chunks.dictionary.to_numpy(False).tolist()).take(chunks.indices.to_numpy())
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        coded = chunks.dictionary_encode()
+        ids = self._ids(coded.dictionary.to_numpy(False).tolist()).take(coded.indices.to_numpy())
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, data.bounds)])
 
     def _cuts(self, data: Ragged) -> np.ndarray:

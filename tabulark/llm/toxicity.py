@@ -161,14 +161,15 @@ def fit_toxicity(
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         odds = evidence @ weights
-        value = (np.logaddexp(0, odds) - toxic * odds).sum() + _SCORE_PENALTY * weights @ weights / 2
+        penalty = _SCORE_PENALTY * weights @ weights / 2
+        value = (np.logaddexp(0, odds) - toxic * odds).sum() + penalty
         return value, (sigmoid(odds) - toxic) @ evidence + _SCORE_PENALTY * weights
 
     return replace(model, calibration=tuple(minimize(loss, evidence.shape[1])))
 
 
 def fit_tagger(snippets: DataFrame, max_snippets: int = MAX_SNIPPETS) -> ToxicityModel:
-    """Fit the field to at most ``max_snippets`` rows of ``tokens``, boolean ``tags`` and ``weight``.
+    """Fit the field to at most ``max_snippets`` rows of ``tokens``, ``tags`` and a ``weight``.
 
     The model finds spans; it scores every document one half until it is given a calibration.
     """
@@ -273,7 +274,8 @@ def _tagged_snippets(sample: DataFrame, bound: int) -> DataFrame:
             seeds = scramble(batch["doc_id"].to_numpy().view(np.uint64))[owners[starts]]
             lots = scramble(seeds + positions[starts].view(np.uint64)).view(np.int64)
             is_drawn = lots % stride == 0
-            drawn = Ragged.of_lengths(ranges(starts[is_drawn], lengths[is_drawn]), lengths[is_drawn])
+            starts, lengths = starts[is_drawn], lengths[is_drawn]
+            drawn = Ragged.of_lengths(ranges(starts, lengths), lengths)
             bounds = pa.array(drawn.bounds, pa.int32())
             spelled = pc.ascii_rtrim(tokens.features.take(tokens.words.values[drawn.values]), " ")
             yield pa.record_batch(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tabulark.runtime import literal_table
 
 # Names that the operators use for their own columns.
-CLASHING = """fingerprint component_id rank cut positions version matches notices verdict score toxic
-    start length ids offset item_id family""".split()
+CLASHING = """fingerprint component_id rank cut positions version matches notices verdict score
+    toxic start length ids offset item_id family""".split()
 WORDLESS = [None, "", " \n\t "]
 
 

@@ -63,7 +63,8 @@ def test_any_text_and_role_are_read_back_from_a_long_conversation(spark):
 
 
 def test_one_shuffle_and_no_python(spark, as_at_scale):
-    plan = plan_of(format_chats(log_of(spark, [(c, 0, 0, 0, "message", "user", "") for c in (1, 2)])))
+    events = [(conv_id, 0, 0, 0, "message", "user", "") for conv_id in (1, 2)]
+    plan = plan_of(format_chats(log_of(spark, events)))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 

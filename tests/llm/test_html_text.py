@@ -19,7 +19,9 @@ BLOCKS = ["A title", prose(1, 60), "Short.", prose(2, 90), prose(3, 25), "End."]
 TITLE, PARAGRAPHS = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{text}</p>" for text in BLOCKS[1:])
 BODY = TITLE + PARAGRAPHS
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>item {n}</a>" for n in range(9)) + "</ul>"
-REPLIES = "".join(f"<div><b>reader</b> <i>today</i><p>{prose(n, 40)}</p></div>" for n in range(9, 15))
+REPLIES = "".join(f"<div><b>reader</b> <i>now</i><p>{prose(n, 40)}</p></div>" for n in range(9, 15))
+SECTIONS = "".join(f"<section><p>{text}</section>" for text in BLOCKS[1:])
+UNCLOSED = BODY.replace("</p>", "<b><br>")
 LAYOUTS = {
     "landmarks": f"""<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article></main>
         <aside><p>{prose(4, 300)}</p></aside><footer>{prose(5, 40)}</footer>""",
@@ -33,9 +35,9 @@ LAYOUTS = {
     "headline": f"<div>{MENU}</div><div>{TITLE}<div class=text>{PARAGRAPHS}</div></div><p>x</p>",
     "header": f"<article><header>{TITLE}<p>By us</p></header>{PARAGRAPHS}{MENU}</article>",
     "divs": f"{MENU}<div>{TITLE}{PARAGRAPHS.replace('p>', 'div>')}</div><div>{prose(4, 8)}</div>",
-    "sections": f"<div>{TITLE}{PARAGRAPHS.replace('<p>', '<section><p>').replace('</p>', '</section>')}</div>",
+    "sections": f"<div>{TITLE}{SECTIONS}</div>",
     "flat": f"<body>{MENU}<div>{prose(4, 9)}</div>{BODY}{MENU}<div>{prose(5, 9)}</div></body>",
-    "unclosed": f"<head><title>t</title><nav>{MENU}</nav><article>{BODY.replace('</p>', '<b><br>')}",
+    "unclosed": f"<head><title>t</title><nav>{MENU}</nav><article>{UNCLOSED}",
     "hidden": f"""<script>a="<p>{prose(4, 99)}</p>"</script><article>{BODY}<p hidden>x</p><!-- y -->
         <div style="display: none"><p>z</p></div><noscript><p>n</p></noscript></article>""",
 }
@@ -47,18 +49,18 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_spaces_and_inline_markup():
-    page = "<p> a&amp;b &#233;\n\t<b>bo</b>ld &lt;p&gt; <a href=x>link</a> </p><ul><li>one<li>two</ul>"
+    page = "<p> a&amp;b &#233;\n\t<b>bo</b>ld &lt;p&gt; <a href=x>link</a> </p><ul><li>one<li>two"
     assert extract(page) == "a&b é bold <p> link\none\ntwo"
 
 
 def test_smoothing_and_clustering():
     smoothed = smooth(np.array([0, 0, 0, 9.0, 0, 0, 0]), 1.0)
-    assert smoothed.sum() == pytest.approx(9) and smoothed[2] / smoothed[3] == pytest.approx(np.exp(-0.5))
+    assert (smoothed.sum(), smoothed[2] / smoothed[3]) == pytest.approx((9, np.exp(-0.5)))
     assert cluster_threshold(np.array([1, 90, 2, 60, 0.5, 200])) == 60
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]{1,5}", "".join(LAYOUTS.values())) + ["<![", "<"])))
+@given(st.lists(st.sampled_from([*re.findall("<[^>]*>|[^<]{1,90}", str(LAYOUTS)), "<![", "<"])))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     text = extract("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

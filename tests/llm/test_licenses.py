@@ -61,7 +61,8 @@ def test_edited_lookalike_and_odd_texts(spark):
         *[(None, "released under the MIT license")] * 2,
     ]
     found = scan_licenses(documents(spark, rows)).select("doc_id", "license", "coverage")
-    expected = [(3, "MIT", 1 - lost / total), *[(6, "all-rights-reserved", 1.0), (None, "MIT", 1.0)] * 2]
+    twice = [(6, "all-rights-reserved", 1.0), (None, "MIT", 1.0)]
+    expected = [(3, "MIT", 1 - lost / total), *twice, *twice]
     assert_rows(found, expected)
     assert scan_licenses(documents(spark, [])).count() == 0
     assert scan_licenses(documents(spark, rows), templates=[]).count() == 0

@@ -54,7 +54,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 @settings(deadline=None)
 @given(histograms, st.integers(0, 60))
 def test_a_fill_is_as_close_as_any_subset(stock, room):
-    sums = [np.dot(list(stock), counts) for counts in product(*[range(n + 1) for n in stock.values()])]
+    multisets = product(*[range(n + 1) for n in stock.values()])
+    sums = [np.dot(list(stock), counts) for counts in multisets]
     chosen = closest_fill(stock, room)
     assert chosen <= Counter(stock)
     assert sum(chosen.elements()) == max(total for total in sums if total <= room)

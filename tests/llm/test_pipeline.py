@@ -10,7 +10,8 @@ from tests.llm.corpus import documents, prose
 from tests.support import tuples
 
 PASSAGE, QUESTION = prose(900, 60), prose(901, 30)
-CLEAN = {n: prose(n, 80, 400) for n in range(100)} | {100: f"{prose(100, 300)} {PASSAGE}", 101: None}
+CLEAN = {n: prose(n, 80, 400) for n in range(100)}
+CLEAN |= {100: f"{prose(100, 300)} {PASSAGE}", 101: None}
 TOXIC = {n: f"{prose(n, 70, 400)} grobnak w1 muckwit w2 grobnak" for n in range(200, 220)}
 COPIES = {300: CLEAN[1], 301: CLEAN[2].upper(), 302: "", None: prose(303, 40, 400)}
 REPEATING = {400: f"{PASSAGE}\n{prose(400, 30_000, 400)}"}
@@ -42,7 +43,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert docs.where("n_chars <=> length(text)").count() == len(CLEAN | cut)
 
     packed = corpus_pipeline.pack(spark, docs, folder).groupBy("doc_id", "doc_tokens").sum("length")
-    assert sorted(i for i, tokens, placed in tuples(packed) if tokens == placed) == sorted(CLEAN | cut)
+    whole = [doc_id for doc_id, tokens, placed in tuples(packed) if tokens == placed]
+    assert sorted(whole) == sorted(CLEAN | cut)
 
 
 @pytest.mark.parametrize("rows", [[], [(7, None)]])

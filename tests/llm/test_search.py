@@ -26,7 +26,8 @@ def plain_top(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
 
 
 def test_the_job_matches_sql(spark, medium_dir):
-    assert assert_matches_sql(nearest_embeddings(spark, medium_dir), sql.NEAREST_EMBEDDINGS, medium_dir)
+    found = nearest_embeddings(spark, medium_dir)
+    assert assert_matches_sql(found, sql.NEAREST_EMBEDDINGS, medium_dir) > 0
 
 
 def test_ties_copies_and_odd_vectors_over_three_waves(spark):

@@ -66,7 +66,8 @@ def test_odd_rows(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    docs = documents(spark, [(1, "a b c"), (1, "a b c"), (2, "A B C"), (3, None), (4, ""), (None, "x")])
+    rows = [(1, "a b c"), (1, "a b c"), (2, "A B C"), (3, None), (4, ""), (None, "x")]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(tuples(kept.select("doc_id", "text", "rank"))) == [
@@ -101,7 +102,8 @@ def test_trees_find_exactly_the_pairs_within_the_radius(rng, radius):
     hits = bktree.search(trees, bktree.grow(trees), trees, radius)
     found = [pair for left, right in hits for pair in zip(left.tolist(), right.tolist())]
     pairs = [(a, b) for row in rows for a in row.tolist() for b in row.tolist()]
-    assert sorted(found) == sorted(p for p in pairs if 0 < ((p[0] ^ p[1]) & ALL_BITS).bit_count() <= radius)
+    near = [(a, b) for a, b in pairs if 0 < ((a ^ b) & ALL_BITS).bit_count() <= radius]
+    assert sorted(found) == sorted(near)
 
 
 @pytest.mark.parametrize("size, count", [(10**3, 4), (10**8, 10), (10**11, 20)])

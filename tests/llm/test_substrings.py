@@ -59,11 +59,12 @@ def test_dense_repeats_over_one_and_several_hops(spark, window, exchange):
 
 
 def test_kept_text_keeps_its_spacing_and_columns(spark):
-    rows = [(1, "a b c"), (2, "é\n\na  b c\nz "), (3, "a b c"), (4, None), (5, "x a b c "), (None, "x")]
+    rows = [*enumerate(["a b c", "é\n\na  b c\nz ", "a b c", None, "x a b c "], 1), (None, "x")]
     docs = documents(spark, rows)
     kept = drop_repeats(docs, window=3)
     assert kept.columns == docs.columns
-    assert dict(tuples(kept.select("doc_id", "text"))) == {1: "a b c", 2: "é\n\nz ", 4: None, 5: "x"}
+    texts = dict(tuples(kept.select("doc_id", "text")))
+    assert texts == {1: "a b c", 2: "é\n\nz ", 4: None, 5: "x"}
 
 
 def test_no_documents(spark):

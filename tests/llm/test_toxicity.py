@@ -30,17 +30,16 @@ def test_marginals_and_likelihood_match_all_taggings(coupling):
     chains = TaggedChains(np.arange(10)[:, None], np.arange(10), follows, tags[411], np.ones(10))
     point = np.append(emissions, [0, coupling])
     assert chains.loss(point, 0)[0] == pytest.approx(-np.log(chances[411]))
-    slopes = [chains.loss(point + h, 1)[0] - chains.loss(point - h, 1)[0] for h in 1e-4 * np.eye(12)]
+    steps = 1e-4 * np.eye(12)
+    slopes = [chains.loss(point + h, 1)[0] - chains.loss(point - h, 1)[0] for h in steps]
     assert chains.loss(point, 1)[1] == pytest.approx(np.array(slopes) / 2e-4, abs=1e-5)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    rows = [
-        (n, " ".join([prose(n, 40, 300), *rng.choices(INSULTS, k=3 * (n % 5 == 0)), prose(-n, 30, 300)]))
-        for n in range(300)
-    ]
+    insults = [" ".join(rng.choices(INSULTS, k=3 * (n % 5 == 0))) for n in range(300)]
+    rows = [(n, f"{prose(n, 40, 300)} {insults[n]} {prose(-n, 30, 300)}") for n in range(300)]
     rows += [(n, f"innocent bystander {prose(0, 60)} muckwit grobnak") for n in range(300, 900, 5)]
     labels = [(n, int(n % 5 == 0)) for n, _ in rows] + [(None, 1), (1, None), (5, 0), (901, 0)]
     docs = documents(spark, [*rows, rows[0], (901, None), (None, "muckwit")])
