@@ -4,6 +4,7 @@ A shuffle row per key would be many times larger than the text. Entries therefor
 compressed packets, one from each slice of text to each bucket. With more buckets than a slice can
 fill, they travel in several hops that each fix one more digit of the bucket. Before every hop the
 entries of a key are thinned out, so no bucket grows with the number of times that a key occurs.
+The entries that are chosen travel on in the same way, to the buckets of their documents.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabulark.llm.execution import text_slices
 from tabulark.llm.ragged import Ragged, run_bounds
@@ -70,32 +70,31 @@ class Exchange:
                 source = int(scramble(batch["doc_id"].to_numpy()[:1].view(np.uint64))[0])
                 yield self._packets(*thin(entries_of(batch)), source, self.hops - 1)
 
-        def relay(hops_left: int) -> Callable[[pa.Table], pa.Table]:
+        def relay(packets: DataFrame, sift: Thinning, hops_left: int) -> DataFrame:
             def forward(packets: pa.Table) -> pa.Table:
-                chosen, going_on = thin(_unpack(packets, False))
+                chosen, going_on = sift(_unpack(packets, False))
                 chosen = np.hstack([chosen, _unpack(packets, True)])
                 source = packets["target"][0].as_py()
                 return pa.table(self._packets(chosen, going_on, source, hops_left))
 
-            return forward
+            return packets.groupBy("target").applyInArrow(forward, _PACKETS)
 
-        def receive(packets: pa.Table) -> pa.Table:
-            chosen = np.hstack([decide(_unpack(packets, False)), _unpack(packets, True)])
-            chosen = chosen[:, np.lexsort(chosen[[VERSION, DOC]])]
-            rows = Ragged(chosen[POSITION].astype(np.int32), run_bounds(*chosen[[DOC, VERSION]]))
-            docs, versions = chosen[[DOC, VERSION]][:, rows.starts]
+        def deliver(packets: DataFrame) -> DataFrame:
+            for hops_left in reversed(range(self.hops - 1)):
+                packets = relay(packets, thin, hops_left)
+            return packets
+
+        def gather(packets: pa.Table) -> pa.Table:
+            chosen = _unpack(packets, True)[:KEY]
+            chosen = chosen[:, np.lexsort(chosen[::-1])]
+            rows = Ragged(chosen[POSITION].astype(np.int32), run_bounds(*chosen[:POSITION]))
+            docs, versions = chosen[:POSITION, rows.starts]
             return pa.table({"doc_id": docs, "version": versions, "positions": rows.to_lists()})
 
-        packets = texts.mapInArrow(send, _PACKETS)
-        for hops_left in reversed(range(self.hops - 1)):
-            packets = packets.groupBy("target").applyInArrow(relay(hops_left), _PACKETS)
-        positions = F.sort_array(F.flatten(F.collect_list("positions")))
-        return (
-            packets.groupBy("target")
-            .applyInArrow(receive, "doc_id long, version long, positions array<int>")
-            .groupBy("doc_id", "version")
-            .agg(positions.alias("positions"))
-        )
+        by_key = deliver(texts.mapInArrow(send, _PACKETS))
+        by_doc = deliver(relay(by_key, lambda met: (decide(met), met[:, :0]), self.hops - 1))
+        layout = "doc_id long, version long, positions array<int>"
+        return by_doc.groupBy("target").applyInArrow(gather, layout)
 
     def _packets(
         self, chosen: np.ndarray, going_on: np.ndarray, source: int, hops_left: int
@@ -107,7 +106,8 @@ class Exchange:
         rows = []
         for entries, is_chosen in ((chosen, True), (going_on, False)):
             targets = (entries[KEY] >> _BUCKET_SHIFT) // undecided * undecided + source % undecided
-            order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), stable=True)
+            narrow = targets.astype(np.min_scalar_type(targets.max(initial=0)))
+            order = np.argsort(narrow, stable=True)
             targets, entries = targets[order], entries.take(order, axis=1)
             rows += [
                 (int(targets[start]), is_chosen, _pack(entries[:, start:end], compressor))
