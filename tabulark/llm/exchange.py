@@ -91,7 +91,9 @@ class Exchange:
             docs, versions = chosen[:POSITION, rows.starts]
             return pa.table({"doc_id": docs, "version": versions, "positions": rows.to_lists()})
 
-        by_key = deliver(texts.mapInArrow(send, _PACKETS))
+        # Thinning depends on the slices, so a task that is run again must cut the same ones.
+        in_order = texts.sortWithinPartitions("doc_id", "text")
+        by_key = deliver(in_order.mapInArrow(send, _PACKETS))
         by_doc = deliver(relay(by_key, lambda met: (decide(met), met[:, :0]), self.hops - 1))
         layout = "doc_id long, version long, positions array<int>"
         return by_doc.groupBy("target").applyInArrow(gather, layout)
