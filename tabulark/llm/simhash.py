@@ -2,8 +2,8 @@
 
 Fingerprints within the radius agree on some blocks of bits (Manku et al. 2007), so only those
 with the same *route*, a choice of blocks and their bits, have to meet. A route's distinct
-fingerprints are cut into shards of bounded size. Each shard becomes a BK-tree, which is sent to
-the shards of its route and searched with their fingerprints.
+fingerprints are cut into shards of bounded size. Each shard becomes a BK-tree, which is broadcast
+to the shards of its route and searched with their fingerprints.
 """
 
 from __future__ import annotations
@@ -24,12 +24,15 @@ from tabulark.llm.components import EDGES, connected_components, contract
 from tabulark.llm.execution import apply_to_text, store, unused_name
 from tabulark.llm.ragged import Ragged
 from tabulark.llm.words import utf8
+from tabulark.runtime import task_count
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SHARD_SIZE = 1024
+BROADCAST_FINGERPRINTS = 1_000_000
 HASH_SEED = 42
 
+_COMPARISONS_PER_TASK = 500_000_000
 _SHINGLES_AT_ONCE = 1 << 15
 _USUAL_ROUTE_SIZE = 64
 
@@ -77,7 +80,8 @@ def group_fingerprints(
     distinct = store("distinct", rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     masks = route_masks(distinct.count(), max_distance)
     trees = store("trees", _shard_trees(distinct, masks, shard_size))
-    stars = connected_components(_links(trees, max_distance)).toDF("fingerprint", "root")
+    links = _links(trees, max_distance, shard_size)
+    stars = connected_components(links).toDF("fingerprint", "root")
 
     rooted = distinct.join(stars, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
@@ -158,17 +162,29 @@ def _shard_trees(distinct: DataFrame, masks: list[int], shard_size: int) -> Data
     )
 
 
-def _links(trees: DataFrame, radius: int) -> DataFrame:
-    """Search each tree with its own shard and the later ones of its route."""
-    shard, last = F.col("shard"), F.col("shards") - 1
-    sent = trees.where(shard < last).withColumn("reader", F.explode(F.sequence(shard + 1, last)))
+def _links(trees: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Search each tree with its own shard and the later ones of its route.
+
+    The trees that other shards need are broadcast if they are few, and else sent through a join.
+    """
+    shard = F.col("shard")
+    sent = trees.where(shard < F.col("shards") - 1)
     readers = trees.where(shard > 0).select(
         "route",
         F.explode(F.sequence(F.lit(0), shard - 1)).alias("shard"),
         shard.alias("reader"),
         F.col("members").alias("probes"),
     )
-    across = sent.join(readers, ["route", "shard", "reader"]).select("members", "parents", "probes")
+    n_sent, visits = trees.agg(F.count_if(shard > 0), F.sum(shard)).first()
+    tasks = task_count(trees.sparkSession, (visits or 0) * shard_size**2, _COMPARISONS_PER_TASK)
+    visit = ["route", "shard", "reader"]
+    readers = readers.repartition(tasks, *visit)
+    if n_sent * shard_size <= BROADCAST_FINGERPRINTS:
+        met = readers.join(F.broadcast(sent), ["route", "shard"])
+    else:
+        copies = sent.withColumn("reader", F.explode(F.sequence(shard + 1, F.col("shards") - 1)))
+        met = readers.join(copies.repartition(tasks, *visit), visit)
+    across = met.select("members", "parents", "probes")
     within = trees.select("members", "parents", F.col("members").alias("probes"))
 
     def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

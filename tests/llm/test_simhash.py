@@ -80,7 +80,9 @@ def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_crowded_routes_are_sharded_without_losing_links(spark, as_at_scale):
+@pytest.mark.parametrize("bound", [0, 10**6])
+def test_crowded_routes_are_sharded_without_losing_links(spark, as_at_scale, monkeypatch, bound):
+    monkeypatch.setattr("tabulark.llm.simhash.BROADCAST_FINGERPRINTS", bound)
     rows = list(enumerate(clustered(random.Random(2), 3, 600)))
     table = literal_table(spark, rows, "doc_id long, fingerprint long")
     assert sorted(tuples(group_fingerprints(table, shard_size=16))) == plain_groups(rows)
