@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,35 +13,39 @@ from tabulark.catalog import JOBS
 from tabulark.session import build_session
 from tabulark.sources.workspace import Workspace
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Carry out one command."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     if options.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
     else:
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger("tabulark").setLevel(logging.INFO)
         spark = build_session(options.master)
-        run_job(spark, options.job, options.data_dir, options.out_dir).show(options.show)
+        run_job(spark, options.job, options.data_dir, options.out_dir, jobs).show(options.show)
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_job(
+    spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None, jobs: Jobs = JOBS
+) -> DataFrame:
     """Run a job. ``out_dir`` keeps its outputs and, as ``<name>_result``, its result."""
-    job = JOBS[name]
+    job = jobs[name]
     if out_dir is None:
         return job(spark, data_dir)
     folder = {"out_dir": out_dir} if "out_dir" in inspect.signature(job).parameters else {}
     return Workspace(spark, out_dir).write(f"{name}_result", job(spark, data_dir, **folder))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tabulark", description="Applied data science as Spark jobs.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the jobs and say what each does")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
     run.add_argument("--out-dir", help="the folder in which to keep tables and models")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
