@@ -20,7 +20,7 @@ from tabulark.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, LineRea
 SIGMA_LINES = 1.0
 
 _MIN_PLAIN_SHARE = 0.3
-_WEIGHT_OUTSIDE_ARTICLE = 0.02
+_WEIGHT_UNDER_HEADLINE, _WEIGHT_IN_ARTICLE = 5.0, 50.0
 _MIN_EDGE_SHARE = 0.25
 _HEADLINE_REACH = 4
 
@@ -50,13 +50,14 @@ def extract_main_text(
 def extract(html: str, sigma: float = SIGMA_LINES) -> str:
     """:func:`main_text` of one page."""
     page = LineReader(html)
-    weights = _line_weights(page.lines, page.blocks)
+    container = _containers(page.blocks)
+    weights = _line_weights(page.lines, page.blocks, container)
     if not weights.any():
         return ""
     chars = weights * [max(line.plain_chars, 1) for line in page.lines]
     ratios = smooth(chars / [max(line.tags, 1) for line in page.lines], sigma)
     is_content = (ratios >= cluster_threshold(ratios[weights > 0])) & (weights > 0)
-    is_kept = _regions(page.lines, page.blocks, chars * is_content, weights > 0)
+    is_kept = _regions(page.lines, container, chars * is_content, weights > 0)
     return "\n".join(line.text for line, keep in zip(page.lines, is_kept) if keep)
 
 
@@ -78,11 +79,23 @@ def cluster_threshold(ratios: np.ndarray) -> float:
     return descending[explained.argmax()]
 
 
-def _line_weights(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """How much each line's text counts: not at all in furniture and in lists of links.
+def _containers(blocks: list[Element]) -> dict[Element, Element]:
+    """The nearest container around each block. An article is one container, whatever it holds."""
+    container = {}
+    for block in blocks:
+        outer = container.get(block.parent)
+        is_own = outer is None or (block.tag in CONTAINERS and outer.tag != "article")
+        container[block] = block if is_own else outer
+    return container
 
-    A mark on an element that wraps the main part of the page describes the page, and is ignored.
-    An article's own header keeps its headings.
+
+def _furniture(
+    lines: list[Line], blocks: list[Element], container: dict[Element, Element]
+) -> dict[Element, Element]:
+    """The outermost piece of furniture around each block that lies in one.
+
+    A small article inside another is a reader's comment. A mark on an element that wraps the main
+    part of the page describes the page, and is ignored.
     """
     chars = np.cumsum([0, *(line.plain_chars for line in lines)])
     holds = {block: set() for block in blocks}
@@ -90,40 +103,52 @@ def _line_weights(lines: list[Line], blocks: list[Element]) -> np.ndarray:
         holds[block] |= {block.tag} & {"main", "h1", "p"}
         holds[block.parent] |= holds[block]
 
-    in_article, furniture = {None: False}, {None: None}
-    for block in blocks:
+    furniture = {}
+    for block in blocks[1:]:
         is_most = chars[block.end] - chars[block.first] > chars[-1] / 2
         is_titled_text = {"h1", "p"} <= holds[block] and block.tag != "header"
         is_wrapper = "main" in holds[block] or (is_most and is_titled_text)
-        outer = furniture[block.parent]
-        furniture[block] = block if block.is_furniture and not is_wrapper else outer
-        is_article = block.tag in ("article", "main") and not furniture[block]
-        in_article[block] = not outer and (is_article or in_article[block.parent])
+        is_comment = block.tag == container[block.parent].tag == "article" and not is_most
+        if block.parent in furniture:
+            furniture[block] = furniture[block.parent]
+        elif is_comment or (block.is_furniture and not is_wrapper):
+            furniture[block] = block
+    return furniture
+
+
+def _line_weights(
+    lines: list[Line], blocks: list[Element], container: dict[Element, Element]
+) -> np.ndarray:
+    """How much each line's text counts: more in an article, and in one container with a headline.
+
+    Furniture and lists of links count nothing, but an article's own header keeps its headings.
+    """
+    furniture, in_article = _furniture(lines, blocks, container), set()
+    for block in blocks:
+        if block.tag in ("article", "main") or block.parent in in_article:
+            in_article.add(block)
+    titled = {container[block] for block in blocks if block.tag == "h1" and block not in furniture}
 
     def weight(line: Line) -> float:
-        marked, is_heading = furniture[line.block], line.block.tag in HEADINGS
-        if marked:
-            is_header = "header" in marked.tag + marked.classes
-            return float(is_heading and is_header and in_article[marked])
+        is_heading = line.block.tag in HEADINGS
+        if marked := furniture.get(line.block):
+            is_header = marked in in_article and "header" in marked.tag + marked.classes
+            return float(is_heading and is_header)
         if line.plain_chars < _MIN_PLAIN_SHARE * len(line.text) and not is_heading:
             return 0.0
-        return 1.0 if in_article[line.block] else _WEIGHT_OUTSIDE_ARTICLE
+        by_place = _WEIGHT_IN_ARTICLE if line.block in in_article else 1.0
+        return by_place * (_WEIGHT_UNDER_HEADLINE if container[line.block] in titled else 1.0)
 
     return np.array([weight(line) for line in lines])
 
 
 def _regions(
-    lines: list[Line], blocks: list[Element], content: np.ndarray, is_text: np.ndarray
+    lines: list[Line], container: dict[Element, Element], content: np.ndarray, is_text: np.ndarray
 ) -> np.ndarray:
     """Which lines lie in the containers of the main content, or are the headline above them.
 
     Boxes that are nested at the very start or end, and hold little content, are left out.
     """
-    container = {}
-    for block in blocks:
-        outer = container.get(block.parent)
-        is_own = outer is None or (block.tag in CONTAINERS and outer.tag != "article")
-        container[block] = block if is_own else outer
     amounts = Counter()
     for number in np.flatnonzero(content):
         amounts[container[lines[number].block]] += content[number]
@@ -136,7 +161,7 @@ def _regions(
         is_named = bool(best.classes) or best.tag == "section"
         return is_sibling and (is_named or (are_paragraphs and other in amounts))
 
-    parts = [best, *filter(is_like_best, blocks)] if best.tag != "article" else [best]
+    parts = [best, *filter(is_like_best, container)] if best.tag != "article" else [best]
     first, end = min(part.first for part in parts), max(part.end for part in parts)
     weighty = {*parts, *(c for c in amounts if amounts[c] >= _MIN_EDGE_SHARE * amounts[best])}
     own = [n for n in range(first, end) if is_text[n] and container[lines[n].block] in weighty]

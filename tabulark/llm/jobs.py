@@ -31,17 +31,15 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The sequence and offset of every piece of ``docs``, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return place_pieces(pieces)
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` with a checksum of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return cut_pieces(docs).select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_manifest(read_documents(spark, data_dir))
+    return place_pieces(checked_pieces(read_documents(spark, data_dir)).drop("ids"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

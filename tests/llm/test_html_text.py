@@ -30,6 +30,8 @@ LAYOUTS = {
         <div id="comments"><article><p>{prose(6, 400)}</p></article></div></div>""",
     "unnamed": f"""<div>{MENU}</div><div>{prose(4, 12)}</div><div>{BODY}</div><div>{REPLIES}</div>
         <div>{prose(5, 14)} <a href=x>more</a></div>""",
+    "talkative": f"<div class=a>{BODY}</div><div class=b><h3>Yours</h3><p>{prose(4, 400)}</div>",
+    "nested": f"<article>{BODY}<article><p>{prose(4, 50)}</p></article></article>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{prose(4, 9)}<tr><td>{prose(5, 9)}</table>",
     "form": f"<form id=all><div>{MENU}</div><div>{BODY}<form>Name <input></form></div></form>",
     "headline": f"<div>{MENU}</div><div>{TITLE}<div class=text>{PARAGRAPHS}</div></div><p>x</p>",
