@@ -112,22 +112,30 @@ def complete_grid(
     return grid.select(*columns(many.columns), F.inline("_keys"))
 
 
-def multiplying_join(left: DataFrame, right: DataFrame, key: str, left_per_part: int) -> DataFrame:
-    """An inner join in which a key may have many rows on both sides.
+def multiplying_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_per_part: int = 100
+) -> DataFrame:
+    """An inner join in which a key may have many different rows on both sides.
 
     Spark splits only keys whose input is large; this also splits those whose output is.
     """
-    left, right = in_parts(left, right, key, left_per_part)
-    return left.join(right, [key, "_part"]).drop("_part")
+    left, right = in_parts(left, right, keys, left_per_part)
+    return left.join(right, [*keys, "_part"]).drop("_part")
+
 
+def in_parts(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_per_part: int
+) -> list[DataFrame]:
+    """Give each left row a ``_part`` of its key, and each part a copy of the key's right rows.
 
-def in_parts(left: DataFrame, right: DataFrame, key: str, left_per_part: int) -> list[DataFrame]:
-    """Give each left row a ``_part`` of its key, and each part a copy of the key's right rows."""
-    cuts = left.groupBy(column(key)).agg(F.ceil(F.count("*") / left_per_part).alias("_part"))
-    own = F.pmod(F.xxhash64(*columns(left.columns)), F.col("_part"))
-    every = F.explode(F.sequence(F.lit(0), F.col("_part") - 1))
+    Only the keys that need several parts are looked up, which as a rule are few or none.
+    """
+    cuts = left.groupBy(*columns(keys)).agg(F.ceil(F.count("*") / left_per_part).alias("_part"))
+    parts = F.coalesce("_part", F.lit(1))
+    own = F.pmod(F.xxhash64(*columns(left.columns)), parts)
+    every = F.explode(F.sequence(F.lit(0), parts - 1))
     return [
-        lookup_join(side, cuts, key).withColumn("_part", part)
+        lookup_join(side, cuts.where(parts > 1), keys, "left").withColumn("_part", part)
         for side, part in ((left, own), (right, every))
     ]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulark.operators.cleaning import split_by_problem
 from tabulark.operators.duplicates import repeated_rows
+from tabulark.operators.joins import multiplying_join
 from tabulark.plans.campaign.cleaning import KEY
 from tabulark.runtime import checkpoint
 from tabulark.sources.landing import landing_files
@@ -48,8 +49,8 @@ def campaign_workbook_ingest(
     demographics, transactions = (_tab(rows, tab) for tab in TABS)
 
     workspace = Workspace(spark, out_dir)
-    joined = demographics.join(transactions, ["file_path", KEY])
-    joined = workspace.write("delivered_campaign", joined)
+    joined = multiplying_join(demographics, transactions.drop("row_no"), ["file_path", KEY])
+    joined = workspace.write("delivered_campaign", joined.drop("row_no"))
     workspace.write_all(
         delivered_campaign_quarantine=rejected.select("file_path", "problem"),
         delivered_campaign_repeats=repeated_rows(joined),
@@ -61,6 +62,7 @@ def _tab(rows: DataFrame, tab: str) -> DataFrame:
     names = [header.lower().replace(" ", "_") for header in TABS[tab]]
     return rows.where(F.col("sheet") == tab).select(
         "file_path",
+        "row_no",
         cell(0, "bigint").alias(KEY),
         *[cell(position).alias(name) for position, name in enumerate(names, start=1)],
     )

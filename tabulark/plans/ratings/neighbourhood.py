@@ -22,7 +22,6 @@ SHRINKAGE = 100
 TIE_DECIMALS = 9
 
 _REQUEST = ("user_id", "product_id")
-_REQUESTS_PER_PART = 100
 
 
 def product_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +118,7 @@ def _rated_neighbours(
     """
     is_long = F.col("n_rated") > long_history
     rated = asked.where(~is_long).join(history, "user_id")
-    linked = multiplying_join(asked.where(is_long), links, "product_id", _REQUESTS_PER_PART)
+    linked = multiplying_join(asked.where(is_long), links, ["product_id"])
     return lookup_join(rated, links, ["product_id", "neighbour_id"]).unionByName(
         lookup_join(linked, history, ["user_id", "neighbour_id"])
     )

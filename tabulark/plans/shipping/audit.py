@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.coding import first_that_applies
 from tabulark.functions.numeric import MONEY, or_zero, to_cents, to_grams
 from tabulark.operators.duplicates import repeat_report
-from tabulark.operators.joins import lookup_join
+from tabulark.operators.joins import lookup_join, multiplying_join
 from tabulark.plans.shipping.orders import weigh_lines, with_zones
 from tabulark.plans.shipping.rates import (
     billable_grams,
@@ -92,7 +92,8 @@ def audit_lines(books: Books, rate_card: DataFrame | None = None) -> DataFrame:
     """Price each order line as if it were shipped alone, once per different bill of its order."""
     lines = weigh_lines(books.order_lines, books.product_master)
     bills = _rated_bills(books, rate_card)
-    return lines.join(bills, F.col("order_no") == F.col("order_id")).select(
+    lines = lines.withColumnRenamed("order_no", "order_id")
+    return multiplying_join(bills, lines, ["order_id"]).select(
         "order_id",
         "sku",
         "seller_zone",

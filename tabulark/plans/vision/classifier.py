@@ -80,7 +80,8 @@ def train_leaf_model(leaves: Leaves, workspace: Workspace) -> str:
 
     Also saves the loss at each step. Without any picture, the model names no class.
     """
-    if not leaves.classes:
+    classes = sorted(row.class_name for row in leaves.classes.collect())
+    if not classes:
         return workspace.save_model(LEAF_MODEL, chain(), classes=[])
     variants = checkpoint(_pooled(draw_variants(leaves.pictures), make_variant))
     rows = arrange_for_training(variants, ["file_path", "epoch"], POOLED_VALUES * HIDDEN_UNITS)
@@ -88,7 +89,7 @@ def train_leaf_model(leaves: Leaves, workspace: Workspace) -> str:
     network = MultilayerPerceptronClassifier(
         featuresCol="scaled",
         labelCol="class_index",
-        layers=[POOLED_VALUES, HIDDEN_UNITS, len(leaves.classes)],
+        layers=[POOLED_VALUES, HIDDEN_UNITS, len(classes)],
         tol=LOSS_TOLERANCE,
         maxIter=UNTIL_SETTLED,
         seed=SEED,
@@ -96,7 +97,7 @@ def train_leaf_model(leaves: Leaves, workspace: Workspace) -> str:
     losses = network.summary().objectiveHistory
     history = literal_table(workspace.spark, enumerate(losses), "step int, loss double")
     workspace.write("leaf_losses", history)
-    notes = {"classes": leaves.classes, "steps": len(losses) - 1, "loss": losses[-1]}
+    notes = {"classes": classes, "steps": len(losses) - 1, "loss": losses[-1]}
     return workspace.save_model(LEAF_MODEL, chain(scaler, network), **notes)
 
 

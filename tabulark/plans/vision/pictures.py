@@ -13,9 +13,9 @@ from tabulark.functions.pixels import FULL_SCALE, channel_means, resize_nearest,
 from tabulark.functions.splits import SEED, is_train, uniform_draw
 from tabulark.operators.cleaning import split_by_problem
 from tabulark.operators.joins import lookup_join
-from tabulark.operators.ordering import running_sums
+from tabulark.operators.ordering import number_rows, running_sums
 from tabulark.operators.pictures import PICTURE, as_cells, decode_pictures, map_pictures, own_size
-from tabulark.runtime import at_once, checkpoint, collect_bounded, literal_table
+from tabulark.runtime import at_once, checkpoint
 from tabulark.sources.landing import landing_files
 from tabulark.sources.workspace import Workspace
 
@@ -23,17 +23,16 @@ SIDE = 256
 EPOCHS = 3
 MAX_ANGLE = 10.0
 HELD_OUT_ONE_IN = 5
-MAX_CLASSES = 100_000
 
 _PICTURE_NAME = r"[^/]+/[^/]*\.(?i:png)"
 _CLASS = ("class_name", "class_index")
 
 
 class Leaves(NamedTuple):
-    """The readable pictures with their class and ``split``, and the class names by index."""
+    """The readable pictures with their class and ``split``, and the table of classes."""
 
     pictures: DataFrame
-    classes: list[str]
+    classes: DataFrame
 
 
 def image_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,17 +89,16 @@ def scan_leaves(data_dir: str, workspace: Workspace, keep_pixels: bool = True) -
         checkpoint(decoded if keep_pixels else decoded.drop("pixels"))
     )
     pictures = pictures.withColumn("class_name", F.split("file_path", "/")[1])
-    starts, _ = at_once(
+    classes, _ = at_once(
         spark,
-        lambda: sorted(collect_bounded(_first_training_paths(pictures), MAX_CLASSES, "classes")),
+        lambda: number_rows(_first_training_paths(pictures), ["class_name"], "class_index"),
         lambda: workspace.write("pictures_quarantine", unreadable.select("file_path", "problem")),
     )
 
-    rows = [(name, index, path) for index, (name, path) in enumerate(starts)]
-    classes = literal_table(spark, rows, "class_name string, class_index int, first_path string")
+    classes = classes.withColumn("class_index", F.col("class_index").cast("int"))
     split = F.when(F.col("file_path") < F.col("first_path"), "validation").otherwise("train")
-    labelled = lookup_join(pictures, classes, "class_name", lookup_rows=len(rows))
-    return Leaves(labelled.withColumn("split", split).drop("first_path"), [row[0] for row in rows])
+    labelled = lookup_join(pictures, classes, "class_name", lookup_rows=classes.count())
+    return Leaves(labelled.withColumn("split", split).drop("first_path"), classes.select(*_CLASS))
 
 
 def draw_variants(pictures: DataFrame, seed: int = SEED, epochs: int = EPOCHS) -> DataFrame:
@@ -126,7 +124,7 @@ def _first_training_paths(pictures: DataFrame) -> DataFrame:
     paths = pictures.select("class_name", "file_path", F.lit(1).alias("n"))
     counted = running_sums(paths, ["file_path"], ["n"], by=["class_name"])
     is_first = F.col("running_n") == F.floor(F.col("total_n") / HELD_OUT_ONE_IN) + 1
-    return counted.where(is_first).select("class_name", "file_path")
+    return counted.where(is_first).select("class_name", F.col("file_path").alias("first_path"))
 
 
 def _save_pictures(workspace: Workspace, name: str, pictures: DataFrame) -> DataFrame:

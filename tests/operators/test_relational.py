@@ -165,6 +165,6 @@ def test_a_grid_is_expanded_evenly_over_many_tasks(spark, n_items, n_shops):
 
 def test_a_multiplying_join_spreads_one_keys_output(spark, as_at_scale):
     left, right = (spark.range(300).selectExpr("id div 300 AS key", f"id AS {n}") for n in "ab")
-    joined = joins.multiplying_join(left, right, "key", left_per_part=5)
+    joined = joins.multiplying_join(left, right, ["key"], left_per_part=5)
     per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == joined.distinct().count() == 90_000 and max(per_task) < 30_000
