@@ -3,8 +3,8 @@
 The field learns from labelled tokens. Where only documents are labelled, :func:`fit_toxicity`
 derives those: it counts words and word stems in toxic and in clean documents, and tags the
 strongly toxic ones, the *cues*, where they occur in toxic documents. A document's score is a
-logistic function of its length and of its tokens' summed marginals. Tiny marginals are left out
-of that sum, as a long text would gather any amount of them.
+logistic function of its tokens' summed marginals, damped by its length. Tiny marginals are left
+out of that sum, as a long text would gather any amount of them.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ _SNIPPET_TOKENS = 8
 _MIN_EVIDENCE = 7.0
 _MIN_SHARE_OF_BEST_CUE = 0.05
 _MIN_CHANCE = 0.02
+_DILUTION = 0.25
 _TAGGER_PENALTY = 0.3
 _SCORE_PENALTY = 0.05
 _VERDICT = """
@@ -85,7 +86,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     coupling: float
-    calibration: tuple[float, ...] = (0.0, 0.0, 0.0)
+    calibration: tuple[float, ...] = (0.0, 0.0)
 
     def verdict(self, spark: SparkSession, text: ColumnOrName) -> Column:
         """A text's ``score``, ``n_tokens``, ``expected_toxic_tokens`` and offending ``spans``.
@@ -188,8 +189,9 @@ def fit_tagger(snippets: DataFrame, max_snippets: int = MAX_SNIPPETS) -> Toxicit
 
 
 def _evidence(expected: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The inputs of a document's score. A few words more or less say nothing, hence the hundred."""
-    return np.column_stack([np.ones(len(tokens)), np.log1p(expected), np.log1p(tokens / 100)])
+    """The inputs of a document's score. Length dilutes toxic tokens, and alone counts nothing."""
+    diluted = expected / (1 + tokens / 100) ** _DILUTION
+    return np.column_stack([np.ones(len(tokens)), np.log1p(diluted)])
 
 
 def _labelled_sample(
