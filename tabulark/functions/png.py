@@ -17,6 +17,8 @@ _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
 # The samples in a pixel, by colour type: grey, colour, palette, grey with alpha, colour with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# The halves of the left pixel, the upper one and Paeth's guess that each filter has subtracted.
+_HALVES = np.array([(0, 0, 0), (2, 0, 0), (0, 2, 0), (1, 1, 0), (0, 0, 2)], np.int16)
 # The first row, first column, row step and column step of each pass, by interlace method.
 _PASSES = {
     0: [(0, 0, 1, 1)],
@@ -120,6 +122,7 @@ def _unfilter_by_diagonals(rows: np.ndarray, kinds: np.ndarray, pixel_bytes: int
     """A pixel needs only those left of and above it, so a whole diagonal is done at once."""
     pixels = rows.reshape(-1, pixel_bytes).astype(np.int16)
     height, width = len(kinds), rows.shape[1] // pixel_bytes - 1
+    halves = _HALVES[kinds].T[:, :, None].repeat(pixel_bytes, axis=2)
     for diagonal in range(2, height + width + 1):
         first, last = max(1, diagonal - width), min(height, diagonal - 1)
         here, left, above, corner = (
@@ -130,6 +133,7 @@ def _unfilter_by_diagonals(rows: np.ndarray, kinds: np.ndarray, pixel_bytes: int
         off_left, off_above, off_corner = np.abs(rise), np.abs(run), np.abs(rise + run)
         paeth = np.where(off_above <= off_corner, above, corner)
         paeth = np.where(off_left <= np.minimum(off_above, off_corner), left, paeth)
-        here += kinds[first - 1 : last, None].choose([0, left, above, (left + above) >> 1, paeth])
+        by_left, by_above, by_paeth = halves[:, first - 1 : last]
+        here += (by_left * left + by_above * above + by_paeth * paeth) >> 1
         here &= 255
     return pixels.astype(np.uint8).reshape(rows.shape)

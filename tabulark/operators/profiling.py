@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulark.functions.coding import first_that_applies
@@ -13,7 +13,7 @@ from tabulark.functions.columns import column, columns, literal_array, quoted
 from tabulark.functions.numeric import or_zero, percent
 from tabulark.functions.parsing import NUMBER, WHOLE_NUMBER, matches, parse_number, parse_whole
 from tabulark.operators.joins import lookup_join, with_group_aggregates
-from tabulark.operators.ordering import running_sums, top_k
+from tabulark.operators.ordering import top_k
 from tabulark.operators.quantiles import QUARTILES, column_quantiles
 from tabulark.operators.reshape import melt, numeric_columns, stack, text_columns
 from tabulark.runtime import checkpoint, literal_table
@@ -155,12 +155,10 @@ def value_shares(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def column_levels(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """A stored table of each ``column_name``'s non-null ``value``s with their ``code``.
 
-    Codes count from 0 in code point order. No process ever holds all values of a column.
+    Codes count from 0 in code point order. Only distinct values are sorted, and none is collected.
     """
-    cells = melt(df, names, "string").dropna().distinct().withColumn("n", F.lit(1))
-    counted = running_sums(cells, ["value"], ["n"], by=["column_name"])
-    code = (F.col("running_n") - 1).cast("int").alias("code")
-    return checkpoint(counted.select("column_name", "value", code))
+    code = F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1
+    return checkpoint(melt(df, names, "string").dropna().distinct().withColumn("code", code))
 
 
 def with_codes(df: DataFrame, names: Sequence[str], levels: DataFrame, n_levels: int) -> DataFrame:
