@@ -22,7 +22,7 @@ from tabulark.sources.workspace import Workspace
 
 Value = TypeVar("Value")
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

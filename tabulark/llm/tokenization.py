@@ -20,7 +20,7 @@ from tabulark.llm.words import utf8
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 80 << 20
 _BYTES_PER_ENTRY = 130
 _CHUNKS_PER_SEQUENCE = 200
 _CHUNKS_PER_CALL = 20_000
