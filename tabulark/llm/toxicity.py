@@ -87,6 +87,7 @@ class ToxicityModel:
     bias: float
     coupling: float
     calibration: tuple[float, ...] = (0.0, 0.0)
+    background: float = 0.0
 
     def verdict(self, spark: SparkSession, text: ColumnOrName) -> Column:
         """A text's ``score``, ``n_tokens``, ``expected_toxic_tokens`` and offending ``spans``.
@@ -107,7 +108,7 @@ class ToxicityModel:
         chances = Ragged(posterior.marginals, words.bounds)
         notable = np.flatnonzero(chances.values >= _MIN_CHANCE)
         expected = np.bincount(words.owners_of(notable), chances.values[notable], len(words))
-        scores = sigmoid(_evidence(expected, words.lengths) @ self.calibration)
+        scores = sigmoid(_evidence(expected, words.lengths, self.background) @ self.calibration)
 
         spans = [[] for _ in folded]
         for row in np.unique(words.owners_of(np.flatnonzero(chances.values > 0.5))):
@@ -157,8 +158,9 @@ def fit_toxicity(
 
     judged = sample.select("doc_id", "toxic", model.verdict(docs.sparkSession, "text").alias("v"))
     rows = judged.select("doc_id", "toxic", "v.expected_toxic_tokens", "v.n_tokens").toArrow()
-    _, toxic, *counts = (values.to_numpy() for values in rows.sort_by("doc_id").columns)
-    evidence = _evidence(*counts)
+    _, toxic, expected, tokens = (values.to_numpy() for values in rows.sort_by("doc_id").columns)
+    background = expected[~toxic].sum() / max(tokens[~toxic].sum(), 1)
+    evidence = _evidence(expected, tokens, background)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         odds = evidence @ weights
@@ -166,7 +168,8 @@ def fit_toxicity(
         value = (np.logaddexp(0, odds) - toxic * odds).sum() + penalty
         return value, (sigmoid(odds) - toxic) @ evidence + _SCORE_PENALTY * weights
 
-    return replace(model, calibration=tuple(minimize(loss, evidence.shape[1])))
+    calibration = tuple(minimize(loss, evidence.shape[1]))
+    return replace(model, calibration=calibration, background=background)
 
 
 def fit_tagger(snippets: DataFrame, max_snippets: int = MAX_SNIPPETS) -> ToxicityModel:
@@ -188,9 +191,13 @@ def fit_tagger(snippets: DataFrame, max_snippets: int = MAX_SNIPPETS) -> Toxicit
     return ToxicityModel(coded.dictionary, fitted[:-2], *fitted[-2:])
 
 
-def _evidence(expected: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The inputs of a document's score. Length dilutes toxic tokens, and alone counts nothing."""
-    diluted = expected / (1 + tokens / 100) ** _DILUTION
+def _evidence(expected: np.ndarray, tokens: np.ndarray, background: float) -> np.ndarray:
+    """The inputs of a document's score. Length dilutes toxic tokens, and alone counts nothing.
+
+    Ambiguous words give even clean text a ``background`` of toxic tokens per token, so in a very
+    long text only a multiple of that is evidence.
+    """
+    diluted = expected / ((1 + tokens / 100) ** _DILUTION + 2 * background * tokens)
     return np.column_stack([np.ones(len(tokens)), np.log1p(diluted)])
 
 
