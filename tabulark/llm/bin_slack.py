@@ -18,6 +18,11 @@ class Pattern:
     counts: Mapping[int, int]
     windows: int
 
+    @property
+    def fill(self) -> int:
+        """The tokens in each of the windows."""
+        return sum(length * count for length, count in self.counts.items())
+
 
 def plan_windows(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up all pieces. Each starts from the longest piece that is left."""
@@ -38,6 +43,22 @@ def plan_windows(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return patterns
 
 
+def space_windows(
+    patterns: list[Pattern], capacity: int, max_padding: float
+) -> list[tuple[Pattern, int]]:
+    """The patterns in the order in which they are laid out, each with the room for one window.
+
+    A window with more slack than the share ``max_padding`` is loose. Loose windows come last and
+    get no room for padding, unless closing them up would not even save one sequence.
+    """
+    least_fill = (1 - max_padding) * capacity
+    loose = [pattern for pattern in patterns if pattern.fill < least_fill]
+    if sum((capacity - pattern.fill) * pattern.windows for pattern in loose) < capacity:
+        return [(pattern, capacity) for pattern in patterns]
+    tight = [(pattern, capacity) for pattern in patterns if pattern.fill >= least_fill]
+    return tight + [(pattern, pattern.fill) for pattern in loose]
+
+
 def closest_fill(stock: Mapping[int, int], room: int) -> Counter[int]:
     """The multiset of lengths from ``stock`` with the largest sum that fits in ``room``.
 

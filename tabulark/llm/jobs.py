@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulark.llm.decontamination import find_contamination
 from tabulark.llm.html_text import extract_main_text
 from tabulark.llm.licenses import scan_licenses
-from tabulark.llm.packing import cut_pieces, place_pieces
+from tabulark.llm.packing import packing_manifest
 from tabulark.llm.search import quantize, top_inner_products
 from tabulark.llm.simhash import near_duplicate_groups
 from tabulark.llm.substrings import find_repeats
@@ -31,15 +31,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir))
 
 
-def checked_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` with a checksum of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return cut_pieces(docs).select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return place_pieces(checked_pieces(read_documents(spark, data_dir)).drop("ids"))
+    return packing_manifest(read_documents(spark, data_dir))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Packing documents into training sequences of a fixed length, with little padding.
 
-A document is cut only where it is longer than a sequence. The pieces' histogram of lengths, at
-most one row per length, is planned by minimum bin slack. Each piece then finds its place from its
-rank among the pieces of its length.
+A document is first cut only where it is longer than a sequence. The pieces' histogram of lengths,
+at most one row per length, is planned by minimum bin slack. Each piece then finds its place from
+its rank among the pieces of its length. Windows that no choice of whole pieces fills well are laid
+end to end instead of being padded, which costs one more cut for each of their sequences.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.llm.bin_slack import Pattern, plan_windows
-from tabulark.llm.execution import identified_texts, store, text_slices
+from tabulark.llm.bin_slack import Pattern, plan_windows, space_windows
+from tabulark.llm.execution import identified_texts, store, text_slices, unused_name
 from tabulark.llm.ragged import ranges
 from tabulark.llm.tokenization import shared_encoder
 from tabulark.runtime import collect_bounded, literal_table
 
 CAPACITY = 2048
 END_ID = 1
+MAX_PADDING = 0.005
+MANIFEST = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
+_PIECE = MANIFEST[:5]
 _ID_BYTES = 4
 _LEAST_SALTS = 256
 _PIECES_PER_SALT = 1_000_000
@@ -67,18 +71,80 @@ def cut_pieces(
     )
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add a ``sequence_id`` and a gapless ``offset`` to each ``doc_id``, ``start`` and ``length``.
+def place_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, max_padding: float = MAX_PADDING
+) -> DataFrame:
+    """Give the rows of :func:`cut_pieces` a ``sequence_id`` and a gapless ``offset``.
+
+    Whatever the lengths, padding stays below the share ``max_padding`` plus one sequence; a piece
+    is cut in two where that needs it. Other columns are carried along, and the result does not
+    depend on partitioning. No pieces give no rows.
+    """
+    return _cut_overhangs(_lay_out(pieces, capacity, max_padding), capacity)
+
+
+def with_checksums(placed: DataFrame) -> DataFrame:
+    """The ``MANIFEST`` columns of placed pieces, followed by their ``ids``."""
+    return placed.withColumn("ids_crc32", F.crc32("ids")).select(*MANIFEST, "ids")
+
+
+def packing_manifest(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tokenizer_path: str | None = None,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    max_padding: float = MAX_PADDING,
+) -> DataFrame:
+    """The places that :func:`place_pieces` gives, with a checksum for each piece's ids.
+
+    Ids are larger than their text, so they are not stored or shuffled with the pieces. Only the
+    documents with a piece that has to be cut in two are tokenized again.
+    """
+
+    def pieces_of(texts: DataFrame) -> DataFrame:
+        pieces = cut_pieces(texts, tokenizer_path=tokenizer_path, capacity=capacity, end_id=end_id)
+        return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+    texts = identified_texts(docs, id_col, text_col)
+    laid = store("laid_out", _lay_out(pieces_of(texts).drop("ids"), capacity, max_padding))
+    fits = F.col("offset") + F.col("length") <= capacity
+    overhanging = store("overhanging", laid.where(~fits))
+    ids = pieces_of(texts.join(overhanging, "doc_id", "left_semi"))
+    ids = ids.join(overhanging, _PIECE, "left_semi").dropDuplicates(_PIECE)
+    halves = with_checksums(_cut_overhangs(overhanging.join(ids, _PIECE), capacity))
+    return laid.where(fits).select(*MANIFEST).union(halves.drop("ids"))
+
+
+def padded_length(tokens: Column, capacity: int = CAPACITY) -> Column:
+    """The length of a sequence with its padding: ``capacity``, unless it is a power of two."""
+    return F.when(F.bit_count(tokens) == 1, tokens).otherwise(capacity)
+
+
+def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
+    """One row per sequence: its padded ``ids``, their ``n_tokens`` and each piece's ``offsets``."""
+    sequences = placed.groupBy("sequence_id").agg(
+        F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)").alias("ids"),
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list("offset")).alias("offsets"),
+    )
+    size = (_ID_BYTES * padded_length(F.col("n_tokens"), capacity)).cast("int")
+    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    return sequences.withColumn("ids", F.rpad("ids", size, padding))
+
 
-    Other columns are carried along, and the result does not depend on partitioning. Pieces of one
-    length are ranked in salted groups, so it does no harm if most have the same length.
+def _lay_out(pieces: DataFrame, capacity: int, max_padding: float) -> DataFrame:
+    """Where each piece begins. One from a loose window may overhang the end of its sequence.
+
+    Pieces of one length are ranked in salted groups, so it does no harm if most share a length.
     """
     pieces = store("pieces", pieces.drop("sequence_id", "offset"))
     histogram = dict(collect_bounded(pieces.groupBy("length").count(), capacity, "piece lengths"))
     slots = literal_table(
         pieces.sparkSession,
-        _slot_runs(plan_windows(histogram, capacity)),
-        "size long, first_rank long, end_rank long, first_window long, copies long, base long",
+        _slot_runs(space_windows(plan_windows(histogram, capacity), capacity, max_padding)),
+        "size long, first_rank long, end_rank long, origin long, stride long, copies long",
     )
     salts = max(_LEAST_SALTS, math.ceil(max(histogram.values(), default=0) / _PIECES_PER_SALT))
     salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts))
@@ -93,42 +159,44 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rank = F.col("earlier") + F.col("place")
     in_run = (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
     slot = rank - F.col("first_rank")
+    window, copy = F.call_function("div", slot, "copies"), slot % F.col("copies")
+    position = F.col("origin") + window * F.col("stride") + copy * F.col("length")
     return ranked.join(F.broadcast(slots), (F.col("length") == F.col("size")) & in_run).select(
         "piece.*",
-        (F.col("first_window") + F.call_function("div", slot, "copies")).alias("sequence_id"),
-        (F.col("base") + slot % F.col("copies") * F.col("length")).alias("offset"),
+        F.call_function("div", position, F.lit(capacity)).alias("sequence_id"),
+        (position % capacity).alias("offset"),
     )
 
 
-def padded_length(tokens: Column, capacity: int = CAPACITY) -> Column:
-    """The length of a sequence with its padding: ``capacity``, unless it is a power of two."""
-    return F.when(F.bit_count(tokens) == 1, tokens).otherwise(capacity)
-
-
-def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids``, their ``n_tokens`` and each piece's ``offsets``."""
-    sequences = placed.groupBy("sequence_id").agg(
-        F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)").alias("ids"),
-        F.sum("length").alias("n_tokens"),
-        F.sort_array(F.collect_list("offset")).alias("offsets"),
-    )
-    size = (_ID_BYTES * padded_length(F.col("n_tokens"), capacity)).cast("int")
-    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
-    return sequences.withColumn("ids", F.rpad("ids", size, padding))
-
-
-def _slot_runs(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
+def _cut_overhangs(laid: DataFrame, capacity: int) -> DataFrame:
+    """Move what overhangs a sequence to the start of the next, as a piece of its own."""
+    name = unused_name(laid, "is_tail")
+    is_tail, room = F.col(name), capacity - F.col("offset")
+    parts = F.when(F.col("length") > room, F.lit([False, True])).otherwise(F.lit([False]))
+    skipped = F.when(is_tail, room).otherwise(0)
+    length = F.when(is_tail, F.col("length") - room).otherwise(F.least("length", room))
+    changes = {
+        "start": F.col("start") + skipped,
+        "length": length,
+        "ids": F.substr("ids", _ID_BYTES * skipped + 1, _ID_BYTES * length),
+        "sequence_id": F.col("sequence_id") + is_tail.cast("long"),
+        "offset": F.when(is_tail, 0).otherwise(F.col("offset")),
+    }
+    return laid.withColumn(name, F.explode(parts)).withColumns(changes).drop(name)
+
+
+def _slot_runs(spaced: list[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, the ranks that it takes and where it puts them.
 
     Each pattern leaves too few pieces of some length to be repeated, so their number is bounded by
     about ``capacity * log(capacity)``, whatever the size of the corpus.
     """
-    taken, first_window = Counter(), 0
-    for pattern in patterns:
-        base = 0
+    taken, first_token = Counter(), 0
+    for pattern, stride in spaced:
+        origin = first_token
         for length, copies in pattern.counts.items():
             first_rank = taken[length]
             taken[length] += copies * pattern.windows
-            yield length, first_rank, taken[length], first_window, copies, base
-            base += copies * length
-        first_window += pattern.windows
+            yield length, first_rank, taken[length], origin, stride, copies
+            origin += copies * length
+        first_token += pattern.windows * stride

@@ -13,9 +13,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabulark.llm.bin_slack import closest_fill, plan_windows
+from tabulark.llm.bin_slack import closest_fill, plan_windows, space_windows
 from tabulark.llm.jobs import packed_documents, read_documents
-from tabulark.llm.packing import assemble_sequences, cut_pieces, place_pieces
+from tabulark.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    packing_manifest,
+    place_pieces,
+    with_checksums,
+)
 from tabulark.llm.tokenization import DEFAULT_FILE, Encoder
 from tests.llm.corpus import WORDLESS, documents, prose
 from tests.support import tuples
@@ -70,10 +76,19 @@ def test_a_plan_uses_every_piece_once(histogram, scale):
     assert used == Counter({length: n * scale for length, n in histogram.items()})
 
 
-def test_the_job_places_every_id_once_with_little_padding(spark, medium_dir, library_ids):
-    texts = tuples(read_documents(spark, medium_dir).select("doc_id", "text"))
+@given(histograms, st.sampled_from([1, 10**9]), st.sampled_from([0, 0.1, 1]))
+def test_padding_is_bounded_for_any_lengths(histogram, scale, max_padding):
+    patterns = plan_windows({length: n * scale for length, n in histogram.items()}, 30)
+    spaced = space_windows(patterns, 30, max_padding)
+    room = sum(pattern.windows * stride for pattern, stride in spaced)
+    tokens = scale * sum(Counter(histogram).elements())
+    assert len(spaced) == len(patterns)
+    assert 0 <= room - tokens < max_padding * room + 30
+
+
+def sequence_fills(pieces: list[tuple], texts: list[tuple], library_ids) -> Counter:
+    """The tokens of each sequence, after checking that every id has exactly one place."""
     ids = {doc_id: np.array([*library_ids(text), 1], "<u4") for doc_id, text in texts}
-    pieces = tuples(packed_documents(spark, medium_dir))
     done, filled = Counter(), Counter()
     for doc_id, start, length, checksum, total, _, _ in sorted(pieces):
         assert (start, total) == (done[doc_id], len(ids[doc_id]))
@@ -84,9 +99,31 @@ def test_the_job_places_every_id_once_with_little_padding(spark, medium_dir, lib
         filled[sequence] += length
     assert done == {doc_id: len(values) for doc_id, values in ids.items()}
     assert max(filled.values()) <= 2048
+    return filled
+
+
+def test_the_job_places_every_id_once_with_little_padding(spark, medium_dir, library_ids):
+    texts = tuples(read_documents(spark, medium_dir).select("doc_id", "text"))
+    filled = sequence_fills(tuples(packed_documents(spark, medium_dir)), texts, library_ids)
     assert filled.total() > 0.995 * 2048 * len(filled)
 
 
+def test_documents_of_just_over_half_a_sequence_are_cut_to_fill_it(spark, library_ids):
+    texts = [(n, " the" * (1030 + n % 3) + f" {n}") for n in range(40)] + [(40, None), (41, "a")]
+    docs = documents(spark, texts)
+    pieces = tuples(packing_manifest(docs))
+    filled = sequence_fills(pieces, texts, library_ids)
+    assert sorted(filled) == list(range(-(-filled.total() // 2048)))
+    with_ids = with_checksums(place_pieces(cut_pieces(docs)))
+    assert sorted(tuples(with_ids.drop("ids"))) == sorted(pieces)
+
+
+def test_repeated_rows_are_each_cut_once(spark):
+    pieces = tuples(packing_manifest(documents(spark, [(1, " the" * 12)] * 9), capacity=24))
+    assert sum(piece[2] for piece in pieces) == 9 * 13
+    assert len({piece[5] for piece in pieces}) == 5
+
+
 def test_odd_rows_come_back_from_their_sequences(spark, library_ids, as_at_scale):
     rows = [*enumerate([*WORDLESS, prose(1, 20_000), *["same text"] * 70]), (4, "same text")]
     pieces = cut_pieces(documents(spark, [*rows, (None, "x")]), capacity=24)
@@ -104,3 +141,4 @@ def test_odd_rows_come_back_from_their_sequences(spark, library_ids, as_at_scale
 
 def test_no_documents(spark):
     assert assemble_sequences(place_pieces(cut_pieces(documents(spark, [])))).count() == 0
+    assert packing_manifest(documents(spark, [])).count() == 0
