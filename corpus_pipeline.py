@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tabulark.llm.decontamination import drop_contaminated
 from tabulark.llm.execution import store
-from tabulark.llm.jobs import checked_pieces, toxicity_model
-from tabulark.llm.packing import place_pieces
+from tabulark.llm.jobs import toxicity_model
+from tabulark.llm.packing import cut_pieces, place_pieces, with_checksums
 from tabulark.llm.simhash import drop_near_duplicates
 from tabulark.llm.substrings import drop_repeats
 from tabulark.llm.tables import read_corpus_table
@@ -46,7 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the ``ids`` of every piece of every document a place in a sequence of 2,048 tokens."""
-    return place_pieces(checked_pieces(spread(docs)))
+    return with_checksums(place_pieces(cut_pieces(spread(docs))))
 
 
 STAGES = [
