@@ -31,14 +31,19 @@ _IMPLIED_ENDS = {
 }
 # Tags, and words of classes, ids and roles, by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
+_FURNITURE_WORDS = """
+    ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies copyright dialog disqus footer
     gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
     promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
+_FURNITURE_WORD = re.compile(
+    f"(main|page|side|site|sub|top|user)?({'|'.join(_FURNITURE_WORDS)})"
+    "(area|bar|block|box|form|links|list|menu|slot|unit)?"
 )
-_STATE_WORDS = frozenset("has no with without".split())
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# Words that turn a name into a state or a topic, as in "has-sidebar" and "tag-social".
+_STATE_WORDS = frozenset("has no with without category tag".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -63,12 +68,15 @@ class Line:
     tags: int
     plain_chars: int
     block: Element
+    has_plain_words: bool
 
 
 def _is_named_furniture(attributes: dict[str, str | None]) -> bool:
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+    names = " ".join(attributes.get(key) or "" for key in _NAMING_ATTRIBUTES).split()
+    label = (attributes.get("aria-label") or "").split()
+    for name in names + label if len(label) == 1 else names:
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-        if words & _FURNITURE_WORDS and not words & _STATE_WORDS:
+        if any(map(_FURNITURE_WORD.fullmatch, words)) and not words & _STATE_WORDS:
             return True
     return False
 
@@ -82,7 +90,7 @@ class LineReader(HTMLParser):
         self.lines: list[Line] = []
         self.blocks = [page]
         self._open, self._open_blocks, self._open_tags = [page], [page], Counter()
-        self._parts, self._tags, self._link_chars = [], 0, 0
+        self._parts, self._tags, self._link_chars, self._has_words = [], 0, 0, False
         self.feed(html)
         self.close()
         while self._open:
@@ -105,7 +113,10 @@ class LineReader(HTMLParser):
             named = dict(attrs)
             element.classes = named.get("class") or ""
             element.is_furniture |= tag not in HEADINGS and _is_named_furniture(named)
-            element.is_unseen |= "hidden" in named or (element.is_furniture and not is_block)
+            is_wording = tag == "a" or self._open_tags["pre"] or self._open_tags["code"]
+            element.is_unseen |= element.is_furniture and not (is_block or is_wording)
+            element.is_furniture |= is_block and named.get("aria-hidden") == "true"
+            element.is_unseen |= "hidden" in named
             element.is_unseen |= bool(_HIDING_STYLE.search(named.get("style") or ""))
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -126,6 +137,8 @@ class LineReader(HTMLParser):
             self._parts.append(data)
             if self._open_tags["a"]:
                 self._link_chars += len(" ".join(data.split()))
+            elif not self._has_words:
+                self._has_words = any(map(str.isalpha, data))
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Skip ``<![...]>`` like a comment; the base class rejects those that it does not know."""
@@ -146,6 +159,7 @@ class LineReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             plain_chars = max(0, len(text) - self._link_chars)
-            self.lines.append(Line(text, self._tags, plain_chars, self._open_blocks[-1]))
+            block = self._open_blocks[-1]
+            self.lines.append(Line(text, self._tags, plain_chars, block, self._has_words))
             self._tags = 0
-        self._parts, self._link_chars = [], 0
+        self._parts, self._link_chars, self._has_words = [], 0, False

@@ -8,7 +8,8 @@ and its short paragraphs. What the page itself marks as a menu, advert or commen
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,12 @@ _MIN_PLAIN_SHARE = 0.3
 _WEIGHT_UNDER_HEADLINE, _WEIGHT_IN_ARTICLE = 5.0, 50.0
 _MIN_EDGE_SHARE = 0.25
 _HEADLINE_REACH = 4
+_TITLES = frozenset({"h1", "h2"})
+_APPENDAGE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)|advertisement"
+    r"|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 
 def main_text(html: ColumnOrName, sigma: float = SIGMA_LINES) -> Column:
@@ -80,38 +87,60 @@ def cluster_threshold(ratios: np.ndarray) -> float:
 
 
 def _containers(blocks: list[Element]) -> dict[Element, Element]:
-    """The nearest container around each block. An article is one container, whatever it holds."""
-    container = {}
+    """The nearest container around each block. An article is one container, whatever it holds.
+
+    The cells of a table among paragraphs are data; elsewhere they lay out the page.
+    """
+    container, with_paragraphs = {}, {block.parent for block in blocks if block.tag == "p"}
+    parents = {block.parent for block in blocks}
     for block in blocks:
         outer = container.get(block.parent)
+        is_data = block.tag == "td" and block not in parents and outer in with_paragraphs
         is_own = outer is None or (block.tag in CONTAINERS and outer.tag != "article")
-        container[block] = block if is_own else outer
+        container[block] = block if is_own and not is_data else outer
     return container
 
 
 def _furniture(
     lines: list[Line], blocks: list[Element], container: dict[Element, Element]
 ) -> dict[Element, Element]:
-    """The outermost piece of furniture around each block that lies in one.
-
-    A small article inside another is a reader's comment. A mark on an element that wraps the main
-    part of the page describes the page, and is ignored.
-    """
+    """The outermost piece of furniture around each block that lies in one."""
     chars = np.cumsum([0, *(line.plain_chars for line in lines)])
-    holds = {block: set() for block in blocks}
+    # The tags within each block: all of them, and those that are not inside further furniture.
+    holds, owns = defaultdict(set), defaultdict(set)
     for block in reversed(blocks[1:]):
-        holds[block] |= {block.tag} & {"main", "h1", "p"}
+        holds[block].add(block.tag)
+        owns[block].add(block.tag)
         holds[block.parent] |= holds[block]
+        owns[block.parent] |= {"furniture"} if block.is_furniture else owns[block]
+    has_lead = any(block.tag == "article" and {"h1", "p"} <= holds[block] for block in blocks)
+
+    def is_most(block: Element) -> bool:
+        return chars[block.end] - chars[block.first] > chars[-1] / 2
+
+    def is_wrapper(block: Element) -> bool:
+        """A mark on an element around the main part of the page describes the page."""
+        is_titled_text = {"h1", "p"} <= holds[block] and block.tag != "header"
+        is_layout = block.tag in ("div", "form") and {"p", "furniture"} <= owns[block]
+        is_only_text = is_layout and "p" not in owns[blocks[0]] and bool(owns[block] & _TITLES)
+        return "main" in holds[block] or (is_most(block) and (is_titled_text or is_only_text))
+
+    def is_appendage(block: Element) -> bool:
+        """Comments and teasers: lesser articles, and boxes whose heading announces them."""
+        if block.tag == "article":
+            is_nested = container[block.parent].tag == "article"
+            return not is_most(block) if is_nested else has_lead and "h1" not in holds[block]
+        if block.tag not in ("div", "section") or block.first == block.end or "h1" in holds[block]:
+            return False
+        opening = lines[block.first]
+        is_own_heading = opening.block.tag in HEADINGS and opening.block.parent is block
+        return is_own_heading and bool(_APPENDAGE_HEADING.fullmatch(opening.text))
 
     furniture = {}
     for block in blocks[1:]:
-        is_most = chars[block.end] - chars[block.first] > chars[-1] / 2
-        is_titled_text = {"h1", "p"} <= holds[block] and block.tag != "header"
-        is_wrapper = "main" in holds[block] or (is_most and is_titled_text)
-        is_comment = block.tag == container[block.parent].tag == "article" and not is_most
         if block.parent in furniture:
             furniture[block] = furniture[block.parent]
-        elif is_comment or (block.is_furniture and not is_wrapper):
+        elif is_appendage(block) or (block.is_furniture and not is_wrapper(block)):
             furniture[block] = block
     return furniture
 
@@ -121,7 +150,8 @@ def _line_weights(
 ) -> np.ndarray:
     """How much each line's text counts: more in an article, and in one container with a headline.
 
-    Furniture and lists of links count nothing, but an article's own header keeps its headings.
+    Furniture and lists of links count nothing, but an article's own header keeps its headings,
+    and a sentence in it is text however much of it is linked.
     """
     furniture, in_article = _furniture(lines, blocks, container), set()
     for block in blocks:
@@ -134,10 +164,11 @@ def _line_weights(
         if marked := furniture.get(line.block):
             is_header = marked in in_article and "header" in marked.tag + marked.classes
             return float(is_heading and is_header)
-        if line.plain_chars < _MIN_PLAIN_SHARE * len(line.text) and not is_heading:
-            return 0.0
         by_place = _WEIGHT_IN_ARTICLE if line.block in in_article else 1.0
-        return by_place * (_WEIGHT_UNDER_HEADLINE if container[line.block] in titled else 1.0)
+        by_place *= _WEIGHT_UNDER_HEADLINE if container[line.block] in titled else 1.0
+        is_sentence = by_place > 1 and line.block.tag == "p" and line.has_plain_words
+        is_links = line.plain_chars < _MIN_PLAIN_SHARE * len(line.text)
+        return 0.0 if is_links and not (is_heading or is_sentence) else by_place
 
     return np.array([weight(line) for line in lines])
 

@@ -42,6 +42,16 @@ LAYOUTS = {
     "unclosed": f"<head><title>t</title><nav>{MENU}</nav><article>{UNCLOSED}",
     "hidden": f"""<script>a="<p>{prose(4, 99)}</p>"</script><article>{BODY}<p hidden>x</p><!-- y -->
         <div style="display: none"><p>z</p></div><noscript><p>n</p></noscript></article>""",
+    "topics": f'{MENU}{TITLE}<article class="tag-social category-ads">{PARAGRAPHS}</article>',
+    "wrapped": f"""<div class="content-sidebar-wrap"><div>{BODY.replace("h1>", "h2>")}</div>
+        <div class=sidebar><p>{prose(4, 30)}</p></div></div>""",
+    "posted": f"<form><nav>{MENU}</nav><article>{BODY.replace('h1>', 'h2>')}</article></form>",
+    "labelled": f"""<article>{TITLE}<div aria-hidden=true>x</div><div aria-label=Advertisement>y
+        </div>{PARAGRAPHS}<div itemprop=comment>{prose(4, 30)}</div></article>""",
+    "compounds": f"""<div>{TITLE}<div class=adslot>{prose(4, 20)}</div>{PARAGRAPHS}
+        <ol class=commentlist><li><p>{prose(5, 90)}</ol><div id=cookiebar>z</div></div>""",
+    "second": f"<main><article>{BODY}</article><article><p>{prose(4, 2000)}</article></main>",
+    "announced": f"<article>{BODY}<section><h3>6 Comments</h3>{REPLIES}</section></article>",
 }
 
 
@@ -55,6 +65,25 @@ def test_references_spaces_and_inline_markup():
     assert extract(page) == "a&b é bold <p> link\none\ntwo"
 
 
+@pytest.mark.parametrize(
+    "markup, lines",
+    [
+        ("<p>See <a href=x>the long report on it</a>.</p>", ["See the long report on it."]),
+        ("<p><a href=x>previous</a> | <a href=y>next</a></p>", []),
+        ("<p>Read on in <a class=related href=x>this</a> too</p>", ["Read on in this too"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+        ("<table><tr><td>a<td>b<tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
+    ],
+)
+def test_an_article_keeps_its_linked_sentences_code_and_tables(markup, lines):
+    assert extract(f"{MENU}<div>{BODY}{markup}</div>").split("\n") == BLOCKS + lines
+
+
+def test_a_page_of_only_furniture_has_no_text():
+    comments = f"<div id=comments><h2>Comments</h2><p>{prose(4, 50)}</p><form>Name</form></div>"
+    assert extract(f"<nav>{MENU}</nav>{comments}<footer><p>{prose(5, 9)}</footer>") == ""
+
+
 def test_smoothing_and_clustering():
     smoothed = smooth(np.array([0, 0, 0, 9.0, 0, 0, 0]), 1.0)
     assert (smoothed.sum(), smoothed[2] / smoothed[3]) == pytest.approx((9, np.exp(-0.5)))
