@@ -156,13 +156,31 @@ def test_a_gain_after_flat_rounds_counts_within_the_patience(patience, kept):
 def test_boosting_keeps_the_trees_up_to_the_last_gain(spark):
     rows = examples(spark, POINTS[:, 0] + POINTS[:, 1] + 2 * np.sin(99 * POINTS[:, 2]))
     training, validation = rows.where("split = 'train'"), rows.where("split = 'test'")
-    model = regressors.fit_boosted(training, validation, max_depth=2, patience=4)
+    (model,) = regressors.fit_boosted(training, validation, 2, patience=4, first_length=60).stages
     longer = GBTRegressor(maxDepth=2, maxIter=model.getNumTrees + 4, seed=SEED).fit(training)
     errors = longer.evaluateEachIteration(validation, "squared")
     assert 1 < model.getNumTrees == regressors.trees_to_keep(errors, 4)
     assert model.evaluateEachIteration(validation, "squared") == pytest.approx(errors[:-4])
 
 
+def test_boosting_goes_on_from_its_earlier_trees_and_is_saved_whole(spark, workspace):
+    rows = examples(spark, POINTS[:, 0] + POINTS[:, 1] + POINTS[:, 2])
+    training, validation = rows.where("split = 'train'"), rows.where("split = 'test'")
+
+    def error(model) -> float:
+        return model.transform(validation).selectExpr("avg(pow(label - prediction, 2))").first()[0]
+
+    model = regressors.fit_boosted(training, validation, 2, patience=6, max_trees=17)
+    unbroken = GBTRegressor(maxDepth=2, maxIter=17, seed=SEED).fit(training)
+    assert regressors.tree_count(model) == 17
+    assert error(model) < 0.6 * error(model.stages[0])
+    assert error(model) == pytest.approx(error(unbroken), rel=0.25)
+    assert sum(regressors.feature_importances(model, 3)) == pytest.approx(1)
+
+    workspace.save_model("boosted", model)
+    assert error(workspace.load_model("boosted")) == pytest.approx(error(model))
+
+
 def test_a_wide_vector_gets_the_same_stumps_as_a_narrow_one(spark):
     rows = examples(spark, INSIDE_RING)
     wide = sparse_vector(5_000, F.lit([0, 1, 4_999]), vector_to_array("features"))
