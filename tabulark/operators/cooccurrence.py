@@ -19,16 +19,21 @@ from tabulark.runtime import checkpoint, task_count
 LONG_HISTORY = 400
 
 _PAIRS_PER_TASK = 2_000_000
+_ENTRY = ("item", "value", "wanted")
 _PAIR = ("item_a", "item_b")
 _SUMS = ("n_common", "ab", "aa", "bb")
 
 
-def common_user_sums(entries: DataFrame, long_history: int = LONG_HISTORY) -> DataFrame:
+def common_user_sums(
+    entries: DataFrame, long_history: int = LONG_HISTORY, wanted: Column | bool = True
+) -> DataFrame:
     """Each pair ``item_a < item_b`` with two or more common users, whom ``n_common`` counts.
 
     ``entries`` is a stored table with one ``value`` per ``user`` and ``item``. Over the common
     users, ``ab`` sums the products of the two items' values, and ``aa`` and ``bb`` their squares.
+    ``wanted`` is a condition on the item; pairs with no such item are dropped before the shuffle.
     """
+    entries = entries.select("user", "item", "value", F.lit(wanted).alias("wanted"))
     sizes, size = entries.groupBy("user").count(), F.col("count")
     is_long = size > long_history
     short_pairs = or_zero(F.sum(F.when(~is_long, size * (size - 1) / 2)))
@@ -49,7 +54,7 @@ def _within_histories(entries: DataFrame, pairs: float) -> DataFrame:
     histories = (
         entries.repartition(task_count(entries.sparkSession, pairs, _PAIRS_PER_TASK), "user")
         .groupBy("user")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "value"))).alias("history"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_ENTRY))).alias("history"))
     )
     firsts = histories.select("history", F.posexplode("history").alias("position", "a"))
     later = F.slice("history", F.col("position") + 2, F.size("history"))
@@ -90,7 +95,7 @@ def _in_tiles(entries: DataFrame, tile_side: int) -> DataFrame:
     parts = (
         sized.withColumn("parts", ceil_div("size", F.lit(tile_side)))
         .groupBy("user", "parts", F.pmod(F.xxhash64("item"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("item", "value")).alias("entries"))
+        .agg(F.collect_list(F.struct(*_ENTRY)).alias("entries"))
     )
 
     def sent_to(first: Column, last: Column, *names: str) -> DataFrame:
@@ -106,7 +111,8 @@ def _in_tiles(entries: DataFrame, tile_side: int) -> DataFrame:
 
 
 def _flatten(pairs: DataFrame) -> DataFrame:
-    return pairs.select("a.item", "b.item", "a.value", "b.value").toDF(*_PAIR, "a", "b")
+    needed = pairs.where(F.col("a.wanted") | F.col("b.wanted"))
+    return needed.select("a.item", "b.item", "a.value", "b.value").toDF(*_PAIR, "a", "b")
 
 
 def _sum_pairs(pairs: DataFrame) -> DataFrame:

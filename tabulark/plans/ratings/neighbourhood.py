@@ -45,12 +45,20 @@ def rating_knn_predictions(
     return saved.withColumn("rmse", F.lit(error).cast("double"))
 
 
-def similarities(entries: DataFrame, long_history: int = LONG_HISTORY) -> DataFrame:
-    """The correlation of two products' residuals, shrunk towards 0 if few users rated both."""
+def similarities(
+    entries: DataFrame, long_history: int = LONG_HISTORY, requests: DataFrame | None = None
+) -> DataFrame:
+    """The correlation of two products' residuals, shrunk towards 0 if few users rated both.
+
+    With ``requests``, only the pairs that hold a requested ``product_id`` are summed up.
+    """
     evidence = F.col("n_common") - 1
     correlation = ratio_or_zero("ab", F.sqrt(F.col("aa") * F.col("bb")))
-    residuals = checkpoint(fit_baselines(entries).residuals(entries))
-    return common_user_sums(residuals, long_history).select(
+    residuals, wanted = fit_baselines(entries).residuals(entries), F.lit(True)
+    if requests is not None:
+        asked = requests.groupBy(F.col("product_id").alias("item")).count()
+        residuals, wanted = lookup_join(residuals, asked, "item", "left"), F.isnotnull("count")
+    return common_user_sums(checkpoint(residuals), long_history, wanted).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         "n_common",
@@ -70,7 +78,7 @@ def predict_ratings(
     global_mean, links, means, asked = at_once(
         ratings.sparkSession,
         lambda: ratings.agg(F.avg("rating")).first()[0],
-        lambda: _positive_links(similarities(as_entries(ratings), long_history)),
+        lambda: _positive_links(similarities(as_entries(ratings), long_history, requests)),
         lambda: checkpoint(ratings.groupBy("product_id").agg(F.avg("rating").alias("mean"))),
         lambda: checkpoint(lookup_join(requests, sizes, "user_id", "left")),
     )

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabulark.operators import cooccurrence, neighbours
 from tabulark.operators.baselines import fit_baselines
@@ -88,7 +89,12 @@ def test_common_user_sums_do_not_depend_on_what_counts_as_long(spark, long_histo
         common = a * b != 0
         if common.sum() >= 2:
             expected.append((i, j, int(common.sum()), a @ b, a**2 @ common, b**2 @ common))
-    assert_rows(common_user_sums(entries_of(spark, matrix), long_history), expected)
+    entries = entries_of(spark, matrix)
+    assert_rows(common_user_sums(entries, long_history), expected)
+
+    touching = [row for row in expected if {1, 4} & set(row[:2])]
+    assert 0 < len(touching) < len(expected)
+    assert_rows(common_user_sums(entries, long_history, F.col("item").isin(1, 4)), touching)
 
 
 @pytest.mark.parametrize(("rank", "noise"), [(4, 0.02), (2, 0.0)])
