@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.coding import first_that_applies
+from tabulark.functions.coding import encode, first_that_applies
 from tabulark.functions.columns import column, columns, literal_array, quoted
 from tabulark.functions.numeric import or_zero, percent
 from tabulark.functions.parsing import NUMBER, WHOLE_NUMBER, matches, parse_number, parse_whole
 from tabulark.operators.joins import lookup_join, with_group_aggregates
-from tabulark.operators.ordering import top_k
+from tabulark.operators.ordering import number_rows, top_k
 from tabulark.operators.quantiles import QUARTILES, column_quantiles
 from tabulark.operators.reshape import melt, numeric_columns, stack, text_columns
-from tabulark.runtime import checkpoint, literal_table
+from tabulark.runtime import literal_table
 
 Measures = Callable[[str], Mapping[str, Column]]
 
@@ -155,10 +155,14 @@ def value_shares(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def column_levels(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """A stored table of each ``column_name``'s non-null ``value``s with their ``code``.
 
-    Codes count from 0 in code point order. Only distinct values are sorted, and none is collected.
+    Codes count from 0 in code point order. The distinct values are numbered range by range, so no
+    task sorts a whole column's, and only the first number of each column is collected.
     """
-    code = F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1
-    return checkpoint(melt(df, names, "string").dropna().distinct().withColumn("code", code))
+    values = melt(df, names, "string").dropna().distinct()
+    numbered = number_rows(values, ["column_name", "value"], "code")
+    firsts = dict(numbered.groupBy("column_name").agg(F.min("code")).collect())
+    first = encode("column_name", {name: firsts.get(name, 0) for name in names})
+    return numbered.withColumn("code", (F.col("code") - first).cast("int"))
 
 
 def with_codes(df: DataFrame, names: Sequence[str], levels: DataFrame, n_levels: int) -> DataFrame:

@@ -6,14 +6,14 @@ import hashlib
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.pixels import FULL_SCALE, channel_means, resize_nearest, rotate
 from tabulark.functions.splits import SEED, is_train, uniform_draw
 from tabulark.operators.cleaning import split_by_problem
 from tabulark.operators.joins import lookup_join
-from tabulark.operators.ordering import running_sums
+from tabulark.operators.ordering import number_rows, running_sums
 from tabulark.operators.pictures import PICTURE, as_cells, decode_pictures, map_pictures, own_size
 from tabulark.runtime import at_once, checkpoint
 from tabulark.sources.landing import landing_files
@@ -91,7 +91,7 @@ def scan_leaves(data_dir: str, workspace: Workspace, keep_pixels: bool = True) -
     pictures = pictures.withColumn("class_name", F.split("file_path", "/")[1])
     classes, _ = at_once(
         spark,
-        lambda: checkpoint(_classes(pictures)),
+        lambda: _classes(pictures),
         lambda: workspace.write("pictures_quarantine", unreadable.select("file_path", "problem")),
     )
 
@@ -120,12 +120,13 @@ def make_variant(picture: np.ndarray, draws: dict) -> np.ndarray:
 
 
 def _classes(pictures: DataFrame) -> DataFrame:
-    """Each class with its index and the ``first_path`` that is for training."""
+    """A stored table of each class with its index and the ``first_path`` that is for training."""
     paths = pictures.select("class_name", "file_path", F.lit(1).alias("n"))
     counted = running_sums(paths, ["file_path"], ["n"], by=["class_name"])
     is_first = F.col("running_n") == F.floor(F.col("total_n") / HELD_OUT_ONE_IN) + 1
     firsts = counted.where(is_first).select("class_name", F.col("file_path").alias("first_path"))
-    return firsts.withColumn("class_index", F.row_number().over(Window.orderBy("class_name")) - 1)
+    numbered = number_rows(firsts, ["class_name"], "class_index")
+    return numbered.withColumn("class_index", F.col("class_index").cast("int"))
 
 
 def _save_pictures(workspace: Workspace, name: str, pictures: DataFrame) -> DataFrame:
