@@ -13,11 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabulark.functions.png import decode_png
-from tabulark.runtime import spread
+from tabulark.runtime import task_count
 
 PICTURE = "height int, width int, pixels binary"
 
 _PICTURES_PER_BATCH = 32
+_PICTURES_PER_TASK = 1_000
 
 
 def decode_pictures(files: DataFrame, side: int) -> DataFrame:
@@ -25,6 +26,9 @@ def decode_pictures(files: DataFrame, side: int) -> DataFrame:
 
     A picture's own size is ``full_height`` and ``full_width``. Where that exceeds ``side``, it is
     resized while it is decoded, so that neither a task nor a row grows with the picture.
+
+    Work on a picture costs far more than reading it, and a few parts of a scan may hold them all,
+    so the files are first dealt out evenly.
     """
 
     def decode(file: dict) -> tuple:
@@ -35,7 +39,9 @@ def decode_pictures(files: DataFrame, side: int) -> DataFrame:
         return height, width, *as_cells(pixels), None
 
     added = f"full_height int, full_width int, {PICTURE}, problem string"
-    return _replace_column(spread(files), "file_bytes", decode, added)
+    tasks = task_count(files.sparkSession, files.count(), _PICTURES_PER_TASK)
+    dealt = files.repartition(max(tasks, files.rdd.getNumPartitions()))
+    return _replace_column(dealt, "file_bytes", decode, added)
 
 
 def own_size() -> list[Column]:

@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tabulark.operators.pictures import PICTURE, as_cells
+from tabulark.operators.pictures import PICTURE, as_cells, decode_pictures
 from tabulark.plans import vision
 from tabulark.plans.vision.classifier import LEAF_MODEL, _pooled
 from tabulark.plans.vision.pictures import make_variant
@@ -95,6 +95,14 @@ def test_the_scan_labels_splits_and_quarantines(spark, leaf_dir, workspace):
     assert_rows(rejected, [("leaves/Cut/a.png",), ("leaves/rot/0.png",)])
 
 
+def test_pictures_that_lie_in_one_part_of_a_large_scan_are_dealt_out(spark):
+    parts = spark.sparkContext.defaultParallelism + 1
+    content = png(np.zeros((2, 2, 3), np.uint8)).hex()
+    files = spark.range(4 * parts**2, numPartitions=parts).where(f"id < {4 * parts}")
+    pictures = decode_pictures(files.selectExpr("id", f"x'{content}' AS file_bytes"), 256)
+    assert pictures.rdd.glom().map(len).collect() == [4] * parts
+
+
 def test_pictures_are_resized_by_nearest_pixel(spark, leaf_dir, workspace):
     expected = [
         (path, hashlib.md5(pixels.tobytes()).hexdigest(), *(pixels / 255).mean(axis=(0, 1)))
