@@ -115,8 +115,7 @@ def draw_variants(pictures: DataFrame, seed: int = SEED, epochs: int = EPOCHS) -
 
 def make_variant(picture: np.ndarray, draws: dict) -> np.ndarray:
     """The resized picture, mirrored and then turned as drawn."""
-    resized = resize_nearest(picture, SIDE)
-    return rotate(resized[:, ::-1] if draws["flipped"] else resized, draws["angle"])
+    return rotate(resize_nearest(picture, SIDE, mirrored=draws["flipped"]), draws["angle"])
 
 
 def _classes(pictures: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabulark.functions import pixels
 from tabulark.functions.cells import halving_cuts
 from tabulark.functions.pixels import POOLED_VALUES, pool_colours, resize_nearest, rotate
 from tabulark.functions.png import decode_png
@@ -58,6 +59,32 @@ def test_rotation_is_counter_clockwise():
     np.testing.assert_array_equal(rotate(picture, 90), np.rot90(picture))
 
 
+def test_rotation_blends_only_where_colours_meet():
+    picture = resize_nearest(np.random.default_rng(0).integers(0, 256, (4, 4, 3), np.uint8), 256)
+    with patch.object(pixels, "_blend", wraps=pixels._blend) as blend:
+        turned = rotate(picture, 7)
+    assert sum(len(call.args[1]) for call in blend.call_args_list) < 256**2 / 20
+
+    rows, columns = np.mgrid[:256, :256] - 127.5
+    source = (columns + 1j * rows) * np.exp(1j * np.radians(7)) + 127.5 + 127.5j
+    y, x = source.imag.clip(0, 254.999999), source.real.clip(0, 254.999999)
+    blended = sum(
+        picture[row, column] * ((1 - abs(y - row)) * (1 - abs(x - column)))[:, :, None]
+        for row in (y.astype(int), y.astype(int) + 1)
+        for column in (x.astype(int), x.astype(int) + 1)
+    )
+    np.testing.assert_allclose(turned, blended, atol=0.51)
+
+
+@pytest.mark.parametrize("side", [9, 90])
+def test_pooling_gives_the_quantiles_with_and_without_runs(side):
+    picture = resize_nearest(np.random.default_rng(0).integers(0, 256, (9, 9, 3), np.uint8), side)
+    red, green, blue = picture.reshape(-1, 3).T.astype(int)
+    planes = np.sort([red, green, blue, red - blue, green - red, blue - green])
+    ranks = [int(share * side**2) for share in pixels._POOL_QUANTILES]
+    np.testing.assert_array_equal(pool_colours(picture), planes[:, ranks].ravel() / 255)
+
+
 def test_pooling_ignores_where_a_spot_lies():
     picture = np.full((64, 64, 3), 200, np.uint8)
     picture[:16, :16] = (90, 40, 0)
