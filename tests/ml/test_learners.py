@@ -27,7 +27,7 @@ from tabulark.ml.tuning import (
 )
 from tabulark.operators.metrics import accuracy
 from tabulark.runtime import literal_table
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, plan_of, tuples
 
 POINTS = np.random.default_rng(0).normal(size=(500, 3))
 INSIDE_RING = (np.linalg.norm(POINTS[:, :2], axis=1) < 1.2).astype(int)
@@ -148,6 +148,15 @@ def test_regressors_find_the_feature_that_matters(spark):
     assert regressors.feature_importances(forest, 3) == [0, 1, 0]
 
 
+def test_linear_models_score_whole_columns_in_one_shared_step(spark):
+    scored = literal_table(spark, [(1, 2.0), (None, 1.0)], "a int, b double")
+    for weight in (1.0, 10.0):
+        model = regressors.LinearModel(weights={"a": weight, "b": 0.5}, intercept=3.0)
+        scored = model.transform(scored).withColumnRenamed("prediction", f"by_{weight:.0f}")
+    assert plan_of(scored).count("ArrowEvalPython") == 1
+    assert_rows(scored, [(1, 2.0, 5.0, 14.0), (None, 1.0, None, None)])
+
+
 @pytest.mark.parametrize(("patience", "kept"), [(1, 2), (2, 4), (4, 8)])
 def test_a_gain_after_flat_rounds_counts_within_the_patience(patience, kept):
     assert regressors.trees_to_keep([9, 8, 8, 7, 7.5, 7, 7, 6, 6], patience) == kept
