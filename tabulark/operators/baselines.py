@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.operators.joins import lookup_join
-from tabulark.runtime import cached, checkpoint
+from tabulark.operators.user_blocks import Block, user_blocks
+from tabulark.runtime import checkpoint
 
 SWEEPS = 10
 
@@ -37,18 +39,29 @@ def fit_baselines(entries: DataFrame, sweeps: int = SWEEPS) -> Baselines:
     ``entries`` is a stored table with one ``value`` per ``user`` and ``item``. Both kinds of bias
     stay in tables, however many there are.
     """
-    counts = F.count_distinct("user"), F.count_distinct("item")
-    mean, n_users, n_items = entries.agg(F.avg("value"), *counts).first()
-    with cached(entries.withColumn("value", F.col("value") - mean)) as centred:
-        items = _biases(centred, "item")
+    counts = F.count("*"), F.count_distinct("item")
+    mean, n_entries, n_items = entries.agg(F.avg("value"), *counts).first()
+    centred = entries.withColumn("value", F.col("value") - mean)
+    n, total = F.col("vector")[0], F.col("vector")[1]
+    estimate = n.cast("bigint").alias("n"), (total / (DAMPING["item"] + n)).alias("bias")
+    items = _biases(centred, "item")
+    with user_blocks(centred, n_entries) as matrix:
         for sweeps_left in reversed(range(sweeps - 1)):
-            users = _biases(_without(centred, items, n_items), "user")
-            items = _biases(_without(centred, users, n_users), "item")
+            biases = items.select("item", F.array("bias").alias("vector"))
+            items = matrix.sum_by_item(biases, 2, _sweep).select("item", *estimate)
             if sweeps_left % _SWEEPS_PER_CHECKPOINT == 0:
                 items = checkpoint(items)
     return Baselines(mean, _biases(_without(centred, items, n_items), "user"), items)
 
 
+def _sweep(block: Block, item_biases: np.ndarray) -> np.ndarray:
+    """Per item, the number of values and their sum without the biases of their users."""
+    excess = np.bincount(block.users, block.values - item_biases.take(block.items))
+    user_biases = excess / (DAMPING["user"] + np.bincount(block.users))
+    rest = block.values - user_biases.take(block.users)
+    return np.column_stack([np.bincount(block.items), np.bincount(block.items, rest)])
+
+
 def _biases(entries: DataFrame, side: str) -> DataFrame:
     bias = F.sum("value") / (DAMPING[side] + F.count("*"))
     return entries.groupBy(side).agg(F.count("*").alias("n"), bias.alias("bias"))
