@@ -1,9 +1,11 @@
 """Forests that are kept in a table."""
 
+import numpy as np
 import pytest
 
 from tabulark.ml import classifiers
 from tabulark.ml.deep_forest import fit_deep_forest
+from tabulark.ml.trees import BINS, Tree, best_cuts, histograms
 from tabulark.ml.tuning import holdout_scores
 from tabulark.operators.metrics import accuracy
 from tests.ml.test_learners import INSIDE_RING, examples
@@ -21,6 +23,17 @@ def test_a_large_forest_keeps_its_nodes_in_a_table_and_learns_a_ring(spark, monk
     assert scores.count() == 150 and scores.agg(accuracy()).first()[0] >= 0.85
 
 
+@pytest.mark.parametrize("min_leaf_rows", [1, 3, 50])
+def test_the_filled_bins_alone_give_the_splits_of_whole_histograms(min_leaf_rows):
+    chance, nodes = np.random.default_rng(0), np.arange(40)
+    bins, slots = chance.integers(6, size=(3, 300)), chance.integers(40, size=300)
+    sums = histograms(bins, slots, 40, None, chance.integers(2, size=300))
+    leaves, cells = Tree.leaves(*sums[:, :, 0].sum(axis=2)), np.flatnonzero(sums[0])
+    cuts = best_cuts(cells, *sums.reshape(2, -1)[:, cells], 3, BINS, min_leaf_rows)
+    expected = leaves.split(nodes, np.tile(range(3), (40, 1)), sums, min_leaf_rows)
+    np.testing.assert_array_equal(leaves.divide(cuts.slot, cuts.choice, cuts), expected)
+
+
 @pytest.mark.parametrize("rows_per_branch", [60, 1_000])
 def test_a_tree_in_a_table_is_the_tree_of_spark_ml(spark, coarse_rows, rows_per_branch):
     rows = coarse_rows.withColumn("label", (coarse_rows.label > 0).cast("double"))
