@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from tabulark.ml import regressors
 from tabulark.plans import sales
 from tabulark.plans.sales import search, sql
 from tabulark.plans.sales.features import (
@@ -143,6 +144,26 @@ def test_short_searches_find_that_last_month_repeats(spark, tmp_path, monkeypatc
     assert len(board) == 5 and board.val_rmse.is_monotonic_increasing and board.val_rmse.max() < 0.5
 
 
+def test_a_large_table_is_packed_once_for_all_kinds_of_tree(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(regressors, "MOST_UNPACKED_ROWS", 100)
+    monkeypatch.setattr(regressors, "regression_trees", None)
+    pairs = [(shop, item) for shop in range(2, 6) for item in range(4)]
+    data_dir = write_tables(
+        tmp_path,
+        daily_sales=[(None, at, *pair, 1.0, sum(pair) % 4) for pair in pairs for at in range(34)],
+        product_master=[],
+        forecast_keys=[(at, *pair) for at, pair in enumerate(pairs)],
+    )
+    experiment = Experiment(spark, data_dir, str(tmp_path / "out"))
+    experiment.search("forest", experiment.trees, [{"n_trees": 3, "max_depth": 3}])
+    monkeypatch.setattr(regressors, "BinnedRows", None)
+    experiment.search("boosted", experiment.boosted, [{"max_depth": 2, "max_trees": 2}])
+    for name in ("forest", "boosted"):
+        scored = experiment.best_model(name).transform(experiment.features.where(f"{MONTH} = 33"))
+        assert "features" not in scored.columns
+        assert_rows(scored.select(*PAIR, "prediction"), [(*p, sum(p) % 4.0) for p in pairs])
+
+
 @pytest.mark.slow
 def test_separate_runs_give_the_same_forecasts(spark, medium_dir, out_dir):
     afresh = sales.sales_forecast(spark, medium_dir)

@@ -4,11 +4,30 @@ import numpy as np
 import pytest
 
 from tabulark.ml import binned_trees, regressors
+from tabulark.ml.binned_trees import PackedRows, fit_binned_forest
 from tabulark.ml.tree_models import RegressionTrees, read_trees
 from tabulark.ml.trees import BINS, Router, histograms
 from tests.support import assert_rows, tuples
 
 
+def test_a_packed_tree_has_the_predictions_and_importances_of_spark_ml(coarse_rows):
+    expected = regressors.regression_trees(1, 3).fit(coarse_rows)
+    found = RegressionTrees.of(fit_binned_forest(PackedRows.of(coarse_rows, 500), 1, 3))
+    scored = [m.transform(coarse_rows).select("id", "prediction") for m in (found, expected)]
+    assert_rows(scored[0], tuples(scored[1]))
+    assert found.importances(3) == pytest.approx(regressors.feature_importances(expected, 3))
+
+
+def test_a_packed_forest_does_not_depend_on_its_depth_or_groups(coarse_rows, monkeypatch):
+    packed = PackedRows.of(coarse_rows, 500)
+    deep = fit_binned_forest(packed, 4, 4)
+    monkeypatch.setattr(binned_trees, "_SUMS_PER_PASS", 1)
+    for tree, shallow in zip(deep, fit_binned_forest(packed, 4, 2), strict=True):
+        np.testing.assert_allclose(tree.cut(2).value, shallow.value)
+    sizes = {tree.size[0] for tree in deep}
+    assert len(sizes) > 1 and all(400 < size < 600 for size in sizes)
+
+
 def test_features_summed_in_pairs_give_their_own_histograms():
     chance = np.random.default_rng(0)
     bins, slots = chance.integers(BINS, size=(2, 9_000)), chance.integers(2, size=9_000)
