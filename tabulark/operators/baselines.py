@@ -28,8 +28,11 @@ class Baselines(NamedTuple):
     items: DataFrame
 
     def residuals(self, entries: DataFrame) -> DataFrame:
-        """The entries with the part of their ``value`` that the baselines leave unexplained."""
-        centred = entries.withColumn("value", F.col("value") - self.global_mean)
+        """The entries with the part of their ``value`` that the baselines leave unexplained.
+
+        Columns that were added to the users or items come along, which saves them a join.
+        """
+        centred = entries.select("user", "item", (F.col("value") - self.global_mean).alias("value"))
         return _without(_without(centred, self.items), self.users)
 
 
@@ -69,4 +72,5 @@ def _biases(entries: DataFrame, side: str) -> DataFrame:
 
 def _without(entries: DataFrame, biases: DataFrame, count: int | None = None) -> DataFrame:
     joined = lookup_join(entries, biases, biases.columns[0], lookup_rows=count)
-    return joined.select("user", "item", (F.col("value") - F.col("bias")).alias("value"))
+    rest = joined.withColumn("value", F.col("value") - F.col("bias"))
+    return rest.select(*entries.columns, *biases.drop("n", "bias").columns[1:])

@@ -1,7 +1,8 @@
 """Sums over the users whom two items have in common, exact however long a history is.
 
-Short histories are combined within themselves, which costs a bounded amount per row, and are
-summed before the shuffle. A long history is never expanded on its own account, because a pair
+Short histories are combined within themselves, which costs a bounded amount per row. Each entry
+travels to its item with the rest of its history, so that pairs are summed where they are formed
+and are never shuffled. A long history is never expanded on its own account, because a pair
 needs a second user: it is combined, in tiles, only where it overlaps a still longer history, and
 otherwise just adds to the pairs that shorter histories produced.
 """
@@ -37,28 +38,48 @@ def common_user_sums(
     sizes, size = entries.groupBy("user").count(), F.col("count")
     is_long = size > long_history
     short_pairs = or_zero(F.sum(F.when(~is_long, size * (size - 1) / 2)))
-    n_long, n_pairs = sizes.agg(F.count_if(is_long), short_pairs).first()
+    short_entries = or_zero(F.sum(F.when(~is_long, size)))
+    n_long, n_entries, n_pairs = sizes.agg(F.count_if(is_long), short_entries, short_pairs).first()
     long_users = sizes.where(is_long).select("user")
 
     def of_long_users(how: str) -> DataFrame:
         return lookup_join(entries, long_users, "user", how, lookup_rows=n_long)
 
     short = of_long_users("left_anti") if n_long else entries
-    sums = _sum_pairs(_within_histories(short, n_pairs))
+    sums = _sum_within_histories(short, n_entries, n_pairs)
     if n_long:
         sums = _add_long_histories(checkpoint(sums), of_long_users("left_semi"), long_history)
     return sums.where(F.col("n_common") >= 2)
 
 
-def _within_histories(entries: DataFrame, pairs: float) -> DataFrame:
+def _sum_within_histories(entries: DataFrame, n_entries: int, n_pairs: float) -> DataFrame:
+    """Items with more pairs than suit a task are summed before a shuffle, which spreads them."""
+    tasks = task_count(entries.sparkSession, n_pairs, _PAIRS_PER_TASK)
     histories = (
-        entries.repartition(task_count(entries.sparkSession, pairs, _PAIRS_PER_TASK), "user")
+        entries.repartition(tasks, "user")
         .groupBy("user")
         .agg(F.sort_array(F.collect_list(F.struct(*_ENTRY))).alias("history"))
     )
     firsts = histories.select("history", F.posexplode("history").alias("position", "a"))
     later = F.slice("history", F.col("position") + 2, F.size("history"))
-    return _flatten(firsts.select("a", F.explode(later).alias("b")))
+    later = F.when(F.col("a.wanted"), later).otherwise(F.filter(later, lambda b: b["wanted"]))
+    tails = firsts.where(F.col("position") + 1 < F.size("history")).select("a", later.alias("b"))
+    tails = tails.select("a.item", "b.item", "a.value", "b.value").toDF(*_PAIR, "a", "b")
+
+    def summed(some: DataFrame) -> DataFrame:
+        return _sum_pairs(some.select("item_a", "a", F.inline(F.arrays_zip("item_b", "b"))))
+
+    # An item that comes first in its histories has twice the average number of pairs per entry.
+    most_entries = _PAIRS_PER_TASK * n_entries / max(2 * n_pairs, 1)
+    crowded = entries.groupBy(F.col("item").alias("item_a")).count()
+    crowded = checkpoint(crowded.where(F.col("count") > most_entries).select("item_a"))
+    if not (n_crowded := crowded.count()):
+        return summed(tails.repartition(tasks, "item_a"))
+    common, rare = (
+        lookup_join(tails, crowded, "item_a", how, lookup_rows=n_crowded)
+        for how in ("left_semi", "left_anti")
+    )
+    return stack([summed(common), summed(rare.repartition(tasks, "item_a"))])
 
 
 def _add_long_histories(sums: DataFrame, long: DataFrame, tile_side: int) -> DataFrame:

@@ -54,11 +54,12 @@ def similarities(
     """
     evidence = F.col("n_common") - 1
     correlation = ratio_or_zero("ab", F.sqrt(F.col("aa") * F.col("bb")))
-    residuals, wanted = fit_baselines(entries).residuals(entries), F.lit(True)
+    baselines, wanted = fit_baselines(entries), F.lit(True)
     if requests is not None:
         asked = requests.groupBy(F.col("product_id").alias("item")).count()
-        residuals, wanted = lookup_join(residuals, asked, "item", "left"), F.isnotnull("count")
-    return common_user_sums(checkpoint(residuals), long_history, wanted).select(
+        items = baselines.items.join(asked, "item", "left")
+        baselines, wanted = baselines._replace(items=items), F.isnotnull("count")
+    return common_user_sums(checkpoint(baselines.residuals(entries)), long_history, wanted).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         "n_common",
@@ -126,7 +127,8 @@ def _rated_neighbours(
     """
     is_long = F.col("n_rated") > long_history
     rated = asked.where(~is_long).join(history, "user_id")
+    found = lookup_join(rated, links, ["product_id", "neighbour_id"])
+    if asked.where(is_long).isEmpty():
+        return found
     linked = multiplying_join(asked.where(is_long), links, ["product_id"])
-    return lookup_join(rated, links, ["product_id", "neighbour_id"]).unionByName(
-        lookup_join(linked, history, ["user_id", "neighbour_id"])
-    )
+    return found.unionByName(lookup_join(linked, history, ["user_id", "neighbour_id"]))

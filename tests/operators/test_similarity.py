@@ -1,5 +1,6 @@
 """Neighbours, common users and factors, against all-pairs and dense calculations."""
 
+import re
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +14,7 @@ from tabulark.operators.cooccurrence import common_user_sums
 from tabulark.operators.factorization import truncated_svd
 from tabulark.operators.neighbours import nearest_neighbours
 from tabulark.runtime import literal_table
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, plan_of, tuples
 
 
 def located(spark, points: np.ndarray):
@@ -97,6 +98,20 @@ def test_common_user_sums_do_not_depend_on_what_counts_as_long(spark, long_histo
     assert_rows(common_user_sums(entries, long_history, F.col("item").isin(1, 4)), touching)
 
 
+def test_only_the_pairs_of_crowded_items_are_shuffled(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    density = np.append(1.0, np.full(19, 0.2))[:, None]
+    entries = entries_of(spark, chance.normal(size=(20, 80)) * (chance.random((20, 80)) < density))
+    by_pair = r"hashpartitioning\(item_a#\d+, item_b"
+    unshuffled = common_user_sums(entries)
+    assert not re.search(by_pair, plan_of(unshuffled))
+
+    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_TASK", 200)
+    spread = common_user_sums(entries)
+    assert re.search(by_pair, plan_of(spread))
+    assert_rows(spread, tuples(unshuffled))
+
+
 @pytest.mark.parametrize(("rank", "noise"), [(4, 0.02), (2, 0.0)])
 def test_factors_equal_a_dense_decomposition(spark, rank, noise):
     chance = np.random.default_rng(0)
