@@ -144,6 +144,28 @@ def test_short_searches_find_that_last_month_repeats(spark, tmp_path, monkeypatc
     assert len(board) == 5 and board.val_rmse.is_monotonic_increasing and board.val_rmse.max() < 0.5
 
 
+def test_trees_of_a_large_table_are_judged_on_its_packed_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(regressors, "MOST_UNPACKED_ROWS", 100)
+    pairs = [(shop, item) for shop in range(2, 6) for item in range(10)]
+    units = iter(np.random.default_rng(0).uniform(0, 30, 34 * len(pairs)).tolist())
+    data_dir = write_tables(
+        tmp_path,
+        daily_sales=[(None, at, *pair, 1.0, next(units)) for pair in pairs for at in range(34)],
+        product_master=[],
+        forecast_keys=[(at, *pair) for at, pair in enumerate(pairs)],
+    )
+    experiment = Experiment(spark, data_dir, str(tmp_path / "out"))
+    with monkeypatch.context() as patch:
+        patch.setattr(regressors.RegressionTrees, "_transform", None)
+        settings = {"max_depth": 9, "rate": 0.5, "max_trees": 2}
+        trial = experiment.search("boosted", experiment.boosted, [settings]).first()
+    rows = frame(experiment.best_model("boosted").transform(experiment.features))
+    sides = rows[rows[MONTH].between(3, 32)], rows[rows[MONTH] == 33]
+    assert [trial.n_train, trial.n_val] == [len(side) for side in sides]
+    errors = [rmse(side, side.prediction) for side in sides]
+    assert [trial.train_rmse, trial.val_rmse] == pytest.approx(errors, rel=1e-12)
+
+
 def test_a_large_table_is_packed_once_for_all_kinds_of_tree(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(regressors, "MOST_UNPACKED_ROWS", 100)
     monkeypatch.setattr(regressors, "regression_trees", None)
