@@ -28,6 +28,19 @@ def test_a_packed_forest_does_not_depend_on_its_depth_or_groups(coarse_rows, mon
     assert len(sizes) > 1 and all(400 < size < 600 for size in sizes)
 
 
+def test_whole_labels_share_a_sum_with_the_weights_and_give_the_same_forest(coarse_rows):
+    assert binned_trees._shared_scale(np.array([-3.0, 20.0] * 160_000))
+    assert not binned_trees._shared_scale(np.array([1.0, 0.5]))
+    assert not binned_trees._shared_scale(np.array([1.0, 2.0**50]))
+    wholes, halves = (
+        fit_binned_forest(PackedRows.of(coarse_rows.selectExpr("features", label), 500), 3, 4)
+        for label in ("rint(label) AS label", "rint(label) / 2 AS label")
+    )
+    for whole, half in zip(wholes, halves, strict=True):
+        doubled = half._replace(value=2 * half.value, gain=4 * half.gain)
+        np.testing.assert_array_equal(whole, doubled)
+
+
 def test_features_summed_in_pairs_give_their_own_histograms():
     chance = np.random.default_rng(0)
     bins, slots = chance.integers(BINS, size=(2, 9_000)), chance.integers(2, size=9_000)
